@@ -35,6 +35,13 @@ def last_rows(count: int, *within: Column | str) -> WindowSpec:
     return by_date(*within).rowsBetween(1 - count, Window.currentRow)
 
 
+def held_for(condition: Column, count: int) -> Column:
+    """Whether there are `count` rows up to this one and the condition is true on all of them."""
+    first = F.lag("trade_date", count - 1).over(by_date())
+    last_failure = F.max(F.when(~condition.eqNullSafe(True), F.col("trade_date"))).over(so_far())
+    return F.coalesce(last_failure < first, first.isNotNull())
+
+
 def rolling(aggregate: Callable[[Column], Column], value: Column, count: int) -> Column:
     """An aggregate of the last `count` values; null unless all of them exist."""
     frame = last_rows(count)

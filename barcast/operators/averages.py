@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import functions as F
 
 from barcast.operators.bars import in_store_order
 from barcast.settings import DEFAULTS, Settings
@@ -62,31 +62,35 @@ def advance(inputs: dict[str, np.ndarray], memory: Memory, atr_span: int) -> dic
     return found
 
 
-def with_averages(bars: DataFrame, names: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+def with_averages(
+    bars: DataFrame, names: Sequence[str], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add the named columns of `AVERAGED_FROM`. `bars` must hold each symbol's whole history.
 
-    All columns of `bars` pass through Python and Spark forgets how the rows are partitioned,
-    so select what is needed and finish all windows first.
+    Only the averaged columns cross into Python. Spark forgets how the rows are partitioned
+    across that step, so windows are best finished before it.
     """
     sources = sorted({AVERAGED_FROM[name] for name in names})
     atr_span = settings.atr_span
 
-    def add_averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def averages(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         current, memory = None, {}
-        for batch in batches:
-            inputs = {name: batch[name].to_numpy(zero_copy_only=False) for name in sources}
-            outputs = {name: np.empty(len(batch)) for name in names}
-            runs = pc.run_end_encode(batch["symbol"])
+        for symbols, *columns in batches:
+            inputs = [column.to_numpy(zero_copy_only=False) for column in columns]
+            outputs = np.empty((len(names), len(symbols)))
+            runs = pc.run_end_encode(symbols)
             ends = runs.run_ends.to_pylist()
             for symbol, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
                 if symbol != current:
                     current, memory = symbol, {}
-                found = advance({n: v[start:end] for n, v in inputs.items()}, memory, atr_span)
-                for name in names:
-                    outputs[name][start:end] = found[name]
-            for name, values in outputs.items():
-                batch = batch.append_column(name, pa.array(values, mask=~np.isfinite(values)))
-            yield batch
-
-    schema = StructType([*bars.schema, *[StructField(name, DoubleType()) for name in names]])
-    return in_store_order(bars).mapInArrow(add_averages, schema)
+                run = {source: values[start:end] for source, values in zip(sources, inputs)}
+                found = advance(run, memory, atr_span)
+                outputs[:, start:end] = [found[name] for name in names]
+            fields = [pa.array(values, mask=~np.isfinite(values)) for values in outputs]
+            yield pa.StructArray.from_arrays(fields, names)
+
+    # A row's result depends on the rows before it. Declaring the function nondeterministic keeps
+    # Spark from dropping the sort below it or moving a filter in front of it.
+    found = averages.asNondeterministic()("symbol", *sources)
+    return in_store_order(bars).withColumn("found", found).select(*bars.columns, "found.*")

@@ -7,15 +7,15 @@ the exponential averages among them. Between the two, further windows by symbol
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions import indicators
-from barcast.functions.windows import by_date, whole_history
-from barcast.operators.averages import AVERAGED_FROM, with_averages
+from barcast.functions.windows import by_date, held_for, whole_history
+from barcast.operators.averages import with_averages
 from barcast.schemas import KEY
 from barcast.settings import DEFAULTS, Settings
 
@@ -25,12 +25,10 @@ AVERAGE_WINDOWS = (10, 20, 50, 200)
 RSI_WINDOW = 14
 Z_WINDOW = 20
 
-# A bar that has these features has all of them, so only these are computed to find out.
-_DECIDING_FEATURES = [*[f"ma{n}_ratio" for n in AVERAGE_WINDOWS], "vol20", "hl_range", "oc_change"]
 
-
-def window_features() -> dict[str, Column]:
-    """All of the model's features but the three of MACD."""
+@cache
+def _window_indicators() -> dict[str, Column]:
+    """Built once, as putting these expressions together takes longer than a small job runs."""
     return {
         **{f"ret{n}": indicators.log_return(n) for n in RETURN_WINDOWS},
         **{f"vol{n}": indicators.volatility(n) for n in VOLATILITY_WINDOWS},
@@ -40,12 +38,13 @@ def window_features() -> dict[str, Column]:
         "vol_z": indicators.volume_z(Z_WINDOW),
         "hl_range": indicators.high_low_range(),
         "oc_change": indicators.open_close_change(),
+        "true_range": indicators.true_range(),
     }
 
 
 def with_indicators(bars: DataFrame) -> DataFrame:
-    """Add the window features and `true_range`, in one step so that they share their passes."""
-    return bars.withColumns({**window_features(), "true_range": indicators.true_range()})
+    """Add `true_range` and all features but MACD, in one step so that they share their passes."""
+    return bars.withColumns(_window_indicators())
 
 
 def describe_bars(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,8 +52,15 @@ def describe_bars(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     A bar is `complete` if none of its features is missing. Features see every bar.
     """
-    complete = reduce(and_, [F.col(name).isNotNull() for name in _DECIDING_FEATURES])
-    return number_rows(with_indicators(bars).withColumn("complete", complete), settings)
+    return number_rows(with_indicators(bars).withColumn("complete", _is_complete()), settings)
+
+
+@cache
+def _is_complete() -> Column:
+    """The other features exist whenever these do, so jobs that don't show them skip them."""
+    ratios = [*[f"ma{n}_ratio" for n in AVERAGE_WINDOWS], "hl_range", "oc_change"]
+    has_returns = held_for(F.col("close") > 0, max(VOLATILITY_WINDOWS) + 1)
+    return reduce(and_, map(F.isnotnull, ratios), has_returns)
 
 
 def number_rows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,9 +96,7 @@ def select_bars(
     averages = list(dict.fromkeys("atr" if name == "atr_pct" else name for name in needed))
     rows = rows.withColumn("selected", F.lit(True) if where is None else where)
     if averages:
-        inputs = {*KEY, *columns, "close", "selected", *[AVERAGED_FROM[n] for n in averages]}
-        narrow = rows.select(*[name for name in rows.columns if name in inputs])
-        rows = with_averages(narrow, averages, settings)
+        rows = with_averages(rows, averages, settings)
     if "atr_pct" in needed:
         rows = rows.withColumn("atr_pct", F.try_divide("atr", "close"))
     return rows.where("selected").select(*KEY, *columns)

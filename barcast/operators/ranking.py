@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from barcast.functions.dates import is_rebalance_date
 from barcast.functions.numeric import last_elements, mid_rank, places_before
-from barcast.functions.windows import by_date, last_rows, per_symbol, whole_history
-from barcast.operators.training import QUANTILE_ACCURACY, is_scorable
+from barcast.functions.windows import by_date, last_rows, per_symbol
+from barcast.operators.training import QUANTILE_ACCURACY
 from barcast.schemas import KEY
 from barcast.settings import DEFAULTS, Settings
 
@@ -37,7 +37,8 @@ def with_history_rank(
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
     history = F.coalesce(F.last("recent", ignorenulls=True).over(earlier), F.array())
     rows = (
-        forecasts.withColumn("on_rebalance", is_rebalance_date(F.col("rebalance")))
+        forecasts.repartition("symbol")
+        .withColumn("on_rebalance", is_rebalance_date(F.col("rebalance")))
         .withColumn("recent", F.when(F.col("on_rebalance"), recent))
         .withColumn("history", history)
     )
@@ -66,28 +67,6 @@ def current_history(forecasts: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def with_label_rank(rows: DataFrame, pred: Column, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add `label_pct`, the rank of `pred` among the training labels of its row.
-
-    `rows` are described bars; `pred` is null where no rank is wanted. Rows out of reach of
-    every wanted rank share one empty frame, so labels are gathered only where they are used.
-    """
-    row_no = F.col("row_no")
-    wanted = F.when(pred.isNotNull() & is_scorable(settings), row_no)
-    history = whole_history("complete")
-    in_reach = row_no.between(
-        F.min(wanted).over(history) - settings.reach, F.max(wanted).over(history)
-    )
-    frame = per_symbol().orderBy("place").rangeBetween(-settings.reach, -settings.horizon)
-    labels = F.collect_list(F.when(F.col("place").isNotNull(), F.col("fwd"))).over(frame)
-    return (
-        rows.withColumn("place", F.when(in_reach, row_no))
-        .withColumn("labels", labels)
-        .withColumn("label_pct", F.when(wanted.isNotNull(), mid_rank(pred, F.col("labels"))))
-        .drop("place", "labels")
-    )
-
-
 def with_pooled_label_rank(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `labels` and `pct`: the number of labels of all symbols and `pred`'s rank among them.
 

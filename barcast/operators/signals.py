@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions import policy
+from barcast.functions.numeric import mid_rank
 from barcast.functions.windows import by_date, per_symbol
 from barcast.operators.features import describe_bars, select_bars
-from barcast.operators.ranking import with_history_rank, with_label_rank
-from barcast.operators.training import is_scorable
+from barcast.operators.ranking import with_history_rank
+from barcast.operators.training import select_with_labels
 from barcast.operators.watchlist import CUTOFFS, with_rules
 from barcast.schemas import KEY
 from barcast.settings import DEFAULTS, Settings
 
-# What the trading rules need to know about the market on the day of a forecast.
-MARKET = ["close", "momentum", "atr_pct"]
+# What a signal needs to know about the day of its forecast, and what its levels need.
+TREND = ("close", "momentum")
+MARKET = (*TREND, "atr_pct")
 
 
 def with_signals(ranked: DataFrame) -> DataFrame:
@@ -41,15 +45,20 @@ def soft_signal() -> Column:
 
 
 def stored_forecast_signals(
-    forecasts: DataFrame, bars: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS
+    forecasts: DataFrame,
+    bars: DataFrame,
+    rules: DataFrame,
+    settings: Settings = DEFAULTS,
+    market: Sequence[str] = MARKET,
 ) -> DataFrame:
     """The signal of every stored forecast that falls on a scorable row of a valid symbol.
 
     Forecasts join the bars while those are still partitioned by symbol and date, and ride
-    along through the indicators, so the bars are not shuffled for the lookup.
+    along through the indicators, so the bars are not shuffled for the lookup. A job that sets
+    no levels stays in the JVM by asking for `TREND` as its `market` columns.
     """
     ranked = with_history_rank(with_rules(forecasts, rules), settings).drop("history")
-    return attached_signals(describe_bars(attach(bars, ranked), settings), settings)
+    return attached_signals(describe_bars(attach(bars, ranked), settings), settings, market)
 
 
 def attach(rows: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -58,18 +67,20 @@ def attach(rows: DataFrame, ranked: DataFrame) -> DataFrame:
     return rows.join(ranked.select(*KEY, forecast.alias("forecast")), KEY, "left")
 
 
-def attached_signals(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def attached_signals(
+    rows: DataFrame, settings: Settings = DEFAULTS, market: Sequence[str] = MARKET
+) -> DataFrame:
     """The signals of the ranked forecasts that `attach` put on described bars."""
-    unranked = F.when(F.col("forecast.history_pct").isNull(), F.col("forecast.pred"))
-    found = select_bars(
-        with_label_rank(rows, unranked, settings),
-        *MARKET,
-        "label_pct",
+    found = select_with_labels(
+        rows,
+        *market,
         "forecast",
-        where=F.col("forecast").isNotNull() & is_scorable(settings),
+        where=F.col("forecast").isNotNull(),
+        needs_labels=F.col("forecast.history_pct").isNull(),
         settings=settings,
     )
-    return with_signals(found.select(*KEY, *MARKET, "label_pct", "forecast.*"))
+    label_pct = mid_rank(F.col("forecast.pred"), F.col("labels")).alias("label_pct")
+    return with_signals(found.select(*KEY, *market, label_pct, "forecast.*"))
 
 
 def fresh_forecast_signals(

@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import is_rebalance_date
-from barcast.functions.windows import by_date, per_symbol, so_far
+from barcast.functions.windows import by_date, per_symbol, so_far, whole_history
 from barcast.operators.features import select_bars
 from barcast.schemas import FEATURES, KEY
 from barcast.settings import DEFAULTS, Settings
@@ -72,24 +73,78 @@ def history_sizes(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def select_with_labels(
+    rows: DataFrame,
+    *columns: str,
+    where: Column,
+    needs_labels: Column | bool = True,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The scorable rows `where` a condition holds, with `columns` and their training `labels`.
+
+    The array is null unless the row `needs_labels`. A sliding frame would gather it for every
+    bar. Instead the labels within reach are gathered once per block of rows; a training window
+    is then a slice of its row's block and the block before.
+    """
+    row_no, history = F.col("row_no"), whole_history("complete")
+    asking = F.when(F.col("shown") & F.col("asks"), row_no)
+    first, last = F.min(asking).over(history), F.max(asking).over(history)
+    flags = {"shown": where & is_scorable(settings), "asks": F.lit(needs_labels)}
+    used = select_bars(
+        rows.withColumns(flags).withColumn("in_reach", row_no.between(first - settings.reach, last)),
+        *dict.fromkeys(["row_no", "fwd", "in_reach", *flags, *columns]),
+        where=F.col("shown") | F.col("in_reach"),
+        settings=settings,
+    )
+
+    label = F.when(F.col("in_reach"), F.struct("row_no", "fwd"))
+    shown = F.when(F.col("shown"), F.struct(*dict.fromkeys(["trade_date", "row_no", "asks", *columns])))
+    previous = F.coalesce(F.lag("labels").over(per_symbol().orderBy("block")), F.array())
+    blocks = (
+        used.repartition("symbol")
+        .groupBy("symbol", F.floor(row_no / settings.reach).alias("block"))
+        .agg(
+            F.sort_array(F.collect_list(label))["fwd"].alias("labels"),
+            F.max(label["row_no"]).alias("last_row"),
+            F.collect_list(shown).alias("shown"),
+        )
+        .withColumn("labels", F.concat(previous, "labels"))
+    )
+    size = F.least(row_no - settings.horizon, F.lit(settings.lookback))
+    from_end = row_no - settings.horizon - size - F.col("last_row")
+    window = F.when(F.col("asks"), F.slice("labels", from_end.cast("int"), size.cast("int")))
+    return blocks.select("*", F.inline("shown")).select(*KEY, *columns, window.alias("labels"))
+
+
+def label_statistics() -> dict[str, Column]:
+    """The count, mean and population deviation of a row's training `labels`."""
+    size, first = F.size("labels"), F.col("labels")[0]
+
+    def mean_of(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("labels", F.lit(0.0), lambda total, label: total + term(label)) / size
+
+    # Measured from the first label, equal labels have exactly no deviation.
+    shift = mean_of(lambda label: label - first)
+    square = mean_of(lambda label: (label - first) * (label - first))
+    return {
+        "train_rows": size.cast("long"),
+        "label_mean": first + shift,
+        "label_sd": F.sqrt(F.greatest(square - F.pow(shift, 2), F.lit(0.0))),
+    }
+
+
 def refit_windows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The span and the label statistics of the training window of every refit date."""
-    order = by_date("complete")
-    window = order.rowsBetween(-settings.reach, -settings.horizon)
     train_start = F.coalesce(
-        F.lag("trade_date", settings.reach).over(order),
-        F.first("trade_date").over(so_far("complete")),
+        F.lag("trade_date", settings.reach).over(by_date("complete")),
+        F.min("trade_date").over(whole_history("complete")),
     )
-    described = rows.where("complete").select(
-        *KEY,
-        "row_no",
-        F.least(F.col("row_no") - settings.horizon, F.lit(settings.lookback)).alias("train_rows"),
-        train_start.alias("train_start"),
-        train_end(settings).alias("train_end"),
-        F.avg("fwd").over(window).alias("label_mean"),
-        F.stddev_pop("fwd").over(window).alias("label_sd"),
+    span = {"train_start": train_start, "train_end": train_end(settings)}
+    windows = select_with_labels(
+        rows.withColumns(span), *span, where=is_refit_date(settings), settings=settings
     )
-    return described.where(is_refit_date(settings)).drop("row_no")
+    described = windows.withColumns(label_statistics())
+    return described.select(*KEY, "train_rows", *span, "label_mean", "label_sd")
 
 
 def impute_recent_bars(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

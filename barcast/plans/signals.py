@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions import policy
+from barcast.functions.numeric import mid_rank
 from barcast.operators import ranking, signals
 from barcast.operators.features import describe_bars, is_newest_row, select_bars, select_complete
 from barcast.operators.ledger import ledger_rows
 from barcast.operators.positions import decide
+from barcast.operators.training import select_with_labels
 from barcast.operators.watchlist import CUTOFFS
 from barcast.schemas import KEY, LEDGER_VALUES
 from barcast.settings import DEFAULTS, Settings
@@ -77,13 +79,10 @@ def fallback_percentile(
 ) -> DataFrame:
     """Rank every stored forecast among the labels that its model would have trained on."""
     rows = _bars_with_forecasts(Inputs(spark, data_dir), settings)
-    train_rows = F.least(F.col("row_no") - settings.horizon, F.lit(settings.lookback))
-    return (
-        ranking.with_label_rank(rows, F.col("pred"), settings)
-        .where(F.col("pred").isNotNull() & (train_rows >= settings.min_train_rows))
-        .where("complete")
-        .select(*KEY, "pred", train_rows.alias("train_rows"), F.col("label_pct").alias("pct"))
-    )
+    pred, labels = F.col("pred"), F.col("labels")
+    found = select_with_labels(rows, "pred", where=pred.isNotNull(), settings=settings)
+    train_rows = F.size(labels).cast("long").alias("train_rows")
+    return found.select(*KEY, "pred", train_rows, mid_rank(pred, labels).alias("pct"))
 
 
 def approx_label_percentile(
@@ -97,7 +96,7 @@ def approx_label_percentile(
 
 def band_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn each forecast's percentile into long, flat or short by its symbol's risk band."""
-    rows = _stored_signals(Inputs(spark, data_dir), settings)
+    rows = _stored_signals(Inputs(spark, data_dir), settings, signals.TREND)
     return rows.select(*KEY, "pred", "pct", "used_fallback", "risk_band", "raw_signal")
 
 
@@ -105,7 +104,7 @@ def regime_filtered_signals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Block signals that run against the trend, and show what a softer filter would let by."""
-    rows = _stored_signals(Inputs(spark, data_dir), settings)
+    rows = _stored_signals(Inputs(spark, data_dir), settings, signals.TREND)
     columns = ["close", "pred", "pct", "momentum", "raw_signal", "signal", "signal_action"]
     return rows.select(*KEY, *columns, signals.soft_signal().alias("soft_signal"))
 
@@ -113,13 +112,14 @@ def regime_filtered_signals(
 def policy_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare bands and switches by how often each symbol would be long, short and trading."""
     inputs = Inputs(spark, data_dir)
-    return signals.compare_policies(_stored_signals(inputs, settings), inputs.table("risk_bands"))
+    rows = _stored_signals(inputs, settings, signals.TREND)
+    return signals.compare_policies(rows, inputs.table("risk_bands"))
 
 
 def latest_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide each symbol's position and levels from its newest stored forecast."""
     inputs = Inputs(spark, data_dir)
-    newest = signals.newest_per_symbol(_stored_signals(inputs, settings))
+    newest = signals.newest_per_symbol(_stored_signals(inputs, settings, signals.MARKET))
     columns = ["on_rebalance", *LEDGER_VALUES, "suggested_stop", "suggested_take"]
     return decide(newest, inputs.positions(), settings).select(*KEY, *columns)
 
@@ -128,8 +128,8 @@ def signal_explanations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Say why each symbol's latest signal is what it is, with the figures behind it."""
-    newest = signals.newest_per_symbol(_stored_signals(Inputs(spark, data_dir), settings))
-    return newest.select(
+    rows = _stored_signals(Inputs(spark, data_dir), settings, signals.TREND)
+    return signals.newest_per_symbol(rows).select(
         *KEY,
         "signal_action",
         signals.signal_reason().alias("reason"),
@@ -145,14 +145,14 @@ def signal_history(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the whole ledger by putting every stored forecast through today's rules."""
-    decisions = decide(_stored_signals(Inputs(spark, data_dir), settings), settings=settings)
+    rows = _stored_signals(Inputs(spark, data_dir), settings, signals.MARKET)
     replay = RunState(spark, state_dir).replay("stored_forecasts")
-    return replay.ledger.replace(ledger_rows(decisions))
+    return replay.ledger.replace(ledger_rows(decide(rows, settings=settings)))
 
 
-def _stored_signals(inputs: Inputs, settings: Settings) -> DataFrame:
+def _stored_signals(inputs: Inputs, settings: Settings, market: tuple[str, ...]) -> DataFrame:
     return signals.stored_forecast_signals(
-        inputs.forecasts(), inputs.bars(), inputs.rules(settings), settings
+        inputs.forecasts(), inputs.bars(), inputs.rules(settings), settings, market
     )
 
 

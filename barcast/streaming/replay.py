@@ -51,6 +51,6 @@ def replay(
 
 def _delivery(table: DataFrame, arrival: Column, deliveries: int) -> Column:
     """A row's delivery number. Deliveries are about equal in size; nulls come in the first."""
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    return sum((F.when(arrival >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    shares = [number / deliveries for number in range(deliveries)]
+    starts = table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+    return sum((F.when(arrival >= start, 1).otherwise(0) for start in starts[1:]), F.lit(0))

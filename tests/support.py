@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from datetime import date
 from functools import cache
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -12,12 +14,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from barcast.schemas import INPUT_SCHEMAS
-from barcast.settings import RISK_BANDS
+from barcast.schemas import INPUT_SCHEMAS, KEY
+from barcast.settings import RISK_BANDS, Settings, TreeSettings
+from barcast.sources.table import Table
 from barcast.specs import spec_statements
 
+# For tests of everything around the model, where its size doesn't matter.
+FEW_TREES = Settings(model=TreeSettings(trees=5))
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -29,15 +35,24 @@ _ARROW_TYPES = {
 }
 
 
+def _arrow_schema(ddl: str) -> pa.Schema:
+    fields = [field.split() for field in ddl.split(", ")]
+    return pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+
+
+def frame(spark: SparkSession, ddl: str, rows: list[dict] | list[tuple]) -> DataFrame:
+    schema = _arrow_schema(ddl)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema), ddl)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a whole data folder. Absent fields are null, and absent ids follow the row order."""
     bands = [dict(risk_band=n, buy_cutoff=b, sell_cutoff=s) for n, (b, s) in RISK_BANDS.items()]
     tables.setdefault("risk_bands", bands)
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in INPUT_SCHEMAS.items():
-        fields = [field.split() for field in ddl.split(", ")]
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        rows = tables.get(name, [])
+        schema, rows = _arrow_schema(ddl), tables.get(name, [])
         if schema.names[0].endswith("_id"):
             rows = [{schema.names[0]: number, **row} for number, row in enumerate(rows, 1)]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
@@ -124,3 +139,39 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in INPUT_SCHEMAS:
         database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return database
+
+
+def keyed(rows: DataFrame | pa.Table, *key: str) -> dict:
+    """The rows as dictionaries, by symbol and date unless other key columns are named."""
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    key_of = itemgetter(*key or KEY)
+    found = {key_of(row): row for row in table.to_pylist()}
+    assert len(found) == table.num_rows, "the key repeats"
+    return found
+
+
+def fail_once_writing(monkeypatch, table_name: str, kind: str) -> None:
+    """Make the next such write leave a folder of half-written files behind and raise."""
+    write = Table.write
+
+    def failing(table, rows, write_kind="full"):
+        if not table.path.endswith(f"/{table_name}") or write_kind != kind:
+            return write(table, rows, write_kind)
+        monkeypatch.setattr(Table, "write", write)
+        folder = Path(table._next_folder(kind))
+        folder.mkdir(parents=True)
+        (folder / "part-0").write_text("made-up remains of a stopped write")
+        raise OSError("stopped on purpose")
+
+    monkeypatch.setattr(Table, "write", failing)
+
+
+@contextmanager
+def configured(spark: SparkSession, options: dict[str, str]):
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in options:
+            spark.conf.unset(name)
