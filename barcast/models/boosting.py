@@ -17,16 +17,14 @@ import numpy as np
 
 from barcast.settings import TreeSettings
 
-# A sort key holds a value's rank in its high half and the row's place in the batch in its low.
-_ROW_BITS = 16
-MAX_BATCH_ROWS = 1 << _ROW_BITS
+_LEFT_AND_RIGHT = np.array([[1], [2]], np.uint8)
 
 
 class Boosted(NamedTuple):
-    """What a batch of models gives; `forecasts` and `rmse` have a column per number of trees."""
+    """What a batch of models gives; `rmse` has a column per number of trees, from 0."""
 
-    fitted: np.ndarray
     forecasts: np.ndarray
+    fitted: np.ndarray
     rmse: np.ndarray
 
 
@@ -34,60 +32,50 @@ def boost(
     x: np.ndarray, y: np.ndarray, sizes: np.ndarray, targets: np.ndarray, settings: TreeSettings
 ) -> Boosted:
     """Fit model `i` on the next `sizes[i]` rows of `x` and `y`, and forecast `targets[i]`."""
-    if len(y) > MAX_BATCH_ROWS:
-        raise ValueError(f"a batch holds at most {MAX_BATCH_ROWS} rows, got {len(y)}")
+    # Once it has freed an array this large, the C allocator stops returning smaller ones to the
+    # system. Faulting the temporaries back in would otherwise take a third of the time.
+    np.empty(30 << 20, np.uint8)
+
     starts = sizes.cumsum() - sizes
-    model = np.arange(len(sizes)).repeat(sizes)
-    keys = np.hstack([_sort_keys(x[at : at + n], at) for at, n in zip(starts, sizes)])
+    order = np.array([np.lexsort((column, starts.repeat(sizes))) for column in x.T])
 
     # Averaging offsets from the first label returns equal labels exactly.
-    mean = y[starts] + np.bincount(model, y - y[starts][model]) / sizes
-    residual = y - mean[model]
-    forecasts, squares = [mean], [np.bincount(model, residual * residual)]
+    forecasts = y[starts] + np.add.reduceat(y - y[starts].repeat(sizes), starts) / sizes
+    residual = y - forecasts.repeat(sizes)
+    squares = [np.add.reduceat(residual**2, starts)]
     for _ in range(settings.trees):
-        reach = np.maximum.reduceat(np.abs(residual), starts) * sizes
-        units = np.rint(residual / np.where(reach > 0, reach, 1.0).take(model) * 2.0**30)
-        leaf, target_leaf = _grow_trees(x, keys, units.astype(np.int32), sizes, targets, settings)
-        step = settings.learning_rate * np.bincount(leaf, residual) / np.bincount(leaf).clip(1)
-        residual -= step.take(leaf)
-        forecasts.append(forecasts[-1] + step[target_leaf])
-        squares.append(np.bincount(model, residual * residual))
-    rmse = np.sqrt(np.column_stack(squares) / sizes[:, None])
-    return Boosted(y - residual, np.column_stack(forecasts), rmse)
-
-
-def _sort_keys(x: np.ndarray, first_row: int) -> np.ndarray:
-    """One model's rows in the order of each feature, shaped (feature, place)."""
-    order = x.T.argsort(axis=1, kind="stable")
-    values = np.take_along_axis(x.T, order, axis=1)
-    rank = (np.diff(values, axis=1, prepend=values[:, :1]) > 0).cumsum(axis=1)
-    return (rank << _ROW_BITS | order + first_row).astype(np.uint32, order="C")
-
-
-def _grow_trees(x, keys, units, sizes, targets, settings):
+        largest_sum = np.maximum.reduceat(np.abs(residual), starts) * sizes
+        share = residual / np.where(largest_sum > 0, largest_sum, 1.0).repeat(sizes)
+        units = np.rint(share * 2**30).astype(np.int32)
+        leaf, target_leaf = _grow_trees(x, order, units, sizes, targets, settings)
+
+        leaf_mean = np.bincount(leaf, residual) / np.maximum(np.bincount(leaf), 1)
+        residual -= settings.learning_rate * leaf_mean[leaf]
+        forecasts += settings.learning_rate * leaf_mean[target_leaf]
+        squares.append(np.add.reduceat(residual**2, starts))
+    return Boosted(forecasts, y - residual, np.sqrt(np.array(squares) / sizes).T)
+
+
+def _grow_trees(x, order, units, sizes, targets, settings):
     """Grow one tree per model; return the leaf of every training row and of every target.
 
-    Each open node owns a run of `keys`' columns, still sorted by every feature. Nodes that
-    can't be split any further drop out, so deeper levels are cheaper.
+    `order[f]` lists the rows of the open nodes, node after node, each sorted by feature `f`.
+    Nodes that can't be split any further drop out, so deeper levels are cheaper.
     """
     nodes = np.arange(len(sizes))
     model, next_node = nodes, len(nodes)
     leaf, target_leaf = nodes.repeat(sizes), nodes.copy()
     side = np.empty(len(units), np.uint8)
     for depth in range(1, settings.max_depth + 1):
-        rows = (keys & MAX_BATCH_ROWS - 1).astype(np.intp)
-        starts = sizes.cumsum() - sizes
-        feature, left = _best_splits(keys, units.take(rows, mode="wrap"), starts, sizes, settings)
+        feature, left, threshold = _best_splits(x, order, units, sizes, settings.min_leaf_rows)
 
-        width = rows.shape[1]
-        ordered = rows.take((feature * width).repeat(sizes) + np.arange(width))
+        width = order.shape[1]
+        rows = order.take((feature * width).repeat(sizes) + np.arange(width))
         children = np.arange(next_node, next_node + 2 * len(nodes))
-        child_sizes = np.column_stack([left, sizes - left]).ravel()
+        child_sizes = np.array([left, sizes - left]).T.ravel()
         next_node += len(children)
-        leaf[ordered] = children.repeat(child_sizes)
+        leaf[rows] = children.repeat(child_sizes)
 
-        cut = starts + left
-        threshold = (x[ordered[cut - 1], feature] + x[ordered[cut], feature]) / 2
         goes_right = (targets[model, feature] > threshold) | (left == 0)
         has_target = target_leaf[model] == nodes
         target_leaf[model[has_target]] = (children[::2] + goes_right)[has_target]
@@ -95,39 +83,61 @@ def _grow_trees(x, keys, units, sizes, targets, settings):
         stays_open = (child_sizes >= 2 * settings.min_leaf_rows) & (left > 0).repeat(2)
         if depth == settings.max_depth or not stays_open.any():
             break
-        child_side = (stays_open.reshape(-1, 2) * np.array([1, 2], np.uint8)).ravel()
-        side[ordered] = child_side.repeat(child_sizes)
-        sides = side.take(rows, mode="wrap")
-        keys = np.hstack(
-            [
-                keys.take(np.flatnonzero(sides == s), mode="wrap").reshape(len(keys), -1)
-                for s in (1, 2)
-            ]
-        )
-        kept = np.concatenate([np.flatnonzero(child_side == s) for s in (1, 2)])
+        child_side = (stays_open.reshape(-1, 2) * _LEFT_AND_RIGHT.T).ravel()
+        side[rows] = child_side.repeat(child_sizes)
+        kept = (child_side == _LEFT_AND_RIGHT).nonzero()[1]
         nodes, sizes, model = children[kept], child_sizes[kept], model[kept // 2]
+        order = _regrouped(order, side, sizes.sum())
     return leaf, target_leaf
 
 
-def _best_splits(keys, units, starts, sizes, settings):
-    """The best feature of each node and its rows left of the split, 0 if it has no split.
+def _regrouped(order, side, width):
+    """Per feature, the rows that go left followed by those that go right, still sorted."""
+    regrouped = np.empty((len(order), width), order.dtype)
+    for rows, out in zip(order, regrouped):
+        [places] = (side.take(rows, mode="wrap") == _LEFT_AND_RIGHT).ravel().nonzero()
+        rows.take(places, mode="wrap", out=out)
+    return regrouped
+
 
-    With `s` the left side's sum of residuals about the node's mean, a split lowers the squared
-    error in proportion to `s^2 / (left * right)`. The divisor is the same for all features.
+def _best_splits(x, order, units, sizes, min_rows):
+    """Each node's best feature, its rows left of the split (0 for no split) and the threshold.
+
+    A split lowers the squared error in proportion to `excess^2 / (left * right)`, where
+    `excess` is the left side's sum of residuals about the node's mean.
     """
-    left = np.arange(1, units.shape[1] + 1) - starts.repeat(sizes)
-    right = sizes.repeat(sizes) - left
-    total = np.add.reduceat(units[0], starts, dtype=np.int32)
-    units[:, starts[1:]] -= total[:-1]
-    excess = units.cumsum(axis=1, dtype=np.int32)
-    excess -= ((total / sizes).repeat(sizes) * left).astype(np.int32)
-    np.abs(excess, out=excess)
-    flat = keys.ravel()
-    excess.ravel()[:-1] *= (flat[1:] ^ flat[:-1]) >= MAX_BATCH_ROWS
-
-    gain = excess.max(axis=0) * (np.minimum(left, right) >= settings.min_leaf_rows)
-    gain = np.square(gain, dtype=np.float64) / (left * right).clip(1)
+    ends = sizes.cumsum()
+    right = ends.astype(float).repeat(sizes) - np.arange(1.0, ends[-1] + 1)
+    divisor = (sizes.astype(float).repeat(sizes) - right) * right
+    divisor[(right < min_rows) | (divisor < min_rows * right)] = np.inf
+
+    # The running sums may overflow from node to node; their differences within a node can't.
+    excess = units.take(order, mode="wrap")
+    excess.cumsum(axis=1, dtype=np.int32, out=excess)
+    mean = np.add.reduceat(units.take(order[0]), ends - sizes, dtype=np.int32) / sizes
+    excess -= excess[0, ends - 1].repeat(sizes) - (mean.repeat(sizes) * right).astype(np.int32)
+    feature, left = _peaks(np.abs(excess, out=excess), divisor, sizes)
+
+    def values_at_split():
+        return x[order[feature, ends - sizes + left - [[1], [0]]], feature]
+
+    # A split can't part equal values. That is rare, so only such nodes are searched again.
+    tied = np.equal(*values_at_split()) & (left > 0)
+    if tied.any():
+        [places] = tied.repeat(sizes).nonzero()
+        values = np.take_along_axis(x.T, order.take(places, axis=1), axis=1)
+        allowed = excess.take(places, axis=1)
+        allowed[:, :-1] *= values[:, :-1] < values[:, 1:]
+        feature[tied], left[tied] = _peaks(allowed, divisor[places], sizes[tied])
+    below, above = values_at_split()
+    return feature, left, (below + above) / 2
+
+
+def _peaks(excess, divisor, sizes):
+    """The feature and the number of left rows with each node's highest gain."""
+    starts = sizes.cumsum() - sizes
+    gain = np.square(excess.max(axis=0), dtype=float) / divisor
     best = np.maximum.reduceat(gain, starts)
-    hits = np.flatnonzero(gain == best.repeat(sizes))
+    [hits] = (gain == best.repeat(sizes)).nonzero()
     place = hits[hits.searchsorted(starts)]
-    return excess[:, place].argmax(axis=0), left[place] * (best > 0)
+    return excess[:, place].argmax(axis=0), (place - starts + 1) * (best > 0)

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.models.boosting import MAX_BATCH_ROWS, boost
+from barcast.models.boosting import boost
 from barcast.settings import TreeSettings
 from tests.brute_force import boosted_values
 
@@ -27,7 +27,7 @@ def test_one_stump_moves_each_half_by_the_learning_rate():
     halves = np.repeat([0.0, 1.0], 20)
     problems = [(halves[:, None], halves, np.array([x])) for x in (0.5, 0.51)]
     result = fit(problems, TreeSettings(trees=1))
-    assert result.forecasts == pytest.approx(np.array([[0.5, 0.475], [0.5, 0.525]]))
+    assert result.forecasts == pytest.approx([0.475, 0.525])
     assert result.rmse[0] == pytest.approx([0.5, 0.475])
 
 
@@ -39,7 +39,7 @@ def test_every_split_is_the_best_one(seed, rows, depth, leaf_rows):
     fitted, [forecast] = boosted_values(x, y, target, model)
     result = fit([(x, y, target)], model)
     assert result.fitted == pytest.approx(fitted, abs=1e-9)
-    assert result.forecasts[0, -1] == pytest.approx(forecast, abs=1e-9)
+    assert result.forecasts[0] == pytest.approx(forecast, abs=1e-9)
     assert result.rmse[0, -1] == pytest.approx(np.sqrt(np.mean((fitted - y) ** 2)))
 
 
@@ -49,7 +49,7 @@ def test_a_model_is_the_same_to_the_bit_in_any_batch():
     problems = [problem(1, 252), (x, y * 1e9, target), problem(2, 39), problem(3, 200)]
     together = fit(problems, model).forecasts
     assert (together == fit(problems[::-1], model).forecasts[::-1]).all()
-    assert (together == np.vstack([fit([one], model).forecasts for one in problems])).all()
+    assert (together == np.hstack([fit([one], model).forecasts for one in problems])).all()
 
 
 def test_equal_labels_are_returned_exactly():
@@ -63,6 +63,7 @@ def test_equal_features_are_never_told_apart():
     assert result.fitted == pytest.approx(np.full(100, 49.5))
 
 
-def test_an_oversized_batch_is_refused():
-    with pytest.raises(ValueError, match="at most"):
-        fit([problem(6, MAX_BATCH_ROWS + 1)], TreeSettings(trees=1))
+def test_too_few_rows_for_a_split_give_the_mean():
+    problems = [problem(6, 39), problem(7, 1)]
+    means = [labels.mean() for _, labels, _ in problems]
+    assert fit(problems, TreeSettings(trees=2)).forecasts == pytest.approx(means)
