@@ -1,4 +1,4 @@
-"""Least-squares gradient boosting for the small models that are fitted inside one task.
+"""Least-squares gradient boosting on as many rows as one task holds.
 
 A symbol's model sees a few hundred rows, far too few for MLlib to distribute and too few to
 keep NumPy busy. So the training rows of several models are laid end to end and their trees
@@ -11,6 +11,7 @@ models share its batch, which makes forecasts independent of partitioning and ta
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,17 @@ from barcast.settings import TreeSettings
 _LEFT_AND_RIGHT = np.array([[1], [2]], np.uint8)
 
 
+class Trees(NamedTuple):
+    """One tree per row of each array, with its `2 ** max_depth` leaves from left to right.
+
+    A split is stored at the first leaf of its right side. Unused ones send everything left.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+
+
 class Boosted(NamedTuple):
     """What a batch of models gives; `rmse` has a column per number of trees, from 0."""
 
@@ -32,63 +44,75 @@ def boost(
     x: np.ndarray, y: np.ndarray, sizes: np.ndarray, targets: np.ndarray, settings: TreeSettings
 ) -> Boosted:
     """Fit model `i` on the next `sizes[i]` rows of `x` and `y`, and forecast `targets[i]`."""
+    starts = sizes.cumsum() - sizes
+    # Averaging offsets from the first label returns equal labels exactly.
+    forecasts = y[starts] + np.add.reduceat(y - y[starts].repeat(sizes), starts) / sizes
+    residual = y - forecasts.repeat(sizes)
+    squares = [np.add.reduceat(residual**2, starts)]
+    for trees in successive_trees(x, residual, sizes, settings):
+        forecasts += trees.value.take(leaves(trees, np.arange(len(sizes)), targets))
+        squares.append(np.add.reduceat(residual**2, starts))
+    return Boosted(forecasts, y - residual, np.sqrt(np.array(squares) / sizes).T)
+
+
+def successive_trees(
+    x: np.ndarray, residual: np.ndarray, sizes: np.ndarray, settings: TreeSettings
+) -> Iterator[Trees]:
+    """Yield every model's next tree, having subtracted its values from `residual`."""
     # Once it has freed an array this large, the C allocator stops returning smaller ones to the
     # system. Faulting the temporaries back in would otherwise take a third of the time.
     np.empty(30 << 20, np.uint8)
 
     starts = sizes.cumsum() - sizes
     order = np.array([np.lexsort((column, starts.repeat(sizes))) for column in x.T])
-
-    # Averaging offsets from the first label returns equal labels exactly.
-    forecasts = y[starts] + np.add.reduceat(y - y[starts].repeat(sizes), starts) / sizes
-    residual = y - forecasts.repeat(sizes)
-    squares = [np.add.reduceat(residual**2, starts)]
     for _ in range(settings.trees):
         largest_sum = np.maximum.reduceat(np.abs(residual), starts) * sizes
         share = residual / np.where(largest_sum > 0, largest_sum, 1.0).repeat(sizes)
-        units = np.rint(share * 2**30).astype(np.int32)
-        leaf, target_leaf = _grow_trees(x, order, units, sizes, targets, settings)
+        trees, leaf = _grow(x, order, np.rint(share * 2**30).astype(np.int32), sizes, settings)
 
-        leaf_mean = np.bincount(leaf, residual) / np.maximum(np.bincount(leaf), 1)
-        residual -= settings.learning_rate * leaf_mean[leaf]
-        forecasts += settings.learning_rate * leaf_mean[target_leaf]
-        squares.append(np.add.reduceat(residual**2, starts))
-    return Boosted(forecasts, y - residual, np.sqrt(np.array(squares) / sizes).T)
+        sums, counts = (np.bincount(leaf, weights, trees.value.size) for weights in (residual, None))
+        trees.value.flat = settings.learning_rate * sums / np.maximum(counts, 1)
+        residual -= trees.value.take(leaf)
+        yield trees
 
 
-def _grow_trees(x, order, units, sizes, targets, settings):
-    """Grow one tree per model; return the leaf of every training row and of every target.
+def leaves(trees: Trees, tree: np.ndarray | int, x: np.ndarray) -> np.ndarray:
+    """Where each row of `x` ends up in its `tree`, as an index into the flattened arrays."""
+    step = trees.value.shape[1]
+    at, row_start = tree * step, np.arange(0, x.size, x.shape[1])
+    while step := step // 2:
+        split = at + step
+        at = at + step * (x.take(row_start + trees.feature.take(split)) > trees.threshold.take(split))
+    return at
 
-    `order[f]` lists the rows of the open nodes, node after node, each sorted by feature `f`.
-    Nodes that can't be split any further drop out, so deeper levels are cheaper.
+
+def _grow(x, order, units, sizes, settings):
+    """The splits of one tree per model, and the leaf of every row.
+
+    `order[f]` lists the rows of the open nodes, node after node, each sorted by feature `f`. A
+    node goes by its first leaf. Those too small to split drop out, so deep levels are cheap.
     """
-    nodes = np.arange(len(sizes))
-    model, next_node = nodes, len(nodes)
-    leaf, target_leaf = nodes.repeat(sizes), nodes.copy()
-    side = np.empty(len(units), np.uint8)
-    for depth in range(1, settings.max_depth + 1):
-        feature, left, threshold = _best_splits(x, order, units, sizes, settings.min_leaf_rows)
+    step = 1 << settings.max_depth
+    trees = Trees(*[np.full((len(sizes), step), blank) for blank in (0, np.inf, 0.0)])
+    nodes = np.arange(len(sizes)) * step
+    leaf, side = nodes.repeat(sizes), np.empty(len(units), np.uint8)
+    while step := step // 2:
+        feature, threshold, right = _best_splits(x, order, units, sizes, settings.min_leaf_rows)
+        trees.feature.put(nodes + step, feature)
+        trees.threshold.put(nodes + step, threshold)
 
         width = order.shape[1]
         rows = order.take((feature * width).repeat(sizes) + np.arange(width))
-        children = np.arange(next_node, next_node + 2 * len(nodes))
-        child_sizes = np.array([left, sizes - left]).T.ravel()
-        next_node += len(children)
-        leaf[rows] = children.repeat(child_sizes)
+        children, child_sizes = np.array([nodes, nodes + step]), np.array([sizes - right, right])
+        leaf[rows] = children.T.repeat(child_sizes.T.ravel())
 
-        goes_right = (targets[model, feature] > threshold) | (left == 0)
-        has_target = target_leaf[model] == nodes
-        target_leaf[model[has_target]] = (children[::2] + goes_right)[has_target]
-
-        stays_open = (child_sizes >= 2 * settings.min_leaf_rows) & (left > 0).repeat(2)
-        if depth == settings.max_depth or not stays_open.any():
+        stays_open = (child_sizes >= 2 * settings.min_leaf_rows) & (right > 0)
+        if step == 1 or not stays_open.any():
             break
-        child_side = (stays_open.reshape(-1, 2) * _LEFT_AND_RIGHT.T).ravel()
-        side[rows] = child_side.repeat(child_sizes)
-        kept = (child_side == _LEFT_AND_RIGHT).nonzero()[1]
-        nodes, sizes, model = children[kept], child_sizes[kept], model[kept // 2]
+        side[rows] = (stays_open * _LEFT_AND_RIGHT).T.repeat(child_sizes.T.ravel())
+        nodes, sizes = children[stays_open], child_sizes[stays_open]
         order = _regrouped(order, side, sizes.sum())
-    return leaf, target_leaf
+    return trees, leaf
 
 
 def _regrouped(order, side, width):
@@ -101,43 +125,45 @@ def _regrouped(order, side, width):
 
 
 def _best_splits(x, order, units, sizes, min_rows):
-    """Each node's best feature, its rows left of the split (0 for no split) and the threshold.
+    """Each node's best feature, the threshold, and its rows above that; none means no split.
 
     A split lowers the squared error in proportion to `excess^2 / (left * right)`, where
     `excess` is the left side's sum of residuals about the node's mean.
     """
     ends = sizes.cumsum()
-    right = ends.astype(float).repeat(sizes) - np.arange(1.0, ends[-1] + 1)
-    divisor = (sizes.astype(float).repeat(sizes) - right) * right
-    divisor[(right < min_rows) | (divisor < min_rows * right)] = np.inf
+    after = ends.astype(float).repeat(sizes) - np.arange(1.0, ends[-1] + 1)
+    up_to = sizes.astype(float).repeat(sizes) - after
+    divisor = np.where(np.minimum(up_to, after) >= min_rows, up_to * after, np.inf)
 
     # The running sums may overflow from node to node; their differences within a node can't.
     excess = units.take(order, mode="wrap")
+    mean = np.add.reduceat(excess[0], ends - sizes, dtype=np.int32) / sizes
     excess.cumsum(axis=1, dtype=np.int32, out=excess)
-    mean = np.add.reduceat(units.take(order[0]), ends - sizes, dtype=np.int32) / sizes
-    excess -= excess[0, ends - 1].repeat(sizes) - (mean.repeat(sizes) * right).astype(np.int32)
-    feature, left = _peaks(np.abs(excess, out=excess), divisor, sizes)
+    excess -= excess[0, ends - 1].repeat(sizes) - (mean.repeat(sizes) * after).astype(np.int32)
+    feature, right = _peaks(np.abs(excess, out=excess), divisor, sizes)
 
     def values_at_split():
-        return x[order[feature, ends - sizes + left - [[1], [0]]], feature]
+        first_right = ends - np.maximum(right, 1)
+        return [x[order[feature, place], feature] for place in (first_right - 1, first_right)]
 
     # A split can't part equal values. That is rare, so only such nodes are searched again.
-    tied = np.equal(*values_at_split()) & (left > 0)
+    below, above = values_at_split()
+    tied = (below == above) & (right > 0)
     if tied.any():
         [places] = tied.repeat(sizes).nonzero()
         values = np.take_along_axis(x.T, order.take(places, axis=1), axis=1)
         allowed = excess.take(places, axis=1)
         allowed[:, :-1] *= values[:, :-1] < values[:, 1:]
-        feature[tied], left[tied] = _peaks(allowed, divisor[places], sizes[tied])
-    below, above = values_at_split()
-    return feature, left, (below + above) / 2
+        feature[tied], right[tied] = _peaks(allowed, divisor[places], sizes[tied])
+        below, above = values_at_split()
+    return feature, np.where(right > 0, (below + above) / 2, np.inf), right
 
 
 def _peaks(excess, divisor, sizes):
-    """The feature and the number of left rows with each node's highest gain."""
-    starts = sizes.cumsum() - sizes
+    """The feature and the number of rows on the right that give each node its highest gain."""
+    ends = sizes.cumsum()
     gain = np.square(excess.max(axis=0), dtype=float) / divisor
-    best = np.maximum.reduceat(gain, starts)
+    best = np.maximum.reduceat(gain, ends - sizes)
     [hits] = (gain == best.repeat(sizes)).nonzero()
-    place = hits[hits.searchsorted(starts)]
-    return excess[:, place].argmax(axis=0), (place - starts + 1) * (best > 0)
+    place = hits[hits.searchsorted(ends - sizes)]
+    return excess.take(place, axis=1).argmax(axis=0), (ends - 1 - place) * (best > 0)

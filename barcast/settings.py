@@ -19,6 +19,9 @@ RISK_BANDS = {
     "high": (0.70, 0.30),
 }
 
+# Trees are stored with room for every possible leaf.
+MAX_TREE_DEPTH = 10
+
 
 def _require_counts(settings: object, *names: str) -> None:
     for name in names:
@@ -39,6 +42,8 @@ class TreeSettings:
 
     def __post_init__(self) -> None:
         _require_counts(self, "trees", "max_depth", "min_leaf_rows")
+        if self.max_depth > MAX_TREE_DEPTH:
+            raise ValueError(f"max_depth must be at most {MAX_TREE_DEPTH}, got {self.max_depth}")
         if not 0 < self.learning_rate <= 1:
             raise ValueError(f"learning_rate must be in (0, 1], got {self.learning_rate!r}")
 

@@ -4,9 +4,11 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.models import search
-from barcast.models.pooled import pooled_forecast
+from barcast.models.boosting import leaves
+from barcast.models.pooled import fit_pooled
 from barcast.plans import forecasts, signals, training
 from barcast.schemas import FEATURES
 from barcast.settings import Settings, TreeSettings
@@ -19,11 +21,10 @@ from tests.support import (
     keyed,
     random_bars,
     tuples,
-    weekdays,
     write_tables,
 )
 
-SMALL_POOL = Settings(model=TreeSettings(trees=3, max_depth=2))
+SMALL_POOL = Settings(model=TreeSettings(trees=32))
 
 
 def cycling_bars(symbol: str, count: int, seed: int) -> list[dict]:
@@ -160,13 +161,39 @@ def test_pooled_model_also_forecasts_symbols_too_short_to_train(spark, odd_data)
     assert np.isfinite(made["pred"]).all()
 
 
-def test_pooled_trees_step_by_the_learning_rate(spark):
-    rows = pd.DataFrame({"symbol": "A", "trade_date": weekdays(80), **dict.fromkeys(FEATURES, 0.0)})
-    rows["ret1"], rows["ret5"] = np.repeat([0.0, 1.0], 40), np.tile([0.0, 1.0], 40)
-    rows["fwd"] = 10 * rows.ret1 + 2 * rows.ret5
-    labelled = spark.createDataFrame(rows)
-    made = pooled_forecast(labelled, labelled, TreeSettings(trees=2, max_depth=1))
-    assert sorted(set(made.toPandas().pred)) == pytest.approx([0.95, 1.05, 10.95, 11.05])
+def noisy_rows(spark, count: int):
+    """Made-up training rows whose label follows two of the features."""
+    rows = spark.range(count, numPartitions=3).select(
+        F.col("id").cast("string").alias("symbol"),
+        F.lit(date(2024, 6, 14)).alias("trade_date"),
+        *[F.randn(10 * seed).alias(name) for seed, name in enumerate(FEATURES)],
+    )
+    return rows.withColumn("fwd", F.sin("ret1") + F.abs("rsi14") + F.randn(999) / 3)
+
+
+def test_a_pooled_model_on_one_shard_is_plain_boosting(spark):
+    rows, settings = noisy_rows(spark, 90), TreeSettings(trees=18, max_depth=2)
+    found = rows.withColumn("pred", fit_pooled(rows, settings).predict()).toPandas()
+    x = found[FEATURES].values
+    expected, _ = boosted_values(x, found.fwd.values, x[:1], settings)
+    assert found.pred.values == pytest.approx(expected, abs=1e-8)
+
+
+def test_pooled_leaves_are_fitted_in_sequence_on_the_rows_of_all_shards(spark):
+    rows = noisy_rows(spark, 3000)
+    model = fit_pooled(rows, TreeSettings(trees=90), shard_rows=500)
+    found = rows.select(model.features.alias("x"), "fwd", model.predict().alias("pred")).toPandas()
+
+    x, residual = np.vstack(found.x), found.fwd - found.fwd.mean()
+    assert len(model.trees) == 90
+    for tree in model.trees:
+        by_leaf = residual.groupby(leaves(tree, 0, x))
+        assert by_leaf.ngroups > 1 and by_leaf.size().min() >= 20
+        residual = residual - 0.05 * by_leaf.transform("mean")
+    assert found.pred.values == pytest.approx(found.fwd - residual, abs=1e-8)
+
+    blank = rows.limit(1).withColumns(dict.fromkeys(FEATURES, F.lit(None).cast("double")))
+    assert blank.select(model.predict()).first()[0] == pytest.approx(0, abs=0.3)
 
 
 @pytest.mark.parametrize("job", [forecasts.pooled_forecasts, forecasts.pooled_holdout_forecasts])
