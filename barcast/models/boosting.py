@@ -70,7 +70,8 @@ def successive_trees(
         share = residual / np.where(largest_sum > 0, largest_sum, 1.0).repeat(sizes)
         trees, leaf = _grow(x, order, np.rint(share * 2**30).astype(np.int32), sizes, settings)
 
-        sums, counts = (np.bincount(leaf, weights, trees.value.size) for weights in (residual, None))
+        sums = np.bincount(leaf, residual, trees.value.size)
+        counts = np.bincount(leaf, minlength=trees.value.size)
         trees.value.flat = settings.learning_rate * sums / np.maximum(counts, 1)
         residual -= trees.value.take(leaf)
         yield trees
@@ -82,7 +83,8 @@ def leaves(trees: Trees, tree: np.ndarray | int, x: np.ndarray) -> np.ndarray:
     at, row_start = tree * step, np.arange(0, x.size, x.shape[1])
     while step := step // 2:
         split = at + step
-        at = at + step * (x.take(row_start + trees.feature.take(split)) > trees.threshold.take(split))
+        value = x.take(row_start + trees.feature.take(split))
+        at = at + step * (value > trees.threshold.take(split))
     return at
 
 

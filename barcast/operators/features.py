@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions import indicators
+from barcast.functions.numeric import finite
 from barcast.functions.windows import by_date, held_for, whole_history
 from barcast.operators.averages import with_averages
 from barcast.schemas import KEY
@@ -44,7 +45,8 @@ def _window_indicators() -> dict[str, Column]:
 
 def with_indicators(bars: DataFrame) -> DataFrame:
     """Add `true_range` and all features but MACD, in one step so that they share their passes."""
-    return bars.withColumns(_window_indicators())
+    computed = _window_indicators()
+    return bars.withColumns(computed).withColumns({name: finite(name) for name in computed})
 
 
 def describe_bars(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,6 +16,10 @@ def first_forecasts(forecast_log: DataFrame) -> DataFrame:
     )
 
 
+def stored_forecasts(forecast_log: DataFrame) -> DataFrame:
+    return first_forecasts(forecast_log).drop("forecast_id")
+
+
 def accuracy(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
     """Per symbol, how its forecasts compare with the returns (`fwd`) that followed."""
     error = F.col("pred") - F.col("fwd")

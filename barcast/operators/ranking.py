@@ -1,6 +1,6 @@
 """Turns a forecast into a percentile.
 
-Models drift, so a forecast is judged against the symbol's recent forecasts and not against
+Models drift, so a forecast is measured against the symbol's recent forecasts and not against
 zero. Where there are none, the labels that its model trained on stand in.
 """
 

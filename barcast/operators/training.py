@@ -36,6 +36,13 @@ def is_refit_date(settings: Settings = DEFAULTS) -> Column:
     return is_scorable(settings) & is_rebalance_date(F.lit(settings.rebalance))
 
 
+def in_ranking_window(settings: Settings = DEFAULTS) -> Column:
+    """The latest refit dates, whose forecasts the next one will be ranked against."""
+    refits = F.count_if(is_refit_date(settings))
+    later = refits.over(whole_history("complete")) - refits.over(so_far("complete"))
+    return is_refit_date(settings) & (later < settings.percentile_window)
+
+
 def train_end(settings: Settings = DEFAULTS) -> Column:
     """The date of the last row that a forecast on this row may train on."""
     return F.lag("trade_date", settings.horizon).over(by_date("complete"))
@@ -64,10 +71,11 @@ def current_windows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def history_sizes(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per symbol, how many rows survive each step and whether that makes it `eligible`."""
+    labelled = F.greatest(F.col("complete_rows") - settings.horizon, F.lit(0))
     return (
         rows.groupBy("symbol")
         .agg(F.count("*").alias("bars"), F.count_if("complete").alias("complete_rows"))
-        .withColumn("labelled_rows", F.greatest(F.col("complete_rows") - settings.horizon, F.lit(0)))
+        .withColumn("labelled_rows", labelled)
         .withColumn("train_rows", F.least("labelled_rows", F.lit(settings.lookback)))
         .withColumn("eligible", F.col("train_rows") >= settings.min_train_rows)
     )
@@ -88,17 +96,17 @@ def select_with_labels(
     """
     row_no, history = F.col("row_no"), whole_history("complete")
     asking = F.when(F.col("shown") & F.col("asks"), row_no)
-    first, last = F.min(asking).over(history), F.max(asking).over(history)
+    first, last = F.min(asking).over(history) - settings.reach, F.max(asking).over(history)
     flags = {"shown": where & is_scorable(settings), "asks": F.lit(needs_labels)}
     used = select_bars(
-        rows.withColumns(flags).withColumn("in_reach", row_no.between(first - settings.reach, last)),
-        *dict.fromkeys(["row_no", "fwd", "in_reach", *flags, *columns]),
+        rows.withColumns(flags).withColumn("in_reach", row_no.between(first, last)),
+        *["row_no", "fwd", "in_reach", *flags, *columns],
         where=F.col("shown") | F.col("in_reach"),
         settings=settings,
     )
 
     label = F.when(F.col("in_reach"), F.struct("row_no", "fwd"))
-    shown = F.when(F.col("shown"), F.struct(*dict.fromkeys(["trade_date", "row_no", "asks", *columns])))
+    shown = F.when(F.col("shown"), F.struct("trade_date", "row_no", "asks", *columns))
     previous = F.coalesce(F.lag("labels").over(per_symbol().orderBy("block")), F.array())
     blocks = (
         used.repartition("symbol")

@@ -10,7 +10,7 @@ from barcast.sources import exports, price_files
 from barcast.sources.forecast_files import file_forecasts
 from barcast.sources.inputs import Inputs
 from barcast.sources.position_files import file_positions
-from barcast.sources.state import open_run
+from barcast.sources.state import open_state
 
 
 def csv_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def csv_rejected_lines(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Put the faulty lines of the price files in quarantine, for someone to repair."""
-    inputs, state = open_run(spark, data_dir, state_dir)
-    return state.save("quarantine", price_files.rejected_lines(inputs.table("bar_files")))
+    state = open_state(spark, data_dir, state_dir)
+    return state.save("quarantine", price_files.rejected_lines(state.inputs.table("bar_files")))
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def watchlist_settings(
 
 def bars_csv_export(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Write each symbol's bars as a CSV file and describe the files as they read back."""
-    _, state = open_run(spark, data_dir, state_dir)
+    state = open_state(spark, data_dir, state_dir)
     folder = f"{state.folder}/exports/bars"
     manifest = exports.export_csv(state.bars.read(), exports.BAR_HEADER, folder, "close")
     return manifest.withColumnRenamed("lines", "bars")
@@ -65,7 +65,7 @@ def forecast_csv_export(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Write each symbol's forecast history as a CSV file and describe the files."""
-    _, state = open_run(spark, data_dir, state_dir)
+    state = open_state(spark, data_dir, state_dir)
     folder = f"{state.folder}/exports/forecasts"
     return exports.export_csv(state.forecasts.read(), exports.FORECAST_HEADER, folder, "pred")
 
@@ -74,7 +74,7 @@ def ledger_csv_export(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Write each symbol's ledger, the last run of every date, as a CSV file and describe it."""
-    _, state = open_run(spark, data_dir, state_dir)
+    state = open_state(spark, data_dir, state_dir)
     runs, folder = last_runs(state.ledger.read()), f"{state.folder}/exports/ledger"
     return exports.export_csv(runs, exports.LEDGER_HEADER, folder, "position")
 
@@ -83,6 +83,6 @@ def position_files_export(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Write each symbol's position as a JSON file and read the files back."""
-    _, state = open_run(spark, data_dir, state_dir)
+    state = open_state(spark, data_dir, state_dir)
     folder = f"{state.folder}/exports/positions"
     return file_positions(exports.export_positions(state.positions.read(), folder))

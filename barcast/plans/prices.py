@@ -12,29 +12,32 @@ from barcast.schemas import BAR_VALUES, KEY
 from barcast.settings import DEFAULTS, Settings
 from barcast.sources.inputs import Inputs
 from barcast.sources.price_files import trusted_file_bars
-from barcast.sources.state import RunState, open_run
+from barcast.sources.state import RunState, open_state
 
 
 def bars_store_compact(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the bar store from all writes ever made, with one bar per symbol and date."""
-    inputs, state = open_run(spark, data_dir, state_dir)
+    state = open_state(spark, data_dir, state_dir)
     bar_no = F.row_number().over(by_date()).cast("long").alias("bar_no")
-    versions = bars.bar_versions(inputs.table("daily_bars"))
+    versions = bars.bar_versions(state.inputs.table("daily_bars"))
     return state.bars.replace(versions.select(*KEY, bar_no, *BAR_VALUES, "versions"))
 
 
-def trailing_period(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def trailing_period(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Limit the histories to the period, eight years by default, before the newest bar."""
-    stored = Inputs(spark, data_dir).bars()
+    state = open_state(spark, data_dir, state_dir, settings)
+    stored = state.bars.read()
     return bars.trailing_months(stored, bars.newest_date(stored), settings.history_months)
 
 
-def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_water_marks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Plan the next download: where each listed symbol's history ends and how stale it is."""
-    inputs = Inputs(spark, data_dir)
-    return bars.download_plan(inputs.table("watchlist"), inputs.table("daily_bars"))
+    state = open_state(spark, data_dir, state_dir)
+    return bars.download_plan(state.inputs.table("watchlist"), state.bars.read())
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +45,10 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.quality_report(Inputs(spark, data_dir).table("daily_bars"))
 
 
-def weekly_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_buckets(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Group bars into weeks, to show which have no Friday bar and so skip their rebalance."""
-    return bars.weekly_bars(Inputs(spark, data_dir).bars())
+    state = open_state(spark, data_dir, state_dir)
+    return bars.weekly_bars(state.bars.read())
 
 
 def vendor_bars_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,59 +73,61 @@ def incremental_backfill(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Top up the bar store with the primary vendor's bars after each symbol's last date."""
-    inputs, state = open_run(spark, data_dir, state_dir)
-    updates = vendors.primary_bars(inputs.table("vendor_bars"))
+    state = open_state(spark, data_dir, state_dir)
+    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
     store = state.bars.replace(bars.top_up(state.bars.read(), updates))
     state.report("backfill", bars.top_up_summary(store))
     return store
 
 
-def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_audit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Show how many days a top-up would add to each symbol, without saving anything."""
-    inputs = Inputs(spark, data_dir)
-    updates = vendors.primary_bars(inputs.table("vendor_bars"))
-    return bars.top_up_summary(bars.top_up(inputs.bars(), updates))
+    state = open_state(spark, data_dir, state_dir)
+    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
+    return bars.top_up_summary(bars.top_up(state.bars.read(), updates))
 
 
 def upsert_bars(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the primary vendor's bars into the store, corrections and gap fills included."""
-    inputs, state = open_run(spark, data_dir, state_dir)
-    updates = vendors.primary_bars(inputs.table("vendor_bars"))
+    state = open_state(spark, data_dir, state_dir)
+    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
     return state.bars.replace(bars.upsert(state.bars.read(), updates))
 
 
-def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_corrections(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """List the vendor's corrections and gap fills that a top-up never picks up."""
-    inputs = Inputs(spark, data_dir)
-    return bars.skipped_updates(inputs.bars(), vendors.primary_bars(inputs.table("vendor_bars")))
+    state = open_state(spark, data_dir, state_dir)
+    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
+    return bars.skipped_updates(state.bars.read(), updates)
 
 
-def source_priority(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def source_priority(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Show what each source has for every listed symbol and which one a load would use."""
-    inputs = Inputs(spark, data_dir)
-    local = trusted_file_bars(inputs.table("bar_files"))
-    return histories.source_offers(
-        inputs.table("watchlist"), local, inputs.bars(), inputs.table("vendor_bars"), settings
-    )
+    state = open_state(spark, data_dir, state_dir, settings)
+    return histories.source_offers(*_sources(state), settings)
 
 
 def price_history_load(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load and store each listed symbol's history from its file, the cache or a vendor."""
-    inputs, state = open_run(spark, data_dir, state_dir, settings)
-    watchlist, store = inputs.table("watchlist"), refresh_bar_store(inputs, state)
+    state = open_state(spark, data_dir, state_dir, settings)
+    watchlist, store = state.inputs.table("watchlist"), state.bars.replace(best_histories(state))
     state.report("no_source", absent_symbols(watchlist, store))
     return store.join(watchlist, "symbol", "left_semi")
 
 
-def best_histories(inputs: Inputs, cache: DataFrame, settings: Settings) -> DataFrame:
-    local = trusted_file_bars(inputs.table("bar_files"))
-    return histories.price_histories(
-        inputs.table("watchlist"), local, cache, inputs.table("vendor_bars"), settings
-    )
+def best_histories(state: RunState) -> DataFrame:
+    """What the bar store holds after a load."""
+    return histories.price_histories(*_sources(state), state.settings)
 
 
-def refresh_bar_store(inputs: Inputs, state: RunState) -> DataFrame:
-    """Save the best history of every symbol as the bar store, and read it back."""
-    return state.bars.replace(best_histories(inputs, state.bars.read(), state.settings))
+def _sources(state: RunState) -> tuple[DataFrame, ...]:
+    """The watchlist, then the local, cached and delivered bars."""
+    table = state.inputs.table
+    local = trusted_file_bars(table("bar_files"))
+    return table("watchlist"), local, state.bars.read(), table("vendor_bars")

@@ -15,31 +15,35 @@ from barcast.operators.training import select_with_labels
 from barcast.operators.watchlist import CUTOFFS
 from barcast.schemas import KEY, LEDGER_VALUES
 from barcast.settings import DEFAULTS, Settings
-from barcast.sources.inputs import Inputs
-from barcast.sources.state import RunState
+from barcast.sources.state import RunState, open_state
 
 
-def regime_momentum(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def regime_momentum(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The 126-row momentum of every complete row and the trend it implies."""
-    rows = describe_bars(Inputs(spark, data_dir).bars(), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = state.described_bars()
     regime = policy.label_by_sign(F.col("momentum"), policy.REGIME_LABELS)
     return select_complete(rows, "close", "momentum").withColumn("regime", regime)
 
 
 def stop_take_levels(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The stop and take-profit levels of a long and a short opened on each complete row."""
-    rows = describe_bars(Inputs(spark, data_dir).bars(), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = state.described_bars()
     levels = {**policy.levels(1, settings, "long_"), **policy.levels(-1, settings, "short_")}
     return select_complete(rows, "close", "atr_pct", settings=settings).withColumns(levels)
 
 
 def regime_levels_screen(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Screen all symbols without a model: the direction the trend permits, and its levels."""
-    rows = describe_bars(Inputs(spark, data_dir).bars(), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = state.described_bars()
     momentum = F.col("momentum")
     permitted = F.coalesce(policy.label_by_sign(momentum, policy.PERMITTED_LABELS), F.lit("both"))
     return (
@@ -50,35 +54,41 @@ def regime_levels_screen(
     )
 
 
-def as_of_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def as_of_lookup(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give each stored forecast the close, momentum and true range of exactly its date."""
-    rows = _bars_with_forecasts(Inputs(spark, data_dir), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = _bars_with_forecasts(state)
     columns = ["pred", "row_no", "close", "momentum", "atr", "atr_pct"]
     has_both = F.col("complete") & F.col("pred").isNotNull()
     return select_bars(rows, *columns, where=has_both, settings=settings)
 
 
 def recent_weekly_forecasts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the earlier forecasts that each symbol's newest forecast is ranked against."""
-    return ranking.current_history(_scheduled_forecasts(Inputs(spark, data_dir), settings), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    return ranking.current_history(_scheduled_forecasts(state), settings)
 
 
 def rolling_percentile(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank every stored forecast among its symbol's previous 20 on rebalance dates."""
-    forecasts = _scheduled_forecasts(Inputs(spark, data_dir), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    forecasts = _scheduled_forecasts(state)
     ranked = ranking.with_history_rank(forecasts, settings)
     return ranked.select(*KEY, "pred", "history_n", F.col("history_pct").alias("pct"))
 
 
 def fallback_percentile(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank every stored forecast among the labels that its model would have trained on."""
-    rows = _bars_with_forecasts(Inputs(spark, data_dir), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = _bars_with_forecasts(state)
     pred, labels = F.col("pred"), F.col("labels")
     found = select_with_labels(rows, "pred", where=pred.isNotNull(), settings=settings)
     train_rows = F.size(labels).cast("long").alias("train_rows")
@@ -86,49 +96,57 @@ def fallback_percentile(
 
 
 def approx_label_percentile(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank every stored forecast among the labels of all symbols, as a pooled model would."""
-    inputs = Inputs(spark, data_dir)
-    labels = select_complete(describe_bars(inputs.bars(), settings), "fwd")
-    return ranking.with_pooled_label_rank(inputs.forecasts(), labels)
+    state = open_state(spark, data_dir, state_dir, settings)
+    labels = select_complete(state.described_bars(), "fwd")
+    return ranking.with_pooled_label_rank(state.forecasts.read(), labels)
 
 
-def band_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def band_signals(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Turn each forecast's percentile into long, flat or short by its symbol's risk band."""
-    rows = _stored_signals(Inputs(spark, data_dir), settings, signals.TREND)
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = _stored_signals(state, signals.TREND)
     return rows.select(*KEY, "pred", "pct", "used_fallback", "risk_band", "raw_signal")
 
 
 def regime_filtered_signals(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Block signals that run against the trend, and show what a softer filter would let by."""
-    rows = _stored_signals(Inputs(spark, data_dir), settings, signals.TREND)
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = _stored_signals(state, signals.TREND)
     columns = ["close", "pred", "pct", "momentum", "raw_signal", "signal", "signal_action"]
     return rows.select(*KEY, *columns, signals.soft_signal().alias("soft_signal"))
 
 
-def policy_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def policy_sweep(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare bands and switches by how often each symbol would be long, short and trading."""
-    inputs = Inputs(spark, data_dir)
-    rows = _stored_signals(inputs, settings, signals.TREND)
-    return signals.compare_policies(rows, inputs.table("risk_bands"))
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = _stored_signals(state, signals.TREND)
+    return signals.compare_policies(rows, state.inputs.table("risk_bands"))
 
 
-def latest_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def latest_signals(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Decide each symbol's position and levels from its newest stored forecast."""
-    inputs = Inputs(spark, data_dir)
-    newest = signals.newest_per_symbol(_stored_signals(inputs, settings, signals.MARKET))
+    state = open_state(spark, data_dir, state_dir, settings)
     columns = ["on_rebalance", *LEDGER_VALUES, "suggested_stop", "suggested_take"]
-    return decide(newest, inputs.positions(), settings).select(*KEY, *columns)
+    return latest_decisions(state).select(*KEY, *columns)
 
 
 def signal_explanations(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Say why each symbol's latest signal is what it is, with the figures behind it."""
-    rows = _stored_signals(Inputs(spark, data_dir), settings, signals.TREND)
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = _stored_signals(state, signals.TREND)
     return signals.newest_per_symbol(rows).select(
         *KEY,
         "signal_action",
@@ -145,22 +163,32 @@ def signal_history(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the whole ledger by putting every stored forecast through today's rules."""
-    rows = _stored_signals(Inputs(spark, data_dir), settings, signals.MARKET)
-    replay = RunState(spark, state_dir).replay("stored_forecasts")
+    state = open_state(spark, data_dir, state_dir, settings)
+    rows = _stored_signals(state, signals.MARKET)
+    replay = state.apart("replays/stored_forecasts")
     return replay.ledger.replace(ledger_rows(decide(rows, settings=settings)))
 
 
-def _stored_signals(inputs: Inputs, settings: Settings, market: tuple[str, ...]) -> DataFrame:
+def latest_decisions(state: RunState) -> DataFrame:
+    """The decision on each symbol's newest stored forecast, given its saved position."""
+    newest = signals.newest_per_symbol(_stored_signals(state, signals.MARKET))
+    return decide(newest, state.positions.read(), state.settings)
+
+
+def _stored_signals(state: RunState, market: tuple[str, ...]) -> DataFrame:
+    rules = state.inputs.rules(state.settings)
     return signals.stored_forecast_signals(
-        inputs.forecasts(), inputs.bars(), inputs.rules(settings), settings, market
+        state.forecasts.read(), state.bars.read(), rules, state.settings, market
     )
 
 
-def _bars_with_forecasts(inputs: Inputs, settings: Settings) -> DataFrame:
-    return describe_bars(inputs.bars().join(inputs.forecasts(), KEY, "left"), settings)
+def _bars_with_forecasts(state: RunState) -> DataFrame:
+    bars = state.bars.read().join(state.forecasts.read(), KEY, "left")
+    return describe_bars(bars, state.settings)
 
 
-def _scheduled_forecasts(inputs: Inputs, settings: Settings) -> DataFrame:
+def _scheduled_forecasts(state: RunState) -> DataFrame:
     """All stored forecasts, listed or not, with their symbol's `rebalance` rule."""
-    listed = inputs.table("watchlist").select("symbol", "rebalance")
-    return inputs.forecasts().join(listed, "symbol", "left").fillna(settings.rebalance, "rebalance")
+    listed = state.inputs.table("watchlist").select("symbol", "rebalance")
+    scheduled = state.forecasts.read().join(listed, "symbol", "left")
+    return scheduled.fillna(state.settings.rebalance, "rebalance")

@@ -10,24 +10,32 @@ from barcast.operators import training
 from barcast.operators.features import describe_bars, is_newest_row, select_bars, select_complete
 from barcast.schemas import FEATURES
 from barcast.settings import DEFAULTS, Settings
-from barcast.sources.inputs import Inputs
-from barcast.sources.state import RunState
+from barcast.sources.state import open_state
 
 
-def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_features(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The bars that have all 17 features, numbered within their symbol."""
-    return select_complete(_described(spark, data_dir), "row_no", "close", *FEATURES)
+    state = open_state(spark, data_dir, state_dir)
+    return select_complete(state.described_bars(), "row_no", "close", *FEATURES)
 
 
-def forward_return(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def forward_return(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The label of every complete row: its log return over the next 10 complete rows."""
-    return select_complete(_described(spark, data_dir, settings), "label_date", "fwd")
+    state = open_state(spark, data_dir, state_dir, settings)
+    return select_complete(state.described_bars(), "label_date", "fwd")
 
 
-def latest_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_feature_rows(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The row each symbol is forecast on, and how many incomplete bars are newer."""
+    state = open_state(spark, data_dir, state_dir)
     newer = F.count("*").over(whole_history()) - F.row_number().over(by_date())
-    rows = describe_bars(Inputs(spark, data_dir).bars().withColumn("newer_bars", newer))
+    rows = describe_bars(state.bars.read().withColumn("newer_bars", newer))
     return select_bars(rows, "newer_bars", "close", *FEATURES, where=is_newest_row())
 
 
@@ -35,46 +43,55 @@ def training_set(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the table of all features with their labels."""
-    labelled = training.labelled_rows(_described(spark, data_dir, settings))
-    return RunState(spark, state_dir).save("training_set", labelled)
+    state = open_state(spark, data_dir, state_dir, settings)
+    labelled = training.labelled_rows(state.described_bars())
+    return state.save("training_set", labelled)
 
 
-def training_window(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def training_window(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The newest labelled rows, 252 by default, of each symbol that has enough to train on."""
-    return training.current_windows(_described(spark, data_dir, settings), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    return training.current_windows(state.described_bars(), settings)
 
 
 def training_size_gate(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Say for each stored symbol whether its history is long enough to fit a model."""
-    return training.history_sizes(_described(spark, data_dir, settings), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    return training.history_sizes(state.described_bars(), settings)
 
 
 def walk_forward_windows(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The training window of every past Friday, made only of labels known by then."""
-    return training.refit_windows(_described(spark, data_dir, settings), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    return training.refit_windows(state.described_bars(), settings)
 
 
-def median_impute(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def median_impute(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fill the missing features of recent bars with the medians of the training window."""
-    return training.impute_recent_bars(_described(spark, data_dir, settings), settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    return training.impute_recent_bars(state.described_bars(), settings)
 
 
-def scale_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scale_features(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Scale each symbol's training features to unit deviation, without centring."""
+    state = open_state(spark, data_dir, state_dir, settings)
     return training.scale_per_symbol(training_window(spark, data_dir, settings))
 
 
 def approx_feature_medians(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The values that a pooled model would impute and scale with, over all labelled rows."""
-    labelled = training.labelled_rows(_described(spark, data_dir, settings))
+    state = open_state(spark, data_dir, state_dir, settings)
+    labelled = training.labelled_rows(state.described_bars())
     return training.pooled_feature_statistics(labelled)
-
-
-def _described(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return describe_bars(Inputs(spark, data_dir).bars(), settings)

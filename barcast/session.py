@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -11,13 +10,21 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # The indicators alone generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and tests. Jobs accept any other session just as well."""
-    builder = SparkSession.builder.appName("barcast").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("barcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(conf or {})).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="barcast-")
     if not context.getCheckpointDir():
@@ -49,9 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over whose cost is CPU time and not bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks to spread work over whose cost is CPU time and not bytes.
+
+    A cluster may grow while a job runs, so there the shuffle partitions are a lower limit.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -59,3 +71,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

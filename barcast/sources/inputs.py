@@ -7,8 +7,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators.bars import latest_bars
-from barcast.operators.forecasts import first_forecasts
 from barcast.operators.watchlist import symbol_rules
 from barcast.schemas import FILE_SCHEMA, INPUT_SCHEMAS
 from barcast.settings import DEFAULTS, RISK_BANDS, Settings
@@ -45,22 +43,14 @@ class Inputs:
         log.warning("%s has no table %s; reading it as empty", self.data_dir, name)
         return empty_frame(self.spark, schema)
 
-    def bars(self) -> DataFrame:
-        """The stored bars, one per symbol and date."""
-        return latest_bars(self.table("daily_bars"))
-
-    def forecasts(self) -> DataFrame:
-        """The stored forecasts, one per symbol and date."""
-        return first_forecasts(self.table("forecast_log")).drop("forecast_id")
-
-    def positions(self) -> DataFrame:
-        """The saved position of every symbol that is listed or has a file."""
-        return saved_positions(self.table("position_files"), self.table("watchlist"))
-
     def rules(self, settings: Settings = DEFAULTS) -> DataFrame:
         """Every listed symbol's trading rules, valid or not."""
         return symbol_rules(self.table("watchlist"), self.table("risk_bands"), settings)
 
+    def positions(self) -> DataFrame:
+        """The position on file for every symbol that is listed or has a file."""
+        return saved_positions(self.table("position_files"), self.table("watchlist"))
+
 
 def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `symbol` and `content` of each `<symbol>.<ending>` or `symbol=<symbol>/<any>` file."""

@@ -6,6 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.operators.bars import latest_bars
+from barcast.operators.features import describe_bars
+from barcast.operators.forecasts import stored_forecasts
 from barcast.operators.ledger import ledger_rows
 from barcast.operators.positions import after_decisions
 from barcast.operators.signals import newest_per_symbol
@@ -29,29 +32,29 @@ log = logging.getLogger(__name__)
 class RunState:
     """The tables under one state folder; without a folder, a new one in the shared folder.
 
-    A table that was never written starts from its counterpart in `seed`, or else empty. From
-    its first write on, the state is the truth and the seed is no longer read.
+    A table that was never written starts from its counterpart in `inputs`, or else empty. From
+    its first write on, the state is the truth and that input is no longer read.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        seed: Inputs | None = None,
+        inputs: Inputs | None = None,
         settings: Settings = DEFAULTS,
     ):
-        self.spark, self.settings = spark, settings
+        self.spark, self.inputs, self.settings = spark, inputs, settings
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "state")
         self.bars = self.table("bars", BAR_SCHEMA)
         self.forecasts = self.table("forecasts", FORECAST_SCHEMA)
         self.positions = self.table("positions", POSITION_SCHEMA)
         self.ledger = self.table("ledger", LEDGER_SCHEMA)
         self.unpublished = self.table("unpublished", DECISION_SCHEMA)
-        if seed:
-            self.bars.initial = seed.bars
-            self.forecasts.initial = seed.forecasts
-            self.positions.initial = lambda: seed.positions().drop("readable")
-            self.ledger.initial = lambda: seed.table("run_ledger")
+        if inputs:
+            self.bars.initial = lambda: latest_bars(inputs.table("daily_bars"))
+            self.forecasts.initial = lambda: stored_forecasts(inputs.table("forecast_log"))
+            self.positions.initial = lambda: inputs.positions().drop("readable")
+            self.ledger.initial = lambda: inputs.table("run_ledger")
 
     @property
     def snapshots(self) -> Table:
@@ -59,9 +62,12 @@ class RunState:
         schema = snapshot_schema(self.settings)
         return self.table("snapshots", schema, file_format="json", ignoreNullFields=False)
 
-    def replay(self, name: str) -> RunState:
-        """A separate, unseeded state, so that a rebuilt past never mixes with the real one."""
-        return RunState(self.spark, f"{self.folder}/replays/{name}", settings=self.settings)
+    def described_bars(self) -> DataFrame:
+        return describe_bars(self.bars.read(), self.settings)
+
+    def apart(self, subfolder: str) -> RunState:
+        """A state that starts empty, so that a rebuilt past never mixes with the real one."""
+        return RunState(self.spark, f"{self.folder}/{subfolder}", settings=self.settings)
 
     def clear(self) -> None:
         """Forget all published runs, without deleting their files."""
@@ -91,11 +97,12 @@ class RunState:
         self.finish()
         return recorded
 
-    def finish(self) -> None:
+    def finish(self) -> RunState:
         """Complete the run that stopped while publishing, if there is one."""
         if self.unpublished.live_folders():
             self.store(self.unpublished.read())
             self.unpublished.clear()
+        return self
 
     def store(self, decisions: DataFrame) -> None:
         """Write decisions to the four tables. Each step may be repeated without effect."""
@@ -125,11 +132,8 @@ class RunState:
         return self.snapshots.replace_groups(records, "ticker")
 
 
-def open_run(
-    spark: SparkSession, data_dir: str, state_dir: str | None, settings: Settings = DEFAULTS
-) -> tuple[Inputs, RunState]:
-    """The inputs and the state seeded from them, after completing any run that had stopped."""
-    inputs = Inputs(spark, data_dir)
-    state = RunState(spark, state_dir, inputs, settings)
-    state.finish()
-    return inputs, state
+def open_state(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> RunState:
+    """The state in `state_dir` on top of the inputs in `data_dir`. Opening writes nothing."""
+    return RunState(spark, state_dir, Inputs(spark, data_dir), settings)

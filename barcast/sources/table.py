@@ -102,8 +102,13 @@ class Table:
         return self._load([self.start().write(rows, "append")], rows.schema)
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Append the rows whose symbol and date are new, so repeating the call adds nothing."""
-        taken = self.start().read().select(*KEY).distinct()
+        """Append the rows whose symbol and date are new, so repeating the call adds nothing.
+
+        Only stored keys from the earliest new date on are shuffled. That takes a second look at
+        `rows`, so they should be cheap to read.
+        """
+        is_recent = F.col("trade_date") >= rows.select(F.min("trade_date")).scalar()
+        taken = self.start().read().where(is_recent).select(*KEY).distinct()
         return self.append(rows.join(taken, KEY, "left_anti"))
 
     def clear(self) -> None:

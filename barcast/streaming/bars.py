@@ -12,7 +12,8 @@ from barcast.sources.table import Table
 
 _WEEK = ["vendor", "ticker", "week_end"]
 WEEK_SCHEMA = (
-    "vendor string, ticker string, week_end date, deliveries bigint, first_date date, last_date date"
+    "vendor string, ticker string, week_end date, deliveries bigint, "
+    "first_date date, last_date date"
 )
 
 _SECONDS_PER_DAY = 24 * 60 * 60
@@ -47,7 +48,7 @@ def count_weeks(
 
     # The epoch was a Thursday, so weeks that start two days after it run Saturday to Friday.
     week = F.window("bar_time", "7 days", startTime="2 days")
-    friday = F.date_from_unix_date((F.unix_seconds("window.end") / _SECONDS_PER_DAY).cast("int") - 1)
+    saturday = F.date_from_unix_date((F.unix_seconds("window.end") / _SECONDS_PER_DAY).cast("int"))
     weeks = (
         dated.dropDuplicates(["quote_id", "bar_time"])
         .groupBy("vendor", "ticker", week)
@@ -56,10 +57,11 @@ def count_weeks(
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
         )
-        .withColumn("week_end", friday)
+        .withColumn("week_end", F.date_sub(saturday, 1))
         .drop("window")
     )
-    return weeks.writeStream.outputMode("update").foreachBatch(lambda batch, _: changes.append(batch))
+    writer = weeks.writeStream.outputMode("update")
+    return writer.foreachBatch(lambda batch, _: changes.append(batch))
 
 
 def current_weeks(changes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.operators.features import describe_bars, select_complete
-from barcast.operators.forecasts import first_forecasts
+from barcast.operators.forecasts import first_forecasts, stored_forecasts
 from barcast.operators.positions import after_decisions, decide
 from barcast.operators.ranking import history_after, with_history_rank
 from barcast.operators.signals import MARKET, attach, attached_signals, newest_per_symbol
@@ -59,7 +59,8 @@ def decide_forecasts(
     def advance(batch: DataFrame, _: int) -> None:
         before = memory.read()
         ranked = materialize(_rank_arrivals(batch, before, rules, settings))
-        decisions = decide(_signals(ranked.drop("recent_preds"), market, settings), before, settings)
+        signals = _signals(ranked.drop("recent_preds"), market, settings)
+        decisions = decide(signals, before, settings)
         if publish:
             decisions = materialize(decisions)
             publish(decisions)
@@ -74,7 +75,7 @@ def _rank_arrivals(
     """The batch's forecasts for unseen dates, ranked, with the `recent_preds` each one leaves."""
     unseen = F.col("last_seen").isNull() | (F.col("trade_date") > F.col("last_seen"))
     arrivals = (
-        with_rules(first_forecasts(batch).drop("forecast_id"), rules)
+        with_rules(stored_forecasts(batch), rules)
         .join(memory.select("symbol", "last_seen", "recent_preds"), "symbol", "left")
         .where(unseen)
     )
@@ -83,16 +84,12 @@ def _rank_arrivals(
 
 
 def _signals(ranked: DataFrame, market: DataFrame, settings: Settings) -> DataFrame:
-    """Look the forecasts up. Earlier market rows are needed only where labels stand in."""
-    spans = ranked.groupBy("symbol").agg(
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
-        F.max(F.col("history_pct").isNull()).alias("needs_labels"),
-    )
-    day = F.col("trade_date")
-    needed = (day <= F.col("last_date")) & ((day >= F.col("first_date")) | F.col("needs_labels"))
-    rows = market.join(spans, "symbol").where(needed).select(*market.columns)
-    return attached_signals(attach(rows, ranked), settings)
+    """Look the forecasts up. Rows from before the batch are needed only where labels stand in."""
+    first, last = ranked.agg(F.min("trade_date"), F.max("trade_date")).first()
+    without_history = ranked.where(F.col("history_pct").isNull())
+    earlier = market.where(F.col("trade_date") < first).join(without_history, "symbol", "left_semi")
+    rows = market.where(F.col("trade_date").between(first, last)).unionByName(earlier)
+    return attached_signals(attach(rows, ranked).repartition("symbol"), settings)
 
 
 def _remember(before: DataFrame, ranked: DataFrame, decisions: DataFrame) -> DataFrame:

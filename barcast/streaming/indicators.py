@@ -75,7 +75,8 @@ def track_indicators(
         GroupStateTimeout.NoTimeout,
     )
     dated = updates.withColumn("trade_date", F.date_from_unix_date("day")).drop("day")
-    return dated.writeStream.outputMode("update").foreachBatch(lambda batch, _: changes.append(batch))
+    writer = dated.writeStream.outputMode("update")
+    return writer.foreachBatch(lambda batch, _: changes.append(batch))
 
 
 def current_indicators(changes: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ from barcast.operators.ledger import ledger_rows
 from barcast.schemas import INPUT_SCHEMAS, KEY
 from barcast.session import materialize, run_together
 from barcast.settings import DEFAULTS, Settings
-from barcast.sources.inputs import Inputs
-from barcast.sources.state import RunState, open_run
+from barcast.sources.state import RunState, open_state
 from barcast.sources.table import Table
 from barcast.streaming import bars, forecasts, indicators, live
 from barcast.streaming.replay import replay
@@ -26,9 +25,9 @@ def stream_bar_ingest(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Append bars to the store as they are delivered, ignoring late days and corrections."""
-    inputs, state = open_run(spark, data_dir, state_dir)
+    state = open_state(spark, data_dir, state_dir)
     replay(
-        inputs.table("vendor_bars"),
+        state.inputs.table("vendor_bars"),
         epoch_seconds("fetched_at"),
         f"{state.folder}/streams/bar_ingest",
         lambda stream: bars.ingest_bars(stream, state.bars),
@@ -40,10 +39,11 @@ def stream_weekly_buckets(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Keep weekly windows over the deliveries and show which have their Friday bar."""
-    folder = f"{RunState(spark, state_dir).folder}/streams/weekly_buckets"
+    state = open_state(spark, data_dir, state_dir)
+    folder = f"{state.folder}/streams/weekly_buckets"
     changes = Table(spark, f"{folder}/weeks", bars.WEEK_SCHEMA)
     replay(
-        Inputs(spark, data_dir).table("vendor_bars"),
+        state.inputs.table("vendor_bars"),
         epoch_seconds("fetched_at"),
         folder,
         lambda stream: bars.count_weeks(stream, changes),
@@ -55,10 +55,11 @@ def stream_indicator_state(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each symbol's EMAs, MACD and ATR current without rereading its history."""
-    folder = f"{RunState(spark, state_dir).folder}/streams/indicator_state"
+    state = open_state(spark, data_dir, state_dir, settings)
+    folder = f"{state.folder}/streams/indicator_state"
     changes = Table(spark, f"{folder}/indicators", indicators.INDICATOR_SCHEMA)
     replay(
-        Inputs(spark, data_dir).table("daily_bars"),
+        state.inputs.table("daily_bars"),
         F.unix_date("trade_date"),
         folder,
         lambda stream: indicators.track_indicators(stream, changes, settings),
@@ -70,10 +71,11 @@ def stream_forecast_store(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
     """Store streamed forecasts once per symbol and date, so re-runs never replace the first."""
-    folder = f"{RunState(spark, state_dir).folder}/streams/forecast_store"
+    state = open_state(spark, data_dir, state_dir)
+    folder = f"{state.folder}/streams/forecast_store"
     history = Table(spark, f"{folder}/forecasts", INPUT_SCHEMAS["forecast_log"])
     replay(
-        Inputs(spark, data_dir).table("forecast_log"),
+        state.inputs.table("forecast_log"),
         F.col("forecast_id"),
         folder,
         lambda stream: forecasts.store_forecasts(stream, history),
@@ -85,8 +87,9 @@ def stream_position_state(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Carry each symbol's ranking history and position through the stream of forecasts."""
-    folder = f"{RunState(spark, state_dir).folder}/streams/position_state"
-    memory = _decide_stored_forecasts(Inputs(spark, data_dir), folder, None, settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    folder = f"{state.folder}/streams/position_state"
+    memory = _decide_stored_forecasts(state, folder)
     return memory.read().select(*forecasts.MEMORY_COLUMNS)
 
 
@@ -94,15 +97,15 @@ def stream_signal_sink(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each arriving forecast, append a ledger row and replace the snapshot, exactly once."""
-    folder = f"{RunState(spark, state_dir).folder}/streams/signal_sink"
-    sink = RunState(spark, folder, settings=settings)
+    state = open_state(spark, data_dir, state_dir, settings)
+    sink = state.apart("streams/signal_sink")
 
     def publish(decisions: DataFrame) -> None:
         run_together(
             spark, lambda: sink.add_ledger_rows(decisions), lambda: sink.save_snapshots(decisions)
         )
 
-    _decide_stored_forecasts(Inputs(spark, data_dir), folder, publish, settings)
+    _decide_stored_forecasts(state, sink.folder, publish)
     shown = sink.snapshots.read().select(F.col("ticker").alias("symbol"), "timestamp")
     in_snapshot = F.col("timestamp").cast("date").eqNullSafe(F.col("trade_date"))
     entries = ledger_rows(sink.ledger.read()).join(shown, "symbol", "left")
@@ -113,10 +116,10 @@ def stream_signal_run(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The live job: top up, refit, decide and publish as bars arrive, from the saved state."""
-    inputs, state = open_run(spark, data_dir, state_dir, settings)
-    folder, rules = f"{state.folder}/streams/signal_run", inputs.rules(settings)
+    state = open_state(spark, data_dir, state_dir, settings).finish()
+    folder, rules = f"{state.folder}/streams/signal_run", state.inputs.rules(settings)
     replay(
-        inputs.table("vendor_bars"),
+        state.inputs.table("vendor_bars"),
         epoch_seconds("fetched_at"),
         folder,
         lambda stream: live.run_on_new_bars(stream, rules, state),
@@ -125,10 +128,11 @@ def stream_signal_run(
 
 
 def _decide_stored_forecasts(
-    inputs: Inputs, folder: str, publish: Callable[[DataFrame], None] | None, settings: Settings
+    state: RunState, folder: str, publish: Callable[[DataFrame], None] | None = None
 ) -> Table:
-    memory = Table(inputs.spark, f"{folder}/memory", forecasts.MEMORY_SCHEMA)
-    market = materialize(forecasts.market_rows(inputs.bars(), settings))
+    inputs, settings = state.inputs, state.settings
+    memory = Table(state.spark, f"{folder}/memory", forecasts.MEMORY_SCHEMA)
+    market = materialize(forecasts.market_rows(state.bars.read(), settings))
     rules = inputs.rules(settings)
     replay(
         inputs.table("forecast_log"),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from datetime import date
 
 import numpy as np
 
 from barcast.settings import TreeSettings
 
+FLAT = (0, None, None)
+
 
 def boosted_values(x: np.ndarray, y: np.ndarray, asked: np.ndarray, model: TreeSettings):
     """The model's values for the training rows and for `asked`, trying every split in turn."""
@@ -42,7 +45,8 @@ def _best_split(x: np.ndarray, residual: np.ndarray, model: TreeSettings):
 
 
 def share_below(value: float, others: list[float]) -> float:
-    return sum(1 if other < value else 0.5 if other == value else 0 for other in others) / len(others)
+    places = sorted(others)
+    return (bisect_left(places, value) + bisect_right(places, value)) / 2 / len(places)
 
 
 class Desk:
@@ -50,7 +54,7 @@ class Desk:
 
     def __init__(self, rules: dict, stored: dict[date, float], saved: dict | None = None):
         self.rules, self.stored = rules, dict(stored)
-        self.holding = (saved["position"], saved["stop"], saved["take"]) if saved else (0, None, None)
+        self.holding = (saved["position"], saved["stop"], saved["take"]) if saved else FLAT
 
     def trades_on(self, day: date) -> bool:
         return self.rules["rebalance"] == "D" or day.isoweekday() == 5
@@ -69,13 +73,14 @@ class Desk:
         def opened(side: int) -> tuple:
             reach = side * market["close"] * market["atr_pct"]
             prices = [round(market["close"] + ranges * reach, 2) for ranges in (-1.5, 3)]
-            return (side, *prices) if side else (0, None, None)
+            return (side, *prices) if side else FLAT
 
         if self.trades_on(day):
             self.holding, action = opened(signal), "REBALANCE→" + ["FLAT", "LONG", "SHORT"][signal]
         else:
             action = "NO_CHANGE" if signal == self.holding[0] else "PENDING_REBALANCE"
-        shown = opened(self.holding[0]) if self.holding[0] and None in self.holding else self.holding
+        held = self.holding[0]
+        shown = opened(held) if held and None in self.holding else self.holding
         return {
             "signal_action": ["HOLD/FLAT", "BUY/LONG", "SELL/SHORT"][signal],
             "action_applied": action,

@@ -183,8 +183,8 @@ def _forecasts() -> list[dict]:
 
 def _ledger() -> list[dict]:
     def entry(symbol: str, day: str, action: str | None, position: int | None, **more) -> dict:
-        when = date.fromisoformat(day)
-        return dict(symbol=symbol, trade_date=when, action_applied=action, position=position, **more)
+        key = dict(symbol=symbol, trade_date=date.fromisoformat(day))
+        return dict(key, action_applied=action, position=position, **more)
 
     rows = [
         entry("HOT", "2024-05-17", "REBALANCE→LONG", 1, stop=1.0, take=2.0, pred=nan),

@@ -102,8 +102,8 @@ def test_history_lengths_at_the_thresholds(spark):
 def test_features_depend_only_on_the_symbols_own_past(spark):
     def features(bars):
         rows = with_indicators(frame(spark, BAR_SCHEMA, bars).repartition(5))
-        found = select_bars(rows, *FEATURES, "atr")
-        return tuples(found.where("symbol = 'B' and trade_date between '2024-04-01' and '2024-05-01'"))
+        found = select_bars(rows, *FEATURES, "atr").where("symbol = 'B'")
+        return tuples(found.where("trade_date between '2024-04-01' and '2024-05-01'"))
 
     own = random_bars("B", 300, seed=1)
     for bar in own[255:265]:

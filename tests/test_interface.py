@@ -43,8 +43,8 @@ def test_a_job_runs_from_the_command_line(spark, odd_data, tmp_path):
 
 def test_an_option_that_a_job_would_ignore_is_refused(odd_data, capsys):
     with pytest.raises(SystemExit):
-        main(["rsi", "--data", odd_data, "--state", "anywhere"])
-    assert "rsi takes no state_dir" in capsys.readouterr().err
+        main(["position_scan", "--data", odd_data, "--state", "anywhere"])
+    assert "position_scan takes no state_dir" in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job(capsys):

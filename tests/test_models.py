@@ -75,7 +75,8 @@ def test_walk_forward_trains_on_exactly_the_known_window(spark, odd_data):
         in_window = labelled.trade_date.between(window["train_start"], window["train_end"])
         rows = labelled[in_window & (labelled.symbol == window["symbol"])]
         target = np.array([features[key][name] for name in FEATURES])
-        _, [expected] = boosted_values(rows[FEATURES].values, rows.fwd.values, target, settings.model)
+        x, y = rows[FEATURES].values, rows.fwd.values
+        _, [expected] = boosted_values(x, y, target, settings.model)
         assert preds[key]["pred"] == pytest.approx(expected, abs=1e-9)
 
 
@@ -142,7 +143,8 @@ def test_pooled_model_beats_the_mean_out_of_sample_without_seeing_it(spark, tmp_
 
     labelled = by_sql("training_set", data).to_pandas()
     assert len(scored) == (labelled.trade_date > cutoff).sum()
-    assert scored.baseline.values == pytest.approx(labelled.fwd[labelled.label_date <= cutoff].mean())
+    known = labelled[labelled.label_date <= cutoff]
+    assert scored.baseline.values == pytest.approx(known.fwd.mean())
     assert (scored.pred - scored.fwd).std() < 0.5 * (scored.baseline - scored.fwd).std()
 
     for bar in bars:

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from barcast.plans import forecasts, runs
+from barcast.plans import forecasts, runs, signals
 from barcast.settings import Settings
-from barcast.sources.state import RunState
+from barcast.sources.state import RunState, open_state
 from barcast.streaming import jobs as streams
 from tests.brute_force import Desk
 from tests.support import (
@@ -25,11 +25,15 @@ DEFAULT_RULES = dict(
 )
 
 
+def preds_of(symbol: str, history: dict) -> dict:
+    return {day: row["pred"] for (owner, day), row in history.items() if owner == symbol}
+
+
 def desks_of(data_dir: str) -> dict[str, Desk]:
     stored = keyed(by_sql("stored_forecasts", data_dir))
     saved = keyed(by_sql("position_scan", data_dir), "symbol")
     return {
-        symbol: Desk(rules, {d: r["pred"] for (s, d), r in stored.items() if s == symbol}, saved[symbol])
+        symbol: Desk(rules, preds_of(symbol, stored), saved[symbol])
         for symbol, rules in keyed(by_sql("watchlist_settings", data_dir), "symbol").items()
         if rules["valid"]
     }
@@ -60,7 +64,7 @@ def assert_state_matches(spark, state_dir: str, decisions: dict, desks: dict[str
     last_days = dict(sorted(decisions))
     assert shown.keys() == last_days.keys()
     for symbol, day in last_days.items():
-        assert {d: r["pred"] for (s, d), r in history.items() if s == symbol} == desks[symbol].stored
+        assert preds_of(symbol, history) == desks[symbol].stored
         assert tuple(held[symbol][n] for n in ("position", "stop", "take")) == desks[symbol].holding
         assert shown[symbol]["timestamp"] == f"{day} 00:00:00"
     older = set(tuples(state.ledger.read().where("entry_id is not null"), "symbol", "trade_date"))
@@ -127,8 +131,8 @@ def test_live_job_runs_once_per_new_bar_although_it_is_stopped(
 def uninterrupted(spark, odd_data, tmp_path_factory):
     """A run's recorded decisions, and the state after publishing them in one go."""
     folder = str(tmp_path_factory.mktemp("uninterrupted"))
-    inputs, state = runs.open_run(spark, odd_data, folder)
-    return state.publish(runs._latest_decisions(inputs, state)), published(spark, folder)
+    state = open_state(spark, odd_data, folder)
+    return state.publish(signals.latest_decisions(state)), published(spark, folder)
 
 
 @pytest.mark.parametrize(
@@ -139,12 +143,12 @@ def test_a_stop_at_any_write_is_made_good_by_the_next_start(
     spark, odd_data, state_dir, uninterrupted, monkeypatch, table, kind
 ):
     decisions, expected = uninterrupted
-    _, state = runs.open_run(spark, odd_data, state_dir)
+    state = open_state(spark, odd_data, state_dir)
     fail_once_writing(monkeypatch, table, kind)
     with pytest.raises(OSError, match="stopped on purpose"):
         state.publish(decisions)
 
-    _, restarted = runs.open_run(spark, odd_data, state_dir)
+    restarted = open_state(spark, odd_data, state_dir).finish()
     assert published(spark, state_dir) == expected
     assert not restarted.unpublished.live_folders()
 

@@ -1,6 +1,5 @@
 """What the jobs must look like to hold up on a large, skewed table."""
 
-import inspect
 import re
 
 import pytest
@@ -12,32 +11,39 @@ from barcast.operators import ledger
 from barcast.operators.features import describe_bars, is_newest_row
 from barcast.schemas import BAR_SCHEMA
 from barcast.settings import DEFAULTS
+from barcast.sources.table import empty_frame
 from tests.support import configured, frame, random_bars
 
 JOBS = all_jobs()
 
-# Jobs that write or train do their work when called, which leaves no plan to look at.
-LAZY_JOBS = [
-    name
-    for name, job in JOBS.items()
-    if "state_dir" not in inspect.signature(job).parameters and "pooled" not in name
-]
+# Streams and the pooled model's loop need real rows to get past their first step.
+BATCH_JOBS = [name for name in JOBS if not name.startswith(("stream", "pooled"))]
+
+LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "999",
+}
 
 
 @pytest.fixture
-def plan_of(spark, odd_data, capsys):
-    """A job's physical plan for tables too large to broadcast."""
+def plan_of(spark, odd_data, capsys, monkeypatch):
+    """The physical plans of a job's result and of its writes, which are left empty."""
+    writer = type(spark.range(0)).write.fget
+
+    def explaining_writer(rows):
+        rows.explain()
+        return writer(empty_frame(spark, rows.schema))
 
     def explain(name: str) -> str:
         JOBS[name](spark, odd_data).explain()
         return capsys.readouterr().out
 
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
-    with configured(spark, large):
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explaining_writer))
+    with configured(spark, LARGE_TABLES):
         yield explain
 
 
-@pytest.mark.parametrize("name", LAZY_JOBS)
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_job_pairs_all_rows_or_funnels_them_through_one_task(plan_of, name):
     plan = plan_of(name)
     assert not re.search("Cartesian|NestedLoop|Broadcast|BatchEvalPython", plan)
@@ -72,8 +78,8 @@ def test_jobs_without_averages_or_models_stay_in_the_jvm(plan_of):
 def test_training_blocks_are_bounded_however_long_the_history(spark):
     rows = describe_bars(frame(spark, BAR_SCHEMA, random_bars("A", 3000, seed=1)))
     sizes = [F.count("*"), F.max(F.size("history")), F.sum(F.size("targets"))]
-    assert tuple(_training_blocks(rows, F.lit(True), [], DEFAULTS).agg(*sizes).first()) == (34, 341, 2642)
-    assert tuple(_training_blocks(rows, is_newest_row(), [], DEFAULTS).agg(*sizes).first()) == (1, 262, 1)
+    for wanted, expected in [(F.lit(True), (34, 341, 2642)), (is_newest_row(), (1, 262, 1))]:
+        assert _training_blocks(rows, wanted, [], DEFAULTS).agg(*sizes).first() == expected
 
 
 def test_one_date_with_very_many_runs_is_numbered_across_tasks(spark):
@@ -81,4 +87,4 @@ def test_one_date_with_very_many_runs_is_numbered_across_tasks(spark):
         "id", (F.col("id") * 100 - 5_000_000).alias("entry_id"), F.lit("A").alias("symbol")
     )
     numbered = ledger.with_run_numbers(runs.withColumn("trade_date", F.lit("2024-06-14")))
-    assert tuple(numbered.agg(F.count("*"), F.count_if(F.expr("run_no = id"))).first()) == (200_000,) * 2
+    assert numbered.count() == numbered.where("run_no = id").count() == 200_000

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import epoch_seconds
-from barcast.schemas import BAR_SCHEMA, INPUT_SCHEMAS
+from barcast.schemas import INPUT_SCHEMAS
 from barcast.sources.inputs import Inputs
+from barcast.sources.state import open_state
 from barcast.sources.table import Table
 from barcast.streaming import bars, forecasts, indicators, jobs
 from barcast.streaming.replay import replay
@@ -81,31 +82,33 @@ def test_averages_resume_inside_a_run_of_missing_closes(spark, tmp_path, state_d
 
 
 def test_bars_in_one_batch_are_accepted_as_if_they_came_one_by_one(spark, odd_data, state_dir):
-    inputs = Inputs(spark, odd_data)
-    store = Table(spark, f"{state_dir}/bars", BAR_SCHEMA, inputs.bars)
-    deliveries = inputs.table("vendor_bars")
+    state = open_state(spark, odd_data, state_dir)
+    store, deliveries = state.bars, state.inputs.table("vendor_bars")
     replay(deliveries, F.lit(0), state_dir, lambda stream: bars.ingest_bars(stream, store), 1)
     assert_same_rows(store.read_marked(), by_sql("stream_bar_ingest", odd_data))
 
 
 def test_a_repeat_in_a_later_batch_does_not_change_a_decision(spark, odd_data, state_dir):
-    inputs, memory = Inputs(spark, odd_data), Table(spark, f"{state_dir}/m", forecasts.MEMORY_SCHEMA)
-    market, log = forecasts.market_rows(inputs.bars()), inputs.table("forecast_log")
-    repeats = log.where("abs(pred) < 9").withColumns({"forecast_id": F.lit(9999), "pred": F.lit(5.0)})
+    state = open_state(spark, odd_data, state_dir)
+    inputs, memory = state.inputs, state.table("memory", forecasts.MEMORY_SCHEMA)
+    market, log = forecasts.market_rows(state.bars.read()), inputs.table("forecast_log")
+    rerun = {"forecast_id": F.lit(9999), "pred": F.lit(5.0)}
+    repeats = log.where("abs(pred) < 9").withColumns(rerun)
     replay(
         log.union(repeats).union(repeats),
         (F.col("forecast_id") == 9999).cast("int"),
         state_dir,
         lambda stream: forecasts.decide_forecasts(stream, market, inputs.rules(), memory),
     )
-    assert len(list(Path(state_dir).glob("m/*"))) == 2
+    assert len(list(Path(state_dir).glob("memory/*"))) == 2
     remembered = memory.read().select(*forecasts.MEMORY_COLUMNS)
     assert_same_rows(remembered, by_sql("stream_position_state", odd_data))
 
 
 def test_a_lateness_limit_drops_old_bars_from_the_weeks(spark, state_dir):
     old, *_, new = random_bars("A", 100, seed=1)
-    arrivals = [delivery(bar, f"2024-06-2{n}", quote_id=n) for n, bar in enumerate([new] * 5 + [old])]
+    sent = [new] * 5 + [old]
+    arrivals = [delivery(bar, f"2024-06-2{n}", quote_id=n) for n, bar in enumerate(sent)]
     changes = Table(spark, f"{state_dir}/weeks", bars.WEEK_SCHEMA)
     replay(
         frame(spark, INPUT_SCHEMAS["vendor_bars"], arrivals),
