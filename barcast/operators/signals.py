@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions import policy
 from barcast.functions.numeric import mid_rank
-from barcast.functions.windows import by_date, per_symbol
+from barcast.functions.windows import by_date, per_symbol, whole_history
 from barcast.operators.features import describe_bars
 from barcast.operators.ranking import with_history_rank
 from barcast.operators.training import select_with_labels
@@ -50,6 +50,7 @@ def stored_forecast_signals(
     rules: DataFrame,
     settings: Settings = DEFAULTS,
     market: Sequence[str] = MARKET,
+    newest_only: bool = False,
 ) -> DataFrame:
     """The signal of every stored forecast that falls on a scorable row of a valid symbol.
 
@@ -58,7 +59,12 @@ def stored_forecast_signals(
     no levels stays in the JVM by asking for `TREND` as its `market` columns.
     """
     ranked = with_history_rank(with_rules(forecasts, rules), settings).drop("history")
-    return attached_signals(describe_bars(attach(bars, ranked), settings), settings, market)
+    rows = describe_bars(attach(bars, ranked), settings)
+    if newest_only:
+        row_no, forecast = F.col("row_no"), F.col("forecast")
+        newest = F.max(F.when(forecast.isNotNull(), row_no)).over(whole_history("complete"))
+        rows = rows.withColumn("forecast", F.when(row_no == newest, forecast))
+    return attached_signals(rows, settings, market)
 
 
 def attach(rows: DataFrame, ranked: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,8 +148,7 @@ def signal_explanations(
 ) -> DataFrame:
     """Say why each symbol's latest signal is what it is, with the figures behind it."""
     state = open_state(spark, data_dir, state_dir, settings)
-    rows = _stored_signals(state, signals.TREND)
-    return signals.newest_per_symbol(rows).select(
+    return _stored_signals(state, signals.TREND, newest_only=True).select(
         *KEY,
         "signal_action",
         signals.signal_reason().alias("reason"),
@@ -171,14 +172,14 @@ def signal_history(
 
 def latest_decisions(state: RunState) -> DataFrame:
     """The decision on each symbol's newest stored forecast, given its saved position."""
-    newest = signals.newest_per_symbol(_stored_signals(state, signals.MARKET))
+    newest = _stored_signals(state, signals.MARKET, newest_only=True)
     return decide(newest, state.positions.read(), state.settings)
 
 
-def _stored_signals(state: RunState, market: tuple[str, ...]) -> DataFrame:
+def _stored_signals(state: RunState, market: Sequence[str], newest_only: bool = False) -> DataFrame:
     rules = state.inputs.rules(state.settings)
     return signals.stored_forecast_signals(
-        state.forecasts.read(), state.bars.read(), rules, state.settings, market
+        state.forecasts.read(), state.bars.read(), rules, state.settings, market, newest_only
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import midnight_text
-from barcast.operators.bars import in_store_order
+from barcast.schemas import KEY
+from barcast.session import task_count
 from barcast.sources.inputs import read_symbol_files
 from barcast.sources.table import Table
 
@@ -42,7 +43,8 @@ def export_csv(rows: DataFrame, header: dict[str, str], folder: str, shown: str)
     `shown` column's value on the last line.
     """
     headed = [F.col(column).alias(heading) for heading, column in header.items()]
-    files = _export(in_store_order(rows).select("symbol", *headed), folder, "csv", header=True)
+    ordered = _spread(rows).sortWithinPartitions(*KEY)
+    files = _export(ordered.select("symbol", *headed), folder, "csv", header=True)
 
     schema = rows.select(*header.values()).schema.simpleString()
     empty_cells = F.regexp_count(F.concat(F.lit(","), "line"), F.lit(r",(?=,|\z)"))
@@ -66,7 +68,12 @@ def export_positions(positions: DataFrame, folder: str) -> DataFrame:
     """Write each symbol's position as one JSON object, and return the files as read back."""
     record = F.struct("position", "stop", "take", midnight_text("last_ts").alias("last_ts"))
     text = F.to_json(record, {"ignoreNullFields": "false", "pretty": "true"})
-    return _export(positions.select("symbol", text.alias("value")), folder, "text")
+    return _export(_spread(positions).select("symbol", text.alias("value")), folder, "text")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """The cost of an export lies in its number of files, which Spark doesn't size tasks by."""
+    return rows.repartition(task_count(rows.sparkSession), "symbol")
 
 
 def _export(rows: DataFrame, folder: str, file_format: str, **options: object) -> DataFrame:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,6 +28,9 @@ _VALUES = "bars bigint, " + ", ".join(f"{name} double" for name in _SHOWN)
 INDICATOR_SCHEMA = f"symbol string, trade_date date, {_VALUES}"
 _STATE_SCHEMA = "day int, bars bigint, close double, averages array<double>, gaps array<int>"
 
+# How many Arrow batches, of 10,000 rows by default, a task holds at once to merge repeats.
+_BATCHES_MERGED = 100
+
 
 def track_indicators(
     raw_bars: DataFrame, changes: Table, settings: Settings = DEFAULTS
@@ -66,7 +72,7 @@ def track_indicators(
     )
     # A streaming aggregate can't precede keyed state. So repeats are merged inside each input
     # partition, which keeps a much-saved symbol from flooding the one task that holds its state.
-    merged = narrow.mapInPandas(lambda chunks: map(_last_writes, chunks), narrow.schema)
+    merged = narrow.mapInArrow(_merge_repeats, narrow.schema)
     updates = merged.groupBy("symbol").applyInPandasWithState(
         update,
         f"symbol string, day int, {_VALUES}",
@@ -85,5 +91,13 @@ def current_indicators(changes: DataFrame) -> DataFrame:
     return changes.groupBy("symbol").agg(*newest)
 
 
+def _merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    while held := list(islice(batches, _BATCHES_MERGED)):
+        bars = pa.Table.from_batches(held)
+        last = bars.group_by(["symbol", "day"], use_threads=False).aggregate([("bar_id", "max")])
+        yield from bars.filter(pc.is_in(bars["bar_id"], last["bar_id_max"])).to_batches()
+
+
 def _last_writes(bars: pd.DataFrame) -> pd.DataFrame:
     return bars.sort_values("bar_id").drop_duplicates(["symbol", "day"], keep="last")
