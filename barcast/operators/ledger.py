@@ -7,8 +7,8 @@ from barcast.functions.numeric import finite
 from barcast.functions.policy import REBALANCE_PREFIX
 from barcast.schemas import KEY, LEDGER_VALUES
 
-# Runs are numbered within ranges of 2 ** 20 entry ids, which bounds what one task sorts.
-_RANGE_BITS = 20
+# Runs are numbered within ranges of 2 ** 16 entry ids, which bounds what one task sorts.
+_RANGE_BITS = 16
 
 
 def ledger_rows(decisions: DataFrame) -> DataFrame:

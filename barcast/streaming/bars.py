@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +12,7 @@ from barcast.sources.table import Table
 
 _WEEK = ["vendor", "ticker", "week_end"]
 WEEK_SCHEMA = (
-    "vendor string, ticker string, week_end date, deliveries bigint, "
+    "vendor string, ticker string, week_end date, id_group bigint, ids bigint, "
     "first_date date, last_date date"
 )
 
@@ -34,29 +34,31 @@ def ingest_bars(deliveries: DataFrame, store: Table) -> DataStreamWriter:
 def count_weeks(
     deliveries: DataFrame, changes: Table, lateness: str | None = None
 ) -> DataStreamWriter:
-    """Count the distinct deliveries per feed and week, appending every change to `changes`.
+    """Track the distinct deliveries per feed and week, appending every change to `changes`.
+
+    The ids seen are kept as bits, 64 to a row of state. Unlike dropping duplicates, that is an
+    aggregate, so the copies of a delivery are merged before they are shuffled.
 
     Vendors send whole histories at any time, so by default no row is too late and no state
     expires. A `lateness` such as "30 days" bounds the state and ignores older bars.
     """
-    instant = F.timestamp_seconds(epoch_seconds("bar_ts"))
     dated = deliveries.dropna(subset=["ticker", "bar_ts"]).withColumns(
-        {"bar_time": instant, "day": F.col("bar_ts").cast("date")}
+        {
+            "instant": F.timestamp_seconds(epoch_seconds("bar_ts")),
+            "day": F.col("bar_ts").cast("date"),
+            "id_group": F.shiftright("quote_id", 6),
+            "id_bit": F.expr("shiftleft(1L, int(quote_id & 63))"),
+        }
     )
     if lateness:
-        dated = dated.withWatermark("bar_time", lateness)
+        dated = dated.withWatermark("instant", lateness)
 
     # The epoch was a Thursday, so weeks that start two days after it run Saturday to Friday.
-    week = F.window("bar_time", "7 days", startTime="2 days")
+    week = F.window("instant", "7 days", startTime="2 days")
     saturday = F.date_from_unix_date((F.unix_seconds("window.end") / _SECONDS_PER_DAY).cast("int"))
     weeks = (
-        dated.dropDuplicates(["quote_id", "bar_time"])
-        .groupBy("vendor", "ticker", week)
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-        )
+        dated.groupBy("vendor", "ticker", week, "id_group")
+        .agg(F.bit_or("id_bit").alias("ids"), *_date_span("day", "day"))
         .withColumn("week_end", F.date_sub(saturday, 1))
         .drop("window")
     )
@@ -65,13 +67,16 @@ def count_weeks(
 
 
 def current_weeks(changes: DataFrame) -> DataFrame:
-    """The latest figures of each week. They only ever grow, so repeated changes do no harm."""
+    """The figures of each week. Bits are only ever set, so repeated changes do no harm."""
+    span = _date_span("first_date", "last_date")
     return (
-        changes.groupBy(*_WEEK)
-        .agg(
-            F.max("deliveries").alias("deliveries"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
+        changes.groupBy(*_WEEK, "id_group")
+        .agg(F.bit_or("ids").alias("ids"), *span)
+        .groupBy(*_WEEK)
+        .agg(F.sum(F.bit_count("ids")).alias("deliveries"), *span)
         .withColumn("has_rebalance", F.col("last_date") == F.col("week_end"))
     )
+
+
+def _date_span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_date"), F.max(last).alias("last_date")]

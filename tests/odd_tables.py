@@ -199,4 +199,4 @@ def _ledger() -> list[dict]:
         entry("GONE", "2020-01-03", "REBALANCE→LONG", 1),
         entry("GONE", "2020-01-10", "rebalance", -1),
     ]
-    return [{**row, "entry_id": 600_000 * number} for number, row in enumerate(rows)]
+    return [{**row, "entry_id": 40_000 * number} for number, row in enumerate(rows)]

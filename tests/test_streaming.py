@@ -105,6 +105,13 @@ def test_a_repeat_in_a_later_batch_does_not_change_a_decision(spark, odd_data, s
     assert_same_rows(remembered, by_sql("stream_position_state", odd_data))
 
 
+def test_delivery_ids_count_once_whatever_their_size_sign_and_batch(spark, tmp_path):
+    [bar], ids = random_bars("A", 1, seed=1), [-(2**63), *range(-70, 70), 2**63 - 1]
+    copies = [delivery(bar, f"2024-06-2{day}", quote_id=n) for n in ids for day in range(3)]
+    weeks = jobs.stream_weekly_buckets(spark, write_tables(tmp_path, vendor_bars=copies))
+    assert tuples(weeks, "deliveries") == [(len(ids),)]
+
+
 def test_a_lateness_limit_drops_old_bars_from_the_weeks(spark, state_dir):
     old, *_, new = random_bars("A", 100, seed=1)
     sent = [new] * 5 + [old]
