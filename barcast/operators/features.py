@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barcast.functions import indicators
 from barcast.functions.numeric import finite
 from barcast.functions.windows import by_date, held_for, whole_history
-from barcast.operators.averages import with_averages
+from barcast.operators.averages import AVERAGED_FROM, with_averages
 from barcast.schemas import KEY
 from barcast.settings import DEFAULTS, Settings
 
@@ -95,7 +95,8 @@ def select_bars(
     The averages need every bar, so pass a filter as `where` and don't apply it beforehand.
     """
     needed = [name for name in columns if name not in rows.columns]
-    averages = list(dict.fromkeys("atr" if name == "atr_pct" else name for name in needed))
+    wanted = {"atr" if name == "atr_pct" else name for name in needed}
+    averages = [name for name in AVERAGED_FROM if name in wanted and name not in rows.columns]
     rows = rows.withColumn("selected", F.lit(True) if where is None else where)
     if averages:
         rows = with_averages(rows, averages, settings)

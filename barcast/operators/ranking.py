@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barcast.functions.dates import is_rebalance_date
 from barcast.functions.numeric import last_elements, mid_rank, places_before
 from barcast.functions.windows import by_date, last_rows, per_symbol
-from barcast.operators.training import QUANTILE_ACCURACY
+from barcast.operators.preparation import QUANTILE_ACCURACY
 from barcast.schemas import KEY
 from barcast.settings import DEFAULTS, Settings
 

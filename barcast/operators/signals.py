@@ -11,8 +11,8 @@ from barcast.functions import policy
 from barcast.functions.numeric import mid_rank
 from barcast.functions.windows import by_date, per_symbol, whole_history
 from barcast.operators.features import describe_bars
+from barcast.operators.labels import select_with_labels
 from barcast.operators.ranking import with_history_rank
-from barcast.operators.training import select_with_labels
 from barcast.operators.watchlist import CUTOFFS, with_rules
 from barcast.schemas import KEY
 from barcast.settings import DEFAULTS, Settings

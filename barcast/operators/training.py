@@ -1,30 +1,18 @@
-"""Which rows a model trains on, and how their features are prepared.
+"""Which rows a model trains on.
 
 `rows` are the output of `describe_bars`. A forecast on complete row `i` trains on rows
 `i - reach` to `i - horizon`: the labels of the rows in between are not known yet.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import is_rebalance_date
-from barcast.functions.windows import by_date, per_symbol, so_far, whole_history
+from barcast.functions.windows import by_date, so_far, whole_history
 from barcast.operators.features import select_bars
-from barcast.schemas import FEATURES, KEY
+from barcast.schemas import FEATURES
 from barcast.settings import DEFAULTS, Settings
 
-# A feature that deviates by less is constant, and scaling would only magnify rounding error.
-CONSTANT_BELOW = 1e-9
-
-# Approximate quantiles are off by at most the inverse of this in rank.
-QUANTILE_ACCURACY = 10_000
-
 
 def is_scorable(settings: Settings = DEFAULTS) -> Column:
     """Whether enough labels were known on this row to fit a model."""
@@ -79,117 +67,3 @@ def history_sizes(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .withColumn("train_rows", F.least("labelled_rows", F.lit(settings.lookback)))
         .withColumn("eligible", F.col("train_rows") >= settings.min_train_rows)
     )
-
-
-def select_with_labels(
-    rows: DataFrame,
-    *columns: str,
-    where: Column,
-    needs_labels: Column | bool = True,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """The scorable rows `where` a condition holds, with `columns` and their training `labels`.
-
-    The array is null unless the row `needs_labels`. A sliding frame would gather it for every
-    bar. Instead the labels within reach are gathered once per block of rows; a training window
-    is then a slice of its row's block and the block before.
-    """
-    row_no, history = F.col("row_no"), whole_history("complete")
-    asking = F.when(F.col("shown") & F.col("asks"), row_no)
-    first, last = F.min(asking).over(history) - settings.reach, F.max(asking).over(history)
-    flags = {"shown": where & is_scorable(settings), "asks": F.lit(needs_labels)}
-    used = select_bars(
-        rows.withColumns(flags).withColumn("in_reach", row_no.between(first, last)),
-        *["row_no", "fwd", "in_reach", *flags, *columns],
-        where=F.col("shown") | F.col("in_reach"),
-        settings=settings,
-    )
-
-    label = F.when(F.col("in_reach"), F.struct("row_no", "fwd"))
-    shown = F.when(F.col("shown"), F.struct("trade_date", "row_no", "asks", *columns))
-    previous = F.coalesce(F.lag("labels").over(per_symbol().orderBy("block")), F.array())
-    blocks = (
-        used.repartition("symbol")
-        .groupBy("symbol", F.floor(row_no / settings.reach).alias("block"))
-        .agg(
-            F.sort_array(F.collect_list(label))["fwd"].alias("labels"),
-            F.max(label["row_no"]).alias("last_row"),
-            F.collect_list(shown).alias("shown"),
-        )
-        .withColumn("labels", F.concat(previous, "labels"))
-    )
-    size = F.least(row_no - settings.horizon, F.lit(settings.lookback))
-    from_end = row_no - settings.horizon - size - F.col("last_row")
-    window = F.when(F.col("asks"), F.slice("labels", from_end.cast("int"), size.cast("int")))
-    return blocks.select("*", F.inline("shown")).select(*KEY, *columns, window.alias("labels"))
-
-
-def label_statistics() -> dict[str, Column]:
-    """The count, mean and population deviation of a row's training `labels`."""
-    size, first = F.size("labels"), F.col("labels")[0]
-
-    def mean_of(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate("labels", F.lit(0.0), lambda total, label: total + term(label)) / size
-
-    # Measured from the first label, equal labels have exactly no deviation.
-    shift = mean_of(lambda label: label - first)
-    square = mean_of(lambda label: (label - first) * (label - first))
-    return {
-        "train_rows": size.cast("long"),
-        "label_mean": first + shift,
-        "label_sd": F.sqrt(F.greatest(square - F.pow(shift, 2), F.lit(0.0))),
-    }
-
-
-def refit_windows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The span and the label statistics of the training window of every refit date."""
-    train_start = F.coalesce(
-        F.lag("trade_date", settings.reach).over(by_date("complete")),
-        F.min("trade_date").over(whole_history("complete")),
-    )
-    span = {"train_start": train_start, "train_end": train_end(settings)}
-    windows = select_with_labels(
-        rows.withColumns(span), *span, where=is_refit_date(settings), settings=settings
-    )
-    described = windows.withColumns(label_statistics())
-    return described.select(*KEY, "train_rows", *span, "label_mean", "label_sd")
-
-
-def impute_recent_bars(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """All bars since the current window began, gaps `filled` with the window's medians."""
-    flagged = rows.withColumn("trains", in_current_window(settings))
-    recent = select_bars(flagged, "trains", *FEATURES, where=F.max("trains").over(so_far()))
-
-    def imputed(name: str) -> Column:
-        median = F.median(F.when(F.col("trains"), F.col(name))).over(per_symbol())
-        return F.coalesce(name, median).alias(name)
-
-    filled = reduce(add, [F.col(name).isNull().cast("int") for name in FEATURES])
-    return recent.select(*KEY, *map(imputed, FEATURES), filled.alias("filled"))
-
-
-def scale_per_symbol(windows: DataFrame) -> DataFrame:
-    """Divide each feature by its population deviation within the symbol, without centring."""
-    symbol = per_symbol()
-    deviations = {f"{name}_sd": F.stddev_pop(name).over(symbol) for name in FEATURES}
-
-    def scaled(name: str) -> Column:
-        deviation = F.col(f"{name}_sd")
-        divisor = F.when(deviation >= CONSTANT_BELOW, deviation).otherwise(1.0)
-        return (F.col(name) / divisor).alias(name)
-
-    return windows.withColumns(deviations).select(*KEY, *map(scaled, FEATURES))
-
-
-def pooled_feature_statistics(training: DataFrame) -> DataFrame:
-    """Per feature, its count, approximate median and deviation over all symbols, in one pass."""
-    statistics = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n"),
-            F.percentile_approx(name, 0.5, QUANTILE_ACCURACY).alias("approx_median"),
-            F.stddev_pop(name).alias("deviation"),
-        )
-        for name in FEATURES
-    ]
-    return training.agg(F.array(*statistics).alias("all")).select(F.inline("all"))

@@ -1,6 +1,6 @@
 """The batch jobs. Each takes a session and a data folder and returns its result.
 
-A job that writes also takes `state_dir`. Pass the same folder every time to carry on from the
-last run; leave it out for a trial in a new folder under `spark.checkpoint.dir`. Where SQL can
-state a job's result, it does so in `sql/`, and the tests hold the job to it.
+Most also take `state_dir`. Pass the same folder every time to carry on from the last run; leave
+it out for a trial in a new folder under `spark.checkpoint.dir`. Where SQL can state a job's
+result, it does so in `sql/`, and the tests hold the job to it.
 """

@@ -18,10 +18,13 @@ from barcast.sources.state import RunState, open_state
 def bars_store_compact(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the bar store from all writes ever made, with one bar per symbol and date."""
+    """Rewrite the bar store as one sorted folder, with one numbered bar per symbol and date."""
     state = open_state(spark, data_dir, state_dir)
     bar_no = F.row_number().over(by_date()).cast("long").alias("bar_no")
-    versions = bars.bar_versions(state.inputs.table("daily_bars"))
+    if state.bars.is_written():
+        versions = state.bars.read().withColumn("versions", F.lit(1).cast("long"))
+    else:
+        versions = bars.bar_versions(state.inputs.table("daily_bars"))
     return state.bars.replace(versions.select(*KEY, bar_no, *BAR_VALUES, "versions"))
 
 
@@ -59,8 +62,13 @@ def vendor_bars_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_first_load(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store each listed symbol's history from the first vendor and ticker that has one."""
-    inputs, state = Inputs(spark, data_dir), RunState(spark, state_dir)
+    """Store each listed symbol's history from the first vendor and ticker that has one.
+
+    It replaces the symbol's stored history. A lasting store keeps its other symbols; a trial
+    has no use for them and starts empty.
+    """
+    inputs = Inputs(spark, data_dir)
+    state = RunState(spark, state_dir, inputs if state_dir else None)
     watchlist = inputs.table("watchlist")
     downloads = vendors.downloaded_histories(watchlist, inputs.table("vendor_bars"), settings)
     store = state.bars.replace_groups(bars.in_store_order(downloads), "symbol")
@@ -116,7 +124,8 @@ def price_history_load(
 ) -> DataFrame:
     """Load and store each listed symbol's history from its file, the cache or a vendor."""
     state = open_state(spark, data_dir, state_dir, settings)
-    watchlist, store = state.inputs.table("watchlist"), state.bars.replace(best_histories(state))
+    watchlist = state.inputs.table("watchlist")
+    store = state.bars.replace(best_histories(state))
     state.report("no_source", absent_symbols(watchlist, store))
     return store.join(watchlist, "symbol", "left_semi")
 

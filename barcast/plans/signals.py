@@ -11,9 +11,9 @@ from barcast.functions import policy
 from barcast.functions.numeric import mid_rank
 from barcast.operators import ranking, signals
 from barcast.operators.features import describe_bars, is_newest_row, select_bars, select_complete
+from barcast.operators.labels import select_with_labels
 from barcast.operators.ledger import ledger_rows
 from barcast.operators.positions import decide
-from barcast.operators.training import select_with_labels
 from barcast.operators.watchlist import CUTOFFS
 from barcast.schemas import KEY, LEDGER_VALUES
 from barcast.settings import DEFAULTS, Settings

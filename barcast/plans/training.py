@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.windows import by_date, whole_history
-from barcast.operators import training
+from barcast.operators import labels, preparation, training
 from barcast.operators.features import describe_bars, is_newest_row, select_bars, select_complete
 from barcast.schemas import FEATURES
 from barcast.settings import DEFAULTS, Settings
@@ -69,7 +69,7 @@ def walk_forward_windows(
 ) -> DataFrame:
     """The training window of every past Friday, made only of labels known by then."""
     state = open_state(spark, data_dir, state_dir, settings)
-    return training.refit_windows(state.described_bars(), settings)
+    return labels.refit_windows(state.described_bars(), settings)
 
 
 def median_impute(
@@ -77,7 +77,7 @@ def median_impute(
 ) -> DataFrame:
     """Fill the missing features of recent bars with the medians of the training window."""
     state = open_state(spark, data_dir, state_dir, settings)
-    return training.impute_recent_bars(state.described_bars(), settings)
+    return preparation.impute_recent_bars(state.described_bars(), settings)
 
 
 def scale_features(
@@ -85,7 +85,7 @@ def scale_features(
 ) -> DataFrame:
     """Scale each symbol's training features to unit deviation, without centring."""
     state = open_state(spark, data_dir, state_dir, settings)
-    return training.scale_per_symbol(training_window(spark, data_dir, settings))
+    return preparation.scale_per_symbol(training.current_windows(state.described_bars(), settings))
 
 
 def approx_feature_medians(
@@ -94,4 +94,4 @@ def approx_feature_medians(
     """The values that a pooled model would impute and scale with, over all labelled rows."""
     state = open_state(spark, data_dir, state_dir, settings)
     labelled = training.labelled_rows(state.described_bars())
-    return training.pooled_feature_statistics(labelled)
+    return preparation.pooled_feature_statistics(labelled)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barcast.operators.bars import latest_bars
 from barcast.operators.features import describe_bars
@@ -72,10 +73,10 @@ class RunState:
     def clear(self) -> None:
         """Forget all published runs, without deleting their files."""
         for table in (self.forecasts, self.positions, self.ledger, self.snapshots):
-            if table.live_folders():
+            if table.is_written():
                 table.clear()
 
-    def table(self, name: str, schema: str, **options: object) -> Table:
+    def table(self, name: str, schema: str | StructType, **options: object) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, **options)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ class RunState:
 
     def finish(self) -> RunState:
         """Complete the run that stopped while publishing, if there is one."""
-        if self.unpublished.live_folders():
+        if self.unpublished.is_written():
             self.store(self.unpublished.read())
             self.unpublished.clear()
         return self

@@ -60,6 +60,9 @@ class Table:
                 break
         return live
 
+    def is_written(self) -> bool:
+        return bool(self.live_folders())
+
     def read(self) -> DataFrame:
         live = self.live_folders()
         return self.initial() if self.initial and not live else self._load(live, self.schema)
@@ -73,7 +76,7 @@ class Table:
 
     def start(self) -> Table:
         """Write the initial rows, unless the table has been written before."""
-        if self.initial and not self.live_folders():
+        if self.initial and not self.is_written():
             self.write(self.initial())
         return self
 
@@ -89,7 +92,7 @@ class Table:
 
     def replace_groups(self, rows: DataFrame, key: str) -> DataFrame:
         """Replace whole the groups that `rows` has a `key` for, keep the others, and read back."""
-        if not self.live_folders() and not self.initial:
+        if not self.is_written() and not self.initial:
             return self.replace(rows)
         both = rows.withColumn("is_given", F.lit(True)).unionByName(
             self.read().withColumn("is_given", F.lit(False)), allowMissingColumns=True

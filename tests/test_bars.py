@@ -51,6 +51,12 @@ def test_loads_keep_unlisted_symbols_and_report_those_without_data(spark, data,
         assert tuples(absent) == [("NOWHERE",)]
 
 
+def test_first_load_and_compaction_lose_nothing_of_a_lasting_store(spark, data, state_dir):
+    prices.vendor_first_load(spark, data, state_dir)
+    compacted = prices.bars_store_compact(spark, data, state_dir)
+    assert tuples(compacted, "symbol", "close") == [("A", 12), ("A", 99), ("UNLISTED", 10)]
+
+
 def test_the_last_write_wins_whole_even_with_nulls(spark, tmp_path):
     last = {**FRIDAY, "bar_id": 9, "open": None, "close": float("inf"), "low": -1.0}
     data = write_tables(tmp_path, daily_bars=[last, FRIDAY])

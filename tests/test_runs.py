@@ -150,7 +150,13 @@ def test_a_stop_at_any_write_is_made_good_by_the_next_start(
 
     restarted = open_state(spark, odd_data, state_dir).finish()
     assert published(spark, state_dir) == expected
-    assert not restarted.unpublished.live_folders()
+    assert not restarted.unpublished.is_written()
+
+
+def test_recovery_keeps_saved_positions_that_are_newer_than_the_ledger(spark, odd_data, state_dir):
+    saved = runs.position_update(spark, odd_data, state_dir).where("updated").drop("updated")
+    recovered = runs.position_recovery(spark, odd_data, state_dir).where("origin = 'file'")
+    assert set() < set(tuples(saved)) <= set(tuples(recovered.drop("origin")))
 
 
 def test_snapshot_json_keeps_nulls_and_names_fields_by_the_settings(spark, odd_data, state_dir):

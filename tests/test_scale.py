@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.cli import all_jobs
-from barcast.models.per_symbol import _training_blocks
+from barcast.models.per_symbol import training_blocks
 from barcast.operators import ledger
 from barcast.operators.features import describe_bars, is_newest_row
 from barcast.schemas import BAR_SCHEMA
@@ -79,7 +79,7 @@ def test_training_blocks_are_bounded_however_long_the_history(spark):
     rows = describe_bars(frame(spark, BAR_SCHEMA, random_bars("A", 3000, seed=1)))
     sizes = [F.count("*"), F.max(F.size("history")), F.sum(F.size("targets"))]
     for wanted, expected in [(F.lit(True), (34, 341, 2642)), (is_newest_row(), (1, 262, 1))]:
-        assert _training_blocks(rows, wanted, [], DEFAULTS).agg(*sizes).first() == expected
+        assert training_blocks(rows, wanted, [], DEFAULTS).agg(*sizes).first() == expected
 
 
 def test_one_date_with_very_many_runs_is_numbered_across_tasks(spark):
