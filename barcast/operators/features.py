@@ -7,6 +7,7 @@ the exponential averages among them. Between the two, further windows by symbol
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache, reduce
 from operator import and_
 
@@ -43,9 +44,9 @@ def _window_indicators() -> dict[str, Column]:
     }
 
 
-def with_indicators(bars: DataFrame) -> DataFrame:
+def with_indicators(bars: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Add `true_range` and all features but MACD, in one step so that they share their passes."""
-    computed = _window_indicators()
+    computed = {n: c for n, c in _window_indicators().items() if only is None or n in only}
     return bars.withColumns(computed).withColumns({name: finite(name) for name in computed})
 
 

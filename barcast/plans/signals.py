@@ -146,7 +146,7 @@ def latest_signals(
 def signal_explanations(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Say why each symbol's latest signal is what it is, with the figures behind it."""
+    """Say which rule settled the signal on each symbol's newest stored forecast."""
     state = open_state(spark, data_dir, state_dir, settings)
     return _stored_signals(state, signals.TREND, newest_only=True).select(
         *KEY,
