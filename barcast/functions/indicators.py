@@ -7,7 +7,7 @@ The recursive ones (EMA, MACD, ATR) are in `barcast.operators.averages`.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barcast.functions.windows import by_date, last_rows, rolling, rolling_sum
+from barcast.functions.windows import by_date, rolling_deviation, rolling_sum
 
 # Added to divisors that are zero on flat stretches.
 EPSILON = 1e-12
@@ -20,7 +20,7 @@ def log_return(bars: int) -> Column:
 
 def volatility(bars: int) -> Column:
     """The sample deviation of one-bar log returns, not annualised."""
-    return rolling(F.stddev_samp, log_return(1), bars)
+    return rolling_deviation(log_return(1), bars)
 
 
 def moving_average_ratio(bars: int) -> Column:
@@ -31,8 +31,8 @@ def moving_average_ratio(bars: int) -> Column:
 def relative_strength(bars: int) -> Column:
     """RSI from plain means of rises and falls. A flat window gives 0, not 50."""
     move = F.col("close") - F.lag("close").over(by_date())
-    gain = rolling(F.avg, (F.abs(move) + move) / 2, bars)
-    loss = F.avg((F.abs(move) - move) / 2).over(last_rows(bars))
+    gain = rolling_sum((F.abs(move) + move) / 2, bars) / bars
+    loss = rolling_sum((F.abs(move) - move) / 2, bars) / bars
     return 100 - 100 / (1 + gain / (loss + EPSILON))
 
 
@@ -41,10 +41,9 @@ def z_score(value: Column, bars: int, deviations: float = 1.0) -> Column:
 
     Equal values give exactly 0; dividing by `EPSILON` would blow up the mean's rounding error.
     """
-    frame = last_rows(bars)
-    spread = F.nullif(F.stddev_samp(value).over(frame), F.lit(0.0))
-    score = (value - F.avg(value).over(frame)) / (deviations * spread + EPSILON)
-    return F.when(F.count(value).over(frame) == bars, F.coalesce(score, F.lit(0.0)))
+    spread = rolling_deviation(value, bars)
+    score = (value - rolling_sum(value, bars) / bars) / (deviations * spread + EPSILON)
+    return F.when(spread == 0, 0.0).otherwise(score)
 
 
 def bollinger_z(bars: int) -> Column:

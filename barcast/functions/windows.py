@@ -6,12 +6,13 @@ by the calendar, however often the symbol was written.
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import combinations
 from operator import add
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_SUM_BLOCK = 10
+_MAX_BLOCK_ROWS = 10
 
 
 def per_symbol(*within: Column | str) -> WindowSpec:
@@ -42,20 +43,27 @@ def held_for(condition: Column, count: int) -> Column:
     return F.coalesce(last_failure < first, first.isNotNull())
 
 
-def rolling(aggregate: Callable[[Column], Column], value: Column, count: int) -> Column:
-    """An aggregate of the last `count` values; null unless all of them exist."""
-    frame = last_rows(count)
-    return F.when(F.count(value).over(frame) == count, aggregate(value).over(frame))
+def rolling_sum(value: Column, count: int) -> Column:
+    """The sum of the last `count` values; null unless all of them exist."""
+    return reduce(add, _by_block(F.sum, value, count))
 
 
-def rolling_sum(value: Column, count: int) -> Column:
-    """The sum of the last `count` values; null unless all of them exist.
+def rolling_deviation(value: Column, count: int) -> Column:
+    """The sample deviation of the last `count` values, exactly 0 if they are all equal."""
+    sums = _by_block(F.sum, value, count)
+    within = reduce(add, _by_block(F.var_pop, value, count)) * (count // len(sums))
+    between = sum((one - other) ** 2 for one, other in combinations(sums, 2)) / count
+    return F.sqrt((within + between) / (count - 1))
+
+
+def _by_block(aggregate: Callable[[Column], Column], value: Column, count: int) -> list[Column]:
+    """The aggregates of the equal blocks that make up the last `count` rows; null if incomplete.
 
-    Spark adds a sliding frame up afresh for every row, so long frames are put together from
-    lagged short ones. Unlike differences of a running total, this keeps no rounding error
-    from values that have left the frame.
+    Spark works a sliding frame out afresh for every row, so long frames are put together from
+    lagged short ones. Unlike differences of running totals, this keeps no rounding error from
+    values that have left the frame.
     """
-    if count % _SUM_BLOCK:
-        return rolling(F.sum, value, count)
-    block, order = rolling(F.sum, value, _SUM_BLOCK), by_date()
-    return reduce(add, [F.lag(block, back).over(order) for back in range(0, count, _SUM_BLOCK)])
+    size = max((n for n in range(2, _MAX_BLOCK_ROWS + 1) if count % n == 0), default=count)
+    frame, order = last_rows(size), by_date()
+    block = F.when(F.count(value).over(frame) == size, aggregate(value).over(frame))
+    return [F.lag(block, back).over(order) for back in range(0, count, size)]

@@ -46,8 +46,8 @@ def _window_indicators() -> dict[str, Column]:
 
 def with_indicators(bars: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Add `true_range` and all features but MACD, in one step so that they share their passes."""
-    computed = {n: c for n, c in _window_indicators().items() if only is None or n in only}
-    return bars.withColumns(computed).withColumns({name: finite(name) for name in computed})
+    chosen = {n: c for n, c in _window_indicators().items() if only is None or n in only}
+    return bars.withColumns(chosen)
 
 
 def describe_bars(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,7 +103,8 @@ def select_bars(
         rows = with_averages(rows, averages, settings)
     if "atr_pct" in needed:
         rows = rows.withColumn("atr_pct", F.try_divide("atr", "close"))
-    return rows.where("selected").select(*KEY, *columns)
+    without_overflow = {name: finite(name) for name in columns if name in _window_indicators()}
+    return rows.where("selected").select(*KEY, *columns).withColumns(without_overflow)
 
 
 def select_complete(rows: DataFrame, *columns: str, settings: Settings = DEFAULTS) -> DataFrame:

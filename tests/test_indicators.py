@@ -1,11 +1,12 @@
 from datetime import date
 from math import nan
+from statistics import stdev
 
 import pytest
 from pyspark.sql import functions as F
 
 from barcast.functions import indicators
-from barcast.functions.windows import rolling, rolling_sum
+from barcast.functions.windows import rolling_deviation, rolling_sum
 from barcast.operators import training
 from barcast.operators.features import describe_bars, select_bars, with_indicators
 from barcast.schemas import BAR_SCHEMA, FEATURES
@@ -34,7 +35,7 @@ def test_hand_worked_indicators(spark):
     )
     short = {
         "ratio": indicators.moving_average_ratio(3),
-        "sd": rolling(F.stddev_samp, F.col("close"), 3),
+        "sd": rolling_deviation(F.col("close"), 3),
         "rsi": indicators.relative_strength(3),
         "z": indicators.bollinger_z(3),
     }
@@ -69,6 +70,15 @@ def test_a_huge_value_leaves_no_trace_in_later_sums(spark):
     assert_values(total, total=[nan] * 19 + [1e20, 5])
 
 
+@pytest.mark.parametrize("count", [2, 13, 14, 30])
+def test_deviations_hold_for_any_window_length_and_price_level(spark, count):
+    closes = [2e6 + bar["close"] for bar in random_bars("A", 40, seed=1)] + [0.1] * count
+    found = series(spark, close=closes).withColumn("sd", rolling_deviation(F.col("close"), count))
+    expected = [stdev(closes[end - count : end]) for end in range(count, len(closes) + 1)]
+    assert_values(found, sd=[nan] * (count - 1) + expected)
+    assert found.where("sd = 0").count() == expected.count(0) > 0
+
+
 def test_each_fault_removes_the_rows_whose_windows_hold_it(spark):
     faults = {
         "CLEAN": ({}, 0),

@@ -28,17 +28,18 @@ LARGE_TABLES = {
 @pytest.fixture
 def plan_of(spark, odd_data, capsys, monkeypatch):
     """The physical plans of a job's result and of its writes, which are left empty."""
-    writer = type(spark.range(0)).write.fget
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
 
-    def explaining_writer(rows):
-        rows.explain()
-        return writer(empty_frame(spark, rows.schema))
+    def explain(name: str, mode: str = "simple") -> str:
+        def explaining_writer(rows):
+            rows.explain(mode)
+            return writer(empty_frame(spark, rows.schema))
 
-    def explain(name: str) -> str:
-        JOBS[name](spark, odd_data).explain()
+        monkeypatch.setattr(frame_type, "write", property(explaining_writer))
+        JOBS[name](spark, odd_data).explain(mode)
         return capsys.readouterr().out
 
-    monkeypatch.setattr(type(spark.range(0)), "write", property(explaining_writer))
     with configured(spark, LARGE_TABLES):
         yield explain
 
@@ -75,6 +76,14 @@ def test_jobs_without_averages_or_models_stay_in_the_jvm(plan_of):
     assert not re.search("Python|Arrow|Pandas", plan_of("policy_sweep"))
 
 
+@pytest.mark.parametrize("name", ["daily_signal_run", "median_impute", "signal_history"])
+def test_generated_code_stays_small_enough_for_the_jvm_to_compile(spark, plan_of, name):
+    """A method of more than 8,000 bytes is only interpreted, which triples the features' cost."""
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(name, "codegen"))
+    assert sizes and all(0 < int(size) < 8000 for size in sizes)
+
+
 def test_training_blocks_are_bounded_however_long_the_history(spark):
     rows = describe_bars(frame(spark, BAR_SCHEMA, random_bars("A", 3000, seed=1)))
     sizes = [F.count("*"), F.max(F.size("history")), F.sum(F.size("targets"))]
