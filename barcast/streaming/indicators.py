@@ -44,7 +44,7 @@ def track_indicators(
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
         bars = reduce(lambda kept, more: _last_writes(pd.concat([kept, more])), chunks)
-        bars = _last_writes(bars).sort_values("day")
+        bars = _last_writes(bars)
         seen, last_close, memory = 0, np.nan, {}
         if state.exists:
             last_day, seen, last_close, averages, gaps = state.get
@@ -100,4 +100,7 @@ def _merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _last_writes(bars: pd.DataFrame) -> pd.DataFrame:
-    return bars.sort_values("bar_id").drop_duplicates(["symbol", "day"], keep="last")
+    """One symbol's last write per day, in date order."""
+    days = bars["day"].to_numpy()
+    order = np.lexsort((bars["bar_id"].to_numpy(), days))
+    return bars.take(order[np.append(np.diff(days[order]) > 0, True)])
