@@ -8,9 +8,10 @@ the exponential averages among them. Between the two, further windows by symbol
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import and_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +29,9 @@ RSI_WINDOW = 14
 Z_WINDOW = 20
 
 
-@cache
-def _window_indicators() -> dict[str, Column]:
-    """Built once, as putting these expressions together takes longer than a small job runs."""
+@lru_cache(maxsize=1)
+def _window_indicators(context: SparkContext) -> dict[str, Column]:
+    """Kept per context, in whose JVM they live: building them takes as long as a small job."""
     return {
         **{f"ret{n}": indicators.log_return(n) for n in RETURN_WINDOWS},
         **{f"vol{n}": indicators.volatility(n) for n in VOLATILITY_WINDOWS},
@@ -46,8 +47,8 @@ def _window_indicators() -> dict[str, Column]:
 
 def with_indicators(bars: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Add `true_range` and all features but MACD, in one step so that they share their passes."""
-    chosen = {n: c for n, c in _window_indicators().items() if only is None or n in only}
-    return bars.withColumns(chosen)
+    known = _window_indicators(bars.sparkSession.sparkContext)
+    return bars.withColumns({name: known[name] for name in known if only is None or name in only})
 
 
 def describe_bars(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,7 +59,6 @@ def describe_bars(bars: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return number_rows(with_indicators(bars).withColumn("complete", _is_complete()), settings)
 
 
-@cache
 def _is_complete() -> Column:
     """The other features exist whenever these do, so jobs that don't show them skip them."""
     ratios = [*[f"ma{n}_ratio" for n in AVERAGE_WINDOWS], "hl_range", "oc_change"]
@@ -103,7 +103,7 @@ def select_bars(
         rows = with_averages(rows, averages, settings)
     if "atr_pct" in needed:
         rows = rows.withColumn("atr_pct", F.try_divide("atr", "close"))
-    without_overflow = {name: finite(name) for name in columns if name in _window_indicators()}
+    without_overflow = {name: finite(name) for name in columns if name in (*FEATURES, "true_range")}
     return rows.where("selected").select(*KEY, *columns).withColumns(without_overflow)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import math
 from contextlib import contextmanager
 from datetime import date
@@ -141,6 +142,10 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+# DuckDB warns about connections that are still open when the interpreter ends.
+atexit.register(_database.cache_clear)
+
+
 def keyed(rows: DataFrame | pa.Table, *key: str) -> dict:
     """The rows as dictionaries, by symbol and date unless other key columns are named."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
