@@ -36,6 +36,12 @@ def text_slices(
             yield batch.slice(start, end - start)
 
 
+def sliced_strings(columns: Iterable[pa.Array]) -> Iterator[list[str]]:
+    """The `strings` of the `text_slices` of a single column."""
+    batches = (pa.record_batch([column], ["text"]) for column in columns)
+    return (strings(batch["text"]) for batch in text_slices(batches))
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping[str, object]], ddl: str
 ) -> DataFrame:
@@ -47,3 +53,16 @@ def map_texts(
             yield pa.RecordBatch.from_pydict(function(batch), schema)
 
     return rows.mapInArrow(apply, ddl)
+
+
+def flat_map_texts(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[tuple]], ddl: str
+) -> DataFrame:
+    """Like `map_texts`, for a `function` that yields any number of rows as tuples."""
+    names = arrow_schema(ddl).names
+
+    def as_columns(batch: pa.RecordBatch) -> dict:
+        made = list(function(batch))
+        return {name: [row[place] for row in made] for place, name in enumerate(names)}
+
+    return map_texts(rows, as_columns, ddl)

@@ -2,23 +2,89 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.llm.chat import audit_conversations, format_conversations
+from barcast.llm.decontamination import find_leaks, leak_report
+from barcast.llm.embedding_dedup import similar_vectors
+from barcast.llm.licenses import scan_licenses
 from barcast.llm.minhash import MinHashSettings, near_duplicates
 from barcast.llm.packing import pack_documents, piece_manifest
+from barcast.llm.pii import find_personal_data, span_report
 from barcast.llm.token_counts import count_tokens
+from barcast.llm.toxicity import ToxicityModel, fit_toxicity
+from barcast.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+
+CRAWL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """A fifth of the documents, by id, that no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier that the folder's `labels` give for those of `docs` that aren't held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs.where(~is_held_out()), labels.where(~is_held_out()))
+
+
+def formatted_chat_audit(turns: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Format every conversation, and read its turns and its trained text back as digests."""
+    return audit_conversations(format_conversations(turns, tokenizer_path), tokenizer_path)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    docs = read_table(spark, data_dir, "documents")
+    return span_report(docs, find_personal_data(docs))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, with the best such copy."""
+    docs = read_table(spark, data_dir, "documents")
+    return leak_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by the crawl's rules or by the rules mined from their verdicts."""
+    return judge_urls(read_table(spark, data_dir, "pages"), CRAWL_RULES)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in every document, with their spans and how complete they are."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.95 or more, and its group."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity from 0 to 1, and whether it was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    score = toxicity_model(docs, data_dir).score("text")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies among the packed sequences of 2,048 tokens."""
-    return piece_manifest(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path))
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path)
+    return piece_manifest(sequences).drop("ids")
 
 
 def token_counts(

@@ -15,6 +15,17 @@ def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFr
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text_hash` and `text`; the hash tells apart rows whose id is null or repeated."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+
+
+def same_row(docs: DataFrame, findings: DataFrame) -> Column:
+    """The condition that joins `docs` to what was found in their `keyed_texts`."""
+    same_text = F.xxhash64(docs["text"]) == findings["text_hash"]
+    return docs["doc_id"].eqNullSafe(findings["doc_id"]) & same_text
+
+
 def with_tiles(seats: DataFrame, block_load: int) -> DataFrame:
     """Let every guest of a cell meet every host of it in exactly one tile of bounded size.
 

@@ -108,7 +108,7 @@ def pack_documents(
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with the CRC-32 of the ids that its sequence holds in its place."""
+    """One row per piece, with the `ids` that its sequence holds in its place and their CRC-32."""
     ids = F.substr("tokens", 4 * F.col("offset") + 1, 4 * F.col("length"))
     return sequences.select("sequence_id", "tokens", F.inline("pieces")).select(
         "doc_id",
@@ -118,6 +118,7 @@ def piece_manifest(sequences: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        ids.alias("ids"),
     )
 
 
