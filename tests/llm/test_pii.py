@@ -77,7 +77,7 @@ def test_patterns_discover_identifiers_that_vouch_for_further_patterns(spark):
 
     assert still_visible(redacted(spark, texts)) == lines[-9:]
     one_turn = redacted(spark, texts, settings=BootstrapSettings(turns=1))
-    assert still_visible(one_turn) == ["desk line: 555-0142", *lines[-9:]]
+    assert still_visible(one_turn) == [line for line in lines if "desk" in line] + lines[-9:]
 
 
 def test_listed_seeds_teach_a_new_kind(spark):
