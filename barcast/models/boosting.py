@@ -32,6 +32,11 @@ class Trees(NamedTuple):
     value: np.ndarray
 
 
+class _Buffers(NamedTuple):
+    excess: np.ndarray
+    orders: np.ndarray
+
+
 class Boosted(NamedTuple):
     """What a batch of models gives; `rmse` has a column per number of trees, from 0."""
 
@@ -59,16 +64,15 @@ def successive_trees(
     x: np.ndarray, residual: np.ndarray, sizes: np.ndarray, settings: TreeSettings
 ) -> Iterator[Trees]:
     """Yield every model's next tree, having subtracted its values from `residual`."""
-    # Once it has freed an array this large, the C allocator stops returning smaller ones to the
-    # system. Faulting the temporaries back in would otherwise take a third of the time.
-    np.empty(30 << 20, np.uint8)
-
     starts = sizes.cumsum() - sizes
     order = np.array([np.lexsort((column, starts.repeat(sizes))) for column in x.T])
+    # The large arrays of every level are cut from these, as fresh memory is slow to touch.
+    work = _Buffers(np.empty(order.size, np.int32), np.empty((2, order.size), order.dtype))
     for _ in range(settings.trees):
         largest_sum = np.maximum.reduceat(np.abs(residual), starts) * sizes
         share = residual / np.where(largest_sum > 0, largest_sum, 1.0).repeat(sizes)
-        trees, leaf = _grow(x, order, np.rint(share * 2**30).astype(np.int32), sizes, settings)
+        units = np.rint(share * 2**30).astype(np.int32)
+        trees, leaf = _grow(x, order, units, sizes, settings, work)
 
         sums = np.bincount(leaf, residual, trees.value.size)
         counts = np.bincount(leaf, minlength=trees.value.size)
@@ -88,7 +92,7 @@ def leaves(trees: Trees, tree: np.ndarray | int, x: np.ndarray) -> np.ndarray:
     return at
 
 
-def _grow(x, order, units, sizes, settings):
+def _grow(x, order, units, sizes, settings, work):
     """The splits of one tree per model, and the leaf of every row.
 
     `order[f]` lists the rows of the open nodes, node after node, each sorted by feature `f`. A
@@ -99,7 +103,8 @@ def _grow(x, order, units, sizes, settings):
     nodes = np.arange(len(sizes)) * step
     leaf, side = nodes.repeat(sizes), np.empty(len(units), np.uint8)
     while step := step // 2:
-        feature, threshold, right = _best_splits(x, order, units, sizes, settings.min_leaf_rows)
+        excess = units.take(order, mode="wrap", out=work.excess[: order.size].reshape(order.shape))
+        feature, threshold, right = _best_splits(x, order, excess, sizes, settings.min_leaf_rows)
         trees.feature.put(nodes + step, feature)
         trees.threshold.put(nodes + step, threshold)
 
@@ -113,24 +118,25 @@ def _grow(x, order, units, sizes, settings):
             break
         side[rows] = (stays_open * _LEFT_AND_RIGHT).T.repeat(child_sizes.T.ravel())
         nodes, sizes = children[stays_open], child_sizes[stays_open]
-        order = _regrouped(order, side, sizes.sum())
+        order = _regrouped(order, side, sizes.sum(), work.orders[step.bit_length() % 2])
     return trees, leaf
 
 
-def _regrouped(order, side, width):
+def _regrouped(order, side, width, buffer):
     """Per feature, the rows that go left followed by those that go right, still sorted."""
-    regrouped = np.empty((len(order), width), order.dtype)
+    regrouped = buffer[: len(order) * width].reshape(len(order), width)
     for rows, out in zip(order, regrouped):
         [places] = (side.take(rows, mode="wrap") == _LEFT_AND_RIGHT).ravel().nonzero()
         rows.take(places, mode="wrap", out=out)
     return regrouped
 
 
-def _best_splits(x, order, units, sizes, min_rows):
+def _best_splits(x, order, excess, sizes, min_rows):
     """Each node's best feature, the threshold, and its rows above that; none means no split.
 
     A split lowers the squared error in proportion to `excess^2 / (left * right)`, where
-    `excess` is the left side's sum of residuals about the node's mean.
+    `excess` is the left side's sum of residuals about the node's mean. It comes in as the single
+    residuals in `order`, and is summed in place.
     """
     ends = sizes.cumsum()
     after = ends.astype(float).repeat(sizes) - np.arange(1.0, ends[-1] + 1)
@@ -138,7 +144,6 @@ def _best_splits(x, order, units, sizes, min_rows):
     divisor = np.where(np.minimum(up_to, after) >= min_rows, up_to * after, np.inf)
 
     # The running sums may overflow from node to node; their differences within a node can't.
-    excess = units.take(order, mode="wrap")
     mean = np.add.reduceat(excess[0], ends - sizes, dtype=np.int32) / sizes
     excess.cumsum(axis=1, dtype=np.int32, out=excess)
     excess -= excess[0, ends - 1].repeat(sizes) - (mean.repeat(sizes) * after).astype(np.int32)
