@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barcast.settings import DAILY
+from barcast.settings import DAILY, WEEKDAY_RULES
 
 _FRIDAY = 4
 
@@ -18,8 +18,8 @@ def week_end(day: Column | str = "trade_date") -> Column:
 
 
 def is_rebalance_date(rule: Column, day: Column | str = "trade_date") -> Column:
-    """Every day under the daily rule, else Fridays. Thursday never stands in for a holiday."""
-    return rule.eqNullSafe(DAILY) | is_friday(day)
+    """Every day under the daily rule, else the rule's weekday. None stands in for a holiday."""
+    return (rule == DAILY) | (F.array_position(F.lit(list(WEEKDAY_RULES)), rule) == F.weekday(day) + 1)
 
 
 def midnight_text(day: Column | str) -> Column:
@@ -28,6 +28,6 @@ def midnight_text(day: Column | str) -> Column:
     return F.concat(day.cast("string"), F.lit(" 00:00:00"))
 
 
-def epoch_seconds(utc_time: Column | str) -> Column:
-    """The seconds since 1970 of a timestamp without zone that holds UTC."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), utc_time)
+def since_epoch(utc_time: Column | str, unit: str = "SECOND") -> Column:
+    """The time since 1970 of a timestamp without zone that holds UTC."""
+    return F.timestamp_diff(unit, F.lit("1970-01-01").cast("timestamp_ntz"), utc_time)

@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 from barcast.operators.bars import in_store_order
 from barcast.settings import DEFAULTS, Settings
 
-# The spans of MACD's fast average, slow average and signal line.
-FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
-
-# The columns computed here, and the column that each is an average of.
+# The columns computed here, and the column that each is an average of. MACD's fast and slow
+# averages are named after their usual spans.
 AVERAGED_FROM = {
     "ema12": "close",
     "ema26": "close",
@@ -36,7 +34,9 @@ AVERAGED_FROM = {
 Memory = dict[str, tuple[float, int]]
 
 
-def advance(inputs: dict[str, np.ndarray], memory: Memory, atr_span: int) -> dict[str, np.ndarray]:
+def advance(
+    inputs: dict[str, np.ndarray], memory: Memory, settings: Settings
+) -> dict[str, np.ndarray]:
     """Extend one symbol's averages of `close`, `true_range` or both, and update `memory`.
 
     An average starts as its first input. A missing input repeats the last value, which then
@@ -52,13 +52,13 @@ def advance(inputs: dict[str, np.ndarray], memory: Memory, atr_span: int) -> dic
 
     found = {}
     if "close" in inputs:
-        found["ema12"] = average("ema12", inputs["close"], FAST_SPAN)
-        found["ema26"] = average("ema26", inputs["close"], SLOW_SPAN)
+        found["ema12"] = average("ema12", inputs["close"], settings.macd_fast)
+        found["ema26"] = average("ema26", inputs["close"], settings.macd_slow)
         found["macd"] = found["ema12"] - found["ema26"]
-        found["macd_signal"] = average("macd_signal", found["macd"], SIGNAL_SPAN)
+        found["macd_signal"] = average("macd_signal", found["macd"], settings.macd_signal)
         found["macd_hist"] = found["macd"] - found["macd_signal"]
     if "true_range" in inputs:
-        found["atr"] = average("atr", inputs["true_range"], atr_span)
+        found["atr"] = average("atr", inputs["true_range"], settings.atr_span)
     return found
 
 
@@ -71,7 +71,6 @@ def with_averages(
     across that step, so windows are best finished before it.
     """
     sources = sorted({AVERAGED_FROM[name] for name in names})
-    atr_span = settings.atr_span
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def averages(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -85,7 +84,7 @@ def with_averages(
                 if symbol != current:
                     current, memory = symbol, {}
                 run = {source: values[start:end] for source, values in zip(sources, inputs)}
-                found = advance(run, memory, atr_span)
+                found = advance(run, memory, settings)
                 outputs[:, start:end] = [found[name] for name in names]
             fields = [pa.array(values, mask=~np.isfinite(values)) for values in outputs]
             yield pa.StructArray.from_arrays(fields, names)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.dates import week_end
 from barcast.functions.numeric import finite
-from barcast.functions.windows import by_date, whole_history
+from barcast.functions.windows import by_date
 from barcast.schemas import BAR_VALUES, KEY, PRICES
 
 
@@ -56,20 +56,19 @@ def download_plan(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def top_up(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored bars plus the updates after their symbol's last date, marked `is_new`.
+def after_last_dates(updates: DataFrame, marks: DataFrame, how: str = "inner") -> DataFrame:
+    """The updates after their symbol's `last_date`; older ones neither correct nor fill gaps.
 
-    Older updates neither correct bars nor fill gaps, and unknown symbols get none.
+    A symbol without a mark gets none of its updates, or with `how="left"` all of them.
     """
-    old = stored.select(*KEY, *BAR_VALUES, F.lit(False).alias("is_new"))
-    new = updates.select(*KEY, *BAR_VALUES, F.lit(True).alias("is_new"))
-    mark = F.max(F.when(~F.col("is_new"), F.col("trade_date"))).over(whole_history())
-    return (
-        old.unionByName(new)
-        .withColumn("mark", mark)
-        .where(~F.col("is_new") | (F.col("trade_date") > F.col("mark")))
-        .drop("mark")
-    )
+    is_later = F.col("last_date").isNull() | (F.col("trade_date") > F.col("last_date"))
+    return updates.join(marks, "symbol", how).where(is_later).select(*KEY, *BAR_VALUES)
+
+
+def marked_union(held: DataFrame, added: DataFrame) -> DataFrame:
+    """The bars of both, told apart by `is_new`."""
+    old = held.select(*KEY, *BAR_VALUES, F.lit(False).alias("is_new"))
+    return old.union(added.select(*KEY, *BAR_VALUES, F.lit(True)))
 
 
 def top_up_summary(topped_up: DataFrame) -> DataFrame:
@@ -84,20 +83,6 @@ def top_up_summary(topped_up: DataFrame) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Let updates of stored symbols replace or add bars; `outcome` says which happened."""
-    old, new = F.col("old"), F.col("new")
-    outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    return (
-        _packed(stored, "old")
-        .join(_packed(updates, "new"), KEY, "full")
-        .withColumn("is_stored", F.max(old.isNotNull()).over(whole_history()))
-        .where("is_stored")
-        .select(*KEY, F.coalesce(new, old).alias("bar"), outcome.alias("outcome"))
-        .select(*KEY, "bar.*", "outcome")
-    )
-
-
 def skipped_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that a top-up ignores although they fill a `gap` or are `revised`."""
     differing = [

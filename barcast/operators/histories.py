@@ -6,8 +6,7 @@ The first source that has bars wins whole: a local file, then the cache, then a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.windows import whole_history
-from barcast.operators.bars import top_up
+from barcast.operators.bars import after_last_dates, last_dates, marked_union
 from barcast.operators.vendors import chosen_feeds, downloaded_histories, primary_bars
 from barcast.schemas import BAR_VALUES, KEY
 from barcast.settings import DEFAULTS, Settings
@@ -17,29 +16,34 @@ CACHE = "cache"
 NO_SOURCE = "none"
 
 
-def price_histories(
+def uncached_histories(
     watchlist: DataFrame,
     local: DataFrame,
     cache: DataFrame,
     deliveries: DataFrame,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The next bar store: each listed symbol's best history, and the cache for all others.
+    """The histories of the listed symbols for which the cache doesn't win, with their `source`.
 
-    `source` names the winner. Only local files are `topped_up` from the primary vendor.
+    `local` holds the files of listed symbols, and only these are `topped_up` from the primary
+    vendor. Sources are chosen per symbol first, so no bars move for those that lose.
     """
-    listed_local = local.join(watchlist, "symbol", "left_semi")
-    files = top_up(listed_local, primary_bars(deliveries)).withColumn("source", F.lit(LOCAL))
-    cached = cache.withColumn("source", F.lit(CACHE))
-    downloads = downloaded_histories(watchlist, deliveries, settings).drop("source_ticker")
-    offers = files.unionByName(cached.unionByName(downloads).withColumn("is_new", F.lit(False)))
+    files = marked_union(local, after_last_dates(primary_bars(deliveries), last_dates(local)))
+    held = local.select("symbol").union(cache.select("symbol")).distinct()
+    downloads = downloaded_histories(watchlist.join(held, "symbol", "anti"), deliveries, settings)
+    return files.select(
+        *KEY, *BAR_VALUES, F.lit(LOCAL).alias("source"), F.col("is_new").alias("topped_up")
+    ).union(downloads.select(*KEY, *BAR_VALUES, "source", F.lit(False)))
 
-    priority = F.when(F.col("source") == LOCAL, 1).when(F.col("source") == CACHE, 2).otherwise(3)
-    return (
-        offers.withColumn("wins", priority == F.min(priority).over(whole_history()))
-        .where("wins")
-        .select(*KEY, *BAR_VALUES, "source", F.col("is_new").alias("topped_up"))
-    )
+
+def with_cached_histories(uncached: DataFrame, cache: DataFrame, origins: DataFrame) -> DataFrame:
+    """Add the cache's bars of all other symbols.
+
+    A history that an earlier load downloaded keeps the `source` that `origins` has for it.
+    """
+    others = cache.join(uncached.select("symbol").distinct(), "symbol", "anti")
+    cached = others.join(origins, "symbol", "left").fillna(CACHE, "source")
+    return uncached.unionByName(cached.withColumn("topped_up", F.lit(False)))
 
 
 def source_offers(

@@ -6,11 +6,14 @@ and levels travel as one struct; column by column, going flat would revive an ol
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions import policy
-from barcast.functions.windows import so_far
+from barcast.functions.numeric import finite
+from barcast.functions.windows import by_date, so_far
 from barcast.schemas import KEY, POSITION_VALUES
 from barcast.settings import DEFAULTS, Settings
 
@@ -18,13 +21,16 @@ _HOLDING = ["position", "stop", "take"]
 
 
 def decide(
-    signals: DataFrame, saved: DataFrame | None = None, settings: Settings = DEFAULTS
+    signals: DataFrame,
+    saved: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Apply signals in date order, starting from the `saved` positions or else flat.
 
     Adds `action_applied`, the `position`, `stop` and `take` in force afterwards, and the
     signal's own `suggested_stop` and `suggested_take`. A held position that lacks a level is
-    shown with levels from the day's bar.
+    shown with levels from the day's bar. The columns `within` tell a symbol's scenarios apart.
     """
     suggested = policy.levels(F.col("signal"), settings, "suggested_")
     taken = F.struct(
@@ -32,7 +38,7 @@ def decide(
         F.col("suggested_stop").alias("stop"),
         F.col("suggested_take").alias("take"),
     )
-    held = F.last(F.when(F.col("on_rebalance"), taken), ignorenulls=True).over(so_far())
+    held = F.last(F.when(F.col("on_rebalance"), taken), ignorenulls=True).over(so_far(*within))
     if saved is not None:
         start = saved.select("symbol", F.struct(*_HOLDING).alias("saved"))
         signals, held = signals.join(start, "symbol", "left"), F.coalesce(held, "saved")
@@ -91,6 +97,58 @@ def carry_forward(bars: DataFrame, rebalances: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(bars: DataFrame, rebalances: DataFrame) -> DataFrame:
+    """What became of each long and short, over the bars after it through the next rebalance.
+
+    Every day is told the position that was opened before it, so no join by date range is needed.
+    """
+    day, position = F.col("trade_date"), F.col("held.position")
+    opened = F.when(
+        F.isnotnull("position"),
+        F.struct(day, "position", *[finite(name).alias(name) for name in ("stop", "take")], "close"),
+    )
+    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    timeline = (
+        bars.withColumn("has_bar", F.lit(True))
+        .join(rebalances.select(*KEY, *_HOLDING), KEY, "full")
+        .withColumn("before", F.last(opened, ignorenulls=True).over(earlier))
+        .withColumn("held", F.explode(F.array("before", opened)))
+        .where(position != 0)
+    )
+    later = day > F.col("held.trade_date")
+    ends = later & F.isnotnull("position")
+
+    def first_touch(level: str, from_above: Column) -> Column:
+        price = F.col(f"held.{level}")
+        touched = F.when(from_above, F.col("low") <= price).otherwise(F.col("high") >= price)
+        return F.min(F.when(later & touched, day)).alias(f"{level}_date")
+
+    stopped, taken = F.col("stop_date"), F.col("take_date")
+    first = F.least(stopped, taken)
+    reached = (
+        F.when(stopped == taken, "both").when(first == stopped, "stop").when(first == taken, "take")
+    )
+    return (
+        timeline.groupBy("symbol", "held")
+        .agg(
+            F.max(F.when(ends, day)).alias("end_date"),
+            F.max(F.when(ends, F.col("close"))).alias("end_close"),
+            F.count_if(later & F.col("has_bar")).alias("bars_held"),
+            first_touch("stop", position == 1),
+            first_touch("take", position == -1),
+        )
+        .select(
+            "symbol",
+            *[f"held.{name}" for name in ("trade_date", *_HOLDING)],
+            "end_date",
+            "bars_held",
+            reached.otherwise("none").alias("reached"),
+            first.alias("reached_date"),
+            (position * (F.log("end_close") - F.log("held.close")) + 0.0).alias("held_return"),
+        )
+    )
+
+
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
     values = F.struct(*POSITION_VALUES)
     packed = old.withColumn("old", values).drop(*POSITION_VALUES)

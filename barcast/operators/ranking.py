@@ -6,6 +6,8 @@ zero. Where there are none, the labels that its model trained on stand in.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,16 +27,18 @@ def with_history_rank(
     settings: Settings = DEFAULTS,
     remembered: Column | str = "pred",
     carried: Column | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Rank each `pred` among the latest forecasts of strictly earlier rebalance dates.
 
     Needs the `rebalance` rule. Adds `on_rebalance`, the `history`, its size `history_n` and the
     rank `history_pct`, which is null without history. `remembered` is what a row leaves behind
     for later ones, and `carried` an array of the forecasts from before the symbol's first row.
+    The columns `within` tell a symbol's scenarios apart.
     """
     size = settings.percentile_window
-    recent = F.collect_list(remembered).over(last_rows(size, "on_rebalance"))
-    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    recent = F.collect_list(remembered).over(last_rows(size, *within, "on_rebalance"))
+    earlier = by_date(*within).rowsBetween(Window.unboundedPreceding, -1)
     history = F.coalesce(F.last("recent", ignorenulls=True).over(earlier), F.array())
     rows = (
         forecasts.repartition("symbol")

@@ -22,10 +22,11 @@ TREND = ("close", "momentum")
 MARKET = (*TREND, "atr_pct")
 
 
-def with_signals(ranked: DataFrame) -> DataFrame:
+def with_signals(ranked: DataFrame, margin: Column | float = 0.0) -> DataFrame:
     """Add `pct`, `used_fallback`, `raw_signal`, `signal` and `signal_action`.
 
-    The rows need `history_pct`, `label_pct`, `momentum` and their symbol's rules.
+    The rows need `history_pct`, `label_pct`, `momentum` and their symbol's rules. The regime
+    filter blocks a signal once momentum runs against it by `margin`.
     """
     pct = {
         "pct": F.coalesce("history_pct", "label_pct"),
@@ -34,7 +35,7 @@ def with_signals(ranked: DataFrame) -> DataFrame:
     return (
         ranked.withColumns(pct)
         .withColumn("raw_signal", _banded(F.col("pct")))
-        .withColumn("signal", _filtered(F.col("raw_signal"), F.col("momentum")))
+        .withColumn("signal", _filtered(F.col("raw_signal"), F.col("momentum"), margin))
         .withColumn("signal_action", policy.label_by_sign(F.col("signal"), policy.SIGNAL_LABELS))
     )
 
@@ -58,8 +59,9 @@ def stored_forecast_signals(
     along through the indicators, so the bars are not shuffled for the lookup. A job that sets
     no levels stays in the JVM by asking for `TREND` as its `market` columns.
     """
-    ranked = with_history_rank(with_rules(forecasts, rules), settings).drop("history")
-    rows = describe_bars(attach(bars, ranked), settings)
+    usable = with_rules(forecasts, rules)
+    ranked = with_history_rank(usable, settings).drop("history")
+    rows = describe_bars(_of_symbols(attach(bars, ranked), usable), settings)
     if newest_only:
         row_no, forecast = F.col("row_no"), F.col("forecast")
         newest = F.max(F.when(forecast.isNotNull(), row_no)).over(whole_history("complete"))
@@ -67,6 +69,43 @@ def stored_forecast_signals(
     return attached_signals(rows, settings, market)
 
 
+def scenario_signals(
+    forecasts: DataFrame,
+    bars: DataFrame,
+    rules: DataFrame,
+    rebalance_rules: Sequence[str],
+    margin_percents: Sequence[int],
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The `stored_forecast_signals` under every `rebalance` rule and `margin_percent` given.
+
+    Only forecasts are repeated per scenario. The indicators are computed once.
+    """
+    usable = with_rules(forecasts, rules.drop("rebalance"))
+    scheduled = usable.withColumn("rebalance", F.explode(F.lit(list(rebalance_rules))))
+    ranked = (
+        with_history_rank(scheduled, settings, within=["rebalance"])
+        .groupBy(usable.columns)
+        .agg(F.collect_list(F.struct("rebalance", "on_rebalance", "history_pct")).alias("ranks"))
+    )
+    found = select_with_labels(
+        describe_bars(_of_symbols(attach(bars, ranked), usable), settings),
+        *MARKET,
+        "forecast",
+        where=F.col("forecast").isNotNull(),
+        needs_labels=F.exists("forecast.ranks.history_pct", F.isnull),
+        settings=settings,
+    )
+    label_pct = mid_rank(F.col("forecast.pred"), F.col("labels")).alias("label_pct")
+    scenarios = (
+        found.select(*KEY, *MARKET, label_pct, "forecast.*")
+        .repartition("symbol")
+        .select("*", F.inline("ranks"))
+        .withColumn("margin_percent", F.explode(F.lit(list(margin_percents))))
+    )
+    return with_signals(scenarios.drop("ranks"), F.col("margin_percent") / 100)
+
+
 def attach(rows: DataFrame, ranked: DataFrame) -> DataFrame:
     """Add the struct `forecast` with the date's row of `ranked`; null on dates without one."""
     forecast = F.struct(*[name for name in ranked.columns if name not in KEY])
@@ -86,7 +125,8 @@ def attached_signals(
         settings=settings,
     )
     label_pct = mid_rank(F.col("forecast.pred"), F.col("labels")).alias("label_pct")
-    return with_signals(found.select(*KEY, *market, label_pct, "forecast.*"))
+    ranked = found.select(*KEY, *market, label_pct, "forecast.*")
+    return with_signals(ranked, settings.regime_margin)
 
 
 def fresh_forecast_signals(
@@ -100,7 +140,8 @@ def fresh_forecast_signals(
     timeline = fresh.join(stored.select(*KEY, F.col("pred").alias("stored_pred")), KEY, "full")
     remembered = F.coalesce("stored_pred", "pred")
     ranked = with_history_rank(with_rules(timeline, rules), settings, remembered)
-    return with_signals(ranked.where(F.col("pred").isNotNull()).drop("stored_pred", "history"))
+    fresh_ranks = ranked.where(F.col("pred").isNotNull()).drop("stored_pred", "history")
+    return with_signals(fresh_ranks, settings.regime_margin)
 
 
 def newest_per_symbol(rows: DataFrame) -> DataFrame:
@@ -153,9 +194,14 @@ def signal_reason() -> Column:
     )
 
 
+def _of_symbols(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Spare the windows the symbols without forecasts. This shares the windows' own shuffle."""
+    return rows.join(forecasts.select("symbol").distinct(), "symbol", "left_semi")
+
+
 def _banded(pct: Column) -> Column:
     return policy.band_signal(pct, F.col("buy_cutoff"), F.col("sell_cutoff"), F.col("long_only"))
 
 
-def _filtered(signal: Column, momentum: Column, margin: float = 0.0) -> Column:
+def _filtered(signal: Column, momentum: Column, margin: Column | float = 0.0) -> Column:
     return policy.trend_filtered(signal, momentum, F.col("regime_filter"), margin)

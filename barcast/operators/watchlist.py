@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.settings import DAILY, DEFAULTS, RISK_BANDS, WEEKLY, Settings
+from barcast.settings import DEFAULTS, RISK_BANDS, Settings
 
 SWITCHES = ["risk_band", "rebalance", "long_only", "regime_filter"]
 CUTOFFS = ["buy_cutoff", "sell_cutoff"]
@@ -14,7 +14,7 @@ def symbol_rules(
 ) -> DataFrame:
     """Fill in defaults and cut-offs. A mistyped band or rule is not `valid`, never guessed."""
     filled = {name: F.coalesce(name, F.lit(getattr(settings, name))) for name in SWITCHES}
-    valid = F.col("buy_cutoff").isNotNull() & F.col("rebalance").isin(WEEKLY, DAILY)
+    valid = F.col("buy_cutoff").isNotNull() & F.col("rebalance").isin(settings.listed_rebalance_rules)
     return (
         watchlist.withColumns(filled)
         .join(risk_bands, "risk_band", "left")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.operators.ledger import last_runs
+from barcast.operators.snapshots import snapshot_records
+from barcast.plans.signals import latest_decisions
 from barcast.settings import DEFAULTS, Settings
 from barcast.sources import exports, price_files
 from barcast.sources.forecast_files import file_forecasts
@@ -86,3 +88,12 @@ def position_files_export(
     state = open_state(spark, data_dir, state_dir)
     folder = f"{state.folder}/exports/positions"
     return file_positions(exports.export_positions(state.positions.read(), folder))
+
+
+def snapshot_files_export(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write each symbol's latest decision as its own JSON snapshot and describe the files."""
+    state = open_state(spark, data_dir, state_dir, settings)
+    records = snapshot_records(latest_decisions(state), settings)
+    return exports.export_snapshots(records, f"{state.folder}/exports/snapshots")

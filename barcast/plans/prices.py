@@ -9,10 +9,11 @@ from barcast.functions.windows import by_date
 from barcast.operators import bars, histories, vendors
 from barcast.operators.watchlist import absent_symbols
 from barcast.schemas import BAR_VALUES, KEY
+from barcast.session import materialize, run_together
 from barcast.settings import DEFAULTS, Settings
 from barcast.sources.inputs import Inputs
 from barcast.sources.price_files import trusted_file_bars
-from barcast.sources.state import RunState, open_state
+from barcast.sources.state import RunState, open_price_sources, open_state
 
 
 def bars_store_compact(
@@ -39,7 +40,7 @@ def trailing_period(
 
 def high_water_marks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Plan the next download: where each listed symbol's history ends and how stale it is."""
-    state = open_state(spark, data_dir, state_dir)
+    state = open_state(spark, data_dir, state_dir, optional=["daily_bars"])
     return bars.download_plan(state.inputs.table("watchlist"), state.bars.read())
 
 
@@ -64,16 +65,16 @@ def vendor_first_load(
 ) -> DataFrame:
     """Store each listed symbol's history from the first vendor and ticker that has one.
 
-    It replaces the symbol's stored history. A lasting store keeps its other symbols; a trial
-    has no use for them and starts empty.
+    The store keeps every date that the download lacks.
     """
-    inputs = Inputs(spark, data_dir)
-    state = RunState(spark, state_dir, inputs if state_dir else None)
-    watchlist = inputs.table("watchlist")
-    downloads = vendors.downloaded_histories(watchlist, inputs.table("vendor_bars"), settings)
-    store = state.bars.replace_groups(bars.in_store_order(downloads), "symbol")
-    loaded = store.where(F.col("source").isNotNull())
-    state.report("no_vendor", absent_symbols(watchlist, loaded))
+    state = open_state(spark, data_dir, state_dir, settings, optional=["daily_bars"])
+    watchlist, deliveries = map(state.inputs.table, ["watchlist", "vendor_bars"])
+    loaded = _while_starting(state, vendors.downloaded_histories(watchlist, deliveries, settings))
+    run_together(
+        spark,
+        lambda: state.bars.merge(loaded),
+        lambda: state.report("no_vendor", absent_symbols(watchlist, loaded)),
+    )
     return loaded
 
 
@@ -82,24 +83,51 @@ def incremental_backfill(
 ) -> DataFrame:
     """Top up the bar store with the primary vendor's bars after each symbol's last date."""
     state = open_state(spark, data_dir, state_dir)
-    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
-    store = state.bars.replace(bars.top_up(state.bars.read(), updates))
+    stored = state.bars.start().read()
+    store = bars.marked_union(stored, state.bars.append(_newer_primary_bars(state, stored)))
     state.report("backfill", bars.top_up_summary(store))
     return store
 
 
+def own_feed_backfill(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Top up each listed symbol from the feed that serves it, be that an alias or the backup.
+
+    A symbol's feed is chosen once, as for a first load, and saved. Later runs stay with it even
+    if a preferred one turns up, so that a history never changes vendors unnoticed.
+    """
+    state = open_state(spark, data_dir, state_dir, settings, optional=["bar_files", "daily_bars"])
+    watchlist, deliveries = map(state.inputs.table, ["watchlist", "vendor_bars"])
+    local, cache = _while_starting(state, _listed_file_bars(state)), state.bars.read()
+    cached = cache.join(absent_symbols(watchlist, local), "symbol", "left_semi")
+    held = local.unionByName(cached)
+
+    unserved = watchlist.join(state.feeds.read(), "symbol", "left_anti")
+    state.feeds.append(vendors.chosen_feeds(unserved, deliveries, settings).drop("bars"))
+    feeds = state.feeds.read().join(watchlist, "symbol", "left_semi")
+    offered = vendors.feed_histories(feeds, deliveries, settings)
+    added = materialize(bars.after_last_dates(offered, bars.last_dates(held), "left"))
+    state.bars.merge(local.unionByName(added))
+
+    topped_up = bars.marked_union(held, added)
+    state.report("own_feed_backfill", bars.top_up_summary(topped_up))
+    state.report("no_feed", absent_symbols(watchlist, feeds))
+    return topped_up.join(feeds.toDF("symbol", "feed_vendor", "feed_ticker"), "symbol", "left")
+
+
 def backfill_audit(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Show how many days a top-up would add to each symbol, without saving anything."""
     state = open_state(spark, data_dir, state_dir)
-    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
-    return bars.top_up_summary(bars.top_up(state.bars.read(), updates))
+    stored = state.bars.read()
+    return bars.top_up_summary(bars.marked_union(stored, _newer_primary_bars(state, stored)))
 
 
 def upsert_bars(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the primary vendor's bars into the store, corrections and gap fills included."""
     state = open_state(spark, data_dir, state_dir)
-    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
-    return state.bars.replace(bars.upsert(state.bars.read(), updates))
+    changes = merge_primary_bars(state).select(*KEY, "outcome")
+    return state.bars.read().join(changes, KEY, "left").fillna("unchanged", "outcome")
 
 
 def missed_corrections(
@@ -115,28 +143,58 @@ def source_priority(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show what each source has for every listed symbol and which one a load would use."""
-    state = open_state(spark, data_dir, state_dir, settings)
-    return histories.source_offers(*_sources(state), settings)
+    state = open_price_sources(spark, data_dir, state_dir, settings)
+    watchlist, deliveries = map(state.inputs.table, ["watchlist", "vendor_bars"])
+    local = trusted_file_bars(state.inputs.table("bar_files"))
+    return histories.source_offers(watchlist, local, state.bars.read(), deliveries, settings)
 
 
 def price_history_load(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load and store each listed symbol's history from its file, the cache or a vendor."""
-    state = open_state(spark, data_dir, state_dir, settings)
+    state = open_price_sources(spark, data_dir, state_dir, settings)
     watchlist = state.inputs.table("watchlist")
-    store = state.bars.replace(best_histories(state))
-    state.report("no_source", absent_symbols(watchlist, store))
-    return store.join(watchlist, "symbol", "left_semi")
+    loaded = load_histories(state)
+    state.report("no_source", absent_symbols(watchlist, loaded))
+    return loaded.join(watchlist, "symbol", "left_semi")
+
+
+def merge_primary_bars(state: RunState) -> DataFrame:
+    """Write the primary vendor's new and corrected bars of stored symbols, and return them."""
+    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
+    stored_symbols = state.bars.start().read().select("symbol").distinct()
+    return state.bars.merge(materialize(updates.join(stored_symbols, "symbol", "left_semi")))
+
 
+def load_histories(state: RunState, save: bool = True) -> DataFrame:
+    """Each listed symbol's best history and the cache for all others, with `source`.
 
-def best_histories(state: RunState) -> DataFrame:
-    """What the bar store holds after a load."""
-    return histories.price_histories(*_sources(state), state.settings)
+    Only bars that the store lacks or has differently are written, and it loses no date.
+    """
+    watchlist, deliveries = map(state.inputs.table, ["watchlist", "vendor_bars"])
+    local = _listed_file_bars(state)
+    local = _while_starting(state, local) if save else materialize(local)
+    cache, origins = state.bars.read(), state.origins.read()
+    uncached = histories.uncached_histories(watchlist, local, cache, deliveries, state.settings)
+    uncached = materialize(uncached)
+    if save:
+        downloaded = uncached.where(F.col("source") != histories.LOCAL).select(origins.columns)
+        state.origins.append(downloaded.distinct().join(origins, "symbol", "left_anti"))
+        state.bars.merge(uncached)
+    return histories.with_cached_histories(uncached, cache, origins)
+
+
+def _listed_file_bars(state: RunState) -> DataFrame:
+    files, watchlist = map(state.inputs.table, ["bar_files", "watchlist"])
+    return trusted_file_bars(files.join(watchlist, "symbol", "left_semi")).select(*KEY, *BAR_VALUES)
+
+
+def _newer_primary_bars(state: RunState, stored: DataFrame) -> DataFrame:
+    updates = vendors.primary_bars(state.inputs.table("vendor_bars"))
+    return bars.after_last_dates(updates, bars.last_dates(stored))
 
 
-def _sources(state: RunState) -> tuple[DataFrame, ...]:
-    """The watchlist, then the local, cached and delivered bars."""
-    table = state.inputs.table
-    local = trusted_file_bars(table("bar_files"))
-    return table("watchlist"), local, state.bars.read(), table("vendor_bars")
+def _while_starting(state: RunState, rows: DataFrame) -> DataFrame:
+    """Materialize `rows`, and meanwhile copy the cache into the store if that is still due."""
+    return run_together(state.spark, lambda: materialize(rows), state.bars.start)[0]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from barcast.operators.ledger import ledger_rows
 from barcast.operators.positions import decide
 from barcast.operators.watchlist import CUTOFFS
 from barcast.schemas import KEY, LEDGER_VALUES
-from barcast.settings import DEFAULTS, Settings
+from barcast.settings import DEFAULTS, WEEKDAY_RULES, Settings
 from barcast.sources.state import RunState, open_state
 
 
@@ -170,6 +172,26 @@ def signal_history(
     return replay.ledger.replace(ledger_rows(decide(rows, settings=settings)))
 
 
+def what_if_ledgers(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    rebalance_rules: Sequence[str] = WEEKDAY_RULES,
+    margin_percents: Sequence[int] = (0, 5),
+) -> DataFrame:
+    """Rebuild the ledger under each rebalance weekday, with a strict and a soft regime filter."""
+    # Settings refuse an unknown rule or a negative margin when they are built.
+    for rule, percent in product(rebalance_rules, margin_percents):
+        replace(settings, rebalance=rule, regime_margin=percent / 100)
+    state = open_state(spark, data_dir, state_dir, settings)
+    tables = state.forecasts.read(), state.bars.read(), state.inputs.rules(settings)
+    choices = sorted(set(rebalance_rules)), sorted(set(margin_percents))
+    scenario = ["rebalance", "margin_percent"]
+    decided = decide(signals.scenario_signals(*tables, *choices, settings), None, settings, scenario)
+    return decided.select("symbol", *scenario, "trade_date", *LEDGER_VALUES)
+
+
 def latest_decisions(state: RunState) -> DataFrame:
     """The decision on each symbol's newest stored forecast, given its saved position."""
     newest = _stored_signals(state, signals.MARKET, newest_only=True)
@@ -189,7 +211,9 @@ def _bars_with_forecasts(state: RunState) -> DataFrame:
 
 
 def _scheduled_forecasts(state: RunState) -> DataFrame:
-    """All stored forecasts, listed or not, with their symbol's `rebalance` rule."""
+    """All stored forecasts, with their symbol's valid `rebalance` rule or the default."""
     listed = state.inputs.table("watchlist").select("symbol", "rebalance")
     scheduled = state.forecasts.read().join(listed, "symbol", "left")
-    return scheduled.fillna(state.settings.rebalance, "rebalance")
+    rule, settings = F.col("rebalance"), state.settings
+    known = F.when(rule.isin(settings.listed_rebalance_rules), rule).otherwise(settings.rebalance)
+    return scheduled.withColumn("rebalance", known)

@@ -46,6 +46,7 @@ _ENTRY = (
 )
 
 BAR_SCHEMA = f"{_KEY}, {_PRICES}, volume double"
+FEATURE_SCHEMA = ", ".join([_KEY, *(f"{name} double" for name in FEATURES)])
 FORECAST_SCHEMA = f"{_KEY}, pred double"
 POSITION_SCHEMA = "symbol string, position int, stop double, take double, last_ts date"
 LEDGER_SCHEMA = f"entry_id bigint, {_KEY}, {_ENTRY}"

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# The rebalance rules: on calendar Fridays, or on every bar.
+# The rebalance rules: on calendar Fridays, on every bar, or on any one day of the working week.
 WEEKLY = "W-FRI"
 DAILY = "D"
+WEEKDAY_RULES = ("W-MON", "W-TUE", "W-WED", "W-THU", WEEKLY)
 
 # The standard risk bands: buy at or above the first percentile, sell at or below the second.
 RISK_BANDS = {
@@ -32,13 +33,12 @@ def _require_counts(settings: object, *names: str) -> None:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Shape of a boosted-tree model. Only the pooled model draws on `seed`."""
+    """Shape of a boosted-tree model. Fitting draws no random numbers, so it needs no seed."""
 
     trees: int = 400
     max_depth: int = 6
     learning_rate: float = 0.05
     min_leaf_rows: int = 20
-    seed: int = 42
 
     def __post_init__(self) -> None:
         _require_counts(self, "trees", "max_depth", "min_leaf_rows")
@@ -56,10 +56,14 @@ class Settings:
     lookback: int = 252
     horizon: int = 10
     min_train_rows: int = 150
+    macd_fast: int = 12
+    macd_slow: int = 26
+    macd_signal: int = 9
     model: TreeSettings = field(default_factory=TreeSettings)
 
     percentile_window: int = 20
     regime_window: int = 126
+    regime_margin: float = 0.0
     atr_span: int = 14
     stop_multiple: float = 1.5
     take_multiple: float = 3.0
@@ -72,6 +76,11 @@ class Settings:
     def __post_init__(self) -> None:
         _require_counts(self, "history_months", "lookback", "horizon", "min_train_rows")
         _require_counts(self, "percentile_window", "regime_window", "atr_span")
+        _require_counts(self, "macd_fast", "macd_slow", "macd_signal")
+        if self.macd_fast >= self.macd_slow:
+            raise ValueError(f"macd_fast ({self.macd_fast}) must be below macd_slow")
+        if not 0 <= self.regime_margin < float("inf"):
+            raise ValueError(f"regime_margin can't be negative, got {self.regime_margin!r}")
         if self.lookback < self.min_train_rows:
             raise ValueError(
                 f"lookback ({self.lookback}) is below min_train_rows ({self.min_train_rows}), "
@@ -85,8 +94,13 @@ class Settings:
                 raise ValueError(f"{name} must be true or false, got {getattr(self, name)!r}")
         if self.risk_band not in RISK_BANDS:
             raise ValueError(f"risk_band must be one of {list(RISK_BANDS)}, got {self.risk_band!r}")
-        if self.rebalance not in (WEEKLY, DAILY):
-            raise ValueError(f"rebalance must be {WEEKLY!r} or {DAILY!r}, got {self.rebalance!r}")
+        if self.rebalance not in (rules := [*WEEKDAY_RULES, DAILY]):
+            raise ValueError(f"rebalance must be one of {rules}, got {self.rebalance!r}")
+
+    @property
+    def listed_rebalance_rules(self) -> list[str]:
+        """The rules that a watchlist may name. Another weekday must be the run's own default."""
+        return [WEEKLY, DAILY, self.rebalance]
 
     @property
     def first_scorable_row(self) -> int:

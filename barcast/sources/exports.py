@@ -1,17 +1,28 @@
 """Writes tables as one small file per symbol, for spreadsheets and single-symbol tools.
 
-Each export is a new version of its folder, laid out as `symbol=<symbol>/<part file>`. The file
-readers accept such a folder as their input.
+A symbol's file always has the same path, and exporting again replaces it in one step. Spark's
+writers can't name their files, so the tasks write them through PyArrow's file systems. The file
+readers accept a folder of `symbol=<symbol>/<file>` as their input.
 """
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import midnight_text
-from barcast.schemas import KEY
-from barcast.session import task_count
-from barcast.sources.inputs import read_symbol_files
-from barcast.sources.table import Table
+from barcast.schemas import FILE_SCHEMA
+from barcast.session import materialize, task_count
+from barcast.sources import folders
+from barcast.sources.inputs import read_whole_files
+from barcast.sources.table import empty_frame
 
 # The header of each kind of CSV file, and the column that each heading stands for.
 BAR_HEADER = {
@@ -35,6 +46,8 @@ LEDGER_HEADER = {
     "Take": "take",
 }
 
+_ONE_FIELD_PER_LINE = {"ignoreNullFields": "false", "pretty": "true"}
+
 
 def export_csv(rows: DataFrame, header: dict[str, str], folder: str, shown: str) -> DataFrame:
     """Write one date-ordered CSV file per symbol; `rows` are unique per symbol and date.
@@ -42,9 +55,11 @@ def export_csv(rows: DataFrame, header: dict[str, str], folder: str, shown: str)
     Returns a manifest made by parsing every written line with the columns' types. It has the
     `shown` column's value on the last line.
     """
-    headed = [F.col(column).alias(heading) for heading, column in header.items()]
-    ordered = _spread(rows).sortWithinPartitions(*KEY)
-    files = _export(ordered.select("symbol", *headed), folder, "csv", header=True)
+    line = F.struct("trade_date", F.to_csv(F.struct(*header.values())).alias("text"))
+    lines = F.sort_array(F.collect_list(line))["text"]
+    content = F.concat_ws("\n", F.lit(",".join(header)), lines, F.lit("")).alias("content")
+    contents = _spread(rows).groupBy("symbol").agg(content)
+    files = _publish(contents, folder, _in_own_folder("history.csv"), depth=2)
 
     schema = rows.select(*header.values()).schema.simpleString()
     empty_cells = F.regexp_count(F.concat(F.lit(","), "line"), F.lit(r",(?=,|\z)"))
@@ -67,8 +82,32 @@ def export_csv(rows: DataFrame, header: dict[str, str], folder: str, shown: str)
 def export_positions(positions: DataFrame, folder: str) -> DataFrame:
     """Write each symbol's position as one JSON object, and return the files as read back."""
     record = F.struct("position", "stop", "take", midnight_text("last_ts").alias("last_ts"))
-    text = F.to_json(record, {"ignoreNullFields": "false", "pretty": "true"})
-    return _export(_spread(positions).select("symbol", text.alias("value")), folder, "text")
+    contents = _spread(positions).withColumn("content", F.to_json(record, _ONE_FIELD_PER_LINE))
+    return _publish(contents, folder, _in_own_folder("position.json"), depth=2)
+
+
+def export_snapshots(records: DataFrame, folder: str) -> DataFrame:
+    """Write each snapshot as `model_info_<symbol>.json`, and describe the files as read back."""
+    content = F.to_json(F.struct("*"), _ONE_FIELD_PER_LINE).alias("content")
+    contents = _spread(records.select(F.col("ticker").alias("symbol"), content))
+    name = F.concat(F.lit("model_info_"), _escaped_symbol(), F.lit(".json"))
+    files = _publish(contents, folder, name, depth=1).withColumns(
+        {
+            "record": F.from_json("content", records.schema, {"mode": "FAILFAST"}),
+            "values": F.map_values(F.from_json("content", "map<string, string>")),
+        }
+    )
+    return files.select(
+        F.col("record.ticker").alias("symbol"),
+        "file_name",
+        "record.timestamp",
+        "record.signal_action",
+        "record.action_applied",
+        "record.current_position",
+        F.size("values").alias("fields"),
+        F.size(F.filter("values", F.isnull)).alias("null_fields"),
+        "content",
+    )
 
 
 def _spread(rows: DataFrame) -> DataFrame:
@@ -76,8 +115,36 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), "symbol")
 
 
-def _export(rows: DataFrame, folder: str, file_format: str, **options: object) -> DataFrame:
-    spark = rows.sparkSession
-    options.update(partitionBy="symbol", maxRecordsPerFile=0, lineSep="\n")
-    table = Table(spark, folder, rows.schema, file_format=file_format, **options)
-    return read_symbol_files(spark, table.write(rows))
+def _escaped_symbol() -> Column:
+    """The symbol with all but ASCII letters, digits, `.`, `_` and `-` percent-encoded."""
+    encoded = F.replace(F.url_encode("symbol"), F.lit("+"), F.lit("%20"))
+    return F.replace(encoded, F.lit("*"), F.lit("%2A"))
+
+
+def _in_own_folder(file_name: str) -> Column:
+    return F.concat(F.lit("symbol="), _escaped_symbol(), F.lit(f"/{file_name}"))
+
+
+def _publish(contents: DataFrame, folder: str, name: Column, depth: int) -> DataFrame:
+    """Write each `content` under its `name`, of `depth` path parts, and read those files back."""
+    spark = contents.sparkSession
+    address = re.sub("^s3a:", "s3:", folders.address(spark, folder))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(address)
+        for batch in batches:
+            for file_name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                path, draft = f"{root}/{file_name}", f"{root}/.draft-{uuid.uuid4().hex}"
+                storage.create_dir(posixpath.dirname(path))
+                with storage.open_output_stream(draft) as file:
+                    file.write(content.as_buffer())
+                storage.move(draft, path)
+            yield batch.drop_columns("content")
+
+    named = contents.select("symbol", name.alias("file_name"), "content")
+    written = materialize(named.mapInArrow(write, "symbol string, file_name string"))
+    if not folders.exists(spark, folder):
+        return empty_frame(spark, f"{FILE_SCHEMA}, file_name string")
+    files = read_whole_files(spark, folder)
+    files = files.select(F.substring_index("path", "/", -depth).alias("file_name"), "content")
+    return files.join(written, "file_name")

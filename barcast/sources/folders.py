@@ -33,3 +33,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that the caller has just made itself."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
+def address(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,30 +17,39 @@ from barcast.sources.table import empty_frame
 
 log = logging.getLogger(__name__)
 
+# A job that loads prices needs just one of these, and a first run has none of the next.
+PRICE_SOURCES = ("bar_files", "daily_bars", "vendor_bars")
+EARLIER_RUNS = ("forecast_log", "position_files", "run_ledger")
+
 
 class Inputs:
     """Reads `<data_dir>/<name>.parquet` with a fixed schema, and never writes there.
 
     `bar_files`, `forecast_files` and `position_files` may also be plain folders holding one
-    file per symbol. Only the watchlist is required: without `risk_bands` the standard bands
-    apply, and any other absent table is empty, as it is before a first run.
+    file per symbol. An absent table is an error unless it is `optional`, which makes it empty.
+    Without `risk_bands` the standard bands apply.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, optional: Collection[str] = ()):
         if not folders.exists(spark, str(data_dir)):
             raise FileNotFoundError(f"no such data folder: {data_dir}")
-        self.spark = spark
+        self.spark, self.optional = spark, optional
         self.data_dir = str(data_dir).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        return not {name, f"{name}.parquet"}.isdisjoint(folders.list_names(self.spark, self.data_dir))
+
     def table(self, name: str) -> DataFrame:
         schema, path = INPUT_SCHEMAS[name], f"{self.data_dir}/{name}"
-        if name == "watchlist" or folders.exists(self.spark, f"{path}.parquet"):
+        if folders.exists(self.spark, f"{path}.parquet"):
             return self.spark.read.schema(schema).parquet(f"{path}.parquet")
         if schema == FILE_SCHEMA and folders.exists(self.spark, path):
             return read_symbol_files(self.spark, path)
         if name == "risk_bands":
             bands = [(band, *cutoffs) for band, cutoffs in RISK_BANDS.items()]
             return self.spark.createDataFrame(bands, schema)
+        if name not in self.optional:
+            raise FileNotFoundError(f"{self.data_dir} has no table {name}")
         log.warning("%s has no table %s; reading it as empty", self.data_dir, name)
         return empty_frame(self.spark, schema)
 
@@ -52,17 +62,19 @@ class Inputs:
         return saved_positions(self.table("position_files"), self.table("watchlist"))
 
 
-def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `symbol` and `content` of each `<symbol>.<ending>` or `symbol=<symbol>/<any>` file."""
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `content` of every file in or below a folder."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     path = _unescape(F.col("_metadata.file_path"))
-    partition = F.regexp_extract(path, r"/symbol=([^/]+)/[^/]+\z", 1)
-    symbol = (
-        F.when(partition == "", F.regexp_extract(path, r"([^/]+?)(?:\.[^./]*)?\z", 1))
-        .when(partition == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(_unescape(partition))
-    )
-    return files.select(symbol.alias("symbol"), F.col("value").alias("content"))
+    return files.select(path.alias("path"), F.col("value").alias("content"))
+
+
+def read_symbol_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `symbol` and `content` of each `<symbol>.<ending>` or `symbol=<symbol>/<any>` file."""
+    path, own_folder = F.col("path"), r"/symbol=([^/]*)/[^/]+\z"
+    symbol = F.when(path.rlike(own_folder), _unescape(F.regexp_extract(path, own_folder, 1)))
+    symbol = symbol.otherwise(F.regexp_extract(path, r"([^/]+?)(?:\.[^./]*)?\z", 1))
+    return read_whole_files(spark, folder).select(symbol.alias("symbol"), "content")
 
 
 def _unescape(text: Column) -> Column:

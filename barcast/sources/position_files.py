@@ -18,17 +18,18 @@ def saved_positions(files: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def file_positions(files: DataFrame) -> DataFrame:
     """Each file's position. A cut-off file counts as flat even if its first keys are intact."""
-    # The parser stops after the first value. Reading on to a closing null shows that the
-    # content is one whole object and nothing else.
+    # The parser stops after the first value. Reading on to a seal shows that the content is one
+    # whole object and nothing else. The seal is the content's hash, which the content can't hold.
+    seal = F.sha2("content", 256)
     values = F.from_json(
-        F.concat(F.lit("["), "content", F.lit(",null]")),
+        F.concat(F.lit("["), "content", F.lit(',{"last_ts":"'), seal, F.lit('"}]')),
         f"array<{_POSITION_JSON}>",
         {"allowSingleQuotes": "false"},
     )
-    whole = (F.size("values") == 2) & F.get("values", 1).isNull()
+    whole = (F.size("values") == 2) & (F.get("values", 1)["last_ts"] == F.col("seal"))
     saved = F.when(whole, F.get("values", 0))
     position = _number(saved["position"])
-    return files.select("symbol", values.alias("values")).select(
+    return files.select("symbol", seal.alias("seal"), values.alias("values")).select(
         "symbol",
         saved.isNotNull().alias("readable"),
         F.when(position.isin(-1.0, 1.0), position).otherwise(0).cast("int").alias("position"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +25,7 @@ from barcast.schemas import (
 )
 from barcast.session import new_folder, run_together
 from barcast.settings import DEFAULTS, Settings
-from barcast.sources.inputs import Inputs
+from barcast.sources.inputs import EARLIER_RUNS, PRICE_SOURCES, Inputs
 from barcast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -47,6 +48,8 @@ class RunState:
         self.spark, self.inputs, self.settings = spark, inputs, settings
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "state")
         self.bars = self.table("bars", BAR_SCHEMA)
+        self.origins = self.table("origins", "symbol string, source string")
+        self.feeds = self.table("feeds", "symbol string, vendor string, ticker string")
         self.forecasts = self.table("forecasts", FORECAST_SCHEMA)
         self.positions = self.table("positions", POSITION_SCHEMA)
         self.ledger = self.table("ledger", LEDGER_SCHEMA)
@@ -134,7 +137,25 @@ class RunState:
 
 
 def open_state(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    optional: Collection[str] = (),
+) -> RunState:
+    """The state in `state_dir` on top of the inputs in `data_dir`. Opening writes nothing.
+
+    The `optional` inputs may be absent. So may the position files: every symbol is then flat.
+    """
+    inputs = Inputs(spark, data_dir, {"position_files", *optional})
+    return RunState(spark, state_dir, inputs, settings)
+
+
+def open_price_sources(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> RunState:
-    """The state in `state_dir` on top of the inputs in `data_dir`. Opening writes nothing."""
-    return RunState(spark, state_dir, Inputs(spark, data_dir), settings)
+    """Like `open_state`, for jobs that can start from a watchlist and any one source of prices."""
+    state = open_state(spark, data_dir, state_dir, settings, [*PRICE_SOURCES, *EARLIER_RUNS])
+    if not any(map(state.inputs.has, PRICE_SOURCES)) and not state.bars.is_written():
+        raise FileNotFoundError(f"{data_dir} has none of the tables {', '.join(PRICE_SOURCES)}")
+    return state

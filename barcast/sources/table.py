@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.schemas import KEY
 from barcast.sources import folders
 
-_VERSION = re.compile(r"(\d{8})-(full|append|cleared)")
-_COMPLETE = "_SUCCESS"
+_FOLDER = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|cleared)")
+_MARKER = re.compile(rf"(?P<folder>{_FOLDER.pattern})\.(?P<effect>done|amends)")
+_FOLLOWS = "follows-"
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -24,11 +25,12 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 
 class Table:
-    """Every write goes to a new folder, which counts once Spark has marked it complete.
+    """Every write goes to a new folder, which counts once a marker file stands beside it.
 
-    The table is its newest complete `full` folder and the `append` folders after it. Nothing
-    is overwritten or deleted, so it may be rewritten from a read of itself. Until the first
-    write it holds the rows of `initial`, or none. There must be one writer at a time.
+    The table is its newest `full` folder and the `append` folders after it, all known from one
+    listing. An append marked `amends` overrides earlier rows of the same symbol and date. No
+    version is overwritten or deleted, so the table may be rewritten from a read of itself. Until
+    the first write it holds the rows of `initial`, or none. There must be one writer at a time.
     """
 
     def __init__(
@@ -41,38 +43,38 @@ class Table:
         **write_options: object,
     ):
         self.spark, self.path, self.schema, self.initial = spark, path, schema, initial
-        self.file_format = file_format
-        self.write_options = {
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-            **write_options,
-        }
+        self.file_format, self.write_options = file_format, write_options
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now. All others may be archived or deleted."""
-        live = []
-        for version in reversed(self._versions()):
-            folder, kind = f"{self.path}/{version[0]}", version[2]
-            if not folders.exists(self.spark, f"{folder}/{_COMPLETE}"):
-                continue
-            if kind != "cleared":
-                live.insert(0, folder)
-            if kind != "append":
-                break
-        return live
+        return self._paths(self._live())
 
     def is_written(self) -> bool:
-        return bool(self.live_folders())
+        return bool(self._live())
 
     def read(self) -> DataFrame:
-        live = self.live_folders()
-        return self.initial() if self.initial and not live else self._load(live, self.schema)
+        live = self._live()
+        if self.initial and not live:
+            return self.initial()
+        plain, amending = (
+            self._paths([marker for marker in live if marker["effect"] == effect])
+            for effect in ("done", "amends")
+        )
+        rows = self._load(plain, self.schema)
+        if not amending:
+            return rows
+        values = [name for name in rows.columns if name not in KEY]
+        amendments = self._load(amending, self.schema)
+        latest = amendments.groupBy(*KEY).agg(
+            *[F.max_by(name, _version_of_file()).alias(name) for name in values]
+        )
+        return rows.join(amendments, KEY, "left_anti").unionByName(latest).select(rows.columns)
 
     def read_marked(self) -> DataFrame:
-        """The table with `is_new` on the rows appended since it was last written in full."""
-        live = self.start().live_folders()
-        old = self._load([path for path in live if path.endswith("full")], self.schema)
-        new = self._load([path for path in live if path.endswith("append")], self.schema)
-        return old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        """The table with `is_new` on the rows written since it was last written in full."""
+        appended = [path for path in self.start().live_folders() if path.endswith("append")]
+        new = self._load(appended, self.schema).select(*KEY, F.lit(True).alias("is_new"))
+        return self.read().join(new.distinct(), KEY, "left").fillna(False, "is_new")
 
     def start(self) -> Table:
         """Write the initial rows, unless the table has been written before."""
@@ -80,10 +82,10 @@ class Table:
             self.write(self.initial())
         return self
 
-    def write(self, rows: DataFrame, kind: str = "full") -> str:
-        """Write the next version and return its folder."""
-        folder = self._next_folder(kind)
-        rows.write.save(folder, self.file_format, **self.write_options)
+    def write(self, rows: DataFrame) -> str:
+        """Make `rows` the whole table and return their folder."""
+        folder = self._save(rows, "full")
+        self._commit(folder)
         return folder
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -100,33 +102,95 @@ class Table:
         stays = F.col("is_given") == F.max("is_given").over(Window.partitionBy(key))
         return self.replace(both.withColumn("stays", stays).where("stays").select(*rows.columns))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` without rewriting older ones, and read the added ones back."""
-        return self._load([self.start().write(rows, "append")], rows.schema)
+    def append(self, rows: DataFrame, amends: bool | str = False) -> DataFrame:
+        """Add `rows` without rewriting older ones, and read the added ones back.
 
-    def append_missing(self, rows: DataFrame) -> DataFrame:
-        """Append the rows whose symbol and date are new, so repeating the call adds nothing.
+        `amends`, which may be a condition on the rows, says that some override stored ones.
+        Without rows, no version is added.
+        """
+        folder = self.start()._save(rows, "append")
+        added = self._load([folder], rows.schema)
+        if added.isEmpty():
+            folders.remove(self.spark, folder)
+            return empty_frame(self.spark, rows.schema)
+        self._commit(folder, not added.where(amends).isEmpty() if isinstance(amends, str) else amends)
+        return added
 
-        Only stored keys from the earliest new date on are shuffled. That takes a second look at
-        `rows`, so they should be cheap to read.
+    def append_missing(self, rows: DataFrame) -> DataFrame:
+        """Append the rows whose symbol and date are new, so repeating the call adds nothing."""
+        return self.append(rows.join(self._stored_like(rows).select(*KEY).distinct(), KEY, "anti"))
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Write only the rows that are new or differ, and return them with their `outcome`."""
+        stored = self._stored_like(rows)
+        values = F.struct(*[name for name in stored.columns if name not in KEY])
+        outcome = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("outcome")
+        compared = rows.join(stored.select(*KEY, values.alias("old")), KEY, "left")
+        changes = compared.where(~values.eqNullSafe(F.col("old"))).select(*stored.columns, outcome)
+        return self.append(changes, amends="outcome = 'updated'")
+
+    def follow(
+        self,
+        source: Table,
+        build: Callable[[DataFrame], DataFrame],
+        update: Callable[[DataFrame], object],
+    ) -> Table:
+        """Bring this table, which is derived from `source`, up to date with it.
+
+        `update` gets just the rows written to the source since the last call, and after a stop
+        the same ones again. If the source is new or was rewritten, `build` derives all anew.
         """
-        is_recent = F.col("trade_date") >= rows.select(F.min("trade_date")).scalar()
-        taken = self.start().read().where(is_recent).select(*KEY).distinct()
-        return self.append(rows.join(taken, KEY, "left_anti"))
+        names, live = folders.list_names(self.spark, self.path), source.start()._live()
+        seen = max((n.removeprefix(_FOLLOWS) for n in names if n.startswith(_FOLLOWS)), default="")
+        unseen = [marker for marker in live if marker["number"] > seen]
+        if not unseen:
+            return self
+        if len(unseen) == len(live):
+            self.write(build(source.read()))
+        else:
+            update(source._load(source._paths(unseen), source.schema))
+        folders.touch(self.spark, f"{self.path}/{_FOLLOWS}{live[-1]['number']}")
+        return self
 
     def clear(self) -> None:
         """Go back to how the table was before its first write."""
-        folders.touch(self.spark, f"{self._next_folder('cleared')}/{_COMPLETE}")
+        self._commit(self._next_folder("cleared"))
+
+    def _stored_like(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with `rows`, which should be cheap to read again.
 
-    def _versions(self) -> list[re.Match]:
-        names = folders.list_names(self.spark, self.path)
-        return [version for version in map(_VERSION.fullmatch, names) if version]
+        The scan skips older dates, and as long as `rows` are few the rest isn't shuffled.
+        """
+        is_recent = F.col("trade_date") >= rows.select(F.min("trade_date")).scalar()
+        return self.start().read().where(is_recent).join(rows.select(*KEY), KEY, "left_semi")
+
+    def _live(self) -> list[re.Match]:
+        live = []
+        for marker in filter(None, map(_MARKER.fullmatch, folders.list_names(self.spark, self.path))):
+            live = [*live, marker] if marker["kind"] == "append" else [marker]
+        return [marker for marker in live if marker["kind"] != "cleared"]
+
+    def _paths(self, markers: Sequence[re.Match]) -> list[str]:
+        return [f"{self.path}/{marker['folder']}" for marker in markers]
 
     def _next_folder(self, kind: str) -> str:
-        number = max((int(version[1]) for version in self._versions()), default=0) + 1
+        taken = filter(None, map(_FOLDER.match, folders.list_names(self.spark, self.path)))
+        number = max((int(version["number"]) for version in taken), default=0) + 1
         return f"{self.path}/{number:08d}-{kind}"
 
+    def _save(self, rows: DataFrame, kind: str) -> str:
+        folder = self._next_folder(kind)
+        rows.write.save(folder, self.file_format, **self.write_options)
+        return folder
+
+    def _commit(self, folder: str, amends: bool = False) -> None:
+        folders.touch(self.spark, f"{folder}.{'amends' if amends else 'done'}")
+
     def _load(self, paths: list[str], schema: str | StructType) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, schema)
         return self.spark.read.load(paths, self.file_format, schema)
+
+
+def _version_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"(\d{8})-append/[^/]+$", 1).cast("int")

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barcast.functions.dates import epoch_seconds
+from barcast.functions.dates import week_end
+from barcast.operators.bars import last_dates
 from barcast.operators.vendors import first_arrivals
+from barcast.schemas import KEY
 from barcast.sources.table import Table
 
 _WEEK = ["vendor", "ticker", "week_end"]
@@ -16,7 +18,15 @@ WEEK_SCHEMA = (
     "first_date date, last_date date"
 )
 
-_SECONDS_PER_DAY = 24 * 60 * 60
+
+def current_marks(store: Table) -> DataFrame:
+    """Each symbol's `last_date`, kept beside the store and updated from its new bars alone."""
+    marks = Table(store.spark, f"{store.path}_marks", "symbol string, last_date date")
+
+    def advance(new: DataFrame) -> None:
+        marks.write(last_dates(new.select(*KEY).union(marks.read())))
+
+    return marks.follow(store, last_dates, advance).read()
 
 
 def ingest_bars(deliveries: DataFrame, store: Table) -> DataStreamWriter:
@@ -26,44 +36,32 @@ def ingest_bars(deliveries: DataFrame, store: Table) -> DataStreamWriter:
     """
 
     def append(batch: DataFrame, _: int) -> None:
-        store.append(first_arrivals(batch, store.start().read()))
+        store.append(first_arrivals(batch, current_marks(store)))
 
     return deliveries.writeStream.foreachBatch(append)
 
 
-def count_weeks(
-    deliveries: DataFrame, changes: Table, lateness: str | None = None
-) -> DataStreamWriter:
-    """Track the distinct deliveries per feed and week, appending every change to `changes`.
-
-    The ids seen are kept as bits, 64 to a row of state. Unlike dropping duplicates, that is an
-    aggregate, so the copies of a delivery are merged before they are shuffled.
+def count_weeks(deliveries: DataFrame, changes: Table) -> DataStreamWriter:
+    """Append to `changes` which deliveries each batch has per feed and week.
 
-    Vendors send whole histories at any time, so by default no row is too late and no state
-    expires. A `lateness` such as "30 days" bounds the state and ignores older bars.
+    Ids are kept as bits, 64 to a row, so the copies of a delivery are merged before they are
+    shuffled. `current_weeks` unites the bits of all batches. The stream itself therefore holds no
+    state, and no row is ever too late.
     """
     dated = deliveries.dropna(subset=["ticker", "bar_ts"]).withColumns(
         {
-            "instant": F.timestamp_seconds(epoch_seconds("bar_ts")),
             "day": F.col("bar_ts").cast("date"),
+            "week_end": week_end(F.col("bar_ts").cast("date")),
             "id_group": F.shiftright("quote_id", 6),
             "id_bit": F.expr("shiftleft(1L, int(quote_id & 63))"),
         }
     )
-    if lateness:
-        dated = dated.withWatermark("instant", lateness)
-
-    # The epoch was a Thursday, so weeks that start two days after it run Saturday to Friday.
-    week = F.window("instant", "7 days", startTime="2 days")
-    saturday = F.date_from_unix_date((F.unix_seconds("window.end") / _SECONDS_PER_DAY).cast("int"))
-    weeks = (
-        dated.groupBy("vendor", "ticker", week, "id_group")
-        .agg(F.bit_or("id_bit").alias("ids"), *_date_span("day", "day"))
-        .withColumn("week_end", F.date_sub(saturday, 1))
-        .drop("window")
-    )
-    writer = weeks.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, _: changes.append(batch))
+
+    def append(batch: DataFrame, _: int) -> None:
+        groups = batch.groupBy(*_WEEK, "id_group")
+        changes.append(groups.agg(F.bit_or("id_bit").alias("ids"), *_date_span("day", "day")))
+
+    return dated.writeStream.foreachBatch(append)
 
 
 def current_weeks(changes: DataFrame) -> DataFrame:

@@ -1,22 +1,15 @@
-"""Keeps the exponential averages current from a few numbers of keyed state per symbol."""
+"""Keeps the exponential averages current from a few numbers of state per symbol."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barcast.functions.numeric import finite
 from barcast.operators.averages import advance
+from barcast.operators.bars import latest_bars
+from barcast.schemas import KEY
 from barcast.settings import DEFAULTS, Settings
 from barcast.sources.table import Table
 
@@ -24,83 +17,56 @@ _PRICES = ["high", "low", "close"]
 _REMEMBERED = ["ema12", "ema26", "macd_signal", "atr"]
 _SHOWN = ["ema12", "ema26", "macd", "macd_signal", "atr"]
 
-_VALUES = "bars bigint, " + ", ".join(f"{name} double" for name in _SHOWN)
-INDICATOR_SCHEMA = f"symbol string, trade_date date, {_VALUES}"
-_STATE_SCHEMA = "day int, bars bigint, close double, averages array<double>, gaps array<int>"
-
-# How many Arrow batches, of 10,000 rows by default, a task holds at once to merge repeats.
-_BATCHES_MERGED = 100
+INDICATOR_SCHEMA = (
+    "symbol string, trade_date date, bars bigint, "
+    + "".join(f"{name} double, " for name in _SHOWN)
+    + "close double, gaps array<int>"
+)
 
 
 def track_indicators(
-    raw_bars: DataFrame, changes: Table, settings: Settings = DEFAULTS
+    raw_bars: DataFrame, memory: Table, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Append to `changes` the newest averages of every symbol that a batch has bars for.
+    """Keep one row per symbol in `memory`: its newest averages and what resumes them.
 
     Bars must come in date order with all writes of a date in one batch. Those for a date that
-    the symbol has passed are ignored.
+    the symbol has passed are ignored, so a batch that comes twice changes nothing. The state is a
+    table because keyed state can't follow an aggregate, and it takes one to keep a much-saved
+    symbol from flooding its task.
     """
-    atr_span = settings.atr_span
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        bars = reduce(lambda kept, more: _last_writes(pd.concat([kept, more])), chunks)
-        bars = _last_writes(bars)
-        seen, last_close, memory = 0, np.nan, {}
-        if state.exists:
-            last_day, seen, last_close, averages, gaps = state.get
-            memory = dict(zip(_REMEMBERED, zip(averages, gaps)))
-            bars = bars[bars["day"] > last_day]
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        memory.replace(advance_indicators(memory.read(), batch, settings))
+
+    return raw_bars.writeStream.foreachBatch(take_in)
+
+
+def advance_indicators(
+    memory: DataFrame, raw_bars: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The `memory` of every symbol after further bars, of which one per date reaches Python."""
+
+    def resume(before: pd.DataFrame, bars: pd.DataFrame) -> pd.DataFrame:
+        seen, last_close, averages = 0, np.nan, {}
+        for last in before.to_dict("records"):
+            seen, last_close = last["bars"], last["close"]
+            averages = {name: (last[name], gap) for name, gap in zip(_REMEMBERED, last["gaps"])}
+            bars = bars[bars["trade_date"] > last["trade_date"]]
         if bars.empty:
-            return
+            return before
 
+        bars = bars.sort_values("trade_date")
         high, low, close = (bars[name].to_numpy(float) for name in _PRICES)
         previous = np.append(last_close, close[:-1])
         true_range = np.fmax.reduce([high - low, abs(high - previous), abs(low - previous)])
-        found = advance({"close": close, "true_range": true_range}, memory, atr_span)
-
-        day, seen = int(bars["day"].iloc[-1]), seen + len(bars)
-        averages, gaps = zip(*[memory[name] for name in _REMEMBERED])
-        state.update((day, seen, float(close[-1]), list(averages), list(gaps)))
-        newest = {name: found[name][-1:] for name in _SHOWN}
-        yield pd.DataFrame({"symbol": key[0], "day": day, "bars": seen, **newest})
-
-    narrow = raw_bars.select(
-        "symbol",
-        F.unix_date("trade_date").alias("day"),
-        "bar_id",
-        *[finite(name).alias(name) for name in _PRICES],
-    )
-    # A streaming aggregate can't precede keyed state. So repeats are merged inside each input
-    # partition, which keeps a much-saved symbol from flooding the one task that holds its state.
-    merged = narrow.mapInArrow(_merge_repeats, narrow.schema)
-    updates = merged.groupBy("symbol").applyInPandasWithState(
-        update,
-        f"symbol string, day int, {_VALUES}",
-        _STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    dated = updates.withColumn("trade_date", F.date_from_unix_date("day")).drop("day")
-    writer = dated.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda batch, _: changes.append(batch))
-
-
-def current_indicators(changes: DataFrame) -> DataFrame:
-    """Each symbol's latest change."""
-    newest = [F.max_by(name, "trade_date").alias(name) for name in ["trade_date", "bars", *_SHOWN]]
-    return changes.groupBy("symbol").agg(*newest)
-
-
-def _merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = iter(batches)
-    while held := list(islice(batches, _BATCHES_MERGED)):
-        bars = pa.Table.from_batches(held)
-        last = bars.group_by(["symbol", "day"], use_threads=False).aggregate([("bar_id", "max")])
-        yield from bars.filter(pc.is_in(bars["bar_id"], last["bar_id_max"])).to_batches()
-
-
-def _last_writes(bars: pd.DataFrame) -> pd.DataFrame:
-    """One symbol's last write per day, in date order."""
-    days = bars["day"].to_numpy()
-    order = np.lexsort((bars["bar_id"].to_numpy(), days))
-    return bars.take(order[np.append(np.diff(days[order]) > 0, True)])
+        found = advance({"close": close, "true_range": true_range}, averages, settings)
+        newest = {name: found[name][-1] for name in _SHOWN}
+        gaps = [averages[name][1] for name in _REMEMBERED]
+        return bars.tail(1)[[*KEY, "close"]].assign(bars=seen + len(bars), gaps=[gaps], **newest)
+
+    arrivals = latest_bars(raw_bars).select(*KEY, *_PRICES).groupBy("symbol")
+    return memory.groupBy("symbol").cogroup(arrivals).applyInPandas(resume, INDICATOR_SCHEMA)
+
+
+def current_indicators(memory: DataFrame) -> DataFrame:
+    return memory.select(*KEY, "bars", *_SHOWN)

@@ -1,24 +1,26 @@
 """The streaming jobs, each run over a replay of its input table; they return the final result.
 
-A job keeps its checkpoint and its own tables under `streams/<name>` in the state folder.
+A job keeps its checkpoint and its own tables under `streams/<name>` in the state folder. Started
+again, it takes in the rows that its input has gained.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.dates import epoch_seconds
+from barcast.functions.dates import since_epoch
 from barcast.operators.ledger import ledger_rows
 from barcast.schemas import INPUT_SCHEMAS, KEY
 from barcast.session import materialize, run_together
 from barcast.settings import DEFAULTS, Settings
+from barcast.sources.inputs import EARLIER_RUNS
 from barcast.sources.state import RunState, open_state
 from barcast.sources.table import Table
 from barcast.streaming import bars, forecasts, indicators, live
-from barcast.streaming.replay import replay
+from barcast.streaming.replay import folder_in_order, replay
 
 
 def stream_bar_ingest(
@@ -28,7 +30,7 @@ def stream_bar_ingest(
     state = open_state(spark, data_dir, state_dir)
     replay(
         state.inputs.table("vendor_bars"),
-        epoch_seconds("fetched_at"),
+        since_epoch("fetched_at"),
         f"{state.folder}/streams/bar_ingest",
         lambda stream: bars.ingest_bars(stream, state.bars),
     )
@@ -44,7 +46,7 @@ def stream_weekly_buckets(
     changes = Table(spark, f"{folder}/weeks", bars.WEEK_SCHEMA)
     replay(
         state.inputs.table("vendor_bars"),
-        epoch_seconds("fetched_at"),
+        since_epoch("fetched_at"),
         folder,
         lambda stream: bars.count_weeks(stream, changes),
     )
@@ -56,15 +58,16 @@ def stream_indicator_state(
 ) -> DataFrame:
     """Keep each symbol's EMAs, MACD and ATR current without rereading its history."""
     state = open_state(spark, data_dir, state_dir, settings)
-    folder = f"{state.folder}/streams/indicator_state"
-    changes = Table(spark, f"{folder}/indicators", indicators.INDICATOR_SCHEMA)
+    raw_bars = state.inputs.table("daily_bars")
+    folder = folder_in_order(raw_bars, _by_date(), f"{state.folder}/streams/indicator_state")
+    memory = Table(spark, f"{folder}/indicators", indicators.INDICATOR_SCHEMA)
     replay(
-        state.inputs.table("daily_bars"),
-        F.unix_date("trade_date"),
+        raw_bars,
+        _by_date(),
         folder,
-        lambda stream: indicators.track_indicators(stream, changes, settings),
+        lambda stream: indicators.track_indicators(stream, memory, settings),
     )
-    return indicators.current_indicators(changes.read())
+    return indicators.current_indicators(memory.read())
 
 
 def stream_forecast_store(
@@ -72,14 +75,10 @@ def stream_forecast_store(
 ) -> DataFrame:
     """Store streamed forecasts once per symbol and date, so re-runs never replace the first."""
     state = open_state(spark, data_dir, state_dir)
-    folder = f"{state.folder}/streams/forecast_store"
+    log, by_id = state.inputs.table("forecast_log"), F.col("forecast_id")
+    folder = folder_in_order(log, by_id, f"{state.folder}/streams/forecast_store")
     history = Table(spark, f"{folder}/forecasts", INPUT_SCHEMAS["forecast_log"])
-    replay(
-        state.inputs.table("forecast_log"),
-        F.col("forecast_id"),
-        folder,
-        lambda stream: forecasts.store_forecasts(stream, history),
-    )
+    replay(log, by_id, folder, lambda stream: forecasts.store_forecasts(stream, history))
     return history.read().select(*KEY, "forecast_id", "pred")
 
 
@@ -88,8 +87,7 @@ def stream_position_state(
 ) -> DataFrame:
     """Carry each symbol's ranking history and position through the stream of forecasts."""
     state = open_state(spark, data_dir, state_dir, settings)
-    folder = f"{state.folder}/streams/position_state"
-    memory = _decide_stored_forecasts(state, folder)
+    memory = _decide_stored_forecasts(state, _decision_folder(state, "position_state"))
     return memory.read().select(*forecasts.MEMORY_COLUMNS)
 
 
@@ -98,7 +96,7 @@ def stream_signal_sink(
 ) -> DataFrame:
     """For each arriving forecast, append a ledger row and replace the snapshot, exactly once."""
     state = open_state(spark, data_dir, state_dir, settings)
-    sink = state.apart("streams/signal_sink")
+    sink = RunState(spark, _decision_folder(state, "signal_sink"), settings=settings)
 
     def publish(decisions: DataFrame) -> None:
         run_together(
@@ -116,17 +114,26 @@ def stream_signal_run(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The live job: top up, refit, decide and publish as bars arrive, from the saved state."""
-    state = open_state(spark, data_dir, state_dir, settings).finish()
+    state = open_state(spark, data_dir, state_dir, settings, optional=EARLIER_RUNS).finish()
     folder, rules = f"{state.folder}/streams/signal_run", state.inputs.rules(settings)
     replay(
         state.inputs.table("vendor_bars"),
-        epoch_seconds("fetched_at"),
+        since_epoch("fetched_at"),
         folder,
         lambda stream: live.run_on_new_bars(stream, rules, state),
     )
     return ledger_rows(live.live_runs(state).read())
 
 
+def _by_date() -> Column:
+    return F.unix_date("trade_date")
+
+
+def _decision_folder(state: RunState, name: str) -> str:
+    log = state.inputs.table("forecast_log")
+    return folder_in_order(log, _by_date(), f"{state.folder}/streams/{name}")
+
+
 def _decide_stored_forecasts(
     state: RunState, folder: str, publish: Callable[[DataFrame], None] | None = None
 ) -> Table:
@@ -136,7 +143,7 @@ def _decide_stored_forecasts(
     rules = inputs.rules(settings)
     replay(
         inputs.table("forecast_log"),
-        F.unix_date("trade_date"),
+        _by_date(),
         folder,
         lambda stream: forecasts.decide_forecasts(stream, market, rules, memory, publish, settings),
     )

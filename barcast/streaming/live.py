@@ -13,6 +13,7 @@ from barcast.schemas import DECISION_SCHEMA, KEY
 from barcast.session import materialize
 from barcast.sources.state import RunState
 from barcast.sources.table import Table
+from barcast.streaming.bars import current_marks
 
 
 def live_runs(state: RunState) -> Table:
@@ -30,10 +31,10 @@ def run_on_new_bars(deliveries: DataFrame, rules: DataFrame, state: RunState) ->
     runs = live_runs(state)
 
     def advance(batch: DataFrame, _: int) -> None:
-        arrivals = materialize(first_arrivals(batch, state.bars.start().read()))
+        arrivals = materialize(first_arrivals(batch, current_marks(state.bars)))
         if arrivals.isEmpty():
             return
-        runs.append_missing(_decide_arrivals(arrivals, rules, state))
+        runs.append_missing(materialize(_decide_arrivals(arrivals, rules, state)))
         state.store(runs.read().join(arrivals, KEY, "left_semi"))
         state.bars.append(arrivals)
 
@@ -50,5 +51,6 @@ def _decide_arrivals(arrivals: DataFrame, rules: DataFrame, state: RunState) ->
         .join(affected, "symbol", "left_semi")
     )
     fresh = forecast(describe_bars(bars, settings), F.col("is_new"), MARKET, settings)
-    signals = fresh_forecast_signals(fresh, state.forecasts.read(), affected, settings)
+    stored = state.forecasts.start().read().join(affected, "symbol", "left_semi")
+    signals = fresh_forecast_signals(fresh, stored, affected, settings)
     return decide(signals, state.positions.read(), settings)

@@ -1,17 +1,27 @@
-"""Feeds a stored table to a streaming job, in order and in several deliveries."""
+"""Feeds a stored table to a streaming job, in order and in several deliveries.
+
+The table's first column is the id of a write, by which a replay knows what it has delivered.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barcast.functions.numeric import places_before
 from barcast.sources import folders
 from barcast.sources.table import Table
 
-DEFAULT_DELIVERIES = 3
+log = logging.getLogger(__name__)
+
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 50_000_000
 
 
 def replay(
@@ -19,38 +29,70 @@ def replay(
     arrival: Column,
     folder: str,
     job: Callable[[DataFrame], DataStreamWriter],
-    deliveries: int = DEFAULT_DELIVERIES,
+    deliveries: int | None = None,
 ) -> None:
-    """Deliver all rows by ascending `arrival`, a number; rows that tie in it arrive together.
+    """Deliver by ascending `arrival`, a number, all rows that weren't delivered to `folder` yet.
 
-    The job runs as it would under a scheduler: it starts from its checkpoint, takes in what has
-    landed, and stops. Called again with the same folder, a replay carries on where it was.
+    Rows that tie in `arrival` come together. The job runs as it would under a scheduler: it
+    starts from its checkpoint, takes in what has landed, and stops. So a second call carries on
+    after a stop, and also takes in the rows that the table has gained since.
     """
     spark, inbox = table.sparkSession, f"{folder}/inbox"
-    outbox = Table(
-        spark,
-        f"{folder}/outbox",
-        table.schema,
-        initial=lambda: table.withColumn("delivery", _delivery(table, arrival, deliveries)),
-        partitionBy="delivery",
-    )
-    [waiting] = outbox.start().live_folders()
 
     def take_in() -> None:
         stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
         writer = job(stream).option("checkpointLocation", f"{folder}/checkpoint")
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    if folders.exists(spark, inbox):
+    due, earlier = table, len(folders.list_names(spark, inbox))
+    if earlier:
+        take_in()
+        due = _undelivered(table, folder)
+    rows = due.count()
+    if not rows:
+        return
+    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(rows / ROWS_PER_DELIVERY))
+    outbox = Table(spark, f"{folder}/outbox", table.schema, partitionBy="delivery")
+    waiting = outbox.write(due.withColumn("delivery", _delivery(due, arrival, deliveries)))
+    parts = (f"{waiting}/delivery={number}" for number in range(deliveries))
+    for number, part in enumerate((p for p in parts if folders.exists(spark, p)), earlier):
+        folders.move(spark, part, f"{inbox}/{number:08d}")
         take_in()
-    for name in (f"delivery={number}" for number in range(deliveries)):
-        if folders.exists(spark, f"{waiting}/{name}"):
-            folders.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            take_in()
+
+
+def folder_in_order(table: DataFrame, arrival: Column, folder: str) -> str:
+    """Where to replay a job that can't take a row before or beside ones that it has seen.
+
+    That is `folder` until the table gains such a row. The job then starts afresh in `folder-2`,
+    and so on, so that its result is always that of the whole table.
+    """
+    spark, current = table.sparkSession, folder
+    for following in (f"{folder}-{number}" for number in count(2)):
+        if not folders.exists(spark, following):
+            break
+        current = following
+    if not folders.exists(spark, f"{current}/inbox"):
+        return current
+    reached = _delivered(table, current).select(F.max(arrival)).scalar()
+    if _undelivered(table.where(arrival <= reached), current).isEmpty():
+        return current
+    log.warning("rows came out of order for %s; starting afresh in %s", current, following)
+    return following
+
+
+def _delivered(table: DataFrame, folder: str) -> DataFrame:
+    reader = table.sparkSession.read.schema(table.schema)
+    return reader.parquet(f"{folder}/inbox", recursiveFileLookup=True)
+
+
+def _undelivered(table: DataFrame, folder: str) -> DataFrame:
+    write_id = table.columns[0]
+    return table.join(_delivered(table, folder).select(write_id).distinct(), write_id, "left_anti")
 
 
 def _delivery(table: DataFrame, arrival: Column, deliveries: int) -> Column:
     """A row's delivery number. Deliveries are about equal in size; nulls come in the first."""
     shares = [number / deliveries for number in range(deliveries)]
-    starts = table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    return sum((F.when(arrival >= start, 1).otherwise(0) for start in starts[1:]), F.lit(0))
+    arrivals = table.select(arrival.alias("arrival"))
+    starts = arrivals.approxQuantile("arrival", shares, 0.03 / deliveries)[1:]
+    return places_before(arrival, F.lit(starts), len(starts), or_equal=True) if starts else F.lit(0)

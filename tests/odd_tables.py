@@ -43,6 +43,7 @@ WATCHLIST = [
     dict(symbol="ALIAS2", alt_symbol="HOT", risk_band=""),
     dict(symbol="SUFFIX", alt_symbol="STALE"),
     dict(symbol="NOWHERE"),
+    dict(symbol="LOADED"),
 ]
 
 BAR_FILES = {
@@ -86,6 +87,8 @@ POSITION_FILES = {
     "TYPED": '{"position": "1", "stop": [1], "take": 1e999, "last_ts": 20240607}',
     "RANGE": '{"position": 2, "Stop": 1, "take": 1e1, "last_ts": "2024-02-30", "x": {"stop": 3}}',
     "TRAILING": '{"position": 1} and more',
+    "CLOSING": '{"position":1},null] junk',
+    "SEALED": '{"position":1},{"last_ts":""}] junk',
     "TWO": '{"position": 1}, {"position": -1}',
     "LIST": '[{"position": 1}]',
     "NOTHING": "null",
@@ -140,6 +143,7 @@ def _deliveries() -> list[dict]:
         for bar in random_bars(symbol, 13, seed=20 + seed, end=TWO_WEEKS_ON):
             days_late = 3 if bar["trade_date"].day == 18 else 0
             rows.append(delivery(bar, f"{bar['trade_date'] + timedelta(days_late)} 22:00"))
+    rows += [delivery(bar, "2024-06-15", vendor="backup") for bar in random_bars("LOADED", 365, 9)]
     [old] = random_bars("STALE", 1, seed=30, end=date(2016, 6, 27))
     bar = {**old, "symbol": "HOT", "trade_date": date(2024, 6, 20)}
     rows += [

@@ -155,20 +155,29 @@ def keyed(rows: DataFrame | pa.Table, *key: str) -> dict:
     return found
 
 
+def versions(folder: str) -> dict[str, int]:
+    """The number of rows in each version of a table that was ever written."""
+    return {
+        path.name: sum(pq.read_metadata(part).num_rows for part in path.glob("*.parquet"))
+        for path in sorted(Path(folder).iterdir())
+        if path.is_dir()
+    }
+
+
 def fail_once_writing(monkeypatch, table_name: str, kind: str) -> None:
     """Make the next such write leave a folder of half-written files behind and raise."""
-    write = Table.write
+    write = Table._save
 
-    def failing(table, rows, write_kind="full"):
+    def failing(table, rows, write_kind):
         if not table.path.endswith(f"/{table_name}") or write_kind != kind:
             return write(table, rows, write_kind)
-        monkeypatch.setattr(Table, "write", write)
+        monkeypatch.setattr(Table, "_save", write)
         folder = Path(table._next_folder(kind))
         folder.mkdir(parents=True)
         (folder / "part-0").write_text("made-up remains of a stopped write")
         raise OSError("stopped on purpose")
 
-    monkeypatch.setattr(Table, "write", failing)
+    monkeypatch.setattr(Table, "_save", failing)
 
 
 @contextmanager

@@ -2,9 +2,10 @@ import pytest
 
 from barcast.plans import prices
 from barcast.sources.state import RunState
-from tests.support import delivery, flat_bars, tuples, write_tables
+from tests.support import delivery, fail_once_writing, flat_bars, tuples, versions, write_tables
 
 WEDNESDAY, THURSDAY, FRIDAY = flat_bars("A", 3, price=10.0)
+EVERY_DAY = [("A", 10), ("A", 12), ("A", 99), ("UNLISTED", 10)]
 
 
 @pytest.fixture
@@ -30,6 +31,7 @@ def test_a_top_up_adds_new_days_once_and_corrects_nothing(spark, data, state_dir
     second = prices.incremental_backfill(spark, data, state_dir)
     assert closes(first, "is_new") == [(10, False), (11, False), (12, True)]
     assert closes(second, "is_new") == [(10, False), (11, False), (12, False)]
+    assert versions(f"{state_dir}/bars") == {"00000001-full": 3, "00000002-append": 1}
     report = spark.read.parquet(f"{state_dir}/reports/backfill/00000001-full")
     assert tuples(report, "symbol", "rows_added") == [("A", 1), ("UNLISTED", 0)]
 
@@ -39,13 +41,39 @@ def test_an_upsert_takes_corrections_once(spark, data, state_dir):
     second = prices.upsert_bars(spark, data, state_dir)
     assert closes(first, "outcome") == [(10, "unchanged"), (99, "updated"), (12, "inserted")]
     assert closes(second, "outcome") == [(10, "unchanged"), (99, "unchanged"), (12, "unchanged")]
+    assert versions(f"{state_dir}/bars") == {"00000001-full": 3, "00000002-append": 2}
+
+
+@pytest.mark.parametrize(
+    "job", [prices.incremental_backfill, prices.upsert_bars, prices.own_feed_backfill]
+)
+def test_a_stop_while_saving_leaves_the_earlier_store(spark, data, state_dir, monkeypatch, job):
+    fail_once_writing(monkeypatch, "bars", "append")
+    with pytest.raises(OSError, match="stopped on purpose"):
+        job(spark, data, state_dir)
+    assert closes(RunState(spark, state_dir).bars.read()) == [(10,), (11,)]
+    assert closes(job(spark, data, state_dir))[-1] == (12,)
+
+
+def test_a_history_stays_with_its_feed_when_a_preferred_one_turns_up(spark, tmp_path, state_dir):
+    def run(deliveries):
+        data = write_tables(tmp_path / "data", vendor_bars=deliveries, watchlist=[dict(symbol="A")])
+        return closes(prices.own_feed_backfill(spark, data, state_dir), "is_new", "feed_ticker")
+
+    backup = dict(vendor="backup", ticker="A.US")
+    sent = [delivery(WEDNESDAY, "2024-06-13", **backup)]
+    assert run(sent) == [(10, True, "A.US")]
+    sent += [delivery(THURSDAY, "2024-06-15", close=11.0, **backup), delivery(FRIDAY, "2024-06-15")]
+    assert run(sent) == [(10, False, "A.US"), (11, True, "A.US")]
+    assert run(sent) == [(10, False, "A.US"), (11, False, "A.US")]
+    assert list(versions(f"{state_dir}/bars").values()) == [0, 1, 1]
 
 
 def test_loads_keep_unlisted_symbols_and_report_those_without_data(spark, data, state_dir):
     assert closes(prices.price_history_load(spark, data, state_dir)) == [(10,), (11,)]
     assert closes(prices.vendor_first_load(spark, data, state_dir)) == [(99,), (12,)]
     store = RunState(spark, state_dir).bars.read()
-    assert tuples(store, "symbol", "close") == [("A", 12), ("A", 99), ("UNLISTED", 10)]
+    assert tuples(store, "symbol", "close") == EVERY_DAY
     for report in ("no_source", "no_vendor"):
         absent = spark.read.parquet(f"{state_dir}/reports/{report}/00000001-full")
         assert tuples(absent) == [("NOWHERE",)]
@@ -54,7 +82,7 @@ def test_loads_keep_unlisted_symbols_and_report_those_without_data(spark, data,
 def test_first_load_and_compaction_lose_nothing_of_a_lasting_store(spark, data, state_dir):
     prices.vendor_first_load(spark, data, state_dir)
     compacted = prices.bars_store_compact(spark, data, state_dir)
-    assert tuples(compacted, "symbol", "close") == [("A", 12), ("A", 99), ("UNLISTED", 10)]
+    assert tuples(compacted, "symbol", "close") == EVERY_DAY
 
 
 def test_the_last_write_wins_whole_even_with_nulls(spark, tmp_path):

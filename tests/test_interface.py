@@ -22,6 +22,9 @@ from tests.support import tuples
         "stop_multiple=-1",
         "learning_rate=0",
         "trees=0",
+        "rebalance=W-SUN",
+        "regime_margin=-0.1",
+        "macd_fast=26",
     ],
 )
 def test_bad_settings_are_refused_by_name(assignment):

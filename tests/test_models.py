@@ -6,11 +6,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.models import search
-from barcast.models.boosting import leaves
-from barcast.models.pooled import fit_pooled
+from barcast.models import per_symbol, search
+from barcast.models.boosting import leaves, successive_trees
+from barcast.models.pooled import binned, fit_pooled
+from barcast.operators.features import describe_bars
 from barcast.plans import forecasts, signals, training
-from barcast.schemas import FEATURES
+from barcast.schemas import BAR_SCHEMA, FEATURES
 from barcast.settings import Settings, TreeSettings
 from barcast.sources.state import RunState
 from tests.brute_force import boosted_values
@@ -18,6 +19,7 @@ from tests.support import (
     FEW_TREES,
     assert_same_rows,
     by_sql,
+    frame,
     keyed,
     random_bars,
     tuples,
@@ -121,13 +123,40 @@ def test_catch_up_fills_only_the_holes_and_only_once(spark, odd_data, state_dir)
 def test_setting_search_picks_the_most_skilful_candidate(spark, tmp_path, state_dir):
     bars = cycling_bars("A", 520, seed=1) + random_bars("SHORT", 368, seed=2)
     data, settings = write_tables(tmp_path, daily_bars=bars), Settings(model=TreeSettings(trees=40))
-    [best] = forecasts.model_setting_search(spark, data, state_dir, settings, folds=3).collect()
+    [best] = forecasts.model_setting_search(spark, data, state_dir, settings).collect()
 
     scores = spark.read.parquet(f"{state_dir}/setting_scores/00000001-full").toPandas()
-    assert sorted(scores.candidate_no) == list(range(1, 9)) and set(scores.folds) == {3}
+    assert sorted(scores.candidate_no) == list(range(1, 9)) and set(scores.folds) == {16}
     assert best.skill == scores.skill.max() > 0.9
     assert best.current_skill == scores.set_index("candidate_no").skill[1]
     assert (best.symbol, best.trees) == ("A", 40)
+    untestable = spark.read.parquet(f"{state_dir}/reports/untestable/00000001-full")
+    assert tuples(untestable) == [("SHORT",)]
+
+
+def test_older_dates_decide_the_search_when_the_newest_disagree(spark):
+    """The cycle fades out at the end, where a model that learnt nothing therefore errs less."""
+    bars = cycling_bars("A", 900, seed=1)
+    for bar in bars[-70:]:
+        bar.update(dict.fromkeys(["open", "high", "low", "close"], bars[-71]["close"]))
+    timid, bold = (Settings(model=TreeSettings(20, learning_rate=rate)) for rate in (1e-6, 0.2))
+    rows = describe_bars(frame(spark, BAR_SCHEMA, bars))
+    [best] = search.best_candidates(search.score_candidates(rows, [timid, bold])).collect()
+    assert (best.candidate_no, best.folds) == (2, 54)
+
+    newest = (F.col("complete_rows") - F.col("row_no")).isin(*range(10, 70, 10))
+    made = per_symbol.forecast(rows, newest, ["fwd"], bold).toPandas()
+    assert ((made.pred - made.fwd) ** 2).sum() > ((made.label_mean - made.fwd) ** 2).sum()
+
+
+def test_a_forecast_of_400_trees_equals_trying_every_split(spark, tmp_path):
+    data = write_tables(tmp_path, daily_bars=random_bars("A", 251, seed=3))
+    settings = Settings(lookback=42, min_train_rows=42)
+    [made] = forecasts.latest_forecasts(spark, data, settings=settings).collect()
+    rows, newest = (by_sql(n, data).to_pandas() for n in ("training_set", "latest_feature_rows"))
+    x, target = rows[FEATURES].values, newest[FEATURES].values
+    _, [expected] = boosted_values(x, rows.fwd.values, target, settings.model)
+    assert made.pred == pytest.approx(expected, abs=0.05 * made.label_sd)
 
 
 def test_candidates_start_with_the_given_settings_and_do_not_repeat():
@@ -139,7 +168,7 @@ def test_candidates_start_with_the_given_settings_and_do_not_repeat():
 def test_pooled_model_beats_the_mean_out_of_sample_without_seeing_it(spark, tmp_path):
     bars = [bar for seed in range(3) for bar in cycling_bars(f"S{seed}", 450, seed)]
     data, cutoff = write_tables(tmp_path / "a", daily_bars=bars), date(2024, 3, 16)
-    scored = forecasts.pooled_holdout_forecasts(spark, data, SMALL_POOL).toPandas()
+    scored = forecasts.pooled_holdout_forecasts(spark, data, settings=SMALL_POOL).toPandas()
 
     labelled = by_sql("training_set", data).to_pandas()
     assert len(scored) == (labelled.trade_date > cutoff).sum()
@@ -151,13 +180,13 @@ def test_pooled_model_beats_the_mean_out_of_sample_without_seeing_it(spark, tmp_
         if bar["symbol"] != "S0" and bar["trade_date"] > cutoff:
             bar["close"] *= 3
     changed = write_tables(tmp_path / "b", daily_bars=bars[::-1])
-    again = forecasts.pooled_holdout_forecasts(spark, changed, SMALL_POOL).toPandas()
+    again = forecasts.pooled_holdout_forecasts(spark, changed, settings=SMALL_POOL).toPandas()
     both = scored[scored.symbol == "S0"].merge(again, on=["symbol", "trade_date"])
     assert len(both) > 0 and (both.pred_x == both.pred_y).all()
 
 
 def test_pooled_model_also_forecasts_symbols_too_short_to_train(spark, odd_data):
-    made = forecasts.pooled_forecasts(spark, odd_data, SMALL_POOL).toArrow()
+    made = forecasts.pooled_forecasts(spark, odd_data, settings=SMALL_POOL).toArrow()
     assert keyed(made).keys() == keyed(by_sql("latest_feature_rows", odd_data)).keys()
     assert set(made["train_rows"].to_pylist()) == {by_sql("training_window", odd_data).num_rows}
     assert np.isfinite(made["pred"]).all()
@@ -173,26 +202,56 @@ def noisy_rows(spark, count: int):
     return rows.withColumn("fwd", F.sin("ret1") + F.abs("rsi14") + F.randn(999) / 3)
 
 
-def test_a_pooled_model_on_one_shard_is_plain_boosting(spark):
-    rows, settings = noisy_rows(spark, 90), TreeSettings(trees=18, max_depth=2)
-    found = rows.withColumn("pred", fit_pooled(rows, settings).predict()).toPandas()
-    x = found[FEATURES].values
-    expected, _ = boosted_values(x, found.fwd.values, x[:1], settings)
-    assert found.pred.values == pytest.approx(expected, abs=1e-8)
+def test_a_pooled_tree_takes_the_best_splits_of_all_rows(spark):
+    rows, settings = noisy_rows(spark, 20_000), TreeSettings(trees=1, max_depth=2, learning_rate=1)
+    model = fit_pooled(rows, settings)
+    found = rows.select(model.features.alias("x"), "fwd", model.predict().alias("pred")).toArrow()
+    bins = binned(found["x"].combine_chunks(), model.edges).astype(float)
+    expected, _ = boosted_values(bins, found["fwd"].to_numpy(), bins[:1], settings)
+    assert found["pred"].to_numpy() == pytest.approx(expected, abs=1e-7)
+
+
+def test_a_pooled_model_is_the_same_however_its_rows_are_dealt(spark, monkeypatch):
+    rows, settings = noisy_rows(spark, 3000), TreeSettings(trees=8)
+    first = fit_pooled(rows, settings)
+    monkeypatch.setattr("barcast.models.pooled._MIN_TASK_ROWS", 500)
+    second = fit_pooled(rows.repartition(7), settings)
+    assert rows.where(first.predict() != second.predict()).isEmpty()
+
+
+def rank_correlation(one, other) -> float:
+    return np.corrcoef(pd.Series(one).rank(), pd.Series(other).rank())[0, 1]
+
+
+def test_full_size_pooled_forecasts_agree_with_exact_boosting(spark, data_root):
+    data = str(data_root / "sf0.01")
+    made = forecasts.pooled_forecasts(spark, data).toPandas()
+    rows, newest = (by_sql(n, data).to_pandas() for n in ("training_window", "latest_feature_rows"))
+    targets = np.ascontiguousarray(made.merge(newest, on="symbol")[FEATURES])
+    x, residual = np.ascontiguousarray(rows[FEATURES]), rows.fwd.values - rows.fwd.mean()
+    trees = successive_trees(x, residual, np.array([len(x)]), TreeSettings())
+    exact = sum(tree.value.take(leaves(tree, 0, targets)) for tree in trees)
+    assert rank_correlation(made.pred, exact) >= 0.6
+
+
+def test_full_size_pooled_forecasts_rank_unseen_returns(spark, data_root):
+    scored = forecasts.pooled_holdout_forecasts(spark, str(data_root / "sf0.01")).toPandas()
+    assert len(scored) >= 2000 and rank_correlation(scored.pred, scored.fwd) >= 0.1
 
 
-def test_pooled_leaves_are_fitted_in_sequence_on_the_rows_of_all_shards(spark):
-    rows = noisy_rows(spark, 3000)
-    model = fit_pooled(rows, TreeSettings(trees=90), shard_rows=500)
-    found = rows.select(model.features.alias("x"), "fwd", model.predict().alias("pred")).toPandas()
+def test_pooled_leaves_are_fitted_in_sequence_on_all_rows(spark):
+    rows = noisy_rows(spark, 9000)
+    model = fit_pooled(rows, TreeSettings(trees=90))
+    found = rows.select(model.features.alias("x"), "fwd", model.predict().alias("pred")).toArrow()
 
-    x, residual = np.vstack(found.x), found.fwd - found.fwd.mean()
+    bins, labels = binned(found["x"].combine_chunks(), model.edges), found["fwd"].to_pandas()
+    residual = labels - labels.mean()
     assert len(model.trees) == 90
     for tree in model.trees:
-        by_leaf = residual.groupby(leaves(tree, 0, x))
+        by_leaf = residual.groupby(tree.nodes(bins))
         assert by_leaf.ngroups > 1 and by_leaf.size().min() >= 20
         residual = residual - 0.05 * by_leaf.transform("mean")
-    assert found.pred.values == pytest.approx(found.fwd - residual, abs=1e-8)
+    assert found["pred"].to_numpy() == pytest.approx((labels - residual).values, abs=1e-6)
 
     blank = rows.limit(1).withColumns(dict.fromkeys(FEATURES, F.lit(None).cast("double")))
     assert blank.select(model.predict()).first()[0] == pytest.approx(0, abs=0.3)

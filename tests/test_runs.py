@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from barcast.plans import forecasts, runs, signals
+from barcast.models import boosting, per_symbol
+from barcast.plans import files, forecasts, runs, signals
 from barcast.settings import Settings
 from barcast.sources.state import RunState, open_state
 from barcast.streaming import jobs as streams
@@ -16,7 +17,9 @@ from tests.support import (
     by_sql,
     fail_once_writing,
     keyed,
+    random_bars,
     tuples,
+    versions,
     write_tables,
 )
 
@@ -75,6 +78,7 @@ def test_daily_run_decides_publishes_and_can_be_repeated(spark, odd_data, state_
     decisions = keyed(runs.daily_signal_run(spark, odd_data, state_dir, FEW_TREES))
     assert {symbol: row["source"] for (symbol, _), row in decisions.items()} == {
         "FILED": "local",
+        "LOADED": "backup",
         **dict.fromkeys(["FLAT", "HOLES", "HOT", "MIDWEEK"], "cache"),
     }
 
@@ -87,9 +91,10 @@ def test_daily_run_decides_publishes_and_can_be_repeated(spark, odd_data, state_
     report = spark.read.parquet(f"{state_dir}/reports/skipped/00000001-full")
     assert_same_rows(report, by_sql("skipped_symbols", odd_data))
 
-    before = published(spark, state_dir)
+    appended = [f"{state_dir}/{name}" for name in ("bars", "forecasts", "ledger")]
+    before = published(spark, state_dir), list(map(versions, appended))
     assert keyed(runs.daily_signal_run(spark, odd_data, state_dir, FEW_TREES)) == decisions
-    assert published(spark, state_dir) == before
+    assert (published(spark, state_dir), list(map(versions, appended))) == before
 
 
 def test_walk_forward_ledger_is_that_of_weekly_runs(spark, odd_data, state_dir):
@@ -127,6 +132,20 @@ def test_live_job_runs_once_per_new_bar_although_it_is_stopped(
     assert_state_matches(spark, state_dir, decisions, desks)
 
 
+def test_live_job_fits_once_per_new_bar_over_several_batches(spark, tmp_path, monkeypatch):
+    fits, boost = spark.sparkContext.accumulator(0), boosting.boost
+
+    def counting(x, y, sizes, *rest):
+        fits.add(len(sizes))
+        return boost(x, y, sizes, *rest)
+
+    monkeypatch.setattr(per_symbol, "boost", counting)
+    bars = random_bars("A", 366, seed=1)
+    sent = [delivery(bar, str(bar["trade_date"])) for bar in bars[-6:]]
+    data = write_tables(tmp_path, daily_bars=bars[:-6], vendor_bars=sent, watchlist=bars[:1])
+    assert streams.stream_signal_run(spark, data, settings=FEW_TREES).count() == fits.value == 6
+
+
 @pytest.fixture(scope="module")
 def uninterrupted(spark, odd_data, tmp_path_factory):
     """A run's recorded decisions, and the state after publishing them in one go."""
@@ -166,3 +185,39 @@ def test_snapshot_json_keeps_nulls_and_names_fields_by_the_settings(spark, odd_d
     assert len(records) == 4 and {len(record) for record in records} == {21}
     assert list(records[0])[3:5] == ["predicted_log_return_next_5d", "pred_percentile_8w"]
     assert any(None in record.values() for record in records)
+
+
+def test_each_snapshot_has_one_file_of_its_own(spark, odd_data, state_dir):
+    files.snapshot_files_export(spark, odd_data, state_dir)
+    manifest = keyed(files.snapshot_files_export(spark, odd_data, state_dir), "symbol")
+    expected = keyed(by_sql("signal_snapshot", odd_data), "ticker")
+    folder = Path(state_dir, "exports", "snapshots")
+    assert {path.name for path in folder.iterdir()} == {f"model_info_{s}.json" for s in expected}
+    for symbol, record in expected.items():
+        row, text = manifest[symbol], (folder / manifest[symbol]["file_name"]).read_text("utf-8")
+        assert row["content"] == text and list(json.loads(text).items()) == list(record.items())
+        assert [line[:3] for line in text.splitlines()] == ["{", *['  "'] * 21, "}"]
+        assert (row["fields"], row["null_fields"]) == (21, list(record.values()).count(None))
+
+
+def test_without_signals_there_are_no_snapshot_files(spark, tmp_path):
+    assert files.snapshot_files_export(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_compaction_changes_nothing_that_runs_read_even_if_it_is_stopped(
+    spark, odd_data, state_dir, uninterrupted, monkeypatch
+):
+    decisions, expected = uninterrupted
+    state = open_state(spark, odd_data, state_dir)
+    state.publish(decisions)
+    appends = state.ledger.live_folders()
+    fail_once_writing(monkeypatch, "ledger", "full")
+    with pytest.raises(OSError, match="stopped on purpose"):
+        runs.run_state_compact(spark, odd_data, state_dir)
+    assert published(spark, state_dir) == expected
+
+    runs.run_state_compact(spark, odd_data, state_dir)
+    assert published(spark, state_dir) == expected
+    assert len(appends) == 2 and len(state.ledger.live_folders()) == 1
+    replaced = spark.read.parquet(f"{state_dir}/reports/replaced_folders/00000001-full")
+    assert set(appends) < {folder for folder, in tuples(replaced)}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.cli import all_jobs
-from barcast.models.per_symbol import training_blocks
+from barcast.models.per_symbol import forecast, training_blocks
 from barcast.operators import ledger
 from barcast.operators.features import describe_bars, is_newest_row
 from barcast.schemas import BAR_SCHEMA
@@ -97,3 +97,21 @@ def test_one_date_with_very_many_runs_is_numbered_across_tasks(spark):
     )
     numbered = ledger.with_run_numbers(runs.withColumn("trade_date", F.lit("2024-06-14")))
     assert numbered.count() == numbered.where("run_no = id").count() == 200_000
+
+
+def test_the_number_of_fitting_tasks_grows_with_the_fits(spark, monkeypatch, capsys):
+    monkeypatch.setattr("barcast.models.per_symbol.FITS_PER_TASK", 2)
+    rows = describe_bars(frame(spark, BAR_SCHEMA, random_bars("A", 3000, seed=1)))
+    forecast(rows, F.lit(True)).explain()
+    plan = capsys.readouterr().out
+    assert "RoundRobinPartitioning(1321)" in plan and "rmse" not in plan
+
+
+def test_symbols_without_forecasts_leave_before_the_indicators(plan_of):
+    plan = plan_of("latest_signals")
+    above, below = plan.split("LeftSemi", 1)
+    assert "lag(close" in above and "lag(close" not in below
+
+
+def test_deliveries_are_merged_without_sorting_them(plan_of):
+    assert "Sort" not in plan_of("vendor_bars_clean")

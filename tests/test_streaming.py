@@ -1,18 +1,24 @@
 """Streams end in the batch result wherever their input is cut and whenever they are stopped."""
 
+import shutil
+from functools import partial
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.functions.dates import epoch_seconds
+from barcast.operators.averages import advance
 from barcast.schemas import INPUT_SCHEMAS
 from barcast.sources.inputs import Inputs
 from barcast.sources.state import open_state
-from barcast.sources.table import Table
+from barcast.sources.table import Table, empty_frame
+from barcast.specs import has_spec
 from barcast.streaming import bars, forecasts, indicators, jobs
 from barcast.streaming.replay import replay
 from tests.support import (
+    FEW_TREES,
     assert_same_rows,
     by_sql,
     delivery,
@@ -37,14 +43,15 @@ from tests.support import (
 def test_a_batch_that_is_written_and_then_delivered_again_counts_once(
     spark, odd_data, state_dir, monkeypatch, name
 ):
-    append, calls = Table.append, []
+    method = "replace" if name == "stream_indicator_state" else "append"
+    save, calls = getattr(Table, method), []
 
     def stop_after_the_second(table, rows):
-        calls.append(append(table, rows))
+        calls.append(save(table, rows))
         if len(calls) == 2:
             raise OSError("stopped on purpose")
 
-    monkeypatch.setattr(Table, "append", stop_after_the_second)
+    monkeypatch.setattr(Table, method, stop_after_the_second)
     with pytest.raises(Exception, match="stopped on purpose"):
         getattr(jobs, name)(spark, odd_data, state_dir)
     assert_same_rows(getattr(jobs, name)(spark, odd_data, state_dir), by_sql(name, odd_data))
@@ -69,15 +76,15 @@ def test_averages_resume_inside_a_run_of_missing_closes(spark, tmp_path, state_d
     rows += [dict(symbol="NEVER", trade_date=day) for day in weekdays(20)]
     data = write_tables(tmp_path / "data", daily_bars=rows)
 
-    changes = Table(spark, f"{state_dir}/changes", indicators.INDICATOR_SCHEMA)
+    memory = Table(spark, f"{state_dir}/memory", indicators.INDICATOR_SCHEMA)
     replay(
         Inputs(spark, data).table("daily_bars"),
         F.unix_date("trade_date"),
         state_dir,
-        lambda stream: indicators.track_indicators(stream, changes),
+        lambda stream: indicators.track_indicators(stream, memory),
         deliveries=4,
     )
-    current = indicators.current_indicators(changes.read())
+    current = indicators.current_indicators(memory.read())
     assert_same_rows(current, by_sql("stream_indicator_state", data))
 
 
@@ -112,16 +119,51 @@ def test_delivery_ids_count_once_whatever_their_size_sign_and_batch(spark, tmp_p
     assert tuples(weeks, "deliveries") == [(len(ids),)]
 
 
-def test_a_lateness_limit_drops_old_bars_from_the_weeks(spark, state_dir):
-    old, *_, new = random_bars("A", 100, seed=1)
-    sent = [new] * 5 + [old]
-    arrivals = [delivery(bar, f"2024-06-2{n}", quote_id=n) for n, bar in enumerate(sent)]
-    changes = Table(spark, f"{state_dir}/weeks", bars.WEEK_SCHEMA)
-    replay(
-        frame(spark, INPUT_SCHEMAS["vendor_bars"], arrivals),
-        epoch_seconds("fetched_at"),
-        state_dir,
-        lambda stream: bars.count_weeks(stream, changes, lateness="30 days"),
-    )
-    weeks = bars.current_weeks(changes.read())
-    assert tuples(weeks, "week_end", "deliveries") == [(new["trade_date"], 5)]
+ARRIVALS = {
+    "stream_bar_ingest": ("vendor_bars", "fetched_at"),
+    "stream_weekly_buckets": ("vendor_bars", "fetched_at"),
+    "stream_signal_run": ("vendor_bars", "fetched_at"),
+    "stream_indicator_state": ("daily_bars", "trade_date"),
+    "stream_forecast_store": ("forecast_log", "forecast_id"),
+    "stream_position_state": ("forecast_log", "trade_date"),
+    "stream_signal_sink": ("forecast_log", "trade_date"),
+}
+
+
+@pytest.mark.parametrize(
+    "name, in_order",
+    [*((name, True) for name in ARRIVALS), ("stream_indicator_state", False)],
+)
+def test_a_restart_takes_in_what_the_input_has_gained(
+    spark, odd_data, tmp_path, state_dir, monkeypatch, name, in_order
+):
+    monkeypatch.setattr("barcast.streaming.replay.MIN_DELIVERIES", 1)
+    job = getattr(jobs, name)
+    if not has_spec(name):
+        job = partial(job, settings=FEW_TREES)
+    data, (table, arrival) = shutil.copytree(odd_data, str(tmp_path / "data")), ARRIVALS[name]
+    whole = pq.read_table(f"{data}/{table}.parquet")
+    times = sorted(whole[arrival].drop_null().unique().to_pylist())
+    early = pc.field(arrival) < times[len(times) // 2]
+
+    pq.write_table(whole.filter(early if in_order else ~early), f"{data}/{table}.parquet")
+    job(spark, data, state_dir)
+    pq.write_table(whole, f"{data}/{table}.parquet")
+    at_once = by_sql(name, odd_data) if has_spec(name) else job(spark, odd_data)
+    assert_same_rows(job(spark, data, state_dir), at_once)
+    assert len(list(Path(state_dir, "streams").iterdir())) == (1 if in_order else 2)
+
+
+def test_a_much_saved_symbol_brings_one_row_per_date_to_its_state(spark, monkeypatch):
+    received = spark.sparkContext.accumulator(0)
+
+    def counting(inputs, *rest):
+        received.add(len(inputs["close"]))
+        return advance(inputs, *rest)
+
+    monkeypatch.setattr(indicators, "advance", counting)
+    saves = [{**bar, "bar_id": n} for n, bar in enumerate(random_bars("A", 30, seed=1) * 40)]
+    raw_bars = frame(spark, INPUT_SCHEMAS["daily_bars"], saves).repartition(20)
+    memory = empty_frame(spark, indicators.INDICATOR_SCHEMA)
+    assert tuples(indicators.advance_indicators(memory, raw_bars), "bars") == [(30,)]
+    assert received.value == 30

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from barcast.schemas import FORECAST_SCHEMA
 from barcast.sources.table import Table
-from tests.support import frame, tuples
+from tests.support import frame, tuples, versions
 
 DAY, NEXT_DAY = date(2024, 1, 2), date(2024, 1, 3)
 
@@ -65,3 +65,30 @@ def test_clearing_forgets_all_writes(spark, state_dir, rows):
     assert table.read().isEmpty()
     table.append(rows(("B", DAY, 2.0)))
     assert tuples(table.read()) == [("B", DAY, 2.0)]
+
+
+def test_merging_writes_only_differences_and_the_latest_one_counts(table, rows):
+    changes = table.merge(rows(("A", DAY, 1.0), ("B", DAY, 2.0)))
+    assert tuples(changes) == [("B", DAY, 2.0, "inserted")]
+    table.merge(rows(("A", DAY, 3.0), ("B", DAY, 4.0)))
+    for _ in range(2):
+        table.merge(rows(("A", DAY, None)))
+    assert tuples(table.read()) == [("A", DAY, None), ("B", DAY, 4.0)]
+    assert list(versions(table.path).values()) == [1, 1, 2, 1]
+
+
+def test_a_follower_sees_each_append_once_and_starts_anew_after_a_rewrite(
+    spark, table, rows, tmp_path
+):
+    copy, seen = Table(spark, str(tmp_path / "copy"), FORECAST_SCHEMA), []
+
+    def catch_up():
+        copy.follow(table, lambda everything: everything, lambda new: seen.append(tuples(new)))
+
+    catch_up()
+    table.append(rows(("B", DAY, 2.0)))
+    catch_up()
+    catch_up()
+    table.replace(rows(("C", DAY, 3.0)))
+    catch_up()
+    assert seen == [[("B", DAY, 2.0)]] and tuples(copy.read()) == [("C", DAY, 3.0)]
