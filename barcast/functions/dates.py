@@ -19,7 +19,8 @@ def week_end(day: Column | str = "trade_date") -> Column:
 
 def is_rebalance_date(rule: Column, day: Column | str = "trade_date") -> Column:
     """Every day under the daily rule, else the rule's weekday. None stands in for a holiday."""
-    return (rule == DAILY) | (F.array_position(F.lit(list(WEEKDAY_RULES)), rule) == F.weekday(day) + 1)
+    weekday = F.array_position(F.lit(list(WEEKDAY_RULES)), rule) - 1
+    return (rule == DAILY) | (F.weekday(day) == weekday)
 
 
 def midnight_text(day: Column | str) -> Column:

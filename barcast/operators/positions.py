@@ -103,10 +103,8 @@ def outcomes(bars: DataFrame, rebalances: DataFrame) -> DataFrame:
     Every day is told the position that was opened before it, so no join by date range is needed.
     """
     day, position = F.col("trade_date"), F.col("held.position")
-    opened = F.when(
-        F.isnotnull("position"),
-        F.struct(day, "position", *[finite(name).alias(name) for name in ("stop", "take")], "close"),
-    )
+    levels = [finite(name).alias(name) for name in ("stop", "take")]
+    opened = F.when(F.isnotnull("position"), F.struct(day, "position", *levels, "close"))
     earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
         bars.withColumn("has_bar", F.lit(True))

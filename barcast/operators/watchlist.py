@@ -14,7 +14,8 @@ def symbol_rules(
 ) -> DataFrame:
     """Fill in defaults and cut-offs. A mistyped band or rule is not `valid`, never guessed."""
     filled = {name: F.coalesce(name, F.lit(getattr(settings, name))) for name in SWITCHES}
-    valid = F.col("buy_cutoff").isNotNull() & F.col("rebalance").isin(settings.listed_rebalance_rules)
+    known_rule = F.col("rebalance").isin(settings.listed_rebalance_rules)
+    valid = F.col("buy_cutoff").isNotNull() & known_rule
     return (
         watchlist.withColumns(filled)
         .join(risk_bands, "risk_band", "left")

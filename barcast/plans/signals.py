@@ -188,7 +188,8 @@ def what_if_ledgers(
     tables = state.forecasts.read(), state.bars.read(), state.inputs.rules(settings)
     choices = sorted(set(rebalance_rules)), sorted(set(margin_percents))
     scenario = ["rebalance", "margin_percent"]
-    decided = decide(signals.scenario_signals(*tables, *choices, settings), None, settings, scenario)
+    signalled = signals.scenario_signals(*tables, *choices, settings)
+    decided = decide(signalled, settings=settings, within=scenario)
     return decided.select("symbol", *scenario, "trade_date", *LEDGER_VALUES)
 
 

@@ -37,7 +37,8 @@ class Inputs:
         self.data_dir = str(data_dir).rstrip("/")
 
     def has(self, name: str) -> bool:
-        return not {name, f"{name}.parquet"}.isdisjoint(folders.list_names(self.spark, self.data_dir))
+        names = folders.list_names(self.spark, self.data_dir)
+        return name in names or f"{name}.parquet" in names
 
     def table(self, name: str) -> DataFrame:
         schema, path = INPUT_SCHEMAS[name], f"{self.data_dir}/{name}"

@@ -54,27 +54,12 @@ class Table:
 
     def read(self) -> DataFrame:
         live = self._live()
-        if self.initial and not live:
-            return self.initial()
-        plain, amending = (
-            self._paths([marker for marker in live if marker["effect"] == effect])
-            for effect in ("done", "amends")
-        )
-        rows = self._load(plain, self.schema)
-        if not amending:
-            return rows
-        values = [name for name in rows.columns if name not in KEY]
-        amendments = self._load(amending, self.schema)
-        latest = amendments.groupBy(*KEY).agg(
-            *[F.max_by(name, _version_of_file()).alias(name) for name in values]
-        )
-        return rows.join(amendments, KEY, "left_anti").unionByName(latest).select(rows.columns)
+        return self.initial() if self.initial and not live else self._current(live)
 
     def read_marked(self) -> DataFrame:
         """The table with `is_new` on the rows written since it was last written in full."""
-        appended = [path for path in self.start().live_folders() if path.endswith("append")]
-        new = self._load(appended, self.schema).select(*KEY, F.lit(True).alias("is_new"))
-        return self.read().join(new.distinct(), KEY, "left").fillna(False, "is_new")
+        is_new = F.substring_index("_metadata.file_path", "/", -2).contains("-append/")
+        return self._current(self.start()._live(), is_new.alias("is_new"))
 
     def start(self) -> Table:
         """Write the initial rows, unless the table has been written before."""
@@ -113,7 +98,9 @@ class Table:
         if added.isEmpty():
             folders.remove(self.spark, folder)
             return empty_frame(self.spark, rows.schema)
-        self._commit(folder, not added.where(amends).isEmpty() if isinstance(amends, str) else amends)
+        if isinstance(amends, str):
+            amends = not added.where(amends).isEmpty()
+        self._commit(folder, amends)
         return added
 
     def append_missing(self, rows: DataFrame) -> DataFrame:
@@ -156,6 +143,22 @@ class Table:
         """Go back to how the table was before its first write."""
         self._commit(self._next_folder("cleared"))
 
+    def _current(self, live: Sequence[re.Match], *extra: Column) -> DataFrame:
+        """The rows of the `live` versions with their amendments applied."""
+        plain, amending = (
+            self._paths([marker for marker in live if marker["effect"] == effect])
+            for effect in ("done", "amends")
+        )
+        rows = self._load(plain, self.schema).select("*", *extra)
+        if not amending:
+            return rows
+        amendments = self._load(amending, self.schema).select("*", *extra)
+        values = [name for name in rows.columns if name not in KEY]
+        latest = amendments.groupBy(*KEY).agg(
+            *[F.max_by(name, _append_number()).alias(name) for name in values]
+        )
+        return rows.join(amendments, KEY, "left_anti").unionByName(latest).select(rows.columns)
+
     def _stored_like(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with `rows`, which should be cheap to read again.
 
@@ -165,8 +168,8 @@ class Table:
         return self.start().read().where(is_recent).join(rows.select(*KEY), KEY, "left_semi")
 
     def _live(self) -> list[re.Match]:
-        live = []
-        for marker in filter(None, map(_MARKER.fullmatch, folders.list_names(self.spark, self.path))):
+        live, names = [], folders.list_names(self.spark, self.path)
+        for marker in filter(None, map(_MARKER.fullmatch, names)):
             live = [*live, marker] if marker["kind"] == "append" else [marker]
         return [marker for marker in live if marker["kind"] != "cleared"]
 
@@ -192,5 +195,6 @@ class Table:
         return self.spark.read.load(paths, self.file_format, schema)
 
 
-def _version_of_file() -> Column:
+def _append_number() -> Column:
+    """The version that a row was appended in."""
     return F.regexp_extract("_metadata.file_path", r"(\d{8})-append/[^/]+$", 1).cast("int")

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.functions.numeric import places_before
 from barcast.sources import folders
-from barcast.sources.table import Table
+from barcast.sources.table import Table, empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -37,27 +37,29 @@ def replay(
     starts from its checkpoint, takes in what has landed, and stops. So a second call carries on
     after a stop, and also takes in the rows that the table has gained since.
     """
-    spark, inbox = table.sparkSession, f"{folder}/inbox"
+    spark, inbox, outbox = table.sparkSession, f"{folder}/inbox", _outbox(table, folder)
 
     def take_in() -> None:
         stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
         writer = job(stream).option("checkpointLocation", f"{folder}/checkpoint")
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    due, earlier = table, len(folders.list_names(spark, inbox))
-    if earlier:
-        take_in()
-        due = _undelivered(table, folder)
-    rows = due.count()
-    if not rows:
-        return
-    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(rows / ROWS_PER_DELIVERY))
-    outbox = Table(spark, f"{folder}/outbox", table.schema, partitionBy="delivery")
-    waiting = outbox.write(due.withColumn("delivery", _delivery(due, arrival, deliveries)))
-    parts = (f"{waiting}/delivery={number}" for number in range(deliveries))
-    for number, part in enumerate((p for p in parts if folders.exists(spark, p)), earlier):
-        folders.move(spark, part, f"{inbox}/{number:08d}")
+    def hand_over() -> None:
+        for waiting in outbox.live_folders():
+            names = [name for name in folders.list_names(spark, waiting) if "=" in name]
+            for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
+                landed = len(folders.list_names(spark, inbox))
+                folders.move(spark, f"{waiting}/{name}", f"{inbox}/{landed:08d}")
+                take_in()
+
+    if folders.exists(spark, inbox):
         take_in()
+    hand_over()
+    due = _undelivered(table, folder)
+    if rows := due.count():
+        deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(rows / ROWS_PER_DELIVERY))
+        outbox.write(due.withColumn("delivery", _delivery(due, arrival, deliveries)))
+        hand_over()
 
 
 def folder_in_order(table: DataFrame, arrival: Column, folder: str) -> str:
@@ -71,7 +73,7 @@ def folder_in_order(table: DataFrame, arrival: Column, folder: str) -> str:
         if not folders.exists(spark, following):
             break
         current = following
-    if not folders.exists(spark, f"{current}/inbox"):
+    if not folders.exists(spark, current):
         return current
     reached = _delivered(table, current).select(F.max(arrival)).scalar()
     if _undelivered(table.where(arrival <= reached), current).isEmpty():
@@ -80,9 +82,17 @@ def folder_in_order(table: DataFrame, arrival: Column, folder: str) -> str:
     return following
 
 
+def _outbox(table: DataFrame, folder: str) -> Table:
+    return Table(table.sparkSession, f"{folder}/outbox", table.schema, partitionBy="delivery")
+
+
 def _delivered(table: DataFrame, folder: str) -> DataFrame:
-    reader = table.sparkSession.read.schema(table.schema)
-    return reader.parquet(f"{folder}/inbox", recursiveFileLookup=True)
+    """The rows that have landed, or that a stopped replay has left ready to land."""
+    spark, waiting = table.sparkSession, _outbox(table, folder).live_folders()
+    paths = [path for path in (f"{folder}/inbox", *waiting) if folders.exists(spark, path)]
+    if not paths:
+        return empty_frame(spark, table.schema)
+    return spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def _undelivered(table: DataFrame, folder: str) -> DataFrame:

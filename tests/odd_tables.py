@@ -143,7 +143,8 @@ def _deliveries() -> list[dict]:
         for bar in random_bars(symbol, 13, seed=20 + seed, end=TWO_WEEKS_ON):
             days_late = 3 if bar["trade_date"].day == 18 else 0
             rows.append(delivery(bar, f"{bar['trade_date'] + timedelta(days_late)} 22:00"))
-    rows += [delivery(bar, "2024-06-15", vendor="backup") for bar in random_bars("LOADED", 365, 9)]
+    for place, bar in enumerate(random_bars("LOADED", 365, seed=9)):
+        rows.append(delivery(bar, f"2024-06-{14 + place % 15}", vendor="backup"))
     [old] = random_bars("STALE", 1, seed=30, end=date(2016, 6, 27))
     bar = {**old, "symbol": "HOT", "trade_date": date(2024, 6, 20)}
     rows += [

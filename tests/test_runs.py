@@ -15,6 +15,7 @@ from tests.support import (
     FEW_TREES,
     assert_same_rows,
     by_sql,
+    delivery,
     fail_once_writing,
     keyed,
     random_bars,

@@ -107,7 +107,7 @@ def test_a_repeat_in_a_later_batch_does_not_change_a_decision(spark, odd_data, s
         state_dir,
         lambda stream: forecasts.decide_forecasts(stream, market, inputs.rules(), memory),
     )
-    assert len(list(Path(state_dir).glob("memory/*"))) == 2
+    assert len(list(Path(state_dir).glob("memory/*.done"))) == 2
     remembered = memory.read().select(*forecasts.MEMORY_COLUMNS)
     assert_same_rows(remembered, by_sql("stream_position_state", odd_data))
 
