@@ -143,10 +143,11 @@ def span_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def redact(docs: DataFrame, findings: DataFrame, length_column: str | None = None) -> DataFrame:
     """All rows of `docs`, with each span replaced by its kind, such as `[EMAIL]`.
 
     Overlapping spans become one, named after the first. Other texts, null too, stay as they are.
+    A `length_column` is kept true to the texts that change.
     """
 
     @F.arrow_udf("string")
@@ -158,7 +159,11 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
     joined = docs.join(findings, same_row(docs, findings), "left")
     rows = joined.select(docs["*"], findings["spans"].alias(name))
     affected = F.when(F.col(name).isNotNull(), F.col("text"))
-    return rows.withColumn("text", F.coalesce(replaced(affected, name), "text")).drop(name)
+    rows = rows.withColumn("text", F.coalesce(replaced(affected, name), "text"))
+    if length_column:
+        length = F.length(affected).cast(docs.schema[length_column].dataType)
+        rows = rows.withColumn(length_column, F.coalesce(length, length_column))
+    return rows.drop(name)
 
 
 def seed_spans(text: str) -> Iterator[tuple[str, int, int]]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,8 +82,8 @@ def test_patterns_discover_identifiers_that_vouch_for_further_patterns(spark):
 
 
 def test_listed_seeds_teach_a_new_kind(spark):
-    listed = [("badge", f"zx-{n:05}") for n in range(12)]
-    seeds = spark.createDataFrame([*listed, (None, "x"), ("badge", None)], "kind string, value string")
+    listed = [("badge", f"zx-{n:05}") for n in range(12)] + [(None, "x"), ("badge", None)]
+    seeds = spark.createDataFrame(listed, "kind string, value string")
     texts = [f"staff ZX-{n:05}" for n in range(13)] + ["lost ZX-00001", "part ZX-99999"]
     assert redacted(spark, texts, seeds=seeds)[12:] == ["staff [BADGE]", "lost [BADGE]", texts[-1]]
 
@@ -99,9 +100,12 @@ def test_redaction_of_odd_rows(spark):
         (5, f"{filler} a@b.example", f"{filler} [EMAIL]"),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
-    result = redact(docs, find_personal_data(docs))
-    assert result.columns == docs.columns
-    assert sorted((r[:2] for r in result.collect()), key=str) == sorted((c[::2] for c in cases), key=str)
+    docs = docs.selectExpr("*", "-1 AS size")
+    result = redact(docs, find_personal_data(docs), length_column="size").collect()
+    assert list(result[0].asDict()) == docs.columns
+    assert Counter((row.doc_id, row.text, row.size) for row in result) == Counter(
+        (doc_id, after, -1 if after == before else len(after)) for doc_id, before, after in cases
+    )
 
 
 def test_an_empty_table_gives_an_empty_report(spark):
