@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import unicodedata
 from collections.abc import Callable, Sequence
 
@@ -83,6 +84,10 @@ class Words:
         self.owners = owners_of(self.counts)
         self.lengths = self._ends - self._starts
         self.hashes = self._characters.between(self._starts, self._ends)
+        # Polynomial hashes collide on certain regular strings of a thousand characters or more.
+        for long in np.flatnonzero(self.lengths > 256):
+            digest = hashlib.blake2b(self.codes[self._starts[long] : self._ends[long]]).digest()
+            self.hashes[long] = int.from_bytes(digest[:8], "little")
 
     def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The words that are longer than `length`, and the hashes of their first characters."""

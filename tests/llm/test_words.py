@@ -32,3 +32,10 @@ def test_a_stem_differs_from_the_word_spelled_like_it():
     words = Words(["rain rainy rained"])
     longer, stems = words.stems(4)
     assert longer.tolist() == [1, 2] and stems[0] == stems[1] != words.hashes[0]
+
+
+def test_thue_morse_words_do_not_collide():
+    word = "".join("ab"[place.bit_count() % 2] for place in range(2048))
+    flipped = word.translate(str.maketrans("ab", "ba"))
+    first, second, again = Words([word, flipped, word.upper()]).hashes
+    assert first == again != second
