@@ -89,7 +89,7 @@ def find_leaks(
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row of `docs`: whether it is `contaminated`, by how many items, and the best copy."""
+    """For each row: whether it is `contaminated`, by how many items, and the best copy."""
     rank = F.struct("score", "similarity", F.bitwise_not("item_id"), "text_hash")
     best = F.max_by(F.struct("item_id", "similarity", "start", "end"), rank).alias("best")
     found = leaks.groupBy(F.col("doc_id").alias("leaking")).agg(F.count("*").alias("n"), best)

@@ -69,9 +69,8 @@ def similar_vectors(
         .agg(F.max(F.when(_is_usable(F.col("embedding")), F.col("embedding"))).alias("vector"))
     )
     vectors = materialize(vectors)
-    originals = materialize(
-        vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
+    equal = vectors.dropna().groupBy("vector")
+    originals = materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     index, width = _fit(originals, settings)
     visits = _visits(originals, index, width)
     links = materialize(_links(visits, width, settings))
@@ -117,7 +116,8 @@ def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 def _fit(originals: DataFrame, settings: EmbeddingSettings) -> tuple[MultiIndex, int]:
     """The index, and the length to which all vectors are filled up for it."""
-    count, width = originals.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(2))).first()
+    longest = F.greatest(F.max(F.size("vector")), F.lit(2))
+    count, width = originals.agg(F.count("*"), longest).first()
     drawn = originals.select("id").orderBy(F.xxhash64("id")).limit(settings.sample_size)
     table = originals.join(F.broadcast(drawn), "id").toArrow().sort_by("id")
     sample = _unit_rows(table["vector"].combine_chunks(), width) if count else np.eye(1, width)

@@ -44,6 +44,13 @@ def formatted_chat_audit(turns: DataFrame, tokenizer_path: str | None = None) ->
     return audit_conversations(format_conversations(turns, tokenizer_path), tokenizer_path)
 
 
+def chat_training_set(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Every conversation as text and token ids, with a loss mask over the assistant's turns."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), tokenizer_path)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much personal data of each kind every document holds, and where."""
     docs = read_table(spark, data_dir, "documents")
@@ -79,12 +86,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """All documents as sequences of 2,048 token ids."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path)
+
+
 def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies among the packed sequences of 2,048 tokens."""
-    sequences = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path)
-    return piece_manifest(sequences).drop("ids")
+    return piece_manifest(packed_sequences(spark, data_dir, tokenizer_path)).drop("ids")
 
 
 def token_counts(

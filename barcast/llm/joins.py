@@ -11,7 +11,7 @@ BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of fixed-width rows; broadcast it if it is small, else let it shuffle."""
+    """Count a stored table of fixed-width rows; broadcast it if small, else let it shuffle."""
     return F.broadcast(table) if table.count() <= max_rows else table
 
 

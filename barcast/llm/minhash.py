@@ -137,7 +137,7 @@ def _sketches(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
             "id": batch["id"],
             "text_hash": batch["text_hash"],
             "n_shingles": [len(shingles) for shingles in sets],
-            "fingerprint": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
+            "fingerprint": [hashlib.blake2b(own, digest_size=16).digest() for own in sets],
             "halves": half_keys(sets, settings),
         }
 

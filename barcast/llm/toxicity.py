@@ -175,7 +175,8 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> D
     Those drawn as unlabelled are `judged` if they do have a label. Of texts with the same smallest
     shingle hash one is kept, or the words of a much-copied example would look like evidence.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("verdict"))
+    confirmed = F.bool_or(F.col("toxic").cast("int") == 1)
+    verdicts = labels.groupBy("doc_id").agg(confirmed.alias("verdict"))
     ids = docs.select("doc_id").dropna().distinct().join(verdicts, "doc_id", "left")
 
     def draw(source: DataFrame, size: int, unlabelled: bool) -> DataFrame:

@@ -98,13 +98,13 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     """
     examples = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = materialize(examples.dropna().distinct())
-    is_blocked = F.col("verdict") == BLOCK
-    total, blocked = examples.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(is_blocked)).first()
+    urls, blocked = F.count("*"), F.count_if(F.col("verdict") == BLOCK)
+    total, total_blocked = examples.agg(F.greatest(urls, F.lit(1)), blocked).first()
     least = max(settings.min_urls, settings.min_support * total)
 
     uses = examples.withColumn("token", F.explode(url_tokens(F.col("url"))))
-    surprise = F.abs(F.count_if(is_blocked) - F.count("*") * (blocked / total)) / F.sqrt(F.count("*"))
-    frequent = uses.groupBy("token").agg(F.count("*").alias("urls"), surprise.alias("surprise"))
+    surprise = F.abs(blocked - urls * (total_blocked / total)) / F.sqrt(urls)
+    frequent = uses.groupBy("token").agg(urls.alias("urls"), surprise.alias("surprise"))
     frequent = broadcast_if_few(materialize(frequent.where(F.col("urls") >= least)), 50_000)
     telling = F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False)["token"]
     baskets = materialize(

@@ -25,8 +25,7 @@ def documents(spark, rows):
 def with_clashing_columns(frame):
     """Add columns named like ones that the operators use or return."""
     names = "id row kept score cell count group component spans start length host rule part".split()
-    extra = [f"'extra' AS `{name}`" for name in [*names, "dotted.name"] if name not in frame.columns]
-    return frame.selectExpr("*", *extra)
+    return frame.selectExpr("*", *[f"'extra' AS `{name}`" for name in [*names, "dotted.name"]])
 
 
 def brute_components(ids, links) -> dict:

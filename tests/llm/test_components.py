@@ -12,7 +12,8 @@ from tests.llm.support import brute_components
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=30))
 def test_a_task_finds_the_smallest_reachable_node(links):
     left, right = np.array(links, int).reshape(-1, 2).T
-    assert dict(enumerate(smallest_reachable(20, left, right))) == brute_components(range(20), links)
+    roots = smallest_reachable(20, left, right)
+    assert dict(enumerate(roots)) == brute_components(range(20), links)
 
 
 def test_a_chain_and_a_star_spread_over_many_tasks(spark):

@@ -21,7 +21,7 @@ def items(spark, rows):
 
 def test_the_sample_corpus_equals_aligning_every_pair(spark, data_root):
     folder = str(data_root / "sf0.001")
-    benchmark = [Words([row.text]).hashes for row in read_table(spark, folder, "benchmark").collect()]
+    benchmark = [Words([r.text]).hashes for r in read_table(spark, folder, "benchmark").collect()]
     required, expected = DecontaminationSettings().required_score, {}
     for row in read_table(spark, folder, "documents").collect():
         words = Words([row.text]).hashes
@@ -44,7 +44,7 @@ def test_edited_partial_and_much_repeated_copies_are_found(spark):
         **dict.fromkeys(range(100, 200), edited(POPULAR_ITEM, 10, 0)),
     }
     clean = {5: " ".join(words[:6]), 6: " ".join(reversed(words)), 7: STOCK_PHRASE}
-    rows = [(n, f"é {prose(n + 10, 80)} {text} {prose(-n - 900, 80)}") for n, text in copies.items()]
+    rows = [(n, f"é {prose(n + 10, 80)} {copy} {prose(n + 900, 80)}") for n, copy in copies.items()]
     rows += [*clean.items(), (8, None), (9, ""), (10, f"{prose(9, 200_000)} {ITEM}")]
     benchmark = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, POPULAR_ITEM), (4, None), (5, "is true")]
     benchmark.append((None, f"{STOCK_PHRASE} {prose(4, 25)}"))

@@ -18,8 +18,8 @@ def neighbours(origins, cosines, random):
 
 
 def found(spark, rows, settings=EmbeddingSettings()):
-    frame = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
-    return sorted(similar_vectors(frame, settings).collect())
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return sorted(similar_vectors(with_clashing_columns(frame), settings).collect())
 
 
 def true_links(vectors):
@@ -44,7 +44,8 @@ def test_recall_holds_for_links_just_above_the_threshold(spark):
     origins = unit(random.normal(size=(2000, 64)))
     vectors = np.vstack([origins, neighbours(origins, random.uniform(0.94, 0.96, 2000), random)])
     settings = EmbeddingSettings(sample_size=1000, cell_size=16)
-    counts = np.array([r.n_links for r in found(spark, list(enumerate(vectors.tolist())), settings)])
+    rows = found(spark, list(enumerate(vectors.tolist())), settings)
+    counts = np.array([row.n_links for row in rows])
     expected = true_links(vectors).sum(axis=1)
     assert (counts <= expected).all() and counts.sum() >= 0.95 * expected.sum()
 
