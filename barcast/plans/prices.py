@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,8 +157,8 @@ def price_history_load(
     """Load and store each listed symbol's history from its file, the cache or a vendor."""
     state = open_price_sources(spark, data_dir, state_dir, settings)
     watchlist = state.inputs.table("watchlist")
-    loaded = load_histories(state)
-    state.report("no_source", absent_symbols(watchlist, loaded))
+    loaded, save = load_histories(state)
+    run_together(spark, save, lambda: state.report("no_source", absent_symbols(watchlist, loaded)))
     return loaded.join(watchlist, "symbol", "left_semi")
 
 
@@ -167,22 +169,27 @@ def merge_primary_bars(state: RunState) -> DataFrame:
     return state.bars.merge(materialize(updates.join(stored_symbols, "symbol", "left_semi")))
 
 
-def load_histories(state: RunState, save: bool = True) -> DataFrame:
-    """Each listed symbol's best history and the cache for all others, with `source`.
+def load_histories(state: RunState, saving: bool = True) -> tuple[DataFrame, Callable[[], None]]:
+    """Each listed symbol's best history with its `source`, and the cache for all other symbols.
 
-    Only bars that the store lacks or has differently are written, and it loses no date.
+    The second result saves them, and may run while they are read. It writes only bars that the
+    store lacks or has differently, and drops no date. Unless `saving`, the state stays untouched.
     """
     watchlist, deliveries = map(state.inputs.table, ["watchlist", "vendor_bars"])
     local = _listed_file_bars(state)
-    local = _while_starting(state, local) if save else materialize(local)
+    local = _while_starting(state, local) if saving else materialize(local)
     cache, origins = state.bars.read(), state.origins.read()
     uncached = histories.uncached_histories(watchlist, local, cache, deliveries, state.settings)
     uncached = materialize(uncached)
-    if save:
+
+    def save() -> None:
         downloaded = uncached.where(F.col("source") != histories.LOCAL).select(origins.columns)
-        state.origins.append(downloaded.distinct().join(origins, "symbol", "left_anti"))
-        state.bars.merge(uncached)
-    return histories.with_cached_histories(uncached, cache, origins)
+        unknown = downloaded.distinct().join(origins, "symbol", "left_anti")
+        run_together(
+            state.spark, lambda: state.origins.append(unknown), lambda: state.bars.merge(uncached)
+        )
+
+    return histories.with_cached_histories(uncached, cache, origins), save
 
 
 def _listed_file_bars(state: RunState) -> DataFrame:

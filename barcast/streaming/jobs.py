@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.functions.dates import since_epoch
 from barcast.operators.ledger import ledger_rows
@@ -20,7 +21,7 @@ from barcast.sources.inputs import EARLIER_RUNS
 from barcast.sources.state import RunState, open_state
 from barcast.sources.table import Table
 from barcast.streaming import bars, forecasts, indicators, live
-from barcast.streaming.replay import folder_in_order, replay
+from barcast.streaming.replay import folder_in_order, warn_of_late_rows, replay
 
 
 def stream_bar_ingest(
@@ -28,12 +29,7 @@ def stream_bar_ingest(
 ) -> DataFrame:
     """Append bars to the store as they are delivered, ignoring late days and corrections."""
     state = open_state(spark, data_dir, state_dir)
-    replay(
-        state.inputs.table("vendor_bars"),
-        since_epoch("fetched_at"),
-        f"{state.folder}/streams/bar_ingest",
-        lambda stream: bars.ingest_bars(stream, state.bars),
-    )
+    _top_up_store(state, "bar_ingest", lambda stream: bars.ingest_bars(stream, state.bars))
     return state.bars.read_marked()
 
 
@@ -115,16 +111,19 @@ def stream_signal_run(
 ) -> DataFrame:
     """The live job: top up, refit, decide and publish as bars arrive, from the saved state."""
     state = open_state(spark, data_dir, state_dir, settings, optional=EARLIER_RUNS).finish()
-    folder, rules = f"{state.folder}/streams/signal_run", state.inputs.rules(settings)
-    replay(
-        state.inputs.table("vendor_bars"),
-        since_epoch("fetched_at"),
-        folder,
-        lambda stream: live.run_on_new_bars(stream, rules, state),
-    )
+    rules = state.inputs.rules(settings)
+    _top_up_store(state, "signal_run", lambda stream: live.run_on_new_bars(stream, rules, state))
     return ledger_rows(live.live_runs(state).read())
 
 
+def _top_up_store(state: RunState, name: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """The store can't be wound back, so deliveries that land late add only days after its last."""
+    deliveries, arrival = state.inputs.table("vendor_bars"), since_epoch("fetched_at")
+    folder = f"{state.folder}/streams/{name}"
+    warn_of_late_rows(deliveries, arrival, folder)
+    replay(deliveries, arrival, folder, job)
+
+
 def _by_date() -> Column:
     return F.unix_date("trade_date")
 

@@ -73,13 +73,18 @@ def folder_in_order(table: DataFrame, arrival: Column, folder: str) -> str:
         if not folders.exists(spark, following):
             break
         current = following
-    if not folders.exists(spark, current):
-        return current
-    reached = _delivered(table, current).select(F.max(arrival)).scalar()
-    if _undelivered(table.where(arrival <= reached), current).isEmpty():
-        return current
-    log.warning("rows came out of order for %s; starting afresh in %s", current, following)
-    return following
+    return following if warn_of_late_rows(table, arrival, current) else current
+
+
+def warn_of_late_rows(table: DataFrame, arrival: Column, folder: str) -> bool:
+    """Whether the table has gained rows that don't come after all delivered ones; warns if so."""
+    if not folders.exists(table.sparkSession, folder):
+        return False
+    reached = _delivered(table, folder).select(F.max(arrival)).scalar()
+    late = _undelivered(table.where(arrival <= reached), folder).count()
+    if late:
+        log.warning("%d rows came out of order for the stream in %s", late, folder)
+    return bool(late)
 
 
 def _outbox(table: DataFrame, folder: str) -> Table:
