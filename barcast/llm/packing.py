@@ -18,13 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barcast.llm.batches import arrow_schema, strings, text_slices
-from barcast.llm.tokenizer import (
-    TOKENIZER_SLICE_BYTES,
-    ShortcutEncoder,
-    load_tokenizer,
-    share_vocabulary,
-)
+from barcast.llm.batches import arrow_schema
+from barcast.llm.tokenizer import ShortcutEncoder, load_tokenizer, share_vocabulary
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, repeat long, ids binary"
 _SEQUENCES = (
@@ -130,8 +125,7 @@ def _pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = ShortcutEncoder(*vocabulary.value), Counter()
-        for batch in text_slices(batches, TOKENIZER_SLICE_BYTES):
-            encoded = encoder.encode(strings(batch["text"]))
+        for batch, encoded in encoder.encode_batches(batches):
             counts, pieces = encoded.token_counts(), []
             ids = np.insert(encoded.ids(), np.cumsum(counts), settings.end_id).astype(id_type)
             documents = np.split(ids, np.cumsum(counts + 1)[:-1])

@@ -9,13 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.batches import arrow_schema, strings, text_slices
-from barcast.llm.tokenizer import (
-    TOKENIZER_SLICE_BYTES,
-    ShortcutEncoder,
-    load_tokenizer,
-    share_vocabulary,
-)
+from barcast.llm.batches import arrow_schema
+from barcast.llm.tokenizer import ShortcutEncoder, load_tokenizer, share_vocabulary
 
 _COUNTS = "doc_id long, n_bytes long, n_tokens long, n_whole_tokens long"
 
@@ -30,9 +25,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     schema = arrow_schema(_COUNTS)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ShortcutEncoder(*vocabulary.value)
-        for batch in text_slices(batches, TOKENIZER_SLICE_BYTES):
-            encoded = encoder.encode(strings(batch["text"]))
+        for batch, encoded in ShortcutEncoder(*vocabulary.value).encode_batches(batches):
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_bytes": pc.binary_length(batch["text"]).fill_null(0),

@@ -10,26 +10,28 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from barcast.llm.arrays import bounds_of, ranges
+from barcast.llm.batches import strings, text_slices
 from barcast.llm.words import character_table, code_points
 
-# Larger slices repeat more of their pre-tokens, each of which is looked up once per slice.
-TOKENIZER_SLICE_BYTES = 1 << 21
+# A distinct pre-token is looked up or merged once for up to this much text.
+_BYTES_ENCODED_TOGETHER = 1 << 25
 
 _BLANK, _LETTER, _DIGIT, _OTHER = range(4)
 # The endings that the byte-level pre-tokenizer keeps together with an apostrophe.
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
-_REMEMBERED_SPELLINGS = 500_000
-_REMEMBERED_BYTES = 48
 
 
 def default_tokenizer_path() -> str:
@@ -87,7 +89,8 @@ class Encoded:
 
     pre_tokens: np.ndarray
     bounds: np.ndarray
-    encodings: list[tuple[int, ...]]
+    distinct_ids: np.ndarray
+    starts: np.ndarray
     sizes: np.ndarray
 
     def token_counts(self) -> np.ndarray:
@@ -99,8 +102,7 @@ class Encoded:
 
     def ids(self) -> np.ndarray:
         """The token ids of all texts, end to end."""
-        ids = np.fromiter(chain.from_iterable(self.encodings), np.uint32)
-        return ids[ranges(bounds_of(self.sizes)[self.pre_tokens], self.sizes[self.pre_tokens])]
+        return self.distinct_ids[ranges(self.starts[self.pre_tokens], self.sizes[self.pre_tokens])]
 
     def _sum_by_text(self, values: np.ndarray) -> np.ndarray:
         return np.diff(bounds_of(values[self.pre_tokens])[self.bounds])
@@ -110,23 +112,28 @@ class ShortcutEncoder:
     """Gives the ids that `tokenizer.encode(text, add_special_tokens=False)` gives."""
 
     def __init__(self, tokenizer: Tokenizer, whole: dict[bytes, int]):
-        self._whole, self._merged = whole, {}
+        self._whole = pa.array(list(whole), pa.binary())
+        self._whole_ids = np.fromiter(whole.values(), np.uint32)
         self._merge, self._splitter = tokenizer.model.tokenize, tokenizer.pre_tokenizer
-        self._alphabet = byte_alphabet()
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         choices = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         self._added = re.compile(f"({choices or '(?!)'})")
 
-    def encode(self, texts: list[str]) -> Encoded:
-        pre_tokens, bounds = self.pre_tokenize(texts)
-        coded = pre_tokens.dictionary_encode()
-        whole, merged = self._whole, self._merged
-        encodings = [
-            (whole[piece],) if piece in whole else merged.get(piece) or self._merge_anew(piece)
-            for piece in coded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        sizes = np.fromiter(map(len, encodings), np.int64, len(encodings))
-        return Encoded(coded.indices.to_numpy(), bounds, encodings, sizes)
+    def encode_batches(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, Encoded]]:
+        """All rows in small slices, each with the encoding of its column `text`."""
+        for window in text_slices(batches, _BYTES_ENCODED_TOGETHER):
+            slices = list(text_slices([window]))
+            yield from zip(slices, self.encode(strings(part["text"]) for part in slices))
+
+    def encode(self, slices: Iterable[list[str]]) -> list[Encoded]:
+        """One encoding for each list of texts; they share the work on equal pre-tokens."""
+        pre_tokens, bounds = zip(*map(self.pre_tokenize, slices))
+        coded = pa.concat_arrays(pre_tokens).dictionary_encode()
+        numbers = np.split(coded.indices.to_numpy(), np.cumsum([len(own) for own in pre_tokens]))
+        encodings = self._encode_distinct(coded.dictionary)
+        return [Encoded(*own, *encodings) for own in zip(numbers, bounds)]
 
     def pre_tokenize(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The bytes of all pre-tokens, and the bounds of each text among them."""
@@ -139,9 +146,9 @@ class ShortcutEncoder:
             begins[cuts[added] + 1 : cuts[added + 1]] = False
         starts, data = np.flatnonzero(begins), joined.encode() + b" "
         first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
-        buffers = [None, pa.py_buffer(first_bytes[starts]), pa.py_buffer(data)]
+        buffers = [None, pa.py_buffer(first_bytes[starts].astype(np.int32)), pa.py_buffer(data)]
         bounds = np.searchsorted(starts, bounds_of([len(text) for text in texts]))
-        return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers), bounds
+        return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), bounds
 
     def _beginnings(self, text: str, cuts: np.ndarray) -> np.ndarray:
         """Where pre-tokens begin or `text` ends, given that none reaches over one of `cuts`."""
@@ -168,9 +175,14 @@ class ShortcutEncoder:
                 return kind
         return _BLANK
 
-    def _merge_anew(self, piece: bytes) -> tuple[int, ...]:
-        spelling = piece.decode("latin-1").translate(self._alphabet)
-        ids = tuple([token.id for token in self._merge(spelling)])
-        if len(self._merged) < _REMEMBERED_SPELLINGS and len(piece) <= _REMEMBERED_BYTES:
-            self._merged[piece] = ids
-        return ids
+    def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where each piece's ids start in it and how many they are."""
+        starts = pc.index_in(pieces, self._whole).fill_null(-1).to_numpy().astype(np.int64)
+        sizes, rest = np.ones(len(pieces), np.int64), np.flatnonzero(starts < 0)
+        merged, counts, alphabet, id_of = array("I"), [], byte_alphabet(), attrgetter("id")
+        for piece in pieces.take(rest).to_numpy(zero_copy_only=False):
+            tokens = self._merge(piece.decode("latin-1").translate(alphabet))
+            merged.extend(map(id_of, tokens))
+            counts.append(len(tokens))
+        sizes[rest], starts[rest] = counts, len(self._whole) + bounds_of(counts)[:-1]
+        return np.concatenate([self._whole_ids, np.asarray(merged)]), starts, sizes

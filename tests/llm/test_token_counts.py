@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from barcast.llm.__main__ import main
 from barcast.llm.jobs import read_table, token_counts
 from barcast.llm.token_counts import count_tokens
 from barcast.llm.tokenizer import ShortcutEncoder, load_tokenizer, prove_whole_tokens
@@ -23,7 +24,7 @@ def library_ids(text):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_the_shortcut_gives_the_library_ids(texts):
-    encoded = ENCODER.encode(texts)
+    _, encoded = ENCODER.encode([texts[::-1], texts])
     assert encoded.ids().tolist() == [token for text in texts for token in library_ids(text)]
     assert encoded.token_counts().tolist() == [len(library_ids(text)) for text in texts]
 
@@ -34,7 +35,7 @@ def test_a_vocabulary_string_that_merges_never_reach_is_not_whole():
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     whole = prove_whole_tokens(tokenizer)
     assert b"ab" in whole and b"abc" not in whole
-    assert ShortcutEncoder(tokenizer, whole).encode(["abc"]).ids().tolist() == [0, 4]
+    assert ShortcutEncoder(tokenizer, whole).encode([["abc"]])[0].ids().tolist() == [0, 4]
 
 
 def test_other_kinds_of_tokenizer_are_refused():
@@ -54,10 +55,17 @@ def test_the_sample_corpus_equals_the_library(spark, data_root):
 
 
 def test_odd_rows_are_each_counted(spark):
-    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "x" * 50_000), (4, prose(1, 500_000))]
+    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b")]
+    rows += [(None, "x" * 50_000), (4, prose(1, 500_000))]
     counts = count_tokens(with_clashing_columns(documents(spark, rows))).collect()
     assert [(row.doc_id, row.n_tokens) for row in counts] == [
         (doc_id, len(library_ids(text))) for doc_id, text in rows
     ]
     assert counts[2].n_whole_tokens == 2
     assert count_tokens(documents(spark, [])).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "a b")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["token_counts", "--data", str(tmp_path), "--output", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).first()[:4] == (1, 3, 2, False)
