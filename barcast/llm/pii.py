@@ -123,7 +123,8 @@ def trusted_patterns(edges: DataFrame, seeds: DataFrame, settings: BootstrapSett
 
 def span_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """For each row of `docs`: its seed matches counted and hashed, and all spans as text."""
-    texts = docs.select("doc_id", "text")
+    rows = keyed_texts(docs).drop("text")
+    is_same = [rows[key].eqNullSafe(findings[key]) for key in rows.columns]
     spans = F.coalesce("spans", F.array())
     base = F.filter(spans, lambda span: ~span["discovered"])
 
@@ -134,8 +135,8 @@ def span_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
         parts = F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return texts.join(findings, same_row(texts, findings), "left").select(
-        texts["doc_id"],
+    return rows.join(findings, is_same, "left").select(
+        rows["doc_id"],
         *map(count, KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
