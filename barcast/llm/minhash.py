@@ -11,7 +11,8 @@ cells of bounded size, next to their likely copies, and are checked in two passe
 1. against their cell mates and the leader (smallest id) of each of their buckets, which joins a
    group of copies of any size with work in proportion to it;
 2. where a bucket still holds several components, the members outside its largest one visit all of
-   its cells, so that no candidate pair that could join two components goes unchecked.
+   its cells, so that no candidate pair that could join two components goes unchecked. This costs
+   the number of such outsiders times the number of cells.
 """
 
 from __future__ import annotations
@@ -201,26 +202,35 @@ def _link_candidates(texts: DataFrame, members: DataFrame, settings: MinHashSett
 
 
 def _places(members: DataFrame, cell_load: int) -> DataFrame:
-    """Seat documents by the smallest leader they have, splitting crowds over several cells."""
-    homes = members.groupBy("id", "load").agg(F.min("leader").alias("home"))
+    """Seat documents with the leader of their smallest leader; crowds get several cells."""
+    led = members.groupBy("id", "load").agg(F.min("leader").alias("leader"))
+    homes = led.join(led.select("id", "leader").toDF("leader", "home"), "leader")
     parts = homes.groupBy("home").agg(F.ceil(F.sum("load") / cell_load).alias("parts"))
     cell = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
     return homes.join(parts, "home").select("id", "load", cell.alias("cell"))
 
 
 def _open_visits(members: DataFrame) -> DataFrame:
-    """Send the members outside each bucket's largest component to all cells of that bucket."""
+    """Send the members outside each bucket's largest component to all cells of that bucket.
+
+    A crowd's many buckets lie in the same few cells. Such a set of cells is a `route`, which an
+    outsider takes once, however many of its buckets call for it.
+    """
     # A leader has met its whole bucket already.
     members = members.where(F.col("id") != F.col("leader"))
+    cells = members.select("bucket", "cell").distinct()
+    routes = cells.groupBy("bucket").agg(F.bit_xor("cell").alias("route"), F.count("*").alias("n"))
+    routes = broadcast_if_few(materialize(routes.where(F.col("n") > 1).drop("n")))
     largest = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+        .join(routes, "bucket")
     )
     outsiders = members.join(largest, "bucket").where(F.col("component") != F.col("largest"))
-    cells = members.select("bucket", "cell").distinct()
-    return outsiders.select("bucket", "id").join(cells, "bucket").select("id", "cell")
+    stops = cells.join(routes, "bucket").select("route", "cell").distinct()
+    return outsiders.select("route", "id").distinct().join(stops, "route").select("id", "cell")
 
 
 def _full_sets(texts: DataFrame, settings: MinHashSettings) -> DataFrame:

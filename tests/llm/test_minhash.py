@@ -1,6 +1,7 @@
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from barcast.llm.jobs import minhash_dedup, read_table
@@ -47,6 +48,17 @@ def test_a_crowd_split_over_many_cells_loses_no_link(spark):
     assert verdicts(near_duplicates(documents(spark, rows), settings)) == brute_force(rows, 2)
 
 
+def test_copies_that_share_only_a_bucket_led_by_a_stranger_are_linked(spark, monkeypatch):
+    def one_bucket(sets, settings):
+        return pa.array([[1, 2]] * len(sets))
+
+    monkeypatch.setattr("barcast.llm.minhash.half_keys", one_bucket)
+    texts = [prose(seed, 100) for seed in range(20)]
+    rows = list(enumerate(texts + [edited(text, 1, 0) for text in texts[1:]]))
+    found = near_duplicates(documents(spark, rows), MinHashSettings(cell_load=1500))
+    assert verdicts(found) == brute_force(rows, 5)
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     text, other = prose(3, 200), prose(4, 200)
     rows = [(2, text), (1, edited(text, 1, 0)), (3, other), (3, other), (4, None), (5, None)]
