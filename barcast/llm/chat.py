@@ -1,7 +1,7 @@
 """Renders conversations for training, with a loss mask over the assistant's tokens.
 
 A turn is written `<turn>ROLE<text>TEXT</turn>` and a line break. The whole conversation is
-encoded once, with character offsets, and binary search over those offsets finds each turn's
+encoded once, with byte offsets, and binary search over those offsets finds each turn's
 tokens. The three markers are added to the vocabulary as special tokens, so no token reaches
 across the edge of a text.
 
@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from barcast.llm.arrays import bounds_of, list_column
 from barcast.llm.batches import arrow_schema, flat_map_texts, strings, text_slices
 from barcast.llm.joins import broadcast_if_few
-from barcast.llm.tokenizer import load_tokenizer
+from barcast.llm.tokenizer import ShortcutEncoder, load_tokenizer, share_vocabulary
 from barcast.session import materialize
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>"
@@ -41,7 +42,7 @@ _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, "
     "loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long, loss_tokens long"
 )
-_BATCH_CHARACTERS = 1 << 19
+_BATCH_CHARACTERS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,11 @@ class ChatTemplate:
         return self._escaped.sub(lambda match: self._originals[match[0]], text)
 
     def render(self, turns: Sequence[tuple[str, str]]) -> tuple[str, np.ndarray]:
-        """The conversation as one text, and the start and end of each turn's text within it."""
+        """The conversation as one text, and the bytes at which each turn's text starts and ends."""
         pieces = []
         for role, text in turns:
             pieces += [OPEN + self.escape(role) + BODY, self.escape(text), CLOSE + "\n"]
-        ends = np.cumsum([len(piece) for piece in pieces], dtype=np.int64)
+        ends = np.cumsum([len(piece.encode()) for piece in pieces], dtype=np.int64)
         return "".join(pieces), ends.reshape(-1, 3)[:, :2]
 
     def parse(self, text: str) -> list[tuple[str, str]]:
@@ -82,7 +83,7 @@ class ChatTemplate:
 
 
 def chat_vocabulary(tokenizer_path: str | None = None) -> tuple[Tokenizer, ChatTemplate]:
-    """The tokenizer with the markers added after its last id, and the template that goes with it."""
+    """The tokenizer with the markers added after its last id, and its template."""
     tokenizer = load_tokenizer(tokenizer_path)
     tokenizer.add_special_tokens([OPEN, BODY, CLOSE])
     added = sorted(tokenizer.get_added_tokens_decoder().items())
@@ -90,10 +91,10 @@ def chat_vocabulary(tokenizer_path: str | None = None) -> tuple[Tokenizer, ChatT
 
 
 def span_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """Which tokens overlap a span; both are sorted rows of start and end."""
-    firsts = np.searchsorted(offsets[:, 1], spans[:, 0], "right")
-    ends = np.searchsorted(offsets[:, 0], spans[:, 1], "left")
-    size = len(offsets) + 1
+    """Which tokens overlap a span. Token `i` runs from `offsets[i]` to `offsets[i + 1]`."""
+    firsts = np.searchsorted(offsets[1:], spans[:, 0], "right")
+    ends = np.searchsorted(offsets[:-1], spans[:, 1], "left")
+    size = len(offsets)
     return np.cumsum(np.bincount(firsts, None, size) - np.bincount(ends, None, size))[:-1] > 0
 
 
@@ -108,22 +109,18 @@ def format_conversations(
     add up to the very text, ids and mask that one encoding would give.
     """
     tokenizer, template = chat_vocabulary(tokenizer_path)
-    shared, schema = turns.sparkSession.sparkContext.broadcast(tokenizer), arrow_schema(_FORMATTED)
+    vocabulary, schema = share_vocabulary(turns.sparkSession, tokenizer), arrow_schema(_FORMATTED)
+    token_bytes = _token_bytes(tokenizer)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, size = [], 0
-        for key, own in _parts(batches, settings.max_characters):
-            text, spans = template.render(own)
-            encoding = shared.value.encode(text, add_special_tokens=False)
-            trained = spans[[role in settings.trained_roles for role, _ in own]]
-            trained[:, 1] += len(CLOSE) * settings.train_on_close
-            done.append((*key, text, encoding.ids, span_mask(np.array(encoding.offsets), trained)))
-            size += len(text)
-            if size >= _BATCH_CHARACTERS:
-                yield pa.record_batch(list(zip(*done)), schema)
-                done, size = [], 0
-        if done:
-            yield pa.record_batch(list(zip(*done)), schema)
+        rendered = _rendered(batches, template, settings)
+        for batch, encoded in ShortcutEncoder(*vocabulary.value).encode_batches(rendered):
+            ids, bounds = encoded.ids(), bounds_of(encoded.token_counts())
+            offsets = bounds_of(token_bytes[ids])
+            shifts = np.repeat(offsets[bounds[:-1]], batch["spans"].value_lengths())
+            spans = (batch["spans"].flatten().to_numpy() + shifts).reshape(-1, 2)
+            lists = [list_column(bounds, values) for values in (ids, span_mask(offsets, spans))]
+            yield pa.record_batch([*batch.drop_columns("spans").columns, *lists], schema)
 
     return (
         _with_sections(turns, settings.max_characters)
@@ -223,6 +220,32 @@ def _parts(
         yield (conv_id, part, whole), turns
 
 
+def _rendered(
+    batches: Iterable[pa.RecordBatch], template: ChatTemplate, settings: ChatSettings
+) -> Iterator[pa.RecordBatch]:
+    """Conversations as text, with the starts and ends of the `spans` to train on."""
+    names, done, size = ["conv_id", "part", "whole", "text", "spans"], [], 0
+    for key, turns in _parts(batches, settings.max_characters):
+        text, spans = template.render(turns)
+        trained = spans[[role in settings.trained_roles for role, _ in turns]]
+        trained[:, 1] += len(CLOSE) * settings.train_on_close
+        done.append((*key, text, trained.ravel()))
+        size += len(text)
+        if size >= _BATCH_CHARACTERS:
+            yield pa.record_batch(list(zip(*done)), names)
+            done, size = [], 0
+    if done:
+        yield pa.record_batch(list(zip(*done)), names)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, how many bytes of text a token stands for."""
+    sizes = {token_id: len(spelling) for spelling, token_id in tokenizer.get_vocab().items()}
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(token.content.encode())
+    return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)], np.int32)
+
+
 def _digest(parts: Iterable[dict]) -> dict:
     counts = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
     result = dict.fromkeys(counts, 0)

@@ -44,7 +44,8 @@ def digests(audit) -> dict:
 def test_no_text_can_forge_a_marker_and_every_text_comes_back(conversation):
     text, spans = TEMPLATE.render(conversation)
     assert TEMPLATE.parse(text) == conversation
-    assert [TEMPLATE.unescape(text[a:b]) for a, b in spans] == [said for _, said in conversation]
+    bodies = [TEMPLATE.unescape(text.encode()[start:end].decode()) for start, end in spans]
+    assert bodies == [said for _, said in conversation]
     special = TOKENIZER.get_added_tokens_decoder()
     assert sum(token in special for token in TOKENIZER.encode(text).ids) == 3 * len(conversation)
 
@@ -75,6 +76,7 @@ def test_the_parts_of_a_huge_conversation_add_up_to_one_encoding(spark):
     [whole] = format_conversations(turns(spark, rows)).collect()
     split = format_conversations(turns(spark, rows), settings=ChatSettings(max_characters=1000))
     parts = sorted(split.collect())
+    assert whole.input_ids == TOKENIZER.encode(whole.text).ids
     assert max(len(part.text) for part in parts) < 1100
     assert [token for part in parts for token in part.input_ids] == whole.input_ids
     assert [flag for part in parts for flag in part.loss_mask] == whole.loss_mask
