@@ -27,7 +27,7 @@ from barcast.llm.batches import strings, text_slices
 from barcast.llm.words import character_table, code_points
 
 # A distinct pre-token is looked up or merged once for up to this much text.
-_BYTES_ENCODED_TOGETHER = 1 << 25
+_BYTES_ENCODED_TOGETHER = 1 << 24
 
 _BLANK, _LETTER, _DIGIT, _OTHER = range(4)
 # The endings that the byte-level pre-tokenizer keeps together with an apostrophe.
@@ -126,6 +126,8 @@ class ShortcutEncoder:
         for window in text_slices(batches, _BYTES_ENCODED_TOGETHER):
             slices = list(text_slices([window]))
             yield from zip(slices, self.encode(strings(part["text"]) for part in slices))
+            # Workers outlive their tasks, and Arrow would keep its largest tables' memory.
+            pa.default_memory_pool().release_unused()
 
     def encode(self, slices: Iterable[list[str]]) -> list[Encoded]:
         """One encoding for each list of texts; they share the work on equal pre-tokens."""
