@@ -22,7 +22,8 @@ QUANTILE_ACCURACY = 10_000
 def impute_recent_bars(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """All bars since the current window began, gaps `filled` with the window's medians."""
     flagged = rows.withColumn("trains", in_current_window(settings))
-    recent = select_bars(flagged, "trains", *FEATURES, where=F.max("trains").over(so_far()))
+    has_begun = F.max("trains").over(so_far())
+    recent = select_bars(flagged, "trains", *FEATURES, where=has_begun, settings=settings)
 
     def imputed(name: str) -> Column:
         median = F.median(F.when(F.col("trains"), F.col(name))).over(per_symbol())

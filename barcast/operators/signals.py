@@ -149,7 +149,7 @@ def newest_per_symbol(rows: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def compare_policies(signals: DataFrame, risk_bands: DataFrame) -> DataFrame:
+def compare_policies(signals: DataFrame, risk_bands: DataFrame, margin: float = 0.0) -> DataFrame:
     """Count each symbol's rebalance outcomes under every band and both of the switches.
 
     Every row takes its predecessor's inputs along before it is repeated per policy, so the
@@ -164,8 +164,8 @@ def compare_policies(signals: DataFrame, risk_bands: DataFrame) -> DataFrame:
         F.lag("pct").over(by_date()).alias("last_pct"),
         F.lag("momentum").over(by_date()).alias("last_momentum"),
     )
-    signal = _filtered(_banded(F.col("pct")), F.col("momentum"))
-    previous = _filtered(_banded(F.col("last_pct")), F.col("last_momentum"))
+    signal = _filtered(_banded(F.col("pct")), F.col("momentum"), margin)
+    previous = _filtered(_banded(F.col("last_pct")), F.col("last_momentum"), margin)
     return (
         rebalances.withColumn("bands", bands)
         .select("*", F.inline("bands"))

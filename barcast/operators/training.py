@@ -47,14 +47,16 @@ def in_current_window(settings: Settings = DEFAULTS) -> Column:
     return recency(settings).between(1, settings.lookback)
 
 
-def labelled_rows(rows: DataFrame) -> DataFrame:
-    return select_bars(rows, *FEATURES, "label_date", "fwd", where=F.col("fwd").isNotNull())
+def labelled_rows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    has_label = F.col("fwd").isNotNull()
+    return select_bars(rows, *FEATURES, "label_date", "fwd", where=has_label, settings=settings)
 
 
 def current_windows(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that each symbol's current model trains on."""
     numbered = rows.withColumn("recency", recency(settings))
-    return select_bars(numbered, "recency", *FEATURES, "fwd", where=in_current_window(settings))
+    trains = in_current_window(settings)
+    return select_bars(numbered, "recency", *FEATURES, "fwd", where=trains, settings=settings)
 
 
 def history_sizes(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -49,12 +49,13 @@ def regime_levels_screen(
     state = open_state(spark, data_dir, state_dir, settings)
     rows = state.described_bars()
     momentum = F.col("momentum")
-    permitted = F.coalesce(policy.label_by_sign(momentum, policy.PERMITTED_LABELS), F.lit("both"))
+    blocking = F.when(F.abs(momentum) >= settings.regime_margin, momentum)
+    permitted = F.coalesce(policy.label_by_sign(blocking, policy.PERMITTED_LABELS), F.lit("both"))
     return (
         select_bars(rows, *signals.MARKET, where=is_newest_row(), settings=settings)
         .withColumn("regime", policy.label_by_sign(momentum, policy.REGIME_LABELS))
         .select(*KEY, "close", "momentum", "regime", "atr_pct", permitted.alias("permitted"))
-        .withColumns(policy.levels(F.signum(momentum), settings))
+        .withColumns(policy.levels(F.signum(blocking), settings))
     )
 
 
@@ -133,7 +134,7 @@ def policy_sweep(
     """Compare bands and switches by how often each symbol would be long, short and trading."""
     state = open_state(spark, data_dir, state_dir, settings)
     rows = _stored_signals(state, signals.TREND)
-    return signals.compare_policies(rows, state.inputs.table("risk_bands"))
+    return signals.compare_policies(rows, state.inputs.table("risk_bands"), settings.regime_margin)
 
 
 def latest_signals(

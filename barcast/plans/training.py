@@ -14,11 +14,11 @@ from barcast.sources.state import open_state
 
 
 def complete_features(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The bars that have all 17 features, numbered within their symbol."""
-    state = open_state(spark, data_dir, state_dir)
-    return select_complete(state.described_bars(), "row_no", "close", *FEATURES)
+    state = open_state(spark, data_dir, state_dir, settings)
+    return select_complete(state.described_bars(), "row_no", "close", *FEATURES, settings=settings)
 
 
 def forward_return(
@@ -30,13 +30,14 @@ def forward_return(
 
 
 def latest_feature_rows(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The row each symbol is forecast on, and how many incomplete bars are newer."""
-    state = open_state(spark, data_dir, state_dir)
+    state = open_state(spark, data_dir, state_dir, settings)
     newer = F.count("*").over(whole_history()) - F.row_number().over(by_date())
-    rows = describe_bars(state.bars.read().withColumn("newer_bars", newer))
-    return select_bars(rows, "newer_bars", "close", *FEATURES, where=is_newest_row())
+    rows = describe_bars(state.bars.read().withColumn("newer_bars", newer), settings)
+    columns = ["newer_bars", "close", *FEATURES]
+    return select_bars(rows, *columns, where=is_newest_row(), settings=settings)
 
 
 def training_set(
@@ -44,7 +45,7 @@ def training_set(
 ) -> DataFrame:
     """Save the table of all features with their labels."""
     state = open_state(spark, data_dir, state_dir, settings)
-    labelled = training.labelled_rows(state.described_bars())
+    labelled = training.labelled_rows(state.described_bars(), settings)
     return state.save("training_set", labelled)
 
 
@@ -93,5 +94,5 @@ def approx_feature_medians(
 ) -> DataFrame:
     """The values that a pooled model would impute and scale with, over all labelled rows."""
     state = open_state(spark, data_dir, state_dir, settings)
-    labelled = training.labelled_rows(state.described_bars())
+    labelled = training.labelled_rows(state.described_bars(), settings)
     return preparation.pooled_feature_statistics(labelled)

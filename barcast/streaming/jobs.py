@@ -21,7 +21,7 @@ from barcast.sources.inputs import EARLIER_RUNS
 from barcast.sources.state import RunState, open_state
 from barcast.sources.table import Table
 from barcast.streaming import bars, forecasts, indicators, live
-from barcast.streaming.replay import folder_in_order, warn_of_late_rows, replay
+from barcast.streaming.replay import folder_in_order, replay, warn_of_late_rows
 
 
 def stream_bar_ingest(
