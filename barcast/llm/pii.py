@@ -12,14 +12,15 @@ from __future__ import annotations
 import re
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.batches import flat_map_texts, strings
+from barcast.llm.batches import flat_map_texts, sliced_strings, strings
 from barcast.llm.joins import keyed_texts, same_row
 from barcast.session import materialize
 
@@ -40,6 +41,8 @@ _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _CONTEXT_CHARACTERS = 80
 # The normal quantile of a one-sided 95% bound.
 _Z = 1.645
+# The seed of Spark's `xxhash64`.
+_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -71,26 +74,39 @@ def find_personal_data(
     kind, as `kind` and `value`.
     """
     mentions = materialize(_mentions(docs))
-    uses = mentions.withColumn("pattern", F.explode("patterns"))
-    known = mentions.dropna(subset="kind").select("instance", "kind")
-    place, certain = ["doc_id", "text_hash", "start", "end"], F.lit(1.0).alias("confidence")
     if seeds is not None:
         seeds = seeds.select(F.xxhash64(F.lower("value")).alias("instance"), "kind")
         seeds = seeds.dropna().distinct()
-        known = known.union(seeds)
+    return _findings(mentions, _learn(mentions, seeds, settings), seeds)
 
-    patterns = trusted_patterns(uses.select("pattern", "instance"), known, settings)
-    vouched = _unknown(uses).join(patterns, "pattern").select(*place, "kind", "confidence")
-    if seeds is not None:
-        listed = _unknown(mentions).join(seeds, "instance")
-        vouched = vouched.union(listed.select(*place, "kind", certain))
-    discovered = _likeliest_kind(vouched, place).withColumn("discovered", F.lit(True))
-    matched = mentions.dropna(subset="kind").select(*place, "kind", certain, F.lit(False))
 
-    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
-    span = F.struct("kind", "start", "end", "confidence", "discovered").alias("span")
-    spans = F.sort_array(F.collect_set(F.struct("start", rank, span)))["span"]
-    return discovered.union(matched).groupBy("doc_id", "text_hash").agg(spans.alias("spans"))
+def scrub(
+    docs: DataFrame,
+    length_column: str | None = None,
+    settings: BootstrapSettings = BootstrapSettings(),
+    max_shared_patterns: int = 200_000,
+) -> DataFrame:
+    """What `redact` makes of `find_personal_data`, odd rows included, without shuffling the texts.
+
+    Findings grow with the corpus, but the patterns behind them are few. So the patterns go to the
+    tasks, which find and replace in one step. If there are more than `max_shared_patterns`, the
+    findings are joined to the texts instead, with the same result.
+    """
+    mentions = materialize(_mentions(docs))
+    patterns = _learn(mentions, None, settings)
+    if patterns.count() > max_shared_patterns:
+        return redact(docs, _findings(mentions, patterns, None), length_column)
+    best = _likeliest_kind(patterns, ["pattern"]).collect()
+    trusted = {row.pattern: (row.confidence, row.kind) for row in best}
+    shared = docs.sparkSession.sparkContext.broadcast(trusted)
+
+    @F.arrow_udf("string")
+    def scrubbed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in sliced_strings(columns):
+            changed = [_replace(text, _spans_by(shared.value, text)) for text in texts]
+            yield pa.array(changed, pa.string())
+
+    return _rewritten(docs, scrubbed(F.when(_may_hold_any(), F.col("text"))), length_column)
 
 
 def trusted_patterns(edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -> DataFrame:
@@ -154,17 +170,13 @@ def redact(docs: DataFrame, findings: DataFrame, length_column: str | None = Non
     @F.arrow_udf("string")
     def replaced(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = zip(strings(texts), spans.to_pylist())
-        return pa.array([_replace(text, own) if own else None for text, own in rows], pa.string())
+        return pa.array([_replace(text, own) for text, own in rows], pa.string())
 
     name = f"spans_{uuid.uuid4().hex}"
     joined = docs.join(findings, same_row(docs, findings), "left")
     rows = joined.select(docs["*"], findings["spans"].alias(name))
     affected = F.when(F.col(name).isNotNull(), F.col("text"))
-    rows = rows.withColumn("text", F.coalesce(replaced(affected, name), "text"))
-    if length_column:
-        length = F.length(affected).cast(docs.schema[length_column].dataType)
-        rows = rows.withColumn(length_column, F.coalesce(length, length_column))
-    return rows.drop(name)
+    return _rewritten(rows, replaced(affected, name), length_column).drop(name)
 
 
 def seed_spans(text: str) -> Iterator[tuple[str, int, int]]:
@@ -212,6 +224,10 @@ def _identifiers(text: str) -> Iterator[tuple[str | None, int, int]]:
         free = max(free, end)
 
 
+def _may_hold_any() -> Column:
+    return F.col("text").rlike(_DIGIT_OR_AT.pattern)
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     def extract(batch: pa.RecordBatch) -> Iterator[tuple]:
         keys = zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist())
@@ -219,7 +235,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
             for kind, start, end in _identifiers(text):
                 yield *key, kind, start, end, text[start:end], context_patterns(text, start, end)
 
-    texts = keyed_texts(docs).where(F.col("text").rlike(_DIGIT_OR_AT.pattern))
+    texts = keyed_texts(docs).where(_may_hold_any())
     ddl = (
         "doc_id long, text_hash long, kind string, start long, end long, "
         "instance string, patterns array<string>"
@@ -232,6 +248,45 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return flat_map_texts(texts, extract, ddl).withColumns(hashes)
 
 
+def _learn(mentions: DataFrame, seeds: DataFrame | None, settings: BootstrapSettings) -> DataFrame:
+    edges = mentions.select(F.explode("patterns").alias("pattern"), "instance")
+    known = mentions.dropna(subset="kind").select("instance", "kind")
+    return trusted_patterns(edges, known if seeds is None else known.union(seeds), settings)
+
+
+def _findings(mentions: DataFrame, patterns: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Each text's seed matches, with the mentions that `patterns` or `seeds` vouch for."""
+    place, certain = ["doc_id", "text_hash", "start", "end"], F.lit(1.0).alias("confidence")
+    uses = _unknown(mentions).withColumn("pattern", F.explode("patterns"))
+    vouched = uses.join(patterns, "pattern").select(*place, "kind", "confidence")
+    if seeds is not None:
+        listed = _unknown(mentions).join(seeds, "instance")
+        vouched = vouched.union(listed.select(*place, "kind", certain))
+    discovered = _likeliest_kind(vouched, place).withColumn("discovered", F.lit(True))
+    matched = mentions.dropna(subset="kind").select(*place, "kind", certain, F.lit(False))
+
+    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
+    span = F.struct("kind", "start", "end", "confidence", "discovered").alias("span")
+    spans = F.sort_array(F.collect_set(F.struct("start", rank, span)))["span"]
+    return discovered.union(matched).groupBy("doc_id", "text_hash").agg(spans.alias("spans"))
+
+
+def _spans_by(trusted: Mapping[int, tuple[float, str]], text: str) -> list[dict]:
+    """The `_findings` of one text, given the confidence and the kind of each trusted pattern."""
+    spans = []
+    for kind, start, end in _identifiers(text) if trusted else seed_spans(text):
+        if kind is None:
+            votes = [trusted.get(_hash(pattern)) for pattern in context_patterns(text, start, end)]
+            _, kind = max(filter(None, votes), default=(0, None))
+        if kind:
+            spans.append({"kind": kind, "start": start, "end": end})
+    return sorted(spans, key=lambda span: span["start"])
+
+
+def _hash(pattern: str) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(pattern.encode(), _HASH_SEED), "big", signed=True)
+
+
 def _unknown(mentions: DataFrame) -> DataFrame:
     return mentions.where(F.col("kind").isNull()).drop("kind")
 
@@ -246,7 +301,20 @@ def _wilson_bound(successes: Column, trials: Column) -> Column:
     return (successes + _Z**2 / 2 - spread) / (trials + _Z**2)
 
 
-def _replace(text: str, spans: list[dict]) -> str:
+def _rewritten(rows: DataFrame, changed: Column, length_column: str | None) -> DataFrame:
+    """`rows` with the `changed` text and its length, wherever that isn't null."""
+    name = f"changed_{uuid.uuid4().hex}"
+    columns = {"text": F.coalesce(name, "text")}
+    if length_column:
+        length = F.length(name).cast(rows.schema[length_column].dataType)
+        columns[length_column] = F.coalesce(length, length_column)
+    return rows.withColumn(name, changed).withColumns(columns).drop(name)
+
+
+def _replace(text: str, spans: list[dict] | None) -> str | None:
+    """The text with placeholders for its spans, or None if it has none."""
+    if not spans:
+        return None
     parts, done = [], 0
     for span in spans:
         if span["start"] >= done:

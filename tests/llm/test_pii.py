@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,10 +14,11 @@ from barcast.llm.pii import (
     BootstrapSettings,
     find_personal_data,
     redact,
+    scrub,
     seed_spans,
     span_report,
 )
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import documents, physical_plan, prose, with_clashing_columns
 
 CARD = "4111 1111 1111 1111"
 PIECES = [*"a@.+-( )0é\n", "@b.c", "1.2", "255", "256", ".007", CARD, "+1 555 010", "٣"]
@@ -81,6 +83,17 @@ def test_patterns_discover_identifiers_that_vouch_for_further_patterns(spark):
     assert still_visible(one_turn) == [line for line in lines if "desk" in line] + lines[-9:]
 
 
+@pytest.mark.parametrize("limit, joins", [(1000, False), (0, True)])
+def test_scrubbing_moves_the_texts_only_if_the_patterns_are_too_many(spark, limit, joins):
+    cases = {f"écris à n{n}@mail.example": "écris à [EMAIL]" for n in range(12)}
+    cases |= {f"ring +1 555 010 {n:04}": "ring [PHONE]" for n in range(12)}
+    cases["ring 555-0142, 10.0.0.1, écris à root@intranet"] = "ring [PHONE], [IP], écris à [EMAIL]"
+    cases["part 555-0199"] = "part 555-0199"
+    result = scrub(documents(spark, enumerate(cases)), max_shared_patterns=limit)
+    assert ("Exchange" in physical_plan(result)) == joins
+    assert [row.text for row in sorted(result.collect())] == list(cases.values())
+
+
 def test_listed_seeds_teach_a_new_kind(spark):
     listed = [("badge", f"zx-{n:05}") for n in range(12)] + [(None, "x"), ("badge", None)]
     seeds = spark.createDataFrame(listed, "kind string, value string")
@@ -88,7 +101,12 @@ def test_listed_seeds_teach_a_new_kind(spark):
     assert redacted(spark, texts, seeds=seeds)[12:] == ["staff [BADGE]", "lost [BADGE]", texts[-1]]
 
 
-def test_redaction_of_odd_rows(spark):
+def find_and_redact(docs, length_column):
+    return redact(docs, find_personal_data(docs), length_column)
+
+
+@pytest.mark.parametrize("redaction", [find_and_redact, scrub])
+def test_redaction_of_odd_rows(spark, redaction):
     filler = "a" * 300_000 + " " + "1" * 300_000
     cases = [
         (1, None, None),
@@ -101,7 +119,7 @@ def test_redaction_of_odd_rows(spark):
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
     docs = docs.selectExpr("*", "-1 AS size")
-    result = redact(docs, find_personal_data(docs), length_column="size").collect()
+    result = redaction(docs, length_column="size").collect()
     assert list(result[0].asDict()) == docs.columns
     assert Counter((row.doc_id, row.text, row.size) for row in result) == Counter(
         (doc_id, after, -1 if after == before else len(after)) for doc_id, before, after in cases
