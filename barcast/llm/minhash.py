@@ -95,14 +95,16 @@ def drop_near_duplicates(
     """`docs` with one row left of each group of copies. Rows without a `doc_id` all stay."""
     verdicts = near_duplicates(docs, settings)
     touched = verdicts.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept")
-    touched = broadcast_if_few(materialize(touched))
+    touched = materialize(touched)
+    # Repeated ids are rare where copies are common; counted apart, they cost no second shuffle.
+    repeated = broadcast_if_few(touched.where("kept"))
     rows = docs.select("doc_id", _text_hash().alias("text_hash"), F.struct("*").alias("row"))
     one_of_repeats = (
-        rows.join(touched.where("kept"), "doc_id", "left_semi")
+        rows.join(repeated, "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max_by("row", "text_hash").alias("row"))
     )
-    single = rows.join(touched, "doc_id", "left_anti")
+    single = rows.join(broadcast_if_few(touched), "doc_id", "left_anti")
     return single.select("row.*").union(one_of_repeats.select("row.*"))
 
 

@@ -1,12 +1,22 @@
 import re
+from functools import partial
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
 from barcast.llm.jobs import minhash_dedup, read_table
+from barcast.llm.joins import broadcast_if_few
 from barcast.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicates
-from tests.llm.support import brute_components, documents, edited, prose, with_clashing_columns
+from tests.llm.support import (
+    brute_components,
+    documents,
+    edited,
+    physical_plan,
+    prose,
+    with_clashing_columns,
+)
+from tests.support import configured
 
 
 def brute_force(rows, n) -> dict:
@@ -68,6 +78,17 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3, 4, 5]
 
 
+def test_copies_too_many_to_broadcast_are_dropped_with_one_shuffle_of_the_texts(spark, monkeypatch):
+    one_row_at_most = partial(broadcast_if_few, max_rows=1)
+    monkeypatch.setattr("barcast.llm.minhash.broadcast_if_few", one_row_at_most)
+    text, other = prose(3, 200), prose(4, 200)
+    rows = [*((n, edited(text, 1, n)) for n in range(5)), (9, other), (9, other)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, rows))
+        assert physical_plan(kept).count("SortMergeJoin") == 1
+        assert sorted(row.doc_id for row in kept.collect()) == [0, 9]
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
