@@ -20,7 +20,7 @@ from barcast.llm.decontamination import drop_contaminated
 from barcast.llm.jobs import read_table, toxicity_model
 from barcast.llm.minhash import drop_near_duplicates
 from barcast.llm.packing import pack_documents, piece_manifest
-from barcast.llm.pii import find_personal_data, redact
+from barcast.llm.pii import scrub
 from barcast.llm.toxicity import drop_toxic
 from barcast.session import build_session, new_folder
 from barcast.sources import folders
@@ -43,7 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and keep `n_chars` true to the new text."""
-    return redact(docs, find_personal_data(docs), "n_chars" if "n_chars" in docs.columns else None)
+    return scrub(docs, "n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
