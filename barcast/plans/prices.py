@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.windows import by_date
-from barcast.operators import bars, histories, vendors
+from barcast.operators import bars, histories, monitoring, vendors
 from barcast.operators.watchlist import absent_symbols
 from barcast.schemas import BAR_VALUES, KEY
 from barcast.session import materialize, run_together
@@ -51,6 +51,14 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.quality_report(Inputs(spark, data_dir).table("daily_bars"))
 
 
+def price_jumps(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, least_factor: float = 1.4
+) -> DataFrame:
+    """List likely splits and bad ticks, which unadjusted prices pass on as huge returns."""
+    state = open_state(spark, data_dir, state_dir)
+    return monitoring.jumps(state.bars.read(), least_factor)
+
+
 def weekly_buckets(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Group bars into weeks, to show which have no Friday bar and so skip their rebalance."""
     state = open_state(spark, data_dir, state_dir)

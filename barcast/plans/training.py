@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.windows import by_date, whole_history
-from barcast.operators import labels, preparation, training
+from barcast.operators import labels, monitoring, preparation, training
 from barcast.operators.features import describe_bars, is_newest_row, select_bars, select_complete
 from barcast.schemas import FEATURES
 from barcast.settings import DEFAULTS, Settings
@@ -89,6 +89,14 @@ def scale_features(
     return preparation.scale_per_symbol(training.current_windows(state.described_bars(), settings))
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show which features have left the range trained on, beyond which trees see no change."""
+    state = open_state(spark, data_dir, state_dir, settings)
+    return monitoring.drift(state.described_bars(), settings)
+
+
 def approx_feature_medians(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -122,6 +122,10 @@ def _bars() -> list[dict]:
         holes.append({**holes[place], **fault})
     zero_mean = flat_bars("ZEROMEAN", 260, price=1.0)
     zero_mean[170]["close"] = -49.0
+    short = random_bars("SHORT", 358, seed=5)
+    # A split after the first day, and a bad tick.
+    short[0]["close"] *= 2
+    short[10]["close"] *= 8
     return [
         *stale_copies,
         *hot,
@@ -130,7 +134,7 @@ def _bars() -> list[dict]:
         *random_bars("MIDWEEK", 380, seed=3, end=WEDNESDAY),
         *flat_bars("FLAT", 365),
         *random_bars("TYPO", 359, seed=4),
-        *random_bars("SHORT", 358, seed=5),
+        *short,
         *random_bars("a b/c=%2+^", 1, seed=6, end=date(2016, 6, 13)),
         dict(symbol="001", trade_date=date(2016, 6, 14)),
         dict(symbol="001", trade_date=date(2024, 6, 8)),
