@@ -1,13 +1,14 @@
 """Finds exact and edited copies of benchmark items in training documents.
 
-One pass counts how often each of the benchmark's word n-grams occurs in the whole corpus. The
-rare ones become seeds. A second pass cuts out the passages around seeds, a join on the seeds
-pairs passages with items, and Smith-Waterman alignment scores every pair. Case and punctuation
-play no part.
+The benchmark's word n-grams are seeds, and one pass counts how often each occurs in the corpus. A
+second pass cuts out the passages around rare seeds, and around frequent ones wherever the words
+nearby could score enough. Equal passages are merged, a join on the seeds pairs them with items,
+and Smith-Waterman alignment scores every pair. Case and punctuation play no part.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.alignment import MATCH, smith_waterman
+from barcast.llm.alignment import GAP, MATCH, MISMATCH, smith_waterman
 from barcast.llm.batches import flat_map_texts, map_texts, strings
 from barcast.llm.joins import broadcast_if_few, keyed_texts, same_row
 from barcast.llm.words import Words
@@ -28,6 +29,7 @@ _SEGMENT_WORDS = 96
 # How far from a seed a copy of a segment can reach, with room for inserted words.
 _REACH = 144
 _MAX_FILTER_BITS = 1 << 27
+_EXTENDED_TOGETHER = 1024
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,9 @@ class DecontaminationSettings:
     score of `least_words` equal words, unless the item is shorter and is copied whole, and never
     above that of `enough_words`. Items under `min_item_words` words prove nothing and are ignored.
 
-    An n-gram is a seed if it makes at most `rare_share` pairs per document of the corpus, plus
-    twice as many as the item's upper quartile. So at least three quarters of an item's n-grams
-    stay seeds, however often it has leaked.
+    A copy must keep `seed_words` words in a row. Such a seed is rare if it makes at most
+    `rare_share` pairs per document of the corpus, plus twice as many as the item's upper quartile.
+    The others are skipped only where no copy that runs through them could reach the bar.
     """
 
     seed_words: int = 3
@@ -59,6 +61,42 @@ class DecontaminationSettings:
         return MATCH * min(words, self.enough_words)
 
 
+@dataclass(frozen=True)
+class _SeedFilter:
+    """`_bit_filter`s of all `seeds`, the `rare` ones, and each other one with its segments' words.
+
+    `least_score` is the lowest bar among the segments that have a frequent seed.
+    """
+
+    seeds: Broadcast
+    rare: Broadcast
+    neighbours: Broadcast
+    least_score: float
+    seed_words: int
+
+    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first words and hashes of the seeds that are rare or could be part of a copy."""
+        firsts, grams = _hits(words, self.seed_words, self.seeds.value)
+        wanted = _passes(grams, self.rare.value)
+        frequent = np.flatnonzero(~wanted)
+        for start in range(0, len(frequent), _EXTENDED_TOGETHER):
+            part = frequent[start : start + _EXTENDED_TOGETHER]
+            wanted[part] = self._score_bounds(words, firsts[part], grams[part]) >= self.least_score
+        return firsts[wanted], grams[wanted]
+
+    def _score_bounds(self, words: Words, firsts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The best score through each seed if its segments' words matched in any order."""
+        rows, steps = words.owners[firsts, None], np.arange(_REACH)
+        bounds = np.full(len(firsts), MATCH * self.seed_words)
+        for places in (firsts[:, None] - 1 - steps, firsts[:, None] + self.seed_words + steps):
+            nearby = words.hashes.take(places, mode="clip").view(np.int64)
+            known = _passes(grams[:, None] ^ nearby, self.neighbours.value)
+            known &= (places >= words.bounds[rows]) & (places < words.bounds[rows + 1])
+            gains = np.where(known, MATCH, max(MISMATCH, GAP))
+            bounds += gains.cumsum(axis=1).max(axis=1, initial=0)
+        return bounds
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -72,8 +110,9 @@ def find_leaks(
     """
     texts = keyed_texts(docs)
     segments = materialize(_segments(benchmark, settings))
-    seeds = materialize(_rare_seeds(texts, segments, settings))
-    passages = materialize(_passages(texts, _bit_filter(seeds), settings.seed_words))
+    seeds = materialize(_seeds(texts, segments, settings))
+    places = materialize(_passages(texts, _seed_filter(seeds, segments, settings)))
+    passages = materialize(places.select("passage", "text", "grams").distinct())
     pairs = (
         passages.select("passage", F.explode("grams").alias("gram"))
         .join(broadcast_if_few(seeds), "gram")
@@ -82,10 +121,15 @@ def find_leaks(
         .join(passages.drop("grams"), "passage")
         .join(broadcast_if_few(segments.drop("grams"), max_rows=20_000), "segment")
     )
+    copies = (
+        places.drop("text", "grams")
+        .join(broadcast_if_few(materialize(_align(pairs, settings))), "passage")
+        .withColumns({edge: F.col("offset") + F.col(edge) for edge in ("start", "end")})
+    )
     rank = F.struct("score", -F.col("start"), "similarity", "end")
     best = F.max_by(F.struct("score", "similarity", "start", "end"), rank).alias("best")
     keys = ["doc_id", "text_hash", "item_id"]
-    return _align(pairs, settings).groupBy(keys).agg(best).select(*keys, "best.*")
+    return copies.groupBy(keys).agg(best).select(*keys, "best.*")
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -141,17 +185,20 @@ def _bit_filter(grams: DataFrame) -> Broadcast:
     return grams.sparkSession.sparkContext.broadcast(words.view(np.uint8))
 
 
+def _passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bits[(hashes >> 3) & (len(bits) - 1)] >> (hashes & 7) & 1).astype(bool)
+
+
 def _hits(words: Words, n: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first words and hashes of the n-grams that pass a `_bit_filter`."""
     firsts, grams = words.ngrams(n)
     grams = grams.view(np.int64)
-    passing = np.flatnonzero(bits[(grams >> 3) & (len(bits) - 1)] >> (grams & 7) & 1)
+    passing = np.flatnonzero(_passes(grams, bits))
     return firsts[passing], grams[passing]
 
 
-def _rare_seeds(
-    texts: DataFrame, segments: DataFrame, settings: DecontaminationSettings
-) -> DataFrame:
+def _seeds(texts: DataFrame, segments: DataFrame, settings: DecontaminationSettings) -> DataFrame:
+    """Every `gram` of a `segment` that the corpus holds, and whether it is `rare` there."""
     grams = segments.select("segment", F.explode("grams").alias("gram"))
     bits = _bit_filter(grams)
 
@@ -170,18 +217,38 @@ def _rare_seeds(
     return (
         grams.join(pairs, "gram")
         .withColumn("limit", rare + 2 * usual)
-        .where(F.col("pairs").between(1, F.col("limit")))
-        .select("gram", "segment")
+        .where(F.col("pairs") > 0)
+        .select("gram", "segment", (F.col("pairs") <= F.col("limit")).alias("rare"))
     )
 
 
-def _passages(texts: DataFrame, bits: Broadcast, seed_words: int) -> DataFrame:
+def _seed_filter(
+    seeds: DataFrame, segments: DataFrame, settings: DecontaminationSettings
+) -> _SeedFilter:
+    def pair_with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            own = zip(batch["gram"].to_numpy(), batch["words"].to_pylist())
+            paired = [gram ^ np.frombuffer(words, np.int64) for gram, words in own]
+            yield pa.record_batch([np.concatenate(paired)], ["gram"])
+
+    frequent = seeds.where(~F.col("rare")).join(segments, "segment").select("gram", "words")
+    [shortest] = frequent.agg(F.min(F.expr("length(words) div 8"))).first()
+    return _SeedFilter(
+        _bit_filter(seeds),
+        _bit_filter(seeds.where("rare")),
+        _bit_filter(frequent.mapInArrow(pair_with_words, "gram long")),
+        settings.required_score(shortest or _SEGMENT_WORDS),
+        settings.seed_words,
+    )
+
+
+def _passages(texts: DataFrame, seeds: _SeedFilter) -> DataFrame:
     """For every stretch of a text that holds seeds: those seeds, and the words within reach."""
 
     def cut(batch: pa.RecordBatch):
         whole = strings(batch["text"])
         words = Words(whole)
-        firsts, grams = _hits(words, seed_words, bits.value)
+        firsts, grams = seeds.hits(words)
         rows = words.owners[firsts]
         places = firsts - words.bounds[rows]
         _, starts = np.unique(firsts - places % _REACH, return_index=True)
@@ -193,7 +260,7 @@ def _passages(texts: DataFrame, bits: Broadcast, seed_words: int) -> DataFrame:
             yield *keys, start, whole[row][start:end], np.unique(grams[low:high])
 
     ddl = "doc_id long, text_hash long, offset long, text string, grams array<long>"
-    passage = F.xxhash64("doc_id", "text_hash", "offset", "grams")
+    passage = F.array(F.xxhash64("text", "grams"), F.xxhash64(F.lit(1), "text", "grams"))
     return flat_map_texts(texts, cut, ddl).withColumn("passage", passage)
 
 
@@ -205,12 +272,8 @@ def _align(pairs: DataFrame, settings: DecontaminationSettings) -> DataFrame:
             found = smith_waterman(item, words.of_text(row))
             if found.score >= settings.required_score(len(item)):
                 start, end = words.span(row, found.in_text[0], found.in_text[-1] + 1)
-                keys = pair["doc_id"], pair["text_hash"], pair["item_id"]
                 similarity = found.score / (MATCH * len(item))
-                yield *keys, found.score, similarity, pair["offset"] + start, pair["offset"] + end
+                yield pair["passage"], pair["item_id"], found.score, similarity, start, end
 
-    ddl = (
-        "doc_id long, text_hash long, item_id long, "
-        "score long, similarity double, start long, end long"
-    )
+    ddl = "passage array<long>, item_id long, score long, similarity double, start long, end long"
     return flat_map_texts(pairs, align, ddl)

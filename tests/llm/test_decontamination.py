@@ -56,6 +56,24 @@ def test_edited_partial_and_much_repeated_copies_are_found(spark):
     assert (found[1].similarity, found[2].similarity, found[4].item_id) == (1.0, 39 / 60, 2)
 
 
+def test_an_excerpt_and_an_edit_are_found_in_each_of_a_thousand_documents(spark):
+    # The damaged copies are made up for the test.
+    excerpt = " ".join(LONG_ITEM.split()[100:113])
+    edit = " ".join("other" if n % 4 == 2 else word for n, word in enumerate(ITEM.split()[:29]))
+    rows, expected = [], {}
+    for n in range(2000):
+        item_id, copy = (1, edit) if n % 2 else (2, excerpt)
+        # Half of the documents share their passage, each at another offset.
+        seed = 10 + max(n, 1000)
+        lead = f"{'x' * (n + 1)} {prose(seed, 150)} {'filler ' * 20}"
+        rows.append((n, f"{lead}{copy} {'filler ' * 20}"))
+        expected[n] = (item_id, len(lead), len(lead) + len(copy))
+    rows += [(n, excerpt.rsplit(" ", 1)[0]) for n in range(2000, 2100)]
+    leaks = find_leaks(documents(spark, rows), items(spark, [(1, ITEM), (2, LONG_ITEM)])).collect()
+    assert len(leaks) == len(expected)
+    assert {row.doc_id: (row.item_id, row.start, row.end) for row in leaks} == expected
+
+
 def test_dropping_tells_apart_rows_with_null_or_repeated_ids(spark):
     rows = [(1, ITEM), (1, ITEM), (1, "clean"), (None, ITEM), (None, "clean"), (2, None), (2, None)]
     docs = with_clashing_columns(documents(spark, rows))
