@@ -1,13 +1,15 @@
 """Allows or blocks URLs by hand-written rules, and the rest by mined association rules.
 
-FP-growth finds the combinations of URL tokens that go with a label. Rules that lack support or
-confidence, or add nothing to a shorter rule, are pruned. The others are filed in an inverted index
-under their rarest token, so a URL is checked only against rules that share a token with it.
+FP-growth finds the frequent combinations of tokens in short URLs, and level-wise counting those in
+long ones. Each is then counted on all labelled URLs. Rules that lack support or confidence, or add
+nothing to a shorter rule, are pruned. The others are filed in an inverted index under their rarest
+token, so a URL is checked only against rules that share a token with it.
 No Python runs on the executors.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,8 +41,8 @@ class UrlRule:
 class MiningSettings:
     """A rule needs `min_support` of the distinct labelled URLs, and `min_urls` at least.
 
-    FP-growth lists every frequent subset of a basket, so a URL is mined by the `basket_tokens` of
-    its frequent tokens that say most about the label. Matching always uses all of its tokens.
+    It combines up to `max_rule_tokens` tokens. FP-growth lists every frequent subset of a basket,
+    so baskets of more than `basket_tokens` are counted level by level instead, to the same effect.
     """
 
     min_support: float = 0.002
@@ -98,40 +100,46 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     """
     examples = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = materialize(examples.dropna().distinct())
-    urls, blocked = F.count("*"), F.count_if(F.col("verdict") == BLOCK)
-    total, total_blocked = examples.agg(F.greatest(urls, F.lit(1)), blocked).first()
-    least = max(settings.min_urls, settings.min_support * total)
+    total = max(examples.count(), 1)
+    least = max(settings.min_urls, math.ceil(settings.min_support * total - 1e-6), 1)
 
+    counts = F.count("*").alias("urls"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+    urls, blocked = F.col("urls"), F.col("blocked")
     uses = examples.withColumn("token", F.explode(url_tokens(F.col("url"))))
-    surprise = F.abs(blocked - urls * (total_blocked / total)) / F.sqrt(urls)
-    frequent = uses.groupBy("token").agg(urls.alias("urls"), surprise.alias("surprise"))
-    frequent = broadcast_if_few(materialize(frequent.where(F.col("urls") >= least)), 50_000)
-    telling = F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False)["token"]
+    frequent = materialize(uses.groupBy("token").agg(*counts).where(urls >= least))
+    # A token that always has one verdict is a rule that no longer one can improve on.
+    mixed = broadcast_if_few(frequent.where(blocked.between(1, urls - 1)), 50_000)
     baskets = materialize(
-        uses.join(frequent, "token")
+        uses.join(mixed, "token")
         .groupBy("url", "verdict")
-        .agg(F.slice(telling, 1, settings.basket_tokens).alias("tokens"))
-        .select(F.array_append("tokens", F.col("verdict")).alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .drop("url")
     )
-    count = max(baskets.count(), least)
-    growth = FPGrowth(
-        minSupport=(least - 1e-6) / count,
-        minConfidence=settings.min_confidence,
-        numPartitions=task_count(labelled.sparkSession),
+    candidates = materialize(
+        _combinations(baskets.select("tokens"), least, settings)
+        .withColumn("token", F.explode("tokens"))
+        .join(mixed, "token")
+        .groupBy(F.col("tokens").alias("combination"))
+        .agg(F.min_by("token", F.struct("urls", "token")).alias("key"))
     )
-    rules = growth.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        (F.col("support") * count / total).alias("support"),
+    counted = (
+        baskets.groupBy("tokens")
+        .agg(*counts)
+        .repartition(task_count(labelled.sparkSession))
+        .withColumn("key", F.explode("tokens"))
+        .join(broadcast_if_few(candidates, 50_000), "key")
+        .where(F.size(F.array_except("combination", "tokens")) == 0)
+        .groupBy(F.col("combination").alias("tokens"), "key")
+        .agg(F.sum(urls).alias("urls"), F.sum(blocked).alias("blocked"))
     )
-    short = F.size("tokens") <= settings.max_rule_tokens
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & short)
+    singles = frequent.withColumn("tokens", F.array("token")).withColumnRenamed("token", "key")
+    agreeing = F.when(F.col("verdict") == BLOCK, blocked).otherwise(urls - blocked)
     indexed = materialize(
-        rules.withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
-        .groupBy(rules.columns)
-        .agg(F.min_by("token", F.struct("urls", "token")).alias("key"))
+        counted.unionByName(singles)
+        .withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+        .withColumns({"confidence": agreeing / urls, "support": agreeing / total})
+        .where((agreeing >= least) & (F.col("confidence") >= settings.min_confidence))
+        .select("tokens", "verdict", "confidence", "support", "key")
     )
     no_better = _matching_rules(indexed, indexed).where(
         (F.size("mined.tokens") < F.size("tokens"))
@@ -174,6 +182,45 @@ def judge_urls(
     )
 
 
+def _combinations(baskets: DataFrame, least: int, settings: MiningSettings) -> DataFrame:
+    """Sorted sets of two or more `tokens`, among them all that `least` baskets hold.
+
+    Such a set is in more than `spare` long baskets, or else in `least - spare` short ones.
+    """
+    is_long = F.size("tokens") > settings.basket_tokens
+    n_long, n_short = baskets.agg(F.count_if(is_long), F.count_if(~is_long)).first()
+    spare, found = min(n_long, least // 2), baskets.limit(0)
+    if n_short >= least - spare:
+        growth = FPGrowth(
+            itemsCol="tokens",
+            minSupport=(least - spare - 0.5) / n_short,
+            numPartitions=task_count(baskets.sparkSession),
+        )
+        itemsets = growth.fit(baskets.where(~is_long)).freqItemsets
+        found = found.union(itemsets.select(F.sort_array("items")))
+    if n_long > spare:
+        found = found.union(_by_levels(baskets.where(is_long), spare + 1, settings.max_rule_tokens))
+    return found.where(F.size("tokens").between(2, settings.max_rule_tokens))
+
+
+def _by_levels(baskets: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """The sorted sets of up to `max_tokens` that `least` baskets hold, grown a token at a time."""
+    merged = baskets.groupBy(F.col("tokens").alias("basket")).agg(F.count("*").alias("urls"))
+    held = materialize(merged).repartition(task_count(baskets.sparkSession))
+    held, found = held.withColumn("tokens", F.array().cast("array<string>")), baskets.limit(0)
+    later = F.slice("basket", F.col("place") + 2, F.size("basket")).alias("basket")
+    for _ in range(max_tokens):
+        held = held.select("*", F.posexplode("basket").alias("place", "token"))
+        held = held.select(later, "urls", F.array_append("tokens", F.col("token")).alias("tokens"))
+        sums = held.groupBy("tokens").agg(F.sum("urls").alias("urls"))
+        level = materialize(sums.where(F.col("urls") >= least).select("tokens"))
+        if level.isEmpty():
+            break
+        held = held.join(broadcast_if_few(level, 50_000), "tokens", "left_semi")
+        found = found.union(level)
+    return found
+
+
 def _matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule, as `mined`, whose tokens are all among its `tokens`."""
     rule = F.struct("confidence", "support", "verdict", "tokens")

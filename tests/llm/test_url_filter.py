@@ -1,5 +1,6 @@
 """All hosts here are made up for the tests."""
 
+import random
 import re
 from itertools import combinations, product
 
@@ -64,6 +65,41 @@ def test_mined_rules_judge_unseen_sites_even_beside_urls_of_many_tokens(spark):
     assert [row.verdict for row in judged] == [verdict for _, verdict in unseen]
 
 
+def test_long_urls_count_against_a_rule(spark):
+    examples = [(f"http://a.test/{'/'.join(VOCABULARY[:10])}/{n}.html", "allow") for n in range(50)]
+    examples += [(f"http://b.test/{n}.html", "block") for n in range(50)]
+    labelled = spark.createDataFrame(examples, "url string, verdict string")
+    frame = pages(spark, enumerate(["http://c.test/1.html", "http://b.test/1.html"]))
+    judged = sorted(judge_urls(frame, [], labelled).collect())
+    assert [row.verdict for row in judged] == ["allow", "block"]
+
+
+def test_rules_of_short_and_long_urls_have_exact_support_and_confidence(spark):
+    rng, examples, verdicts = random.Random(0), [], {}
+    for n in range(400):
+        words = rng.sample(VOCABULARY[:16], rng.choice([5, 8, 12]))
+        verdict = "block" if len({*words} & {*VOCABULARY[:4]}) in (0, 4) else "allow"
+        examples.append((f"http://{n}/{'/'.join(words)}", verdict))
+        tokens = sorted(f"path:{word}" for word in words)
+        for subset in (subset for size in (1, 2, 3, 4) for subset in combinations(tokens, size)):
+            verdicts.setdefault(frozenset(subset), []).append(verdict)
+    sure = {
+        (key, verdict): (own.count(verdict) / len(own), own.count(verdict) / len(examples))
+        for key, own in verdicts.items()
+        for verdict in set(own)
+        if own.count(verdict) >= 20 and own.count(verdict) / len(own) >= 0.8
+    }
+    expected = {
+        (key, verdict): own
+        for (key, verdict), own in sure.items()
+        if not any(k < key and v == verdict and c >= own[0] for (k, v), (c, _) in sure.items())
+    }
+    labelled = spark.createDataFrame(examples, "url string, verdict string")
+    mined = mine_rules(labelled, MiningSettings(min_confidence=0.8, max_rule_tokens=4)).collect()
+    assert {(frozenset(r.tokens), r.verdict): (r.confidence, r.support) for r in mined} == expected
+    assert any(len(key) == 4 for key, _ in expected)
+
+
 def test_the_sample_pages_are_judged_without_python(spark, data_root):
     judged = url_verdicts(spark, str(data_root / "sf0.01"))
     assert any(row.mined_rule for row in judged.collect())
