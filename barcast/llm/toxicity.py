@@ -107,19 +107,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that have `toxic` = 1 in `labels`, with all `docs` as unlabelled.
 
-    Labels of 0 serve only to estimate the `prior`; if there are none, give it. Copies of a text
-    count once, and rows without a `doc_id` aren't sampled. Null labels are ignored, and of
-    conflicting ones toxic wins. Without any toxic example the model calls nothing toxic.
+    Labels of 0 serve only to estimate the `prior`, from all labelled documents; if there are none,
+    give it. Copies of a text are sampled once, and rows without a `doc_id` never. Null labels are
+    ignored, and of conflicting ones toxic wins. Without any toxic example nothing is called toxic.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("prior must be a share between 0 and 1")
     sample = materialize(_sample(docs, labels, settings))
-    toxic, unlabelled, judged = F.col("toxic"), F.col("unlabelled"), F.col("judged")
-    counts = map(F.count_if, [toxic, unlabelled, judged, judged & toxic])
-    n_toxic, n_unlabelled, n_judged, n_judged_toxic = sample.agg(*counts).first()
+    n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
     if not n_toxic:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    prior = prior or (n_judged_toxic + 1) / (n_judged + 2)
+    prior = prior or _toxic_share(docs, labels)
     slots = _screen(sample, n_toxic, n_unlabelled, settings.max_features)
     return ToxicityModel(slots, *minimise_risk(*_matrix(sample, slots), prior, settings))
 
@@ -169,15 +167,24 @@ def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return owners, (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("verdict"))
+
+
+def _toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of toxic ones among all labelled documents, smoothed to stay off 0 and 1."""
+    judged = _verdicts(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    n_toxic, n_judged = judged.agg(F.count_if("verdict"), F.count("verdict")).first()
+    return (n_toxic + 1) / (n_judged + 2)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """Texts that are confirmed `toxic`, drawn as `unlabelled`, or both.
 
-    Those drawn as unlabelled are `judged` if they do have a label. Of texts with the same smallest
-    shingle hash one is kept, or the words of a much-copied example would look like evidence.
+    Of texts with the same smallest shingle hash one is kept, or the words of a much-copied example
+    would look like evidence.
     """
-    confirmed = F.bool_or(F.col("toxic").cast("int") == 1)
-    verdicts = labels.groupBy("doc_id").agg(confirmed.alias("verdict"))
-    ids = docs.select("doc_id").dropna().distinct().join(verdicts, "doc_id", "left")
+    ids = docs.select("doc_id").dropna().distinct().join(_verdicts(labels), "doc_id", "left")
 
     def draw(source: DataFrame, size: int, unlabelled: bool) -> DataFrame:
         drawn = source.orderBy(F.xxhash64("doc_id", F.lit(unlabelled)), "doc_id").limit(size)
@@ -199,11 +206,7 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> D
         .join(F.broadcast(drawn), "doc_id")
         .withColumns({"shingle": smallest_shingle("text"), "toxic": toxic})
         .groupBy("shingle", "toxic")
-        .agg(
-            F.min("text").alias("text"),
-            F.bool_or("unlabelled").alias("unlabelled"),
-            F.bool_or(F.col("unlabelled") & F.col("verdict").isNotNull()).alias("judged"),
-        )
+        .agg(F.min("text").alias("text"), F.bool_or("unlabelled").alias("unlabelled"))
     )
 
 

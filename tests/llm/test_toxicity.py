@@ -56,6 +56,18 @@ def test_the_risk_on_clean_texts_stays_near_zero_where_memorising_is_possible():
     assert scores[~toxic].mean() - 0.2 * scores[toxic].mean() > -0.02
 
 
+def test_the_prior_comes_from_all_labels_however_few_are_sampled(spark):
+    rows = [(n, insulting(n) if n % 10 == 0 else prose(n, 80)) for n in range(900)]
+    docs = documents(spark, rows)
+    odd = [(0, 0), (1, 0), (500, None), (None, 1), (5000, 1)]
+    judged = labels(spark, [(n, int(n % 10 == 0)) for n in range(100)] + odd)
+    settings = ToxicitySettings(max_unlabelled=30)
+    estimated = fit_toxicity(docs, judged, settings=settings)
+    given = fit_toxicity(docs, judged, 11 / 102, settings)
+    assert len(given.weights) and estimated.weights == pytest.approx(given.weights)
+    assert estimated.bias == pytest.approx(given.bias)
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = toxicity_scores(spark, folder).toPandas()
