@@ -2,14 +2,17 @@
 
 Texts and templates are reduced to their letters and digits and winnowed (Schleimer, Wilkerson and
 Aiken, 2003). An inverted index of the templates' fingerprints tells which template may stand on
-which diagonal of a text; words are then aligned in a narrow band around it. Nothing shuffles.
+which diagonal of a text; words are then aligned in a narrow band around it. Key words point to
+notices too edited to keep a fingerprint, and the parts of an interrupted notice are chained.
+Nothing shuffles.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.alignment import smith_waterman
-from barcast.llm.arrays import bounds_of, ranges
+from barcast.llm.alignment import GAP, MATCH, MISMATCH, Alignment, smith_waterman
+from barcast.llm.arrays import bounds_of, ranges, sorted_distinct
 from barcast.llm.batches import map_texts, strings
 from barcast.llm.license_templates import TEMPLATES, Template
 from barcast.llm.words import RangeHashes, Words
@@ -28,7 +31,6 @@ GRAM, WINDOW = 10, 8
 # Every task gets the index, so the templates' total length is bounded.
 MAX_TEMPLATE_CHARACTERS = 5_000_000
 _BAND_SLACK = 8
-_MIN_FINGERPRINT_SHARE = 0.25
 _SIEVE_SLOTS = 1 << 18
 
 
@@ -70,14 +72,17 @@ class TemplateIndex:
         keys = Words([template.key_words for template in templates])
         self._licenses = [template.license for template in templates]
         self._words = [words.of_text(number) for number in range(len(templates))]
-        self._keys = [set(keys.of_text(number)) for number in range(len(templates))]
+        self._keys = [set(keys.of_text(number).tolist()) for number in range(len(templates))]
+        self._vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
+        self._users = words.owners[np.argsort(numbers)]
+        self._user_bounds = bounds_of(np.bincount(numbers))
+        self._lengths = words.counts
 
         prints, places = winnow(words)
         order = np.argsort(prints)
         self._prints = prints[order]
         self._templates, self._places = _locate(words, places[order])
-        self._print_counts = np.bincount(self._templates, minlength=len(templates))
-        if not self._print_counts.all():
+        if not np.bincount(self._templates, minlength=len(templates)).all():
             raise ValueError(f"a template needs {GRAM + WINDOW - 1} letters and digits or more")
         self._sieve = np.zeros(_SIEVE_SLOTS, bool)
         self._sieve[prints & (_SIEVE_SLOTS - 1)] = True
@@ -85,36 +90,46 @@ class TemplateIndex:
     def scan(self, texts: list[str], min_coverage: float) -> list[list[Match]]:
         """Each text's matches in order of place; of overlapping ones the best stays."""
         words, found = Words(texts), defaultdict(list)
-        for row, template, band in self._candidates(words):
-            wording = self._words[template]
-            aligned = smith_waterman(wording, words.of_text(row), band)
-            coverage = len(aligned.in_query) / len(wording)
-            if coverage >= min_coverage and self._keys[template] <= set(wording[aligned.in_query]):
-                span = words.span(row, aligned.in_text[0], aligned.in_text[-1] + 1)
-                found[row].append(Match(self._licenses[template], *span, coverage, aligned.score))
+        diagonals = self._fingerprint_diagonals(words)
+        for row, template in self._candidates(words, min_coverage):
+            wording, keys = self._words[template], self._keys[template]
+            for aligned in _alignments(wording, keys, words.of_text(row), diagonals[row, template]):
+                coverage = len(aligned.in_query) / len(wording)
+                if coverage >= min_coverage and keys <= set(wording[aligned.in_query].tolist()):
+                    span = words.span(row, aligned.in_text[0], aligned.in_text[-1] + 1)
+                    match = Match(self._licenses[template], *span, coverage, aligned.score)
+                    found[row].append((match, aligned.in_text))
         return [_without_overlaps(found[row]) for row in range(len(texts))]
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, tuple[int, int]]]:
-        """Text, template and band wherever enough fingerprints lie on neighbouring diagonals."""
+    def _candidates(self, words: Words, min_coverage: float) -> Iterator[tuple[int, int]]:
+        """Each text with the templates of which it holds enough words, and all key words."""
+        numbers = np.searchsorted(self._vocabulary, words.hashes)
+        known = np.flatnonzero(numbers < len(self._vocabulary))
+        known = known[self._vocabulary[numbers[known]] == words.hashes[known]]
+        rows, numbers = divmod(sorted_distinct(words.owners[known] << 32 | numbers[known]), 1 << 32)
+        first = self._user_bounds[numbers]
+        counts = self._user_bounds[numbers + 1] - first
+        uses = np.repeat(rows, counts) << 32 | self._users[ranges(first, counts)]
+        pairs, held = np.unique(uses, return_counts=True)
+        enough = pairs[held / self._lengths[pairs % (1 << 32)] >= min_coverage]
+        for row, own in groupby(enough.tolist(), lambda pair: pair >> 32):
+            present = set(words.of_text(row).tolist())
+            templates = (pair % (1 << 32) for pair in own)
+            yield from ((row, number) for number in templates if self._keys[number] <= present)
+
+    def _fingerprint_diagonals(self, words: Words) -> dict[tuple[int, int], list[int]]:
+        """For each text and template, the diagonals of the fingerprints that they share."""
         prints, places = winnow(words)
         likely = np.flatnonzero(self._sieve[prints & (_SIEVE_SLOTS - 1)])
         first = np.searchsorted(self._prints, prints[likely])
         counts = np.searchsorted(self._prints, prints[likely], "right") - first
         postings = ranges(first, counts)
         rows, at_word = _locate(words, np.repeat(places[likely], counts))
-        hits = np.stack([at_word - self._places[postings], self._templates[postings], rows])
-        diagonals, templates, rows = hits[:, np.lexsort(hits)]
-        apart = (np.diff(rows) != 0) | (np.diff(templates) != 0)
-        apart |= np.diff(diagonals) > _BAND_SLACK
-        for start, end in pairwise([0, *np.flatnonzero(apart) + 1, len(rows)] if len(rows) else []):
-            template = templates[start]
-            if end - start >= _MIN_FINGERPRINT_SHARE * self._print_counts[template]:
-                # Notices repeated back to back run together; each length gets its own band.
-                length, last = len(self._words[template]), int(diagonals[end - 1])
-                slack = min(_BAND_SLACK, length // 2 + 1)
-                for low in range(diagonals[start], last + 1, length):
-                    band = (low - slack, min(low + length - 1, last) + slack)
-                    yield int(rows[start]), template, band
+        hits = np.stack([rows, self._templates[postings], at_word - self._places[postings]], axis=1)
+        diagonals = defaultdict(list)
+        for row, template, diagonal in hits.tolist():
+            diagonals[row, template].append(diagonal)
+        return diagonals
 
 
 def scan_licenses(
@@ -123,9 +138,10 @@ def scan_licenses(
     """For each row: `doc_id`, the `license` and `coverage` of its best match, and all `matches`.
 
     A match has `license`, `start` and `end` in code points, `coverage` (the share of the
-    template's words that were found in order) and the alignment's `score`. The best match has the
-    highest score, then coverage, then comes first. Rows without any, such as those with null or
-    empty text, get nulls and an empty list. Repeated rows and null ids are scanned like any other.
+    template's words that were found in order) and the alignment's `score`, which long interruptions
+    can make negative. The best match has the highest score, then coverage, then comes first. Rows
+    without any, such as those with null or empty text, get nulls and an empty list. Repeated rows
+    and null ids are scanned like any other.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -148,6 +164,66 @@ def scan_licenses(
     return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), scan, ddl)
 
 
+def _alignments(
+    wording: np.ndarray, keys: set[int], text: np.ndarray, diagonals: list[int]
+) -> Iterator[Alignment]:
+    """Those around the fingerprints' `diagonals`, their chains, and those around a key word."""
+    parts = [smith_waterman(wording, text, band) for band in _bands(diagonals, len(wording))]
+    yield from parts
+    yield from _chains([part for part in parts if part.score])
+    if keys:
+        key = min(map(np.uint64, sorted(keys)), key=lambda key: np.count_nonzero(text == key))
+        whole = set().union(*(part.in_text for part in parts if len(part.in_text) == len(wording)))
+        places = [place for place in np.flatnonzero(text == key).tolist() if place not in whole]
+        keyed = [place - own for own in np.flatnonzero(wording == key).tolist() for place in places]
+        yield from (smith_waterman(wording, text, band) for band in _bands(keyed, len(wording)))
+
+
+def _bands(diagonals: list[int], length: int) -> Iterator[tuple[int, int]]:
+    """Bands that cover each cluster of neighbouring diagonals, for a template of `length` words."""
+    ordered, slack = sorted(diagonals), min(_BAND_SLACK, length // 2 + 1)
+    cuts = np.flatnonzero(np.diff(ordered) > _BAND_SLACK) + 1
+    for start, end in pairwise([0, *cuts, len(ordered)] if ordered else []):
+        # Notices repeated back to back run together; each length gets its own band.
+        for low in range(ordered[start], ordered[end - 1] + 1, length):
+            yield low - slack, min(low + length - 1, ordered[end - 1]) + slack
+
+
+def _chains(parts: list[Alignment]) -> Iterator[Alignment]:
+    """The unions of parts that follow each other in both text and template, at any distance."""
+    by_last_word = {}
+    for part in sorted(parts, key=lambda part: part.in_text[0]):
+        chains = [
+            _joined(chain, part)
+            for last, chain in by_last_word.items()
+            if last < part.in_query[-1]
+            and chain.in_query[0] < part.in_query[0]
+            and chain.in_text[-1] < part.in_text[-1]
+        ]
+        yield from chains
+        by_last_word[part.in_query[-1]] = max([part, *chains], key=_completeness)
+
+
+def _joined(head: Alignment, tail: Alignment) -> Alignment:
+    """One after the other, with what lies between charged; where they overlap, one gives way."""
+
+    def join(end: int, start: int) -> Alignment:
+        in_query = head.in_query[:end] + tail.in_query[start:]
+        in_text = head.in_text[:end] + tail.in_text[start:]
+        fewer, more = np.sort(np.diff([in_query, in_text]) - 1, axis=0).sum(axis=1).tolist()
+        score = MATCH * len(in_query) + MISMATCH * fewer + GAP * (more - fewer)
+        return Alignment(score, in_query, in_text)
+
+    sides = (head.in_query, tail.in_query), (head.in_text, tail.in_text)
+    end = min(bisect_left(earlier, later[0]) for earlier, later in sides)
+    start = max(bisect_right(later, earlier[-1]) for earlier, later in sides)
+    return max(join(end, 0), join(len(head.in_query), start), key=_completeness)
+
+
+def _completeness(aligned: Alignment) -> tuple[int, int]:
+    return len(aligned.in_query), aligned.score
+
+
 def _locate(words: Words, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text that holds each of the letters, and the number of its word there."""
     holders = np.searchsorted(bounds_of(words.lengths), letters, "right") - 1
@@ -158,10 +234,25 @@ def _rank(match: Match) -> tuple:
     return -match.score, -match.coverage, match.start, match.license
 
 
-def _without_overlaps(matches: list[Match]) -> list[Match]:
-    taken, kept = bytearray(max((match.end for match in matches), default=0)), []
-    for match in sorted(matches, key=_rank):
-        if 1 not in taken[match.start : match.end]:
-            taken[match.start : match.end] = b"\1" * (match.end - match.start)
-            kept.append(match)
-    return sorted(kept, key=lambda match: match.start)
+def _without_overlaps(found: list[tuple[Match, list[int]]]) -> list[Match]:
+    """The best of the matches, given with their words; a chain replaces the one that it completes.
+
+    An interruption belongs to no match, so another notice may stand in it.
+    """
+    holders, kept = {}, []
+    for match, places in sorted(found, key=lambda own: _rank(own[0])):
+        steps = [range(*step) for step in pairwise(places) if step[1] - step[0] <= _BAND_SLACK]
+        covered = set(places).union(*steps)
+        rivals = {holders[place] for place in covered if place in holders}
+        if not rivals:
+            holders.update(dict.fromkeys(covered, len(kept)))
+            kept.append((match, places))
+        elif len(rivals) == 1:
+            [number] = rivals
+            rival, own = kept[number]
+            around = match.start <= rival.start and rival.end <= match.end
+            agrees = match.license == rival.license or set(own) <= set(places)
+            if around and agrees and len(places) > len(own) and match.coverage >= rival.coverage:
+                holders.update(dict.fromkeys(covered, number))
+                kept[number] = match._replace(score=rival.score), places
+    return sorted((match for match, _ in kept), key=lambda match: match.start)

@@ -42,6 +42,39 @@ def test_coverage_counts_the_words_that_an_edited_copy_retains():
     assert (match.license, match.coverage) == ("MIT", (len(words) - 15) / len(words))
 
 
+@pytest.mark.parametrize("added", [12, 40, 500])
+@pytest.mark.parametrize("cuts", [[42], [56, 28]])
+def test_an_interrupted_notice_is_found_whole(cuts, added):
+    # The interruptions are made up for the test.
+    words = GRANT.replace("/", " ").split()
+    for cut in cuts:
+        words.insert(cut, prose(cut, added))
+    notice = " ".join(words).rstrip(".")
+    text = f"{prose(1, 50)} {notice} {prose(2, 50)} {notice}"
+    found = [(match.license, match.coverage, text[match.start : match.end]) for match in scan(text)]
+    assert found == [("MIT", 1.0, notice)] * 2
+
+
+def test_chains_hide_no_other_notice():
+    # The interruptions are made up for the test.
+    words, aside = GRANT.split(), prose(1, 30)
+    matches = scan(" ".join([*words[:42], aside, "All rights reserved.", aside, *words[42:]]))
+    assert [match.license for match in matches] == ["MIT", "All-Rights-Reserved"]
+    matches = scan(f"Released under the MIT License. {aside} GNU General Public License, version 3")
+    assert [match.license for match in matches] == ["MIT", "GPL-3.0"]
+
+
+@pytest.mark.parametrize("phase", range(3))
+@pytest.mark.parametrize("wording", [GRANT, prose(3, 30)], ids=["grant", "short words"])
+def test_a_notice_with_every_third_word_changed_is_found(wording, phase):
+    # The changes are made up for the test.
+    words = wording.replace("/", " ").split()
+    index = TemplateIndex([Template("X", wording, words[phase + 1])])
+    changed = ["zzz" if place % 3 == phase else word for place, word in enumerate(words)]
+    [[match]] = index.scan([" ".join(changed)], 0.6)
+    assert match.coverage == (len(words) - changed.count("zzz")) / len(words)
+
+
 def test_a_similar_sentence_that_names_no_known_licence_is_no_match():
     assert scan("Released under the artistic license. All wrongs reserved.") == []
 
