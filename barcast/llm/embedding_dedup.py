@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import list_column
 from barcast.llm.components import connected_components, smallest_reachable
 from barcast.llm.joins import broadcast_if_few, by_tile, with_tiles
-from barcast.llm.multi_index import MultiIndex, fit_multi_index
+from barcast.llm.multi_index import SAMPLE_PARTS, MultiIndex, fit_multi_index
 from barcast.session import materialize
 
 _SAMPLE_ROWS_PER_CODEWORD = 8
@@ -32,7 +32,9 @@ _BROADCAST_COMPONENTS = 2_000_000
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """The index is fitted on at most `sample_size` vectors, drawn by hash; all rows are indexed.
+    """The index is trained on at most `sample_size` vectors, drawn by hash; all rows are indexed.
+
+    As many others set the width of its search, and as many again measure its recall.
 
     The grid grows to keep about `cell_size` vectors in a cell, up to one codeword per eight sample
     rows: a million cells by default. Raise `sample_size` for more. No task compares more than
@@ -57,7 +59,7 @@ def similar_vectors(
 ) -> DataFrame:
     """One row per `vec_id`: `n_links`, `component_id` (the smallest id it reaches) and `kept`.
 
-    `sample_recall` is the index's recall against brute force on its sample, if that has links.
+    `sample_recall` is the recall against brute force on a held-out sample, if that has links.
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing,
     nor do vectors of different lengths. Rows that share a `vec_id` are one vector, the greatest.
     Rows without a `vec_id` are left out.
@@ -118,7 +120,8 @@ def _fit(originals: DataFrame, settings: EmbeddingSettings) -> tuple[MultiIndex,
     """The index, and the length to which all vectors are filled up for it."""
     longest = F.greatest(F.max(F.size("vector")), F.lit(2))
     count, width = originals.agg(F.count("*"), longest).first()
-    drawn = originals.select("id").orderBy(F.xxhash64("id")).limit(settings.sample_size)
+    size = SAMPLE_PARTS * settings.sample_size
+    drawn = originals.select("id").orderBy(F.xxhash64("id")).limit(size)
     table = originals.join(F.broadcast(drawn), "id").toArrow().sort_by("id")
     sample = _unit_rows(table["vector"].combine_chunks(), width) if count else np.eye(1, width)
     wanted = math.ceil(math.sqrt(count / settings.cell_size))

@@ -12,6 +12,7 @@ import numpy as np
 
 from barcast.llm.arrays import bounds_of
 
+SAMPLE_PARTS = 3
 _KMEANS_STEPS = 10
 _CALIBRATION_PAIRS = 4096
 _BLOCK = 256
@@ -21,7 +22,7 @@ _BLOCK = 256
 class MultiIndex:
     """A search visits the cells whose squared distance is within `margin` of the nearest one's.
 
-    `recall` is the share of true links that it found in the sample, if that held any.
+    `recall` is the share of true links that it found among held-out vectors, if those had any.
     """
 
     first: np.ndarray
@@ -79,36 +80,49 @@ def fit_multi_index(
 ) -> MultiIndex:
     """Train both codebooks, then widen the search until it reaches the target recall.
 
-    The target must hold for the sample's own links, found by brute force, and for the hardest case:
-    neighbours placed at exactly the threshold, in the direction of other sample vectors.
+    A third of the sample trains the codebooks, which fit those vectors better than any others. So
+    the margin is set on the second third, and the recall is measured on the last.
+
+    The target must hold for that second third's links, found by brute force, and for the hardest
+    case: neighbours placed at exactly the threshold, in the direction of other sample vectors.
     """
     random = np.random.default_rng(0)
-    partners = _weakest_earlier_links(sample, threshold)
+    training, calibration, held_out = np.array_split(random.permutation(sample), SAMPLE_PARTS)
+    if not len(calibration):
+        calibration = training
     # A crowd of copies would draw many codewords to one spot, so only its first vector trains.
-    spread = sample[partners < 0]
-    halves = np.hsplit(spread, [sample.shape[1] // 2])
+    training = training[_weakest_earlier_links(training, threshold) < 0]
+    halves = np.hsplit(training, [sample.shape[1] // 2])
     index = MultiIndex(*(_codebook(half, codewords, random) for half in halves))
 
     def needed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         blocks = [slice(start, start + _BLOCK) for start in range(0, len(left), _BLOCK)]
         return np.concatenate([index.margins_needed(left[part], right[part]) for part in blocks])
 
+    def needed_by_links(vectors: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        return needed(vectors[partners >= 0], vectors[partners[partners >= 0]])
+
+    partners = _weakest_earlier_links(calibration, threshold)
+    spread = calibration[partners < 0]
     origins, towards = spread[random.integers(len(spread), size=(2, _CALIBRATION_PAIRS))]
     aside = towards + random.normal(scale=1e-3, size=towards.shape)
     aside -= (aside * origins).sum(axis=1, keepdims=True) * origins
     aside /= np.linalg.norm(aside, axis=1, keepdims=True)
     hardest = needed(origins, threshold * origins + math.sqrt(1 - threshold**2) * aside)
     margin = float(np.quantile(hardest, target_recall, method="higher"))
+    if (partners >= 0).any():
+        real = needed_by_links(calibration, partners)
+        margin = max(margin, float(np.quantile(real, target_recall, method="higher")))
+    partners = _weakest_earlier_links(held_out, threshold)
     if (partners < 0).all():
         return replace(index, margin=margin)
-    real = needed(sample[partners >= 0], sample[partners[partners >= 0]])
-    margin = max(margin, float(np.quantile(real, target_recall, method="higher")))
-    return replace(index, margin=margin, recall=float((real <= margin).mean()))
+    recall = float((needed_by_links(held_out, partners) <= margin).mean())
+    return replace(index, margin=margin, recall=recall)
 
 
 def _weakest_earlier_links(sample: np.ndarray, threshold: float) -> np.ndarray:
     """For each vector, the least similar earlier one that it links with, or -1."""
-    partners = []
+    partners = [np.zeros(0, np.intp)]
     for start in range(0, len(sample), _BLOCK):
         cosines = np.tril(sample[start : start + _BLOCK] @ sample[: start + _BLOCK].T, start - 1)
         cosines[cosines < threshold] = np.inf

@@ -3,7 +3,7 @@ from dataclasses import replace
 import numpy as np
 
 from barcast.llm.embedding_dedup import EmbeddingSettings, similar_vectors
-from barcast.llm.multi_index import MultiIndex
+from barcast.llm.multi_index import MultiIndex, fit_multi_index
 from tests.llm.support import brute_components, with_clashing_columns
 
 
@@ -50,6 +50,24 @@ def test_recall_holds_for_links_just_above_the_threshold(spark):
     assert (counts <= expected).all() and counts.sum() >= 0.95 * expected.sum()
 
 
+def test_a_fine_grid_reaches_the_target_recall_on_unseen_vectors():
+    random = np.random.default_rng(3)
+    index = fit_multi_index(unit(random.normal(size=(3072, 64))), 384, 0.95, 0.98)
+    unseen = unit(random.normal(size=(10_000, 64)))
+    needed = index.margins_needed(unseen, neighbours(unseen, np.full(10_000, 0.95), random))
+    assert (needed <= index.margin).mean() >= 0.97
+
+
+def test_the_reported_recall_can_show_a_missed_target():
+    recalls = []
+    for seed in range(20):
+        random = np.random.default_rng(seed)
+        origins = unit(random.normal(size=(600, 64)))
+        sample = np.vstack([origins, neighbours(origins, np.full(600, 0.9501), random)])
+        recalls.append(fit_multi_index(sample, 8, 0.95, 0.8).recall)
+    assert min(recalls) < 0.8 < max(recalls)
+
+
 def test_a_crowd_is_counted_exactly_through_its_core_and_tiles(spark):
     random = np.random.default_rng(2)
     others = unit(random.normal(size=(100, 32)))
