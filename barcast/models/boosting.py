@@ -7,6 +7,8 @@ Approximation"), placed midway between two values.
 
 Splits are chosen on integer sums. A model is therefore the same to the last bit whichever
 models share its batch, which makes forecasts independent of partitioning and task retries.
+
+This is the model's definition, on arrays. Tasks run `FitWindow.java`, which takes the same splits.
 """
 
 from __future__ import annotations
