@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from barcast.operators.averages import advance
-from barcast.operators.bars import latest_bars
+from barcast.operators.bars import latest_histories
 from barcast.schemas import KEY
 from barcast.settings import DEFAULTS, Settings
 from barcast.sources.table import Table
@@ -45,27 +50,47 @@ def advance_indicators(
     memory: DataFrame, raw_bars: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The `memory` of every symbol after further bars, of which one per date reaches Python."""
+    schema = to_arrow_schema(StructType.fromDDL(INDICATOR_SCHEMA))
 
-    def resume(before: pd.DataFrame, bars: pd.DataFrame) -> pd.DataFrame:
+    def resume(last: dict | None, high: np.ndarray, low: np.ndarray, close: np.ndarray) -> dict:
         seen, last_close, averages = 0, np.nan, {}
-        for last in before.to_dict("records"):
+        if last:
+            last = {name: np.nan if value is None else value for name, value in last.items()}
             seen, last_close = last["bars"], last["close"]
             averages = {name: (last[name], gap) for name, gap in zip(_REMEMBERED, last["gaps"])}
-            bars = bars[bars["trade_date"] > last["trade_date"]]
-        if bars.empty:
-            return before
 
-        bars = bars.sort_values("trade_date")
-        high, low, close = (bars[name].to_numpy(float) for name in _PRICES)
         previous = np.append(last_close, close[:-1])
         true_range = np.fmax.reduce([high - low, abs(high - previous), abs(low - previous)])
         found = advance({"close": close, "true_range": true_range}, averages, settings)
-        newest = {name: found[name][-1] for name in _SHOWN}
+        newest = {"close": close[-1], **{name: found[name][-1] for name in _SHOWN}}
+        known = {name: value for name, value in newest.items() if not np.isnan(value)}
         gaps = [averages[name][1] for name in _REMEMBERED]
-        return bars.tail(1)[[*KEY, "close"]].assign(bars=seen + len(bars), gaps=[gaps], **newest)
-
-    arrivals = latest_bars(raw_bars).select(*KEY, *_PRICES).groupBy("symbol")
-    return memory.groupBy("symbol").cogroup(arrivals).applyInPandas(resume, INDICATOR_SCHEMA)
+        return {"bars": seen + len(close), "gaps": gaps, **known}
+
+    def resume_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bars, ends = batch["new"].flatten(), np.cumsum(batch["new"].value_lengths().to_numpy())
+            prices = np.array([bars.field(name).to_numpy(zero_copy_only=False) for name in _PRICES])
+            rows = zip(batch.select([*KEY, "last"]).to_pylist(), np.hsplit(prices, ends[:-1]))
+            resumed = [{**row, **resume(row["last"], *own)} for row, own in rows]
+            yield pa.RecordBatch.from_pylist(resumed, schema)
+
+    before = memory.select(F.col("symbol").alias("known"), F.struct("*").alias("last"))
+    in_order = F.sort_array(F.collect_list(F.struct("trade_date", *_PRICES)))
+    arrivals = latest_histories(raw_bars).groupBy("symbol").agg(in_order.alias("new"))
+
+    def is_unseen(bar: Column) -> Column:
+        return F.isnull("last.trade_date") | (bar["trade_date"] > F.col("last.trade_date"))
+
+    advanced = (
+        arrivals.join(before, F.col("symbol").eqNullSafe(F.col("known")), "left")
+        .select("symbol", "last", F.filter("new", is_unseen).alias("new"))
+        .where(F.size("new") > 0)
+        .withColumn("trade_date", F.try_element_at("new", F.lit(-1))["trade_date"])
+        .mapInArrow(resume_all, INDICATOR_SCHEMA)
+    )
+    newest = F.max_by(F.struct(*memory.columns), "bars").alias("newest")
+    return memory.unionByName(advanced).groupBy("symbol").agg(newest).select("newest.*")
 
 
 def current_indicators(memory: DataFrame) -> DataFrame:
