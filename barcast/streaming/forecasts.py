@@ -86,10 +86,11 @@ def _rank_arrivals(
 def _signals(ranked: DataFrame, market: DataFrame, settings: Settings) -> DataFrame:
     """Look the forecasts up. Rows from before the batch are needed only where labels stand in."""
     first, last = ranked.agg(F.min("trade_date"), F.max("trade_date")).first()
-    without_history = ranked.where(F.col("history_pct").isNull())
+    # Saved, the list has a known size, and Spark can broadcast it instead of shuffling the market.
+    without_history = materialize(ranked.where(F.isnull("history_pct")).select("symbol").distinct())
     earlier = market.where(F.col("trade_date") < first).join(without_history, "symbol", "left_semi")
     rows = market.where(F.col("trade_date").between(first, last)).unionByName(earlier)
-    return attached_signals(attach(rows, ranked).repartition("symbol"), settings)
+    return attached_signals(attach(rows.repartition("symbol"), ranked), settings)
 
 
 def _remember(before: DataFrame, ranked: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ def _decide_stored_forecasts(
 ) -> Table:
     inputs, settings = state.inputs, state.settings
     memory = Table(state.spark, f"{folder}/memory", forecasts.MEMORY_SCHEMA)
-    market = materialize(forecasts.market_rows(state.bars.read(), settings))
+    market = materialize(forecasts.market_rows(state.histories(), settings))
     rules = inputs.rules(settings)
     replay(
         inputs.table("forecast_log"),
