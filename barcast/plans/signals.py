@@ -202,8 +202,9 @@ def latest_decisions(state: RunState) -> DataFrame:
 
 def _stored_signals(state: RunState, market: Sequence[str], newest_only: bool = False) -> DataFrame:
     rules = state.inputs.rules(state.settings)
+    bars = state.bars.read() if market == signals.TREND else state.histories()
     return signals.stored_forecast_signals(
-        state.forecasts.read(), state.bars.read(), rules, state.settings, market, newest_only
+        state.forecasts.read(), bars, rules, state.settings, market, newest_only
     )
 
 
