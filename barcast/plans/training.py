@@ -35,7 +35,7 @@ def latest_feature_rows(
     """The row each symbol is forecast on, and how many incomplete bars are newer."""
     state = open_state(spark, data_dir, state_dir, settings)
     newer = F.count("*").over(whole_history()) - F.row_number().over(by_date())
-    rows = describe_bars(state.bars.read().withColumn("newer_bars", newer), settings)
+    rows = describe_bars(state.histories().withColumn("newer_bars", newer), settings)
     columns = ["newer_bars", "close", *FEATURES]
     return select_bars(rows, *columns, where=is_newest_row(), settings=settings)
 
