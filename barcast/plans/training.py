@@ -18,7 +18,8 @@ def complete_features(
 ) -> DataFrame:
     """The bars that have all 17 features, numbered within their symbol."""
     state = open_state(spark, data_dir, state_dir, settings)
-    return select_complete(state.described_bars(), "row_no", "close", *FEATURES, settings=settings)
+    rows = state.described_histories()
+    return select_complete(rows, "row_no", "close", *FEATURES, settings=settings)
 
 
 def forward_return(
@@ -45,7 +46,7 @@ def training_set(
 ) -> DataFrame:
     """Save the table of all features with their labels."""
     state = open_state(spark, data_dir, state_dir, settings)
-    labelled = training.labelled_rows(state.described_bars(), settings)
+    labelled = training.labelled_rows(state.described_histories(), settings)
     return state.save("training_set", labelled)
 
 
@@ -78,7 +79,7 @@ def median_impute(
 ) -> DataFrame:
     """Fill the missing features of recent bars with the medians of the training window."""
     state = open_state(spark, data_dir, state_dir, settings)
-    return preparation.impute_recent_bars(state.described_bars(), settings)
+    return preparation.impute_recent_bars(state.described_histories(), settings)
 
 
 def scale_features(
@@ -86,7 +87,8 @@ def scale_features(
 ) -> DataFrame:
     """Scale each symbol's training features to unit deviation, without centring."""
     state = open_state(spark, data_dir, state_dir, settings)
-    return preparation.scale_per_symbol(training.current_windows(state.described_bars(), settings))
+    windows = training.current_windows(state.described_histories(), settings)
+    return preparation.scale_per_symbol(windows)
 
 
 def feature_drift(
@@ -94,7 +96,7 @@ def feature_drift(
 ) -> DataFrame:
     """Show which features have left the range trained on, beyond which trees see no change."""
     state = open_state(spark, data_dir, state_dir, settings)
-    return monitoring.drift(state.described_bars(), settings)
+    return monitoring.drift(state.described_histories(), settings)
 
 
 def approx_feature_medians(
@@ -102,5 +104,5 @@ def approx_feature_medians(
 ) -> DataFrame:
     """The values that a pooled model would impute and scale with, over all labelled rows."""
     state = open_state(spark, data_dir, state_dir, settings)
-    labelled = training.labelled_rows(state.described_bars(), settings)
+    labelled = training.labelled_rows(state.described_histories(), settings)
     return preparation.pooled_feature_statistics(labelled)
