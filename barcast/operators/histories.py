@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barcast.operators.bars import after_last_dates, last_dates, marked_union
 from barcast.operators.vendors import chosen_feeds, downloaded_histories, primary_bars
 from barcast.schemas import BAR_VALUES, KEY
+from barcast.session import materialize
 from barcast.settings import DEFAULTS, Settings
 
 LOCAL = "local"
@@ -41,7 +42,8 @@ def with_cached_histories(uncached: DataFrame, cache: DataFrame, origins: DataFr
 
     A history that an earlier load downloaded keeps the `source` that `origins` has for it.
     """
-    others = cache.join(uncached.select("symbol").distinct(), "symbol", "anti")
+    # Saved, the list has a known size, and Spark can broadcast it instead of shuffling the cache.
+    others = cache.join(materialize(uncached.select("symbol").distinct()), "symbol", "anti")
     cached = others.join(origins, "symbol", "left").fillna(CACHE, "source")
     return uncached.unionByName(cached.withColumn("topped_up", F.lit(False)))
 

@@ -118,7 +118,7 @@ class Table:
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Write only the rows that are new or differ, and return them with their `outcome`."""
-        stored = self._stored_like(rows)
+        stored = self._stored_like(rows, first_dates(rows, "first_date"))
         values = F.struct(*[name for name in stored.columns if name not in KEY])
         outcome = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("outcome")
         compared = rows.join(stored.select(*KEY, values.alias("old")), KEY, "left")
@@ -172,13 +172,17 @@ class Table:
         parts = marked.where(~in_doubt), marked.where(in_doubt).join(amendments, KEY, "left_anti")
         return reduce(DataFrame.union, [part.select(rows.columns) for part in (*parts, latest)])
 
-    def _stored_like(self, rows: DataFrame) -> DataFrame:
+    def _stored_like(self, rows: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
         """The stored rows that share a key with `rows`, which should be cheap to read again.
 
-        The scan skips older dates, and as long as `rows` are few the rest isn't shuffled.
+        The scan skips older dates. As long as `rows` are few, or else the `symbols` that they
+        have, the rest isn't shuffled.
         """
         is_recent = F.col("trade_date") >= rows.select(F.min("trade_date")).scalar()
-        return self.start().read().where(is_recent).join(rows.select(*KEY), KEY, "left_semi")
+        stored = self.start().read().where(is_recent)
+        if symbols is not None:
+            stored = stored.join(symbols, "symbol", "left_semi")
+        return stored.join(rows.select(*KEY), KEY, "left_semi")
 
     def _live(self) -> list[re.Match]:
         live, names = [], folders.list_names(self.spark, self.path)
