@@ -128,3 +128,11 @@ def test_a_filter_on_the_result_does_not_shorten_the_averaged_history(spark):
     averaged = select_bars(frame(spark, BAR_SCHEMA, random_bars("A", 40, seed=1)[::-1]), "ema12")
     assert tuples(averaged.where("trade_date = '2024-06-14'")) == tuples(averaged)[-1:]
     assert averaged.agg(F.max_by("ema12", "trade_date")).first()[0] == tuples(averaged)[-1][-1]
+
+
+def test_averages_follow_the_dates_across_an_incomplete_bar(spark):
+    saved = random_bars("A", 230, seed=1)
+    saved[215]["open"] = None
+    bars = frame(spark, BAR_SCHEMA, saved)
+    numbered = select_bars(describe_bars(bars), "row_no", "macd")
+    assert tuples(numbered, "symbol", "trade_date", "macd") == tuples(select_bars(bars, "macd"))
