@@ -4,8 +4,9 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from barcast.models import boosting, per_symbol
+from barcast.models import per_symbol
 from barcast.plans import files, forecasts, runs, signals
 from barcast.settings import Settings
 from barcast.sources.state import RunState, open_state
@@ -134,13 +135,17 @@ def test_live_job_runs_once_per_new_bar_although_it_is_stopped(
 
 
 def test_live_job_fits_once_per_new_bar_over_several_batches(spark, tmp_path, monkeypatch):
-    fits, boost = spark.sparkContext.accumulator(0), boosting.boost
+    fits, fit_window = spark.sparkContext.accumulator(0), per_symbol.fit_window
 
-    def counting(x, y, sizes, *rest):
-        fits.add(len(sizes))
-        return boost(x, y, sizes, *rest)
+    @F.udf("array<double>")
+    def counted(labels):
+        fits.add(1)
+        return labels
 
-    monkeypatch.setattr(per_symbol, "boost", counting)
+    def counting(session, features, labels, *rest):
+        return fit_window(session, features, counted(labels), *rest)
+
+    monkeypatch.setattr(per_symbol, "fit_window", counting)
     bars = random_bars("A", 366, seed=1)
     sent = [delivery(bar, str(bar["trade_date"])) for bar in bars[-6:]]
     data = write_tables(tmp_path, daily_bars=bars[:-6], vendor_bars=sent, watchlist=bars[:1])
