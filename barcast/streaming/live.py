@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barcast.models.per_symbol import forecast
+from barcast.operators.bars import by_symbol, marked_union
 from barcast.operators.features import describe_bars
 from barcast.operators.positions import decide
 from barcast.operators.signals import MARKET, fresh_forecast_signals
@@ -43,14 +44,14 @@ def run_on_new_bars(deliveries: DataFrame, rules: DataFrame, state: RunState) ->
 
 def _decide_arrivals(arrivals: DataFrame, rules: DataFrame, state: RunState) -> DataFrame:
     """One decision per new bar. No forecast depends on another, so all are fitted at once."""
-    settings = state.settings
+    settings, held, new_bars = state.settings, state.bars.read(), arrivals.count()
     affected = rules.where("valid").join(arrivals, "symbol", "left_semi")
-    bars = (
-        arrivals.withColumn("is_new", F.lit(True))
-        .unionByName(state.bars.read().withColumn("is_new", F.lit(False)))
-        .join(affected, "symbol", "left_semi")
-    )
-    fresh = forecast(describe_bars(bars, settings), F.col("is_new"), MARKET, settings)
+    size = held.count() + new_bars
+    # Both sides are dealt out alike, or the join would set a number of tasks of its own.
+    symbols = by_symbol(affected.select("symbol"), size).distinct()
+    bars = by_symbol(marked_union(held, arrivals), size).join(symbols, "symbol")
+    rows = describe_bars(bars, settings)
+    fresh = forecast(rows, F.col("is_new"), MARKET, settings, expected_fits=new_bars)
     stored = state.forecasts.start().read().join(affected, "symbol", "left_semi")
     signals = fresh_forecast_signals(fresh, stored, affected, settings)
     return decide(signals, state.positions.read(), settings)
