@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import week_end
@@ -62,9 +62,13 @@ def latest_histories(raw_bars: DataFrame) -> DataFrame:
 
 def by_symbol(rows: DataFrame, bars: int) -> DataFrame:
     """Each symbol's rows in one task, on as many tasks as that number of `bars` calls for."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks_for_bars(rows.sparkSession, bars), "symbol")
+
+
+def tasks_for_bars(spark: SparkSession, bars: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(bars / (cores * BARS_PER_TASK))
-    return rows.repartition(max(2, min(cores * waves, bars // _MIN_TASK_BARS)), "symbol")
+    return max(2, min(cores * waves, bars // _MIN_TASK_BARS))
 
 
 def in_store_order(rows: DataFrame) -> DataFrame:

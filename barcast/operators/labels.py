@@ -39,6 +39,9 @@ def select_with_labels(
     needed = ["row_no", "fwd", "shown", "asks", "in_reach", *columns]
     is_used = F.col("shown") | F.col("in_reach")
     used = select_bars(flagged, *needed, where=is_used, settings=settings)
+    if not set(columns) <= set(rows.columns):
+        # Exponential averages were added, after which Spark no longer knows the rows' partitions.
+        used = used.repartition("symbol")
 
     blocks = _label_blocks(used, F.struct("trade_date", "row_no", "asks", *columns), settings.reach)
     size = F.least(row_no - settings.horizon, F.lit(settings.lookback))
@@ -83,8 +86,7 @@ def _label_blocks(rows: DataFrame, shown_fields: Column, block_rows: int) -> Dat
     label = F.when(F.col("in_reach"), F.struct("row_no", "fwd"))
     previous = F.coalesce(F.lag("labels").over(per_symbol().orderBy("block")), F.array())
     return (
-        rows.repartition("symbol")
-        .groupBy("symbol", F.floor(F.col("row_no") / block_rows).alias("block"))
+        rows.groupBy("symbol", F.floor(F.col("row_no") / block_rows).alias("block"))
         .agg(
             F.sort_array(F.collect_list(label))["fwd"].alias("labels"),
             F.max(label["row_no"]).alias("last_row"),

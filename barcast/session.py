@@ -55,6 +55,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, but joins and windows by `key` never shuffle the saved rows.
+
+    Rows that are partitioned by `key` into as many tasks as `buckets` make one file per bucket.
+    """
+    spark, name = rows.sparkSession, f"barcast_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=new_folder(spark, "table"))
+    saved = spark.table(name)
+    # The catalog is needed only to tell `saved` about the buckets. The files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return saved
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over whose cost is CPU time and not bytes.
 

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barcast.operators.bars import by_symbol, latest_bars, latest_histories
+from barcast.operators.bars import by_symbol, latest_bars, latest_histories, tasks_for_bars
 from barcast.operators.features import describe_bars
 from barcast.operators.forecasts import stored_forecasts
 from barcast.operators.ledger import ledger_rows
@@ -77,6 +77,12 @@ class RunState:
         stored = self.bars.read()
         return by_symbol(stored, stored.count())
 
+    def history_tasks(self) -> int:
+        """How many tasks the `histories` are dealt out to."""
+        from_input = self.bars.first_version and not self.bars.is_written()
+        source = self.inputs.table("daily_bars") if from_input else self.bars.read()
+        return tasks_for_bars(self.spark, source.count())
+
     def described_histories(self) -> DataFrame:
         return describe_bars(self.histories(), self.settings)
 

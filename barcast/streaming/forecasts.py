@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barcast.functions.windows import by_date
 from barcast.operators.features import describe_bars, select_complete
 from barcast.operators.forecasts import first_forecasts, stored_forecasts
 from barcast.operators.positions import after_decisions, decide
@@ -48,18 +49,21 @@ def decide_forecasts(
     memory: Table,
     publish: Callable[[DataFrame], object] | None = None,
     settings: Settings = DEFAULTS,
+    buckets: int | None = None,
 ) -> DataStreamWriter:
     """Decide on forecasts that arrive in date order, by the same operators as the batch jobs.
 
     `memory` holds one row per symbol: the last date seen, the forecasts to rank against and the
     position. It is saved after `publish` has had a batch's decisions. A stop in between hands
     `publish` the same decisions again, so it must be safe to repeat.
+
+    If `market` is saved in `buckets` by symbol, the forecasts go to it and no batch shuffles it.
     """
 
     def advance(batch: DataFrame, _: int) -> None:
         before = memory.read()
         ranked = materialize(_rank_arrivals(batch, before, rules, settings))
-        signals = _signals(ranked.drop("recent_preds"), market, settings)
+        signals = _signals(ranked.drop("recent_preds"), market, settings, buckets)
         decisions = decide(signals, before, settings)
         if publish:
             decisions = materialize(decisions)
@@ -72,7 +76,7 @@ def decide_forecasts(
 def _rank_arrivals(
     batch: DataFrame, memory: DataFrame, rules: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The batch's forecasts for unseen dates, ranked, with the `recent_preds` each one leaves."""
+    """The batch's forecasts for unseen dates, ranked. A symbol's last has its `recent_preds`."""
     unseen = F.col("last_seen").isNull() | (F.col("trade_date") > F.col("last_seen"))
     arrivals = (
         with_rules(stored_forecasts(batch), rules)
@@ -80,17 +84,26 @@ def _rank_arrivals(
         .where(unseen)
     )
     ranked = with_history_rank(arrivals, settings, carried=F.coalesce("recent_preds", F.array()))
-    return ranked.withColumn("recent_preds", history_after(settings)).drop("last_seen", "history")
+    is_last = F.lead("trade_date").over(by_date()).isNull()
+    left_behind = F.when(is_last, history_after(settings))
+    return ranked.withColumn("recent_preds", left_behind).drop("last_seen", "history")
 
 
-def _signals(ranked: DataFrame, market: DataFrame, settings: Settings) -> DataFrame:
+def _signals(
+    ranked: DataFrame, market: DataFrame, settings: Settings, buckets: int | None = None
+) -> DataFrame:
     """Look the forecasts up. Rows from before the batch are needed only where labels stand in."""
     first, last = ranked.agg(F.min("trade_date"), F.max("trade_date")).first()
-    # Saved, the list has a known size, and Spark can broadcast it instead of shuffling the market.
-    without_history = materialize(ranked.where(F.isnull("history_pct")).select("symbol").distinct())
-    earlier = market.where(F.col("trade_date") < first).join(without_history, "symbol", "left_semi")
-    rows = market.where(F.col("trade_date").between(first, last)).unionByName(earlier)
-    return attached_signals(attach(rows.repartition("symbol"), ranked), settings)
+    if buckets:
+        ranked = ranked.repartition(buckets, "symbol")
+    symbols = ranked.groupBy("symbol").agg(F.bool_or(F.isnull("history_pct")).alias("needs_labels"))
+    rows = (
+        market.where(F.col("trade_date") <= last)
+        .join(symbols, "symbol")
+        .where(F.col("needs_labels") | (F.col("trade_date") >= first))
+        .drop("needs_labels")
+    )
+    return attached_signals(attach(rows, ranked), settings)
 
 
 def _remember(before: DataFrame, ranked: DataFrame, decisions: DataFrame) -> DataFrame:

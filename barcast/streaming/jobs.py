@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from barcast.functions.dates import since_epoch
 from barcast.operators.ledger import ledger_rows
 from barcast.schemas import INPUT_SCHEMAS, KEY
-from barcast.session import materialize, run_together
+from barcast.session import materialize_by, run_together
 from barcast.settings import DEFAULTS, Settings
 from barcast.sources.inputs import EARLIER_RUNS
 from barcast.sources.state import RunState, open_state
@@ -138,12 +138,15 @@ def _decide_stored_forecasts(
 ) -> Table:
     inputs, settings = state.inputs, state.settings
     memory = Table(state.spark, f"{folder}/memory", forecasts.MEMORY_SCHEMA)
-    market = materialize(forecasts.market_rows(state.histories(), settings))
+    buckets = state.history_tasks()
+    market = materialize_by(forecasts.market_rows(state.histories(), settings), "symbol", buckets)
     rules = inputs.rules(settings)
     replay(
         inputs.table("forecast_log"),
         _by_date(),
         folder,
-        lambda stream: forecasts.decide_forecasts(stream, market, rules, memory, publish, settings),
+        lambda stream: forecasts.decide_forecasts(
+            stream, market, rules, memory, publish, settings, buckets
+        ),
     )
     return memory
