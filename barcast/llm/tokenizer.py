@@ -23,11 +23,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from barcast.llm.arrays import bounds_of, ranges
-from barcast.llm.batches import strings, text_slices
+from barcast.llm.batches import returning_memory, strings, text_slices
 from barcast.llm.words import character_table, code_points
 
-# A distinct pre-token is looked up or merged once for up to this much text.
-_BYTES_ENCODED_TOGETHER = 1 << 24
+# A distinct pre-token is looked up or merged once for up to this much text. A worker needs
+# several times as much memory for it.
+_BYTES_ENCODED_TOGETHER = 1 << 23
+_PIECES_AT_ONCE = 1 << 13
 
 _BLANK, _LETTER, _DIGIT, _OTHER = range(4)
 # The endings that the byte-level pre-tokenizer keeps together with an apostrophe.
@@ -123,19 +125,22 @@ class ShortcutEncoder:
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, Encoded]]:
         """All rows in small slices, each with the encoding of its column `text`."""
-        for window in text_slices(batches, _BYTES_ENCODED_TOGETHER):
-            slices = list(text_slices([window]))
-            yield from zip(slices, self.encode(strings(part["text"]) for part in slices))
-            # Workers outlive their tasks, and Arrow would keep its largest tables' memory.
-            pa.default_memory_pool().release_unused()
+        for slices in _windows(text_slices(batches)):
+            with returning_memory():
+                yield from zip(slices, self.encode(strings(part["text"]) for part in slices))
+                slices.clear()
 
     def encode(self, slices: Iterable[list[str]]) -> list[Encoded]:
         """One encoding for each list of texts; they share the work on equal pre-tokens."""
-        pre_tokens, bounds = zip(*map(self.pre_tokenize, slices))
-        coded = pa.concat_arrays(pre_tokens).dictionary_encode()
-        numbers = np.split(coded.indices.to_numpy(), np.cumsum([len(own) for own in pre_tokens]))
-        encodings = self._encode_distinct(coded.dictionary)
-        return [Encoded(*own, *encodings) for own in zip(numbers, bounds)]
+        distinct, numbers, bounds = zip(*map(self._numbered, slices))
+        coded = pa.concat_arrays(distinct).dictionary_encode()
+        places = np.split(coded.indices.to_numpy(), np.cumsum([len(own) for own in distinct]))
+        del distinct
+        ids, starts, sizes = self._encode_distinct(coded.dictionary)
+        return [
+            Encoded(*texts, ids, starts[own], sizes[own])
+            for *texts, own in zip(numbers, bounds, places)
+        ]
 
     def pre_tokenize(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The bytes of all pre-tokens, and the bounds of each text among them."""
@@ -152,6 +157,13 @@ class ShortcutEncoder:
         bounds = np.searchsorted(starts, bounds_of([len(text) for text in texts]))
         return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), bounds
 
+    def _numbered(self, texts: list[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """`pre_tokenize` in little memory: the distinct pre-tokens, all as numbers, and bounds."""
+        pre_tokens, bounds = self.pre_tokenize(texts)
+        coded = pre_tokens.dictionary_encode()
+        numbers = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+        return coded.dictionary, numbers, bounds
+
     def _beginnings(self, text: str, cuts: np.ndarray) -> np.ndarray:
         """Where pre-tokens begin or `text` ends, given that none reaches over one of `cuts`."""
         points = code_points(text)
@@ -182,9 +194,23 @@ class ShortcutEncoder:
         starts = pc.index_in(pieces, self._whole).fill_null(-1).to_numpy().astype(np.int64)
         sizes, rest = np.ones(len(pieces), np.int64), np.flatnonzero(starts < 0)
         merged, counts, alphabet, id_of = array("I"), [], byte_alphabet(), attrgetter("id")
-        for piece in pieces.take(rest).to_numpy(zero_copy_only=False):
-            tokens = self._merge(piece.decode("latin-1").translate(alphabet))
-            merged.extend(map(id_of, tokens))
-            counts.append(len(tokens))
+        for some in np.split(rest, range(_PIECES_AT_ONCE, len(rest), _PIECES_AT_ONCE)):
+            for piece in pieces.take(some).to_numpy(zero_copy_only=False):
+                tokens = self._merge(piece.decode("latin-1").translate(alphabet))
+                merged.extend(map(id_of, tokens))
+                counts.append(len(tokens))
         sizes[rest], starts[rest] = counts, len(self._whole) + bounds_of(counts)[:-1]
         return np.concatenate([self._whole_ids, np.asarray(merged)]), starts, sizes
+
+
+def _windows(slices: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The slices that are encoded together, however small the batches that they came in."""
+    window, size = [], 0
+    for part in slices:
+        window.append(part)
+        size += part.nbytes
+        if size >= _BYTES_ENCODED_TOGETHER:
+            yield window
+            window, size = [], 0
+    if window:
+        yield window

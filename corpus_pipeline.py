@@ -7,6 +7,9 @@ Each stage takes a session, the documents that are left and the data folder, whi
 `labels` and `benchmark`. All but the last keep the documents' columns, extra ones too. Null and
 empty texts pass every filter and are packed as one end token. Repeated rows are merged by the
 second stage, rows without an id are never taken for copies, and no documents give no sequences.
+
+The stages share their executors, where the buffers of each add up. So each sets the session to
+send texts to Python in small batches, unless the session has a limit of its own.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.llm.batches import use_small_batches
 from barcast.llm.decontamination import drop_contaminated
 from barcast.llm.jobs import read_table, toxicity_model
 from barcast.llm.minhash import drop_near_duplicates
@@ -28,26 +32,31 @@ from barcast.sources import folders
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier learned from `labels` rejects; without toxic examples, nothing."""
+    use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by five-word shingles at a similarity of 0.8."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an exact or edited copy of an item of `benchmark`."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and keep `n_chars` true to the new text."""
+    use_small_batches(spark)
     return scrub(docs, "n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    use_small_batches(spark)
     return piece_manifest(pack_documents(docs))
 
 

@@ -1,10 +1,13 @@
 """The insults and the address here are made up for the test."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from barcast.llm.tokenizer import load_tokenizer
 from tests.llm.support import documents, edited, prose, with_clashing_columns
+from tests.support import configured
 
 
 def write_corpus(spark, folder, docs, labels, benchmark) -> str:
@@ -42,3 +45,16 @@ def test_each_stage_takes_effect_and_clean_texts_arrive_unchanged(spark, tmp_pat
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
+
+
+@pytest.mark.parametrize("own_limit, largest", [(None, 3 << 20), ("100k", 200 << 10)])
+def test_texts_reach_python_in_small_batches(spark, own_limit, largest):
+    def sizes(batches):
+        return (pa.record_batch([[batch.nbytes]], ["size"]) for batch in batches)
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('ab ', 2000) AS text")
+    spark.conf.unset(limit)
+    with configured(spark, {limit: own_limit} if own_limit else {}):
+        corpus_pipeline.pack_sequences(spark, docs, "")
+        assert max(row.size for row in docs.mapInArrow(sizes, "size long").collect()) < largest

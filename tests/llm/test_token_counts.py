@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,3 +70,21 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path):
     documents(spark, [(1, "a b")]).write.parquet(str(tmp_path / "documents.parquet"))
     main(["token_counts", "--data", str(tmp_path), "--output", str(tmp_path / "counts")])
     assert spark.read.parquet(str(tmp_path / "counts")).first()[:4] == (1, 3, 2, False)
+
+
+def test_encoding_leaves_nothing_in_the_pool_that_a_worker_keeps():
+    usual, text = pa.default_memory_pool(), prose(1, 50_000)
+    batch = pa.record_batch([[text]], ["text"])
+    before = usual.total_bytes_allocated()
+    [(_, encoded)] = ENCODER.encode_batches([batch])
+    assert usual.total_bytes_allocated() - before < len(text)
+    assert pa.default_memory_pool().backend_name == usual.backend_name
+    assert encoded.ids().tolist() == library_ids(text)
+
+
+def test_small_batches_share_the_work_on_equal_pre_tokens():
+    texts = [prose(seed, 50) for seed in range(3)]
+    batches = [pa.record_batch([[text]], ["text"]) for text in texts]
+    found = [encoded for _, encoded in ENCODER.encode_batches(batches)]
+    assert [encoded.ids().tolist() for encoded in found] == list(map(library_ids, texts))
+    assert found[0].distinct_ids is found[-1].distinct_ids
